@@ -38,7 +38,7 @@ def added_columns(scd_type: int, flag: Flag = ACTIVE_FLAG) -> tuple[str, ...]:
     return (KEY_DIGEST, RECORD_DIGEST, *validity)
 
 
-def is_reserved(name: str, added: Iterable[str]) -> bool:
+def _is_reserved(name: str, added: Iterable[str]) -> bool:
     """Whether a source column of this name would collide with an added or a working column."""
     return name.startswith(WORKING_PREFIX) or name.lower() in {other.lower() for other in added}
 
@@ -88,7 +88,7 @@ class Dimension:
         """Refuse a source that does not have exactly this dimension's columns, in any order."""
         added = added_columns(scd_type, self.flag)
         faults = {
-            "reserved": [name for name in columns if is_reserved(name, added)],
+            "reserved": [name for name in columns if _is_reserved(name, added)],
             "extra": [name for name in columns if name not in self.columns],
             "missing": [
                 name

@@ -23,6 +23,14 @@ def columns(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def with_working_copies(
+    rows: DataFrame, names: Iterable[str], role: str
+) -> tuple[DataFrame, list[str]]:
+    """``rows`` with copies of the named columns, under names that no operator's output has."""
+    copies = {f"__{role}_{position}": column(name) for position, name in enumerate(names)}
+    return rows.withColumns(copies), list(copies)
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """``value`` in a form that Spark can compare: each map becomes its entries in key order."""
     if not _holds_map(data_type):

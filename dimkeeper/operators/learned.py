@@ -17,7 +17,7 @@ from dimkeeper.functions.columns import column, columns
 from dimkeeper.functions.masking import PERSON, PLACEHOLDERS
 from dimkeeper.functions.tokens import tokenize, word
 from dimkeeper.operators.keyed import join_on
-from dimkeeper.operators.tagging import with_spans
+from dimkeeper.operators.tagging import span_tagger
 
 OUTSIDE = "O"
 LABELS = (OUTSIDE, *(f"{iob}-{name}" for name in PLACEHOLDERS for iob in "BI"))
@@ -92,9 +92,11 @@ class LearnedTagger:
         )
 
     def __call__(self, rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-        entities = self.predict(rows, ids, tokenize(column(text))).where(F.col("ent_iob") != OUTSIDE)
-        spans = entities.withColumns({"start": F.col("pos"), "length": F.lit(1)})
-        return with_spans(rows, ids, text, spans)
+        return span_tagger(self._entity_tokens)(rows, ids, text)
+
+    def _entity_tokens(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
+        entities = self.predict(rows, ids, tokens).where(F.col("ent_iob") != OUTSIDE)
+        return entities.withColumns({"start": F.col("pos"), "length": F.lit(1)})
 
 
 def label_of(token: Column) -> Column:

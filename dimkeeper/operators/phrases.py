@@ -84,11 +84,13 @@ def own_phrase_mentions(
     Such a list grows with the data and is never broadcast. Each owner's first words are folded into
     a 64-bit mask per phrase length, which lets few of a text's tokens through to the exact join.
     """
+    phrases, _ = with_working_copies(phrases, owner, "owner")
+    rows, owner = with_working_copies(rows, owner, "owner")
     parts = tokenize(F.col("phrase"))
     masks = phrases.groupBy(*columns(owner), F.size(parts).alias("__length")).agg(
         F.bit_or(_bit_of(_index_key(word(F.get(parts, 0))))).alias("__mask")
     )
-    carried = list(dict.fromkeys([*ids, *owner]))
+    carried = [*ids, *owner]
     words = _words(join_on(rows, masks, owner, "inner"), [*carried, "__length", "__mask"], tokens)
     likely = words.where(F.col("__mask").bitwiseAND(_bit_of(F.col("__key"))) != 0)
     stretches = _stretches(likely.withColumnRenamed("__length", "length"), carried)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.functions.columns import column, columns, quoted
+from dimkeeper.functions.columns import column, columns, quoted, with_working_copies
 from dimkeeper.functions.masking import DEFAULT_MASKING, PERSON, Masking
 from dimkeeper.functions.tokens import apply_spans, tokenize
 from dimkeeper.operators.keyed import lookup
@@ -50,22 +50,20 @@ def anonymize(
 def gazetteer_tagger(gazetteer: Gazetteer) -> Tagger:
     """Tags the phrases that a gazetteer lists. It misses every name that is not listed."""
 
-    def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-        matches = gazetteer.matches(rows, ids, tokenize(column(text)))
-        return with_spans(rows, ids, text, matches.withColumn("ent_iob", F.lit("B")))
+    def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
+        return gazetteer.matches(rows, ids, tokens).withColumn("ent_iob", F.lit("B"))
 
-    return tag
+    return span_tagger(find)
 
 
 def own_name_tagger(names: DataFrame, owner: Sequence[str]) -> Tagger:
     """Tags as persons just the names (see :func:`names_of`) of the person a row is about."""
 
-    def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-        mentions = own_phrase_mentions(rows, ids, tokenize(column(text)), owner, names)
-        tags = {"ent_type": F.lit(PERSON), "ent_iob": F.lit("B")}
-        return with_spans(rows, ids, text, leftmost_longest(mentions, ids).withColumns(tags))
+    def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
+        mentions = leftmost_longest(own_phrase_mentions(rows, ids, tokens, owner, names), ids)
+        return mentions.withColumns({"ent_type": F.lit(PERSON), "ent_iob": F.lit("B")})
 
-    return tag
+    return span_tagger(find)
 
 
 def names_of(history: DataFrame, keys: Sequence[str], name: str, owner: Sequence[str]) -> DataFrame:
@@ -74,16 +72,24 @@ def names_of(history: DataFrame, keys: Sequence[str], name: str, owner: Sequence
     return names.dropna().where(F.col("phrase") != "")
 
 
-def with_spans(rows: DataFrame, ids: Sequence[str], text: str, spans: DataFrame) -> DataFrame:
-    """Tag each text from its disjoint ``spans``: rows of ``ids, start, length, ent_type, ent_iob``.
+def span_tagger(find: Callable[[DataFrame, Sequence[str], Column], DataFrame]) -> Tagger:
+    """A tagger from ``find(rows, ids, tokens)``, which gives the disjoint entity spans of each text.
 
-    The text crosses the join once, as a string, and is tokenised afterwards.
+    Spans are rows of ``ids, start, length, ent_type, ent_iob``. The text crosses the join with them
+    once, as a string, and is tokenised again afterwards.
     """
-    span = F.struct("start", "length", "ent_type", "ent_iob")
-    per_text = spans.groupBy(*columns(ids)).agg(F.sort_array(F.collect_list(span)).alias("__spans"))
-    tagged = apply_spans(F.col("__tokens"), F.col("__spans"))
-    return (
-        lookup(rows, per_text, ids)
-        .withColumn("__tokens", tokenize(column(text)))
-        .select(*columns(rows.columns), tagged.alias(TAGGED))
-    )
+
+    def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+        identified, id_copies = with_working_copies(rows, ids, "id")
+        tokens = tokenize(column(text))
+        span = F.struct("start", "length", "ent_type", "ent_iob")
+        spans = find(identified, id_copies, tokens).groupBy(*id_copies)
+        per_text = spans.agg(F.sort_array(F.collect_list(span)).alias("__spans"))
+        tagged = apply_spans(F.col("__tokens"), F.col("__spans"))
+        return (
+            lookup(identified, per_text, id_copies)
+            .withColumn("__tokens", tokens)
+            .select(*columns(rows.columns), tagged.alias(TAGGED))
+        )
+
+    return tag

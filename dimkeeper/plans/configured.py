@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dimkeeper.dimension import Dimension, added_columns, is_reserved
+from dimkeeper.dimension import Dimension
 from dimkeeper.errors import LoadRefused
 from dimkeeper.feed import Feed
 from dimkeeper.operators.routing import FIRST_LOAD, MERGE, SETTINGS_TYPE, route
@@ -72,6 +72,10 @@ class ConfiguredLoad:
         """Load plain paths in the order given. A file that has not changed since loads only once."""
         return self.load(register_files(self.register, paths, load_date))
 
+    def plan_paths(self, paths: Sequence[str]) -> list[RoutedFile]:
+        """Tell where :meth:`load_paths` would send each file, writing nothing."""
+        return self.plan([Delivery(at, path, date.today()) for at, path in enumerate(paths)])
+
     def load(self, deliveries: Sequence[Delivery]) -> list[RoutedFile]:
         """Load what has not been loaded yet, and return every delivery with its status.
 
@@ -119,13 +123,11 @@ class ConfiguredLoad:
         return literal_frame(self._spark, rows, f"target string, settings {SETTINGS_TYPE}")
 
     def _checked(self, delivery: Delivery, row: Row) -> RoutedFile:
-        """Add the checks that depend on what a catalog table can hold or already holds."""
+        """A table made elsewhere has no recorded settings, so its columns are checked here."""
         delivery = replace(delivery, field_sep=row.field_sep)
         if row.status not in (FIRST_LOAD, MERGE):
             return RoutedFile(delivery, row.status, row.target)
         names = tuple(dict.fromkeys(row.header))
-        if not _storable(names, row.settings.scd_type):
-            return RoutedFile(delivery, "unusable_column_name", row.target)
         dimension = Dimension.of(names, row.settings["keys"], row.settings.partition_by)
         settings = Settings(row.settings.scd_type, dimension)
         table = self._warehouse.table(row.target_schema, row.target_table)
@@ -145,7 +147,7 @@ class ConfiguredLoad:
         )
         reported = self.skipped_files.create(entries.schema).read()
         if skipped:
-            unreported = entries.join(reported, ["landing_id", "reason"], "left_anti")
+            unreported = entries.join(reported, "landing_id", "left_anti")
             self.skipped_files.append(unreported.coalesce(1))
 
     def _load_pass(self, files: Sequence[RoutedFile]) -> None:
@@ -178,9 +180,3 @@ def _by_target(routed: Sequence[RoutedFile]) -> list[list[RoutedFile]]:
 def _not_yet_applied(files: Sequence[RoutedFile]) -> list[RoutedFile]:
     pending = set(pending_batches(files[0].table, [file.delivery.landing_id for file in files]))
     return [file for file in files if file.delivery.landing_id in pending]
-
-
-def _storable(names: Sequence[str], scd_type: int) -> bool:
-    """Whether the names are non-empty, unreserved and different in more than letter case."""
-    reserved = any(is_reserved(name, added_columns(scd_type)) for name in names)
-    return all(names) and not reserved and len({name.lower() for name in names}) == len(names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkeeper.errors import LoadRefused
 from dimkeeper.sources import files
 from dimkeeper.sources.literals import literal_frame
 
@@ -32,7 +33,7 @@ def read_load_config(spark: SparkSession, path: str) -> DataFrame:
     if "delimiter" not in raw.columns:
         raw = raw.withColumn("delimiter", F.lit(None).cast("string"))
     if missing := [name for name in CONFIG_COLUMNS if name not in raw.columns]:
-        raise ValueError(f"the load config {path} lacks the columns {missing}")
+        raise LoadRefused(f"the load config {path} lacks the columns {missing}")
     entries = (
         raw.withColumn("scd_type", F.col("scd_type").try_cast("int"))
         .withColumn("delimiter", F.replace("delimiter", F.lit(r"\t"), F.lit("\t")))
@@ -41,7 +42,7 @@ def read_load_config(spark: SparkSession, path: str) -> DataFrame:
     )
     rows = entries.take(MAX_CONFIG_ROWS + 1)
     if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{path} has over {MAX_CONFIG_ROWS} rows, too many for a load config")
+        raise LoadRefused(f"{path} has over {MAX_CONFIG_ROWS} rows, too many for a load config")
     numbered = [(line, *row) for line, row in enumerate(rows, start=2)]
     return literal_frame(spark, numbered, f"config_line long, {entries.schema.toDDL()}")
 
