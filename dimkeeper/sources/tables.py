@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 
+from pyspark.errors import NumberFormatException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -183,7 +184,9 @@ class Table:
         if self._is_external:
             # Dropping an external partition keeps its files, which a later recovery would revive.
             for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {self._identifier} {spec} {nothing}")
+                # Spark empties a null numeric partition, and only then fails to spell its name.
+                with suppress(NumberFormatException):
+                    self.spark.sql(f"INSERT OVERWRITE {self._identifier} {spec} {nothing}")
         self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {', '.join(specs)}")
 
     def _partition_spec(self, partition: str) -> str:
