@@ -18,4 +18,4 @@ class RepeatedKeys(LoadRefused):
 
 
 class BackdatedLoad(LoadRefused):
-    """A load is dated before the start of a version that it would close."""
+    """A load is older than what the table already holds."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import Dimension
+from dimkeeper.errors import LoadRefused
 from dimkeeper.functions.columns import column, columns
 from dimkeeper.operators.keyed import latest_rows
 from dimkeeper.operators.projections import blank_to_null
@@ -77,7 +78,10 @@ class Feed:
         """The batch ids, oldest first. There is one per load, however many rows a load has."""
         if self.known_batches is not None:
             return sorted(self.known_batches)
-        return sorted(row[0] for row in self.rows.select(BATCH).distinct().collect())
+        found = [row[0] for row in self.rows.select(BATCH).distinct().collect()]
+        if None in found:
+            raise LoadRefused("some rows belong to no batch")
+        return sorted(found)
 
     def only(self, batches: Iterable[BatchId]) -> Feed:
         """The given batches. The filter reaches the source scan."""

@@ -44,9 +44,8 @@ class Masking:
 
     def tokens(self, tagged: Column) -> Column:
         """One piece per token: a placeholder, '' inside a collapsed entity, or the token's text."""
-        padded = F.create_map(
-            *[F.lit(x) for name, text in self.placeholders.items() for x in (name, f" {text} ")]
-        )
+        texts = [f" {text} " for text in self.placeholders.values()]
+        padded = F.map_from_arrays(F.lit(self.types), F.lit(texts))
         return F.transform(
             tagged,
             lambda token: F.when(

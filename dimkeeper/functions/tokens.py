@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of letters, numbers and underscores, or any other code point, with one following space.
-TOKEN = r"(?s)(?:[\p{L}\p{N}_]+|.) ?"
+TOKEN = r"(?s)[\p{L}\p{N}_]+ ?|. ?"
 
 # Tokens as an entity tagger delivers them. ``ent_iob`` is B (begins an entity), I (inside) or O.
 TAGGED_TOKENS = "array<struct<token_text:string,ent_type:string,ent_iob:string>>"
@@ -23,34 +23,6 @@ def word(token: Column) -> Column:
 
 
 def phrase_at(tokens: Column, start: Column, length: Column) -> Column:
-    """The text of ``length`` tokens from ``start`` (counted from 0), without the last one's space."""
-    leading = F.array_join(F.slice(tokens, start + 1, length - 1), "")
+    """The text of ``length`` tokens from ``start``, counted from 0, without the last space."""
+    leading = F.concat_ws("", F.slice(tokens, start + 1, length - 1))
     return F.concat(leading, word(F.get(tokens, start + length - 1)))
-
-
-def apply_spans(tokens: Column, spans: Column) -> Column:
-    """Tagged tokens from plain ones and their entity spans, in time linear in the text.
-
-    ``spans`` is null or a sorted list of disjoint ``(start, length, ent_type, ent_iob)``, where
-    ``ent_iob`` is the tag of the span's first token. Tokens outside them get type '' and tag O.
-    """
-    spans = F.coalesce(spans, F.array())
-
-    def end_of(span: Column) -> Column:
-        return span["start"] + span["length"]
-
-    def tagged(position: Column, span: Column) -> Column:
-        inside = position >= span["start"]
-        tag = F.when(position == span["start"], span["ent_iob"]).when(inside, "I").otherwise("O")
-        return F.struct(
-            tokens[position].alias("token_text"),
-            F.when(inside, span["ent_type"]).otherwise("").alias("ent_type"),
-            tag.alias("ent_iob"),
-        )
-
-    def stretch(first: Column, span: Column) -> Column:
-        """From the end of the span before to the end of this one, or of the text."""
-        count = F.coalesce(end_of(span), F.array_size(tokens)) - first
-        return F.transform(F.array_repeat(first, count), lambda base, at: tagged(base + at, span))
-
-    return F.flatten(F.zip_with(F.array_prepend(F.transform(spans, end_of), 0), spans, stretch))

@@ -10,10 +10,16 @@ from dimkeeper.dimension import START
 from dimkeeper.jobs.insurer import PERSON, SITE, person_table, read
 from dimkeeper.jobs.sql_parts import BY_PRECEDENCE, OPEN
 from dimkeeper.operators.keyed import latest_rows, lookup
-from dimkeeper.operators.temporal_joins import current_version_join, period_join, point_in_time_join
+from dimkeeper.operators.temporal_joins import (
+    current_version_join,
+    period_join,
+    point_in_time_join,
+    versions_in_force,
+)
 from dimkeeper.plans.upkeep import add_inferred_members
 from dimkeeper.sources.scratch import Scratch
 
+_TOTAL = "decimal(24,2)"
 _VERSION_PAYLOAD = [f"version.{name}" for name in PERSON.payload]
 
 
@@ -35,7 +41,11 @@ QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {BY_PRECEDENCE}) = 1
 
 
 def claims_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim totals by the policy's county and the person's gender at the loss and today."""
+    """Claim totals by the policy's county and the person's gender at the loss and today.
+
+    Both dimensions are joined to reduced rows, one per person and day or per policy and genders,
+    so a hot person or policy weighs no more than any other.
+    """
     persons = read(spark, data_dir, "person_dim")
     counties = (
         read(spark, data_dir, "policy_dim")
@@ -44,12 +54,21 @@ def claims_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("county").alias("county"))
     )
     claims = _claims(spark, data_dir, "policy_id", "person_id", "loss_date", "amount")
-    joined = current_version_join(with_person_at_loss(claims, persons), persons, PERSON, ["person_id"])
-    return claim_totals(
-        lookup(joined, counties, ["policy_id"]).groupBy(
-            "county",
-            F.col("version.gender").alias("gender_then"),
-            F.col("current.gender").alias("gender_now"),
+    at_loss = versions_in_force(claims, persons, PERSON, ["person_id"], "loss_date")
+    genders = current_version_join(at_loss, persons, PERSON, ["person_id"]).select(
+        "person_id",
+        "loss_date",
+        F.col("version.gender").alias("gender_then"),
+        F.col("current.gender").alias("gender_now"),
+    )
+    with_genders = lookup(claims, genders, ["person_id", "loss_date"])
+    by_policy = claim_totals(with_genders.groupBy("policy_id", "gender_then", "gender_now"))
+    return (
+        lookup(by_policy, counties, ["policy_id"])
+        .groupBy("county", "gender_then", "gender_now")
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            F.sum("total_amount").cast(_TOTAL).alias("total_amount"),
         )
     )
 
@@ -91,7 +110,7 @@ def site_holder_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest cover period, split by the versions of its holder."""
     cover = ["holder_id", "cover_from", "cover_to"]
     extracts = read(spark, data_dir, "site_feed").select(*SITE.keys, *cover, "load_date", "row_id")
-    sites = latest_rows(extracts, SITE.keys, ["load_date", "row_id"])
+    sites = latest_rows(extracts, SITE.keys, ["load_date", "row_id"]).select(*SITE.keys, *cover)
     persons, scratch = read(spark, data_dir, "person_dim"), Scratch.for_session(spark)
     joined = period_join(sites, persons, PERSON, ["holder_id"], "cover_from", "cover_to", scratch)
     return joined.select(*SITE.keys, "holder_id", *_VERSION_PAYLOAD, "valid_from", "valid_to")
@@ -117,7 +136,7 @@ def with_person_at_loss(claims: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def claim_totals(claims: GroupedData) -> DataFrame:
-    total = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,2)")
+    total = F.coalesce(F.sum("amount"), F.lit(0)).cast(_TOTAL)
     return claims.agg(F.count("*").alias("claim_count"), total.alias("total_amount"))
 
 

@@ -26,18 +26,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def feed_of(rows: DataFrame, dimension: Dimension) -> Feed:
-    """A feed table's rows: one batch per ``load_date``, in which the greater ``row_id`` is later."""
-    source = rows.select(*dimension.columns, "load_date", "row_id")
-    return Feed.dated(source, "load_date", sequence="row_id")
+def feed_of(rows: DataFrame) -> Feed:
+    """A feed table's rows: one batch per ``load_date``, in which a greater ``row_id`` is later."""
+    return Feed.dated(rows.drop("arrived_at"), "load_date", sequence="row_id")
 
 
 def policy_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return feed_of(read(spark, data_dir, "policy_feed"), POLICY)
+    return feed_of(read(spark, data_dir, "policy_feed"))
 
 
 def person_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return feed_of(read(spark, data_dir, "person_feed"), PERSON)
+    return feed_of(read(spark, data_dir, "person_feed"))
+
+
+def holding_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The site extracts, narrowed to who holds each site and up to what limit."""
+    extracts = read(spark, data_dir, "site_feed")
+    return feed_of(extracts.select(*SITE_HOLDING.columns, "load_date", "row_id"))
 
 
 def policies(spark: SparkSession, data_dir: str) -> DataFrame:

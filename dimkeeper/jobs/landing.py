@@ -15,7 +15,7 @@ from dimkeeper.operators.routing import base_name, malformed_lines, route
 from dimkeeper.plans.configured import ConfiguredLoad
 from dimkeeper.plans.settings import recorded_settings
 from dimkeeper.sources.config import write_load_config
-from dimkeeper.sources.delimited import LANDING_ID, Delivery, ParsedFiles, with_columns
+from dimkeeper.sources.delimited import LANDING_ID, Delivery, ParsedFiles, read_headers, with_columns
 from dimkeeper.sources.landing import restore_files
 from dimkeeper.sources.literals import literal_frame
 from dimkeeper.sources.scratch import Scratch
@@ -46,7 +46,7 @@ def records_sql(names: tuple[str, ...]) -> str:
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all person files, whatever their separator and column order, as text."""
     scratch = Scratch.for_session(spark)
-    delivered = [file.with_header(spark) for file in restored_files(spark, data_dir, scratch)]
+    delivered = read_headers(spark, restored_files(spark, data_dir, scratch))
     parsed = ParsedFiles(with_columns(spark, delivered, PERSON.columns), scratch)
     parsed.quarantine(new_table(spark, "badly_quoted_line"))
     records = parsed.records(PERSON.columns)

@@ -15,7 +15,7 @@ from dimkeeper.operators.keyed import spread
 from dimkeeper.operators.phrases import Gazetteer
 from dimkeeper.operators.pretrained import EntityModel, model_tagger, spacy_model
 from dimkeeper.operators.tagging import (
-    TAGGED,
+    PIECES,
     Tagger,
     gazetteer_tagger,
     names_of,
@@ -173,8 +173,8 @@ def anonymize_known_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger = own_name_tagger(_person_names(spark, data_dir), ["person_id"])
     return tagger(notes(spark, data_dir), ["note_id"], "note_text").select(
         "note_id",
-        DEFAULT_MASKING.text(F.col(TAGGED)).alias("masked_text"),
-        DEFAULT_MASKING.count(F.col(TAGGED)).alias("names"),
+        DEFAULT_MASKING.text(F.col(PIECES)).alias("masked_text"),
+        DEFAULT_MASKING.count(F.col(PIECES)).alias("names"),
     )
 
 

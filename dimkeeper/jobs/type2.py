@@ -17,6 +17,7 @@ from dimkeeper.jobs.insurer import (
     SITE,
     SITE_HOLDING,
     feed_of,
+    holding_feed,
     new_table,
     person_feed,
     person_table,
@@ -121,8 +122,9 @@ def scd2_load_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first extract creates the table, and the others are then merged into it.
     """
-    source = new_table(spark, "site_extract").store(read(spark, data_dir, "site_feed"), ["load_date"])
-    feed = feed_of(read_source(spark, "table", source.name), SITE)
+    extracts = read(spark, data_dir, "site_feed")
+    source = new_table(spark, "site_extract").store(extracts, ["load_date"])
+    feed = feed_of(read_source(spark, "table", source.name))
     table, first = new_table(spark, "site"), feed.earliest()
     load_type2(table, first, SITE, log_as=first.batches())
     catch_up(load_type2, table, feed, SITE)
@@ -138,7 +140,7 @@ FROM {versions_sql(_COUNTED_SITES, _SITE_KEY, SITE.payload)}
 def scd2_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of site holders and limits, refusing any extract that repeats a key."""
     table = new_table(spark, "site_holding")
-    offered = feed_of(read(spark, data_dir, "site_feed"), SITE_HOLDING)
+    offered = holding_feed(spark, data_dir)
     load_type2(table, refuse_batches_with_repeats(offered, SITE_HOLDING, table), SITE_HOLDING)
     return table.read().drop(KEY_DIGEST, RECORD_DIGEST)
 
@@ -155,7 +157,7 @@ FROM {versions_sql(_ACCEPTED_SITES, _SITE_KEY, SITE_HOLDING.payload)}
 
 def scd2_close_absent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of site holders and limits, closing the sites that an extract lacks."""
-    extracts = feed_of(read(spark, data_dir, "site_feed"), SITE_HOLDING).counted(SITE_HOLDING)
+    extracts = holding_feed(spark, data_dir).counted(SITE_HOLDING)
     history = versions.full_extract_history_of(extracts, SITE_HOLDING)
     return new_table(spark, "site_holding").store(history).read()
 
@@ -212,8 +214,8 @@ def scd2_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, late = read(spark, data_dir, "person_feed"), is_late("arrived_at", "load_date")
     history = SplicedHistory(new_table(spark, "person"), PERSON)
     scratch = Scratch.for_session(spark)
-    history.splice(feed_of(rows.where(~late), PERSON), scratch)
-    return history.splice(feed_of(rows.where(late), PERSON), scratch)
+    history.splice(feed_of(rows.where(~late)), scratch)
+    return history.splice(feed_of(rows.where(late)), scratch)
 
 
 _COUNTED_ON_TIME = last_per_batch_sql(

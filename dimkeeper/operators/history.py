@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import END, KEY_DIGEST, OPEN_END, RECORD_DIGEST, START, Dimension
-from dimkeeper.functions.columns import column, columns
+from dimkeeper.functions.columns import column, columns, quoted
 from dimkeeper.functions.digests import digest
 from dimkeeper.functions.validity import covers, covers_any_day, end_before, flag_value, precedence
-from dimkeeper.operators.keyed import latest_rows, lookup
+from dimkeeper.operators.keyed import join_on, latest_rows, lookup
 from dimkeeper.operators.numbering import NUMBER, PREVIOUS, number_rows
 from dimkeeper.sources.scratch import Scratch
 
@@ -152,27 +152,38 @@ def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def lost_in_repair(history: DataFrame, repaired: DataFrame, dimension: Dimension) -> DataFrame:
-    """The stored rows whose ``fate`` in :func:`repair` was 'dropped' or 'altered', with ``copies``."""
-    identity = [*dimension.keys, START]
-    order = _repair_order(history, dimension)
-    rest = F.struct(*columns(order))
-    both = history.select(*columns(identity), rest.alias("__kept")).unionByName(
-        repaired.select(*columns(identity), rest.alias("__repaired")), allowMissingColumns=True
-    )
-    outcomes = both.groupBy(*columns(identity)).agg(
-        F.max("__kept").alias("__kept"), F.max("__repaired").alias("__repaired")
-    )
-    originals = history.groupBy(*columns(history.columns)).agg(F.count("*").alias("__copies"))
-    was_kept = rest == F.col("__kept")
-    fates = F.create_map(
-        F.lit("dropped"),
-        F.col("__copies") - was_kept.cast("long"),
-        F.lit("altered"),
-        (was_kept & (rest != F.col("__repaired"))).cast("long"),
+def lost_in_repair(history: DataFrame, dimension: Dimension, scratch: Scratch) -> DataFrame:
+    """The rows whose ``fate`` in :func:`repair` is 'dropped' or 'altered', with their ``copies``.
+
+    The damaged places are found from keys, dates and flags alone, so that only their rows have to
+    be shuffled whole.
+    """
+    identity, flag = [*dimension.keys, START], dimension.flag
+    timeline = Window.partitionBy(*columns(dimension.keys)).orderBy(START)
+    right_flag = flag_value(flag).cast(history.schema[flag.name].dataType).alias(flag.name)
+    damaged = scratch.keep(
+        history.groupBy(*columns(identity))
+        .agg(F.count("*").alias("__rows"), F.max(END).alias("__end"), F.max(quoted(flag.name)).alias("__flag"))
+        .withColumn(END, end_before(F.lead(START).over(timeline)))
+        .withColumn("__repaired", F.struct(END, right_flag))
+        .where((F.col("__rows") > 1) | (F.struct("__end", "__flag") != F.col("__repaired")))
+        .select(*columns(identity), "__repaired")
+    )
+    rank = F.struct(*columns(_repair_order(history, dimension)))
+    originals = scratch.keep(
+        join_on(history, damaged, identity, "inner")
+        .groupBy(*columns(history.columns), "__repaired")
+        .agg(F.count("*").alias("__copies"))
+    )
+    winners = originals.groupBy(*columns(identity)).agg(F.max(rank).alias("__kept"))
+    is_kept = rank == F.col("__kept")
+    is_altered = is_kept & (F.struct(END, quoted(flag.name)) != F.col("__repaired"))
+    fates = F.map_from_arrays(
+        F.lit(["dropped", "altered"]),
+        F.array(F.col("__copies") - is_kept.cast("long"), is_altered.cast("long")),
     )
     return (
-        lookup(originals, outcomes, identity)
+        lookup(originals, winners, identity)
         .select(*columns(history.columns), F.explode(fates).alias("fate", "copies"))
         .where(F.col("copies") > 0)
     )
@@ -208,6 +219,8 @@ def erase(stored: DataFrame, dimension: Dimension, names: Sequence[str], where:
     """Null the named columns on the chosen rows, and retake the digest that could betray them."""
     spared = ~where.eqNullSafe(True)
     blanked = stored.withColumns({name: F.when(spared, column(name)) for name in names})
+    if RECORD_DIGEST not in stored.columns:
+        return blanked
     fresh = F.when(spared, F.col(RECORD_DIGEST)).otherwise(digest(stored, dimension.payload))
     return blanked.withColumn(RECORD_DIGEST, fresh)
 

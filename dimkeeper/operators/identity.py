@@ -9,6 +9,7 @@ long chains take logarithmically many passes, each over less data than the one b
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,11 @@ from dimkeeper.sources.scratch import Scratch
 # Once contraction has left no more edges than this, one task finishes them in well under a second.
 FINISH_AT_EDGES = 500_000
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def mailbox(email: Column) -> Column:
     """An address without outer spaces and with A-Z in lower case; null unless it has an ``@``."""
-    return F.when(email.contains("@"), F.translate(F.trim(email), _UPPER, _UPPER.lower()))
+    folded = F.when(email.rlike("[A-Z]"), F.translate(email, ascii_uppercase, ascii_lowercase))
+    return F.when(email.contains("@"), F.trim(folded.otherwise(email)))
 
 
 def clusters(
@@ -39,13 +39,14 @@ def clusters(
     that a third of all keys share costs one edge per key.
     """
     pairs = rows.select(column(key).alias("node"), shared.alias("value")).dropna(subset=["node"])
-    links = pairs.dropna().distinct()
+    pairs = scratch.keep(pairs.distinct())
+    links = pairs.dropna()
     hubs = (
         links.groupBy("value")
         .agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    edges = join_on(links, hubs, ["value"], "inner").select("node", "other")
+    edges = join_on(links, scratch.keep(hubs), ["value"], "inner").select("node", "other")
 
     roots = connected_components(edges, scratch, finish_at)
     members = scratch.keep(_rooted(pairs.select("node").distinct(), "node", roots, into="root"))

@@ -52,9 +52,10 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+    """Give every core a share of a few small files, which one task each would otherwise read.
 
     Meant for freshly read input ahead of heavy per-row work; larger scans are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_small else rows

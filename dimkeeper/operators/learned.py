@@ -7,6 +7,7 @@ token and its neighbours. Hashing fixes the model's size however large the vocab
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import column, columns
 from dimkeeper.functions.masking import PERSON, PLACEHOLDERS
-from dimkeeper.functions.tokens import tokenize, word
+from dimkeeper.functions.tokens import word
 from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.tagging import span_tagger
+from dimkeeper.sources.scratch import Scratch
 
 OUTSIDE = "O"
 LABELS = (OUTSIDE, *(f"{iob}-{name}" for name in PLACEHOLDERS for iob in "BI"))
@@ -26,7 +28,7 @@ LABELS = (OUTSIDE, *(f"{iob}-{name}" for name in PLACEHOLDERS for iob in "BI"))
 _SHAPES = {
     r"\A\p{Lu}\p{Lu}": "<upper>",
     r"\A[\p{Lu}\p{Lt}\p{Lo}]": "<capital>",
-    r"\p{N}": "<number>",
+    r"\A\p{N}": "<number>",
 }
 # Offsets from the token. Neighbours are seen as words one by one, and in groups by their shapes.
 _NEIGHBOURS = (-2, -1, 1, 2)
@@ -41,7 +43,7 @@ class LearnedTagger:
 
     @classmethod
     def train(
-        cls, texts: DataFrame, tagged: str, *, features: int = 2**14, iterations: int = 25
+        cls, texts: DataFrame, tagged: str, *, features: int = 2**14, iterations: int = 20
     ) -> LearnedTagger:
         """Learn from the tagged tokens in the column ``tagged``. Unmasked types count as outside.
 
@@ -53,7 +55,7 @@ class LearnedTagger:
             tokens["token_text"].alias("__texts"), F.transform(tokens, label_of).alias("__labels")
         )
         label = F.array_position(F.lit(list(LABELS)), F.col("__labels")[F.col("pos")]) - 1
-        prior = texts.sparkSession.range(1).select(F.array().cast("array<string>"), "id")
+        prior = texts.sparkSession.range(1).select(F.array().cast("array<int>"), "id")
         examples = (
             _described(labelled, ["__labels"], F.col("__texts"))
             .select("__terms", label.alias("label"))
@@ -70,7 +72,8 @@ class LearnedTagger:
             regParam=1e-5,
             standardization=False,
         )
-        return cls(learner.fit(_hashed(examples, features)))
+        with Scratch(texts.sparkSession) as scratch:
+            return cls(learner.fit(_hashed(scratch.keep(examples), features)))
 
     @classmethod
     def load(cls, path: str) -> LearnedTagger:
@@ -161,12 +164,14 @@ def plausibility(predicted: DataFrame, training: DataFrame, entries: DataFrame)
 
 
 def _described(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
-    """One row per token with its ``pos`` and its features, as text, in ``__terms``."""
+    """One row per token with its ``pos`` and the hashes of its features in ``__terms``."""
 
     def shape_or_word(token: Column) -> Column:
         shapes = [F.when(token.rlike(pattern), shape) for pattern, shape in _SHAPES.items()]
-        return F.coalesce(*shapes, token)
+        is_plain = F.ascii(token).between(ord("a"), ord("z"))
+        return F.when(is_plain, token).otherwise(F.coalesce(*shapes, token))
 
+    @cache
     def at(name: str, offset: int) -> Column:
         return F.coalesce(F.get(name, F.col("pos") + offset), F.lit("<edge>"))
 
@@ -186,7 +191,7 @@ def _described(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataF
         *[[at("__words", offset)] for offset in _NEIGHBOURS],
         *[[at("__forms", offset) for offset in group] for group in _NEIGHBOUR_GROUPS],
     ]
-    terms = [F.concat_ws("|", F.lit(str(kind)), "__shape", *view) for kind, view in enumerate(views)]
+    terms = [F.hash(F.lit(kind), "__shape", *view) for kind, view in enumerate(views)]
     return exploded.select(*columns(carried), "pos", F.array(*terms).alias("__terms"))
 
 

@@ -1,9 +1,9 @@
 """Finding listed phrases in tokenised text, by joins.
 
 A phrase matches consecutive tokens whose text, without the last one's space, equals it exactly.
-Matching has two steps. A first join finds the positions at which some phrase could start and how
-many tokens it could have; a second looks up the text of just those stretches. A position therefore
-costs one lookup per possible length, however many phrases begin with the same word.
+Matching has two steps. A first join, on a hash of each word, finds the positions at which some
+phrase could start and how many tokens it could have; a second looks up the exact text of just those
+stretches. A position thus costs one lookup per possible length, however many phrases share a word.
 
 Throughout, ``ids`` are columns that identify a row, and ``start`` counts tokens from 0.
 """
@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.functions.columns import columns
-from dimkeeper.functions.tokens import phrase_at, tokenize, word
+from dimkeeper.functions.columns import columns, with_working_copies
+from dimkeeper.functions.spans import leftmost_longest
+from dimkeeper.functions.tokens import phrase_at, tokenize
 from dimkeeper.operators.keyed import join_on
 
 BROADCAST_BYTES = 128 * 2**20
+SPANS = "__spans"
 
-_ROW_OVERHEAD_BYTES = 64
-_INDEX_KEY_CHARACTERS = 16
+_BYTES_PER_ROW = 64
+_BITMAP_SLOTS = 1024
 
 
 class Gazetteer:
@@ -44,25 +46,34 @@ class Gazetteer:
     ) -> None:
         usable = entries.where((F.col("phrase") != "") & (F.col("ent_type") != ""))
         self._phrases = usable.groupBy("phrase").agg(F.max("ent_type").alias("ent_type"))
-        self._index = _index_for_any_split(usable) if foreign_tokens else _index(usable)
+        if foreign_tokens:
+            self._index, index_rows = _index_for_any_split(usable), F.length("phrase")
+            self._lengths = F.sequence(F.lit(1), "__lengths")
+        else:
+            self._index, index_rows = _index(usable), 1
+            self._lengths = F.col("__lengths")
 
-        entry_bytes = F.octet_length("phrase") + F.octet_length("ent_type") + _ROW_OVERHEAD_BYTES
-        # An entry takes one index row, or for foreign tokens one int per character and index key.
-        copies = 1 + (4 * _INDEX_KEY_CHARACTERS if foreign_tokens else 1)
-        size = copies * (usable.agg(F.sum(entry_bytes)).collect()[0][0] or 0)
-        self._is_small = size <= broadcast_bytes
+        size = F.octet_length(F.concat("phrase", "ent_type")) + _BYTES_PER_ROW * (1 + index_rows)
+        self._is_small = (usable.agg(F.sum(size)).collect()[0][0] or 0) <= broadcast_bytes
 
-    def matches(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
-        """The leftmost, then longest, disjoint matches: ``ids, start, length, phrase, ent_type``."""
+    def mentions(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
+        """Every match, overlapping or not: ``ids, start, length, phrase, ent_type``."""
         if self._is_small:
-            hits = _words(rows, ids, tokens).join(F.broadcast(self._index), "__key")
-            phrases = F.broadcast(self._phrases)
-        else:
-            hits, phrases = self._hits_by_shuffle(rows, ids, tokens), self._phrases
-        stretches = _stretches(hits.withColumn("length", F.explode("__lengths")), ids)
-        return leftmost_longest(join_on(stretches, phrases, ["phrase"], "inner"), ids)
+            starts = _words(rows, ids, tokens).join(F.broadcast(self._index), "__key")
+            return self._stretches(starts, ids).join(F.broadcast(self._phrases), "phrase")
+        stretches = self._stretches(self._starts_by_shuffle(rows, ids, tokens), ids)
+        return join_on(stretches, self._phrases, ["phrase"], "inner")
 
-    def _hits_by_shuffle(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
+    def matches(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
+        """Those :meth:`mentions` that are taken: leftmost, then longest, never overlapping."""
+        taken = disjoint_spans(self.mentions(rows, ids, tokens), ids)
+        spans = taken.select(*columns(ids), F.inline_outer(SPANS))
+        return spans.select(*columns(ids), "start", "length", "phrase", "ent_type")
+
+    def _stretches(self, starts: DataFrame, ids: Sequence[str]) -> DataFrame:
+        return _with_phrase(starts.withColumn("length", F.explode(self._lengths)), ids)
+
+    def _starts_by_shuffle(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
         """Words travel without their text, and the hits of a text return to it in one row."""
         found = (
             join_on(_words(rows, ids, tokens).drop("__tokens"), self._index, ["__key"], "inner")
@@ -81,78 +92,81 @@ def own_phrase_mentions(
 ) -> DataFrame:
     """Every mention, overlapping or not, of a ``phrase`` that is listed for the row's ``owner``.
 
-    Such a list grows with the data and is never broadcast. Each owner's first words are folded into
-    a 64-bit mask per phrase length, which lets few of a text's tokens through to the exact join.
+    Such a list grows with the data and cannot be broadcast. Each text is joined to a small bitmap of
+    its owner's first words instead, which lets few of its tokens on to the exact join.
     """
     phrases, _ = with_working_copies(phrases, owner, "owner")
     rows, owner = with_working_copies(rows, owner, "owner")
-    parts = tokenize(F.col("phrase"))
-    masks = phrases.groupBy(*columns(owner), F.size(parts).alias("__length")).agg(
-        F.bit_or(_bit_of(_index_key(word(F.get(parts, 0))))).alias("__mask")
-    )
+    listed = phrases.select(*owner, "phrase").distinct()
     carried = [*ids, *owner]
-    words = _words(join_on(rows, masks, owner, "inner"), [*carried, "__length", "__mask"], tokens)
-    likely = words.where(F.col("__mask").bitwiseAND(_bit_of(F.col("__key"))) != 0)
-    stretches = _stretches(likely.withColumnRenamed("__length", "length"), carried)
-    listed = phrases.select(*columns(owner), "phrase").distinct()
-    return join_on(stretches, listed, [*owner, "phrase"], "left_semi").select(
-        *columns(ids), "start", "length", "phrase"
-    )
+    screened = join_on(rows, _first_word_bitmaps(phrases, owner), owner, "inner")
+    words = _words(screened, [*carried, "__lengths", "__bitmap"], tokens)
+    bits = F.get("__bitmap", _slot_of(F.col("__key")) % F.size("__bitmap"))
+    likely = words.where(bits.bitwiseAND(_bit_of(F.col("__key"))) != 0)
+    stretches = _with_phrase(likely.withColumn("length", F.explode("__lengths")), carried)
+    return join_on(stretches, listed, [*owner, "phrase"], "left_semi").drop(*owner)
 
 
-def leftmost_longest(hits: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Of overlapping hits keep the leftmost, then the longest, and go on after it.
-
-    Hits are first cut into clumps that overlap one another, so that the walk from left to right
-    only ever looks at a few of them at a time.
-    """
-    in_text = Window.partitionBy(*columns(ids)).orderBy("start", "length")
-    reach = F.max(F.col("start") + F.col("length")).over(
-        in_text.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    details = [name for name in hits.columns if name not in (*ids, "start")]
+def disjoint_spans(mentions: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Per text that has any, the list ``SPANS`` of the mentions that do not give way to another."""
+    details = [name for name in mentions.columns if name not in (*ids, "start")]
     hit = F.struct("start", (-F.col("length")).alias("__longest_first"), *details)
-    clumps = (
-        hits.withColumn("__stands_clear", F.col("start") >= reach)
-        .withColumn("__clump", F.count_if("__stands_clear").over(in_text))
-        .groupBy(*columns(ids), "__clump")
-        .agg(F.sort_array(F.collect_list(hit)).alias("__hits"))
-    )
-
-    def take_if_clear(taken: Column, candidate: Column) -> Column:
-        last = F.element_at(taken, -1)
-        is_clear = candidate["start"] >= last["start"] + last["length"]
-        return F.when(is_clear, F.array_append(taken, candidate)).otherwise(taken)
-
-    taken = F.aggregate("__hits", F.array(F.get("__hits", 0)), take_if_clear)
-    return clumps.select(*columns(ids), F.inline(taken)).select(*columns(hits.columns))
+    hits = mentions.groupBy(*columns(ids)).agg(F.sort_array(F.collect_list(hit)).alias("__hits"))
+    return hits.select(*columns(ids), leftmost_longest(F.col("__hits")).alias(SPANS))
 
 
 def _index(entries: DataFrame) -> DataFrame:
     """From a first word to the token counts of the phrases that start with it."""
     parts = tokenize(F.col("phrase"))
-    return entries.groupBy(_index_key(word(F.get(parts, 0))).alias("__key")).agg(
-        F.collect_set(F.size(parts)).alias("__lengths")
-    )
+    by_first_word = entries.groupBy(_key_of(F.get(parts, 0)).alias("__key"))
+    return by_first_word.agg(F.collect_set(F.size(parts)).alias("__lengths"))
 
 
 def _index_for_any_split(entries: DataFrame) -> DataFrame:
-    """With unknown token borders the first word may end anywhere, and so may each later token."""
+    """From a possible first word to the greatest token count: a token may end at any character."""
     size = F.length("phrase")
-    cut = F.explode(F.sequence(F.lit(1), F.least(size, F.lit(_INDEX_KEY_CHARACTERS))))
     return (
-        entries.withColumn("__cut", cut)
-        .groupBy(F.left("phrase", "__cut").alias("__key"))
-        .agg(F.sequence(F.lit(1), F.max(size - F.col("__cut") + 1)).alias("__lengths"))
+        entries.withColumn("__cut", F.explode(F.sequence(F.lit(1), size)))
+        .groupBy(_key_of(F.left("phrase", "__cut")).alias("__key"))
+        .agg(F.max(size - F.col("__cut") + 1).alias("__lengths"))
     )
 
 
-def _index_key(first_word: Column) -> Column:
-    return F.left(first_word, F.lit(_INDEX_KEY_CHARACTERS))
+def _first_word_bitmaps(phrases: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Per owner, its phrase lengths and a bitmap of about 64 bits per first word, up to 8 KB."""
+
+    def folded(at: Column) -> Column:
+        mine = F.filter("__slots", lambda slot: slot["__slot"] % F.size("__slots") == at)
+        return F.aggregate(mine["__bits"], F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+
+    parts = tokenize(F.col("phrase"))
+    return (
+        phrases.withColumns({"__length": F.size(parts), "__key": _key_of(F.get(parts, 0))})
+        .groupBy(*owner, _slot_of(F.col("__key")).alias("__slot"))
+        .agg(
+            F.bit_or(_bit_of(F.col("__key"))).alias("__bits"),
+            F.collect_set("__length").alias("__lengths"),
+        )
+        .groupBy(*owner)
+        .agg(
+            F.collect_list(F.struct("__slot", "__bits")).alias("__slots"),
+            F.array_distinct(F.flatten(F.collect_list("__lengths"))).alias("__lengths"),
+        )
+        .withColumn("__bitmap", F.transform("__slots", lambda _, at: folded(at)))
+        .drop("__slots")
+    )
+
+
+def _key_of(token: Column) -> Column:
+    return F.xxhash64(F.rtrim(token))
+
+
+def _slot_of(key: Column) -> Column:
+    return F.pmod(F.shiftright(key, 6), _BITMAP_SLOTS).cast("int")
 
 
 def _bit_of(key: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key).bitwiseAND(63))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
 
 
 def _words(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
@@ -166,11 +180,12 @@ def _words(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame
     return (
         rows.withColumn("__tokens", tokens)
         .select(*kept, F.posexplode_outer("__tokens").alias("start", "__token"))
-        .select(*kept, "start", _index_key(word(F.col("__token"))).alias("__key"))
+        .select(*kept, "start", _key_of(F.col("__token")).alias("__key"))
     )
 
 
-def _stretches(hits: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _with_phrase(stretches: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The text of each stretch that ends within its own text."""
     text = phrase_at(F.col("__tokens"), F.col("start"), F.col("length"))
-    fitting = hits.where(F.col("start") + F.col("length") <= F.size("__tokens"))
+    fitting = stretches.where(F.col("start") + F.col("length") <= F.size("__tokens"))
     return fitting.select(*columns(carried), "start", "length", text.alias("phrase"))

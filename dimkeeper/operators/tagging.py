@@ -1,7 +1,9 @@
 """Tokenising texts and tagging their entities.
 
 A *tagger* takes a DataFrame, the columns that identify a row, and the name of a text column, and
-returns the rows with the column ``tagged_tokens``. Masking is the same whichever tagger is used.
+returns the rows with the column ``tagged_tokens``. It may add ``tagged_pieces``, the same list with
+the tokens between entities joined; Spark computes only the one that is read. Masking is the same
+whichever tagger is used.
 """
 
 from __future__ import annotations
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import column, columns, quoted, with_working_copies
 from dimkeeper.functions.masking import DEFAULT_MASKING, PERSON, Masking
-from dimkeeper.functions.tokens import apply_spans, tokenize
+from dimkeeper.functions.spans import apply_spans
+from dimkeeper.functions.tokens import tokenize
 from dimkeeper.operators.keyed import lookup
-from dimkeeper.operators.phrases import Gazetteer, leftmost_longest, own_phrase_mentions
+from dimkeeper.operators.phrases import SPANS, Gazetteer, disjoint_spans, own_phrase_mentions
 
 TAGGED = "tagged_tokens"
+PIECES = "tagged_pieces"
 
 Tagger = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
@@ -44,14 +48,16 @@ def anonymize(
 ) -> DataFrame:
     """``rows`` with ``masked_text`` in place of the text column. Null text stays null."""
     others = columns(name for name in rows.columns if name != text)
-    return tagger(rows, ids, text).select(*others, masking.text(F.col(TAGGED)).alias("masked_text"))
+    tagged = tagger(rows, ids, text)
+    pieces = F.col(PIECES if PIECES in tagged.columns else TAGGED)
+    return tagged.select(*others, masking.text(pieces).alias("masked_text"))
 
 
 def gazetteer_tagger(gazetteer: Gazetteer) -> Tagger:
     """Tags the phrases that a gazetteer lists. It misses every name that is not listed."""
 
     def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
-        return gazetteer.matches(rows, ids, tokens).withColumn("ent_iob", F.lit("B"))
+        return gazetteer.mentions(rows, ids, tokens).withColumn("ent_iob", F.lit("B"))
 
     return span_tagger(find)
 
@@ -60,36 +66,40 @@ def own_name_tagger(names: DataFrame, owner: Sequence[str]) -> Tagger:
     """Tags as persons just the names (see :func:`names_of`) of the person a row is about."""
 
     def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
-        mentions = leftmost_longest(own_phrase_mentions(rows, ids, tokens, owner, names), ids)
+        mentions = own_phrase_mentions(rows, ids, tokens, owner, names)
         return mentions.withColumns({"ent_type": F.lit(PERSON), "ent_iob": F.lit("B")})
 
     return span_tagger(find)
 
 
 def names_of(history: DataFrame, keys: Sequence[str], name: str, owner: Sequence[str]) -> DataFrame:
-    """Every name a key has had, trimmed, as ``phrase``, with the key columns renamed to ``owner``."""
+    """Every name a key has had, trimmed, as ``phrase``; the key is renamed to ``owner``."""
     names = history.select(*columns(keys), F.trim(quoted(name))).toDF(*owner, "phrase")
     return names.dropna().where(F.col("phrase") != "")
 
 
 def span_tagger(find: Callable[[DataFrame, Sequence[str], Column], DataFrame]) -> Tagger:
-    """A tagger from ``find(rows, ids, tokens)``, which gives the disjoint entity spans of each text.
+    """A tagger from ``find(rows, ids, tokens)``, which gives the entity mentions of each text.
 
-    Spans are rows of ``ids, start, length, ent_type, ent_iob``. The text crosses the join with them
-    once, as a string, and is tokenised again afterwards.
+    Mentions are rows of ``ids, start, length, ent_type, ent_iob`` and may overlap. The text crosses
+    the join with them once, as a string, and is tokenised again afterwards.
     """
 
     def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
         identified, id_copies = with_working_copies(rows, ids, "id")
         tokens = tokenize(column(text))
-        span = F.struct("start", "length", "ent_type", "ent_iob")
-        spans = find(identified, id_copies, tokens).groupBy(*id_copies)
-        per_text = spans.agg(F.sort_array(F.collect_list(span)).alias("__spans"))
-        tagged = apply_spans(F.col("__tokens"), F.col("__spans"))
+        mentions = find(identified, id_copies, tokens)
+        spans = disjoint_spans(
+            mentions.select(*id_copies, "start", "length", "ent_type", "ent_iob"), id_copies
+        )
         return (
-            lookup(identified, per_text, id_copies)
+            lookup(identified, spans, id_copies)
             .withColumn("__tokens", tokens)
-            .select(*columns(rows.columns), tagged.alias(TAGGED))
+            .select(
+                *columns(rows.columns),
+                apply_spans(F.col("__tokens"), F.col(SPANS)).alias(TAGGED),
+                apply_spans(F.col("__tokens"), F.col(SPANS), join_gaps=True).alias(PIECES),
+            )
         )
 
     return tag

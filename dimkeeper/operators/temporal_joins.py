@@ -14,51 +14,48 @@ from pyspark.sql import functions as F
 from dimkeeper.dimension import END, OPEN_END, START, Dimension
 from dimkeeper.functions.columns import column, columns, quoted
 from dimkeeper.functions.validity import covers_any_day, end_before, flag_value, is_open, precedence
-from dimkeeper.operators.keyed import join_on, lookup
+from dimkeeper.operators.keyed import join_on, lookup, with_keys_in
 from dimkeeper.sources.scratch import Scratch
 
 STARTS_PER_BIN = 16
 
 
 def point_in_time_join(
-    facts: DataFrame,
-    history: DataFrame,
-    dimension: Dimension,
-    on: Sequence[str],
-    day: str,
-    into: str = "version",
+    facts: DataFrame, history: DataFrame, dimension: Dimension, on: Sequence[str], day: str
 ) -> DataFrame:
-    """Give each fact, as the struct ``into``, the version of its key in force on its ``day``.
+    """Give each fact, as the struct ``version``, the version of its key in force on its ``day``.
 
     ``on`` names the facts' key columns. Where versions overlap, the one that starts last wins;
     where there is none, the struct is null. No fact is lost or doubled.
+    """
+    return lookup(facts, versions_in_force(facts, history, dimension, on, day), [*on, day])
+
+
+def versions_in_force(
+    facts: DataFrame, history: DataFrame, dimension: Dimension, on: Sequence[str], day: str
+) -> DataFrame:
+    """The ``version`` for each distinct key and day of the facts.
 
-    The distinct (key, day) pairs of the facts are merged into the key's timeline, which has at most
-    one version and one such pair per day, and the answers are joined back to the facts.
+    Those days are merged into the key's timeline, which then has at most two rows per day.
     """
-    asked = facts.select(*columns(on), quoted(day)).dropna().distinct()
+    asked = facts.select(*columns(on), quoted(day)).distinct()
     offered = _candidates_from_each_start(_keyed_as(history, dimension, on), on)
     events = offered.withColumnRenamed("__start", day).unionByName(asked, allowMissingColumns=True)
     timeline = Window.partitionBy(*columns(on)).orderBy(quoted(day))
     in_force = F.filter("__in_reach", lambda version: version[END] >= column(day))
-    answers = (
+    return (
         events.withColumn("__in_reach", F.last("__candidates", ignorenulls=True).over(timeline))
         .where(F.col("__candidates").isNull())
-        .select(*columns(on), quoted(day), F.get(in_force, 0).alias(into))
+        .select(*columns(on), quoted(day), F.get(in_force, 0).alias("version"))
     )
-    return lookup(facts, answers, [*on, day])
 
 
 def current_version_join(
-    facts: DataFrame,
-    history: DataFrame,
-    dimension: Dimension,
-    on: Sequence[str],
-    into: str = "current",
+    facts: DataFrame, history: DataFrame, dimension: Dimension, on: Sequence[str]
 ) -> DataFrame:
-    """Give each fact, as the struct ``into``, its key's open version; of several, the latest."""
+    """Give each fact, as the struct ``current``, its key's open version; of several, the latest."""
     current = _keyed_as(history.where(is_open()), dimension, on).groupBy(*columns(on))
-    return lookup(facts, current.agg(F.max("__version").alias(into)), on)
+    return lookup(facts, current.agg(F.max("__version").alias("current")), on)
 
 
 def period_join(
@@ -74,19 +71,22 @@ def period_join(
 
     ``valid_from`` and ``valid_to`` are the shared days. A null ``last_day`` means no end.
 
-    A long timeline is cut into bins of ``STARTS_PER_BIN`` start days and joined bin by bin, which
-    spreads a hot key over many tasks and keeps far-apart periods and versions from being compared.
-    A pair is reported in the bin where its shared days begin. Short timelines are a single bin.
+    The timeline of a key with many periods is cut into bins of ``STARTS_PER_BIN`` start days and
+    joined bin by bin, which spreads the key over many tasks and keeps far-apart periods and
+    versions from being compared. A pair is reported in the bin where its shared days begin.
     """
     versions = _keyed_as(history.where(covers_any_day()), dimension, on).distinct()
-    borders = scratch.keep(_bin_borders(versions, on))
-    spans = periods.withColumns(
-        {"__from": column(first_day), "__to": F.coalesce(column(last_day), F.lit(OPEN_END))}
-    ).where(F.col("__from") <= F.col("__to"))
+    days = {"__from": column(first_day), "__to": F.coalesce(column(last_day), F.lit(OPEN_END))}
+    spans = scratch.keep(
+        periods.dropna(subset=columns(on)).withColumns(days).where(F.col("__from") <= F.col("__to"))
+    )
+    busy_keys = spans.groupBy(*columns(on)).agg(F.count("*").alias("__periods"))
+    busy_keys = busy_keys.where(F.col("__periods") > STARTS_PER_BIN)
+    borders = scratch.keep(_bin_borders(with_keys_in(versions, busy_keys, on), on))
 
     version_start, version_end = f"__version.{START}", f"__version.{END}"
     pairs = join_on(
-        _into_bins(spans.dropna(subset=columns(on)), borders, on, "__from", "__to", "__period_opens"),
+        _into_bins(spans, borders, on, "__from", "__to", "__period_opens"),
         _into_bins(versions, borders, on, version_start, version_end, "__version_opens"),
         [*on, "__bin"],
         "inner",

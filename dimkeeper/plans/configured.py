@@ -27,6 +27,7 @@ from dimkeeper.sources.delimited import (
     Delivery,
     ParsedFiles,
     deliveries_frame,
+    read_headers,
 )
 from dimkeeper.sources.landing import register_files
 from dimkeeper.sources.literals import literal_frame
@@ -91,7 +92,7 @@ class ConfiguredLoad:
 
     def plan(self, deliveries: Sequence[Delivery]) -> list[RoutedFile]:
         """Route the deliveries from their headers alone, writing nothing."""
-        headed = {delivery.landing_id: delivery.with_header(self._spark) for delivery in deliveries}
+        headed = {file.landing_id: file for file in read_headers(self._spark, deliveries)}
         if len(headed) < len(deliveries):
             raise LoadRefused("two deliveries share a landing_id")
         config = read_load_config(self._spark, self._config_path)

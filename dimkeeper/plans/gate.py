@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import Dimension
-from dimkeeper.errors import RepeatedKeys
+from dimkeeper.errors import LoadRefused, RepeatedKeys
 from dimkeeper.feed import BATCH, SEQUENCE, Feed
 from dimkeeper.functions.columns import columns
 from dimkeeper.operators.keyed import lookup
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 def superseded_rows_table(target: Table) -> Table:
-    """Where rows go that a later row of their batch overruled: ``record, sequence, batch``."""
+    """Where rows go that a later one overruled: the feed's own columns, partitioned by batch."""
     return target.beside("superseded")
 
 
@@ -37,8 +37,10 @@ def admit(feed: Feed, dimension: Dimension, target: Table, scratch: Scratch) ->
     """
     rows = blank_to_null(feed.rows, dimension.partition_by)
     repeats = scratch.keep(_repeated_keys(feed.with_rows(rows), dimension))
-    surplus = repeats.agg(F.sum(F.col("__copies") - 1), F.collect_set(BATCH))
-    superseded, batches = surplus.collect()[0]
+    surplus = dict(repeats.groupBy(_batch_label()).agg(F.sum(F.col("__copies") - 1)).collect())
+    superseded = sum(surplus.values())
+    if None in surplus:
+        raise LoadRefused("some rows belong to no batch")
     if not superseded:
         return feed.with_rows(rows), 0
     if not feed.is_sequenced:
@@ -46,13 +48,10 @@ def admit(feed: Feed, dimension: Dimension, target: Table, scratch: Scratch) ->
 
     judged = lookup(rows, repeats, [*dimension.keys, BATCH])
     counts = F.col("__copies").isNull() | F.col(SEQUENCE).eqNullSafe(F.col("__last"))
-    overruled = judged.where(~counts).select(
-        F.struct(*columns(feed.source_columns)).alias("record"),
-        F.col(SEQUENCE).alias("sequence"),
-        F.col(BATCH).cast("string").alias("batch"),
-    )
-    quarantine = superseded_rows_table(target).store(overruled, ["batch"])
-    if quarantine.read().where(F.col("batch").isin(list(map(str, batches)))).count() < superseded:
+    overruled = judged.where(~counts).select(*columns(rows.columns))
+    labelled = overruled.withColumns({name: F.col(name).cast("string") for name in (SEQUENCE, BATCH)})
+    quarantine = superseded_rows_table(target).store(labelled, [BATCH])
+    if quarantine.read().where(F.col(BATCH).isin(list(surplus))).count() < superseded:
         raise RepeatedKeys("the last rows of a key share one sequence value")
     return feed.with_rows(judged.where(counts).select(*columns(rows.columns))), superseded
 
@@ -66,7 +65,7 @@ def refuse_batches_with_repeats(feed: Feed, dimension: Dimension, target: Table)
         report = repeats.select(
             F.struct(*columns(dimension.keys)).alias("key"),
             F.col("__copies").alias("copies"),
-            F.col(BATCH).cast("string").alias("batch"),
+            _batch_label(),
         )
         listing = refused_keys_table(target).store(report, ["batch"])
     for batch, keys in sorted(refused.items()):
@@ -74,7 +73,13 @@ def refuse_batches_with_repeats(feed: Feed, dimension: Dimension, target: Table)
     return feed.only(batch for batch in feed.batches() if batch not in refused)
 
 
+def _batch_label() -> Column:
+    return F.col(BATCH).cast("string").alias("batch")
+
+
 def _repeated_keys(feed: Feed, dimension: Dimension) -> DataFrame:
+    """The keys with several rows in a batch. Rows without a batch are caught in the same pass."""
     last = [F.max(SEQUENCE).alias("__last")] if feed.is_sequenced else []
     per_key = feed.rows.groupBy(*columns(dimension.keys), BATCH)
-    return per_key.agg(F.count("*").alias("__copies"), *last).where(F.col("__copies") > 1)
+    counted = per_key.agg(F.count("*").alias("__copies"), *last)
+    return counted.where((F.col("__copies") > 1) | F.col(BATCH).isNull())

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from dimkeeper.dimension import START, Dimension
 from dimkeeper.errors import BackdatedLoad
 from dimkeeper.feed import BatchId, Feed
-from dimkeeper.functions.columns import columns
 from dimkeeper.operators import type1, type2
-from dimkeeper.operators.keyed import with_keys_in, without_keys_in
+from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.projections import cast_like
 from dimkeeper.operators.type1 import Absent
 from dimkeeper.operators.versions import history_of, versions_of
@@ -111,9 +110,14 @@ def catch_up(
     """Run ``load`` on the oldest batches that the table's load log lacks, and return their ids.
 
     Rows and log entries are published together, so a run may be stopped at any point and started
-    again without applying a batch twice. ``max_batches`` bounds the work of one run.
+    again without applying a batch twice. ``max_batches`` bounds the work of one run. A batch that
+    turns up after a newer one was applied is refused, since it would undo that one.
     """
-    pending = pending_batches(table, feed.batches())[:max_batches]
+    batches = feed.batches()
+    unapplied = pending_batches(table, batches)
+    if unapplied != batches[len(batches) - len(unapplied) :]:
+        raise BackdatedLoad(f"batch {unapplied[0]} is older than one that {table.name} has taken")
+    pending = unapplied[:max_batches]
     if pending:
         load(table, feed.only(pending), dimension, log_as=pending)
         logger.info("Applied batches %s to %s", ", ".join(map(str, pending)), table.name)
@@ -130,11 +134,11 @@ def pending_batches(table: Table, batches: Sequence[BatchId]) -> list[BatchId]:
 
 
 def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Store ``rows`` in place of the table's rows with the same keys, wherever those are."""
+    """Store ``rows``, one per key, in place of the table's rows with those keys, wherever found."""
     rewrite(
         table,
-        with_keys_in(table.read(), rows, keys),
-        lambda stored: without_keys_in(stored, rows, keys).unionByName(rows),
+        join_on(table.read(), rows, keys, "left_semi"),
+        lambda stored: join_on(stored, rows, keys, "left_anti").unionByName(rows),
     )
 
 
@@ -151,10 +155,9 @@ def _prepare(table: Table, feed: Feed, wanted: Settings) -> tuple[bool, Feed, Di
 def _type1_change(table: Table, counted: Feed, dimension: Dimension, absent: Absent) -> Change:
     """Partitions that the feed replaces are never read; the others only if they lose a key."""
     loaded = set() if absent is Absent.KEEP else table.partitions_of(counted.rows)
-    keys = counted.rows.select(*columns(dimension.keys))
     elsewhere = table.read().where(~table.in_partitions(loaded))
-    losing = table.partitions_of(with_keys_in(elsewhere, keys, dimension.keys))
-    staying = without_keys_in(table.read(losing), keys, dimension.keys)
+    losing = table.partitions_of(join_on(elsewhere, counted.rows, dimension.keys, "left_semi"))
+    staying = join_on(table.read(losing), counted.rows, dimension.keys, "left_anti")
     incoming = type1.surviving_batch_rows(counted, dimension, absent)
     return Change(table, staying.unionByName(incoming), loaded | losing)
 

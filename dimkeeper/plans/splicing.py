@@ -11,11 +11,15 @@ from dimkeeper.feed import Feed
 from dimkeeper.operators.keyed import with_keys_in, without_keys_in
 from dimkeeper.operators.versions import as_stored, history_of, restatements, versions_of
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
-from dimkeeper.sources.publish import finish_pending, rewrite
+from dimkeeper.sources.publish import fill, finish_pending, rewrite
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
 
 
+def sightings_table(target: Table) -> Table:
+    return target.beside("sightings")
+
+
 class SplicedHistory:
     """A history whose feed, with one batch per load date, may deliver rows late.
 
@@ -27,7 +31,7 @@ class SplicedHistory:
     def __init__(self, table: Table, dimension: Dimension) -> None:
         self.table = table
         self._dimension = dimension
-        self._sightings = table.beside("sightings")
+        self._sightings = sightings_table(table)
 
     def create(self, feed: Feed) -> None:
         """Create the tables, if missing, for feeds with the columns of ``feed``."""
@@ -47,10 +51,16 @@ class SplicedHistory:
         """Take in more rows, and return the versions that this 'removed' and 'added'.
 
         Splicing the same rows again changes no version, so an interrupted call can be repeated.
+        The result can be read until the next call.
         """
         self.create(feed)
         finish_pending(self.table)
         dimension, stored = self._dimension, self.table.read()
+        if stored.isEmpty():
+            self._sightings.append(feed.counted(dimension).rows)
+            fill(self.table, history_of(Feed(self._sightings.read()).counted(dimension), dimension))
+            return restatements(stored.limit(0), self.table.read(), dimension)
+
         arrived = scratch.keep(feed.counted(dimension).rows)
         self._sightings.append(arrived)
 

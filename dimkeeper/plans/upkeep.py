@@ -14,24 +14,35 @@ from dimkeeper.functions.columns import column, columns
 from dimkeeper.functions.digests import digest
 from dimkeeper.functions.validity import is_open
 from dimkeeper.operators import history, type2
-from dimkeeper.operators.keyed import lookup, with_keys_in
+from dimkeeper.operators.keyed import join_on, lookup
 from dimkeeper.operators.temporal_joins import inferred_members
 from dimkeeper.operators.versions import as_stored
-from dimkeeper.sources.publish import Change, finish_pending, publish, rewrite
+from dimkeeper.plans.gate import superseded_rows_table
+from dimkeeper.plans.splicing import sightings_table
+from dimkeeper.sources.publish import Change, finish_pending, load_log, publish, rewrite
 from dimkeeper.sources.scratch import Scratch
-from dimkeeper.sources.tables import Table
+from dimkeeper.sources.tables import WHOLE_TABLE, Table
 
 ARCHIVE_PARTITION = "end_year"
 
 
 def roll_back(table: Table, dimension: Dimension, day: date) -> None:
-    """Return the table to its state at the end of ``day``. Its load log is left as it is."""
+    """Return the table to its state at the end of ``day``.
+
+    Batches that the load log lists under a later date are struck from it, and can be loaded again.
+    """
     finish_pending(table)
     stored, flag = table.read(), dimension.flag
     open_flag = F.lit(flag.open).cast(stored.schema[flag.name].dataType)
     is_sound_and_open = is_open() & column(flag.name).eqNullSafe(open_flag)
-    changes = (F.col(START) > F.lit(day)) | ((F.col(END) >= F.lit(day)) & ~is_sound_and_open)
-    rewrite(table, stored.where(changes), lambda rows: history.roll_back(rows, dimension, day))
+    is_affected = (F.col(START) > F.lit(day)) | ((F.col(END) >= F.lit(day)) & ~is_sound_and_open)
+    partitions = table.partitions_of(stored.where(is_affected))
+    changes = [Change(table, history.roll_back(table.read(partitions), dimension, day), partitions)]
+
+    if (log := load_log(table)).exists():
+        is_undone = (F.col("batch").try_cast("date") > F.lit(day)) & F.col("batch").contains("-")
+        changes.insert(0, Change(log, log.read().where(~is_undone.eqNullSafe(True)), {WHOLE_TABLE}))
+    publish(*changes)
 
 
 def archive_closed_versions(live: Table, archive: Table, before: date, location: str) -> None:
@@ -49,34 +60,23 @@ def archive_closed_versions(live: Table, archive: Table, before: date, location:
 
 
 def erase_keys(table: Table, dimension: Dimension, keys: DataFrame, names: Sequence[str]) -> None:
-    """Null the named columns in every version of the given keys.
+    """Null the named columns for the given keys: in the table, its quarantine and its sightings.
 
     Values are erased before rows are staged, and the partitions that held them are replaced, so
-    they remain neither in the table's files nor in a temporary copy.
+    they remain neither in those tables' files nor in a temporary copy.
     """
-    finish_pending(table)
-    stored = table.read()
-    telling = F.array(
-        *[column(name).isNotNull() for name in names],
-        F.col(RECORD_DIGEST) != digest(stored, dimension.payload),
-    )
     with Scratch(table.spark) as scratch:
         chosen = scratch.keep(keys.select(*columns(dimension.keys)).distinct())
-        marks = chosen.withColumn("__erase", F.lit(True))
-
-        def erased(rows: DataFrame) -> DataFrame:
-            marked = lookup(rows, marks, dimension.keys)
-            return history.erase(marked, dimension, names, F.col("__erase")).drop("__erase")
-
-        affected = with_keys_in(stored, chosen, dimension.keys).where(F.array_contains(telling, True))
-        rewrite(table, affected, erased)
+        for holder in (table, superseded_rows_table(table), sightings_table(table)):
+            if holder is table or holder.exists():
+                _erase_in(holder, dimension, chosen, names)
 
 
 def write_repaired(stored: DataFrame, dimension: Dimension, target: Table) -> Table:
     """Write the repaired history, and beside it, as ``__originals``, the rows it drops or alters."""
-    target.store(history.repair(stored, dimension))
-    target.beside("originals").store(history.lost_in_repair(stored, target.read(), dimension))
-    return target
+    with Scratch(target.spark) as scratch:
+        target.beside("originals").store(history.lost_in_repair(stored, dimension, scratch))
+    return target.store(history.repair(stored, dimension))
 
 
 def add_inferred_members(
@@ -107,3 +107,17 @@ def publish_delta(changes: Table, stored: DataFrame, counted: Feed, dimension: D
     load_date = F.when(F.col("change") == "expired", F.date_add(END, 1)).otherwise(F.col(START))
     delta = type2.delta(stored, counted, dimension)
     changes.store(delta.withColumn("load_date", load_date), ["load_date"])
+
+
+def _erase_in(table: Table, dimension: Dimension, keys: DataFrame, names: Sequence[str]) -> None:
+    def erased(rows: DataFrame) -> DataFrame:
+        marked = lookup(rows, keys.withColumn("__erase", F.lit(True)), dimension.keys)
+        return history.erase(marked, dimension, names, F.col("__erase")).drop("__erase")
+
+    finish_pending(table)
+    stored = table.read()
+    traces = [column(name).isNotNull() for name in names]
+    if RECORD_DIGEST in stored.columns:
+        traces.append(F.col(RECORD_DIGEST) != digest(stored, dimension.payload))
+    telling = stored.where(F.array_contains(F.array(*traces), True))
+    rewrite(table, join_on(telling, keys, dimension.keys, "left_semi"), erased)

@@ -6,7 +6,8 @@ another in name order. A record is one line. See :mod:`dimkeeper.functions.delim
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
@@ -31,6 +32,7 @@ LANDING_ID = "__landing_id"
 LANDING_DATE = "__landing_date"
 LINE_NUMBER = "__line_number"
 
+_PARALLEL_HEADER_READS = 8
 _LINES = "landing_id long, part string, block long, counter long, line_text string"
 
 
@@ -59,6 +61,12 @@ class Delivery:
         return replace(self, header_line=next((line for line in lines if line is not None), ""))
 
 
+def read_headers(spark: SparkSession, deliveries: Iterable[Delivery]) -> list[Delivery]:
+    """The deliveries with their headers, read side by side since each read mostly waits."""
+    with ThreadPoolExecutor(_PARALLEL_HEADER_READS) as pool:
+        return list(pool.map(lambda delivery: delivery.with_header(spark), deliveries))
+
+
 def deliveries_frame(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     return literal_frame(
         spark,

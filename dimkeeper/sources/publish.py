@@ -57,6 +57,9 @@ def publish(*changes: Change, batches: Sequence[object] = ()) -> None:
 
     That table also holds the marker from which an interrupted run is finished.
     """
+    for change in changes:
+        if _PENDING in change.table.properties():
+            raise RuntimeError(f"{change.table.name} is half changed; call finish_pending first")
     owner = changes[-1].table
     with ExitStack() as on_failure:
         scratch = on_failure.enter_context(Scratch(owner.spark))
@@ -109,9 +112,14 @@ def finish_pending(table: Table) -> bool:
     return True
 
 
+def load_log(table: Table) -> Table:
+    """The companion table that lists each applied ``batch``, as text, and its ``applied_at``."""
+    return table.beside("loads")
+
+
 def applied_batches(table: Table) -> set[str]:
     """The ids, as text, of the batches that the table's load log lists."""
-    log = table.beside("loads").read_if_exists()
+    log = load_log(table).read_if_exists()
     return set() if log is None else {row.batch for row in log.select("batch").collect()}
 
 
@@ -183,4 +191,4 @@ def _log_batches(table: Table, batches: Sequence[str]) -> None:
     if batches:
         entries = literal_frame(table.spark, [(batch,) for batch in batches], "batch string")
         entries = entries.withColumn("applied_at", F.current_timestamp()).coalesce(1)
-        table.beside("loads").create(entries.schema).append(entries)
+        load_log(table).create(entries.schema).append(entries)

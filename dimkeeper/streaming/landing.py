@@ -20,6 +20,7 @@ from dimkeeper.sources.delimited import (
     LINE_NUMBER,
     Delivery,
     ParsedFiles,
+    read_headers,
     with_columns,
 )
 from dimkeeper.sources.landing import deliveries_in
@@ -51,13 +52,13 @@ def stage_arrivals(
     staging.create(StructType(layout), ["load_date"])
 
     def ingest(arrived: list[Delivery]) -> None:
-        pending = pending_batches(staging, [delivery.landing_id for delivery in arrived])
-        headed = [
-            replace(delivery, field_sep=delivery.field_sep or default_separator).with_header(spark)
+        pending = set(pending_batches(staging, [delivery.landing_id for delivery in arrived]))
+        new = [
+            replace(delivery, field_sep=delivery.field_sep or default_separator)
             for delivery in arrived
             if delivery.landing_id in pending
         ]
-        if not (wanted := with_columns(spark, headed, names)):
+        if not (wanted := with_columns(spark, read_headers(spark, new), names)):
             return
         with Scratch(spark) as scratch:
             parsed = ParsedFiles(wanted, scratch)

@@ -7,7 +7,13 @@ from datetime import date, timedelta
 import pytest
 
 from dimkeeper import OPEN_END, Absent, Dimension, Feed, Table, catch_up, load_type1, load_type2
-from dimkeeper.errors import BackdatedLoad, ColumnMismatch, RepeatedKeys, SettingsMismatch
+from dimkeeper.errors import (
+    BackdatedLoad,
+    ColumnMismatch,
+    LoadRefused,
+    RepeatedKeys,
+    SettingsMismatch,
+)
 from dimkeeper.operators import type1, type2
 from dimkeeper.operators.change_set import ChangeSet
 from dimkeeper.plans.gate import (
@@ -173,7 +179,7 @@ def test_superseded_rows_go_into_quarantine_once(frame, table):
     assert [load_type1(table, feed, BY_P).superseded for _ in range(2)] == [2, 2]
     assert values(table) == bag([("1", "c", "x")])
     assert bag(superseded_rows_table(table).read()) == bag(
-        [(("1", "a", "x"), 1, str(D1)), (("1", "b", "y"), 2, str(D1))]
+        [("1", "a", "x", D1, "1", str(D1)), ("1", "b", "y", D1, "2", str(D1))]
     )
 
 
@@ -197,6 +203,19 @@ def test_catching_up_survives_a_stop_after_any_write(frame, table, write):
     )
 
 
+def test_catching_up_refuses_a_batch_that_was_skipped_or_has_no_date(frame, table):
+    def feed(*days):
+        return Feed.dated(frame(DATED, *[("1", "a", "x", day, 1) for day in days]), "day", sequence="n")
+
+    catch_up(load_type1, table, feed(D2), FLAT)
+    with pytest.raises(BackdatedLoad):
+        catch_up(load_type1, table, feed(D1, D2, D3), FLAT)
+    with pytest.raises(LoadRefused, match="no batch"):
+        catch_up(load_type1, table, feed(D3, None), FLAT)
+    with pytest.raises(LoadRefused, match="no batch"):
+        load_type1(table, feed(D3, None), FLAT)
+
+
 def random_batches(rng: random.Random, homes: list) -> dict[date, dict]:
     """Per day, the payload of some of 150 keys, from some of the partitions."""
     days = [D1 + timedelta(days=step) for step in range(5)]

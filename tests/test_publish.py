@@ -89,6 +89,8 @@ def test_an_unpartitioned_table_emptied_by_a_failed_overwrite_is_restored(frame,
     table.store(frame(ROWS, *STORED))
     with interrupted(Table, "insert"):
         overwrite_table(table, table.read().where("k > '1'"))
+    with pytest.raises(RuntimeError, match="half changed"):
+        overwrite_table(table, frame(ROWS))
     # Spark empties an unpartitioned table before it starts to write.
     table.overwrite_partitions(frame(ROWS))
     finish_pending(table)

@@ -5,10 +5,12 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from dimkeeper import OPEN_END, Dimension, Feed, LoadRefused, Scratch, Table
+from dimkeeper import OPEN_END, Dimension, Feed, LoadRefused, Scratch, Table, catch_up, load_type2
 from dimkeeper.operators import audits, history
 from dimkeeper.operators.temporal_joins import point_in_time_join
 from dimkeeper.plans import upkeep
+from dimkeeper.plans.gate import superseded_rows_table
+from dimkeeper.plans.loads import pending_batches
 from dimkeeper.plans.splicing import SplicedHistory
 from tests.helpers import bag, data_files, interrupted, local, sha
 
@@ -47,6 +49,13 @@ def test_rollback_clears_emptied_partitions_and_is_idempotent(stored):
     assert data_files(stored) == before
 
 
+def test_batches_that_were_rolled_back_can_be_loaded_again(frame, table):
+    feed = sightings(frame, ("1", "a", day(1), 1), ("1", "b", day(5), 2))
+    catch_up(load_type2, table, feed, NAMED)
+    upkeep.roll_back(table, NAMED, day(4))
+    assert pending_batches(table, feed.batches()) == [day(5)]
+
+
 @pytest.mark.parametrize("write", [1, 2])
 def test_archiving_stopped_after_either_write_loses_and_doubles_nothing(stored, workspace, write):
     archive, folder = stored.beside("archive"), workspace.path("archive")
@@ -73,6 +82,12 @@ def test_erased_values_are_in_no_file_of_the_table_or_of_the_job(frame, stored,
     assert data_files(stored) == before
 
 
+def test_erasure_reaches_the_quarantine(frame, table):
+    load_type2(table, sightings(frame, ("1", "Mika", day(1), 1), ("1", "Joss", day(1), 2)), NAMED)
+    upkeep.erase_keys(table, NAMED, frame("k string", ("1",)), ["name"])
+    assert bag(superseded_rows_table(table).read().select("k", "name")) == bag([("1", None)])
+
+
 def test_repair_leaves_no_fault_and_keeps_what_it_changed(frame, table):
     overlapping, loser, last = version("2", "b", 1, 8), version("2", "a", 1, 8), version("2", "c", 3, 5)
     damaged = frame(HISTORY, *STORED, overlapping, overlapping, loser, last)
