@@ -163,7 +163,11 @@ def lost_in_repair(history: DataFrame, dimension: Dimension, scratch: Scratch) -
     right_flag = flag_value(flag).cast(history.schema[flag.name].dataType).alias(flag.name)
     damaged = scratch.keep(
         history.groupBy(*columns(identity))
-        .agg(F.count("*").alias("__rows"), F.max(END).alias("__end"), F.max(quoted(flag.name)).alias("__flag"))
+        .agg(
+            F.count("*").alias("__rows"),
+            F.max(END).alias("__end"),
+            F.max(quoted(flag.name)).alias("__flag"),
+        )
         .withColumn(END, end_before(F.lead(START).over(timeline)))
         .withColumn("__repaired", F.struct(END, right_flag))
         .where((F.col("__rows") > 1) | (F.struct("__end", "__flag") != F.col("__repaired")))

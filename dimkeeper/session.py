@@ -15,6 +15,7 @@ SETTINGS = {
     # One load has more generated classes than the default cache holds, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

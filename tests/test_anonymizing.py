@@ -92,9 +92,10 @@ def test_a_gazetteer_over_the_limit_is_not_broadcast_and_matches_the_same(spark,
 
 def test_columns_of_any_name_pass_through(frame, entries):
     rows = frame("start int, phrase string, `the.text` string, length int", (1, None, "Joss!", 5))
-    names = frame("length int, __phrase string", (5, "Joss"))
-    for tagger in (gazetteer_tagger(Gazetteer(entries)), own_name_tagger(names.toDF("length", "phrase"), ["length"])):
-        assert bag(anonymize(rows, ["start", "phrase"], "the.text", tagger)) == bag([(1, None, 5, " <Name> !")])
+    names = frame("length int, phrase string", (5, "Joss"))
+    for tagger in (gazetteer_tagger(Gazetteer(entries)), own_name_tagger(names, ["length"])):
+        masked = anonymize(rows, ["start", "phrase"], "the.text", tagger)
+        assert bag(masked) == bag([(1, None, 5, " <Name> !")])
 
 
 def test_placeholders_can_be_chosen(frame, entries):
