@@ -24,7 +24,7 @@ def separator_pattern(separator: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 def split_fields(line: Column, pattern: Column) -> Column:

@@ -97,6 +97,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         read(spark, data_dir, "person_feed").select("id", "load_date", "arrived_at"),
         "arrived_at",
         lambda stream: monitor_feed(stream, table, "id", "load_date", "arrived_at"),
+        state_partitions=4,
     )
     return table.read()
 

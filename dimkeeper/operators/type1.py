@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimkeeper.dimension import Dimension
 from dimkeeper.feed import BATCH, Feed
 from dimkeeper.functions.columns import columns, quoted, values_of
-from dimkeeper.operators.keyed import join_on, latest_rows, lookup, without_keys_in
+from dimkeeper.operators.keyed import join_on, latest_rows, lookup, with_keys_in, without_keys_in
 from dimkeeper.operators.projections import add_digests
 
 
@@ -105,9 +105,10 @@ def newer_rows(
 ) -> DataFrame:
     """Each key's latest row, unless ``stored`` (one row per key) has one at least as late.
 
-    The stored row's ``carry`` columns come along in the struct ``__stored``.
+    The stored row's ``carry`` columns come along in the struct ``__stored``. Stored rows are first
+    narrowed to the keys at hand, so that a small delta does not shuffle the whole table.
     """
-    held = stored.select(
+    held = with_keys_in(stored, rows, keys).select(
         *columns(keys),
         F.struct(*columns(order)).alias("__stored_order"),
         *([F.struct(*columns(carry)).alias("__stored")] if carry else []),

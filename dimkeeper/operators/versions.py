@@ -70,6 +70,7 @@ def full_extract_history_of(counted: Feed, dimension: Dimension) -> DataFrame:
     deletion starts a new version even with its old values.
     """
     extracts = counted.rows.select(BATCH, LOAD_DATE).distinct()
+    # One row per batch, so this window needs no partitions.
     in_order = Window.orderBy(BATCH)
     successors = extracts.select(
         BATCH,
@@ -129,11 +130,10 @@ def load_activity(feed: Feed, dimension: Dimension) -> DataFrame:
             F.count_if("__same").alias("unchanged"),
         )
     )
+    # One row per batch, so this window needs no partitions.
     keys_so_far = F.sum("inserted").over(Window.orderBy(BATCH))
     absent = keys_so_far - F.col("inserted") - F.col("updated") - F.col("unchanged")
-    return per_batch.withColumn("absent", absent).drop(BATCH).withColumnRenamed(
-        LOAD_DATE, "load_date"
-    )
+    return per_batch.withColumn("absent", absent).drop(BATCH).withColumnRenamed(LOAD_DATE, "load_date")
 
 
 def _timeline(dimension: Dimension) -> WindowSpec:

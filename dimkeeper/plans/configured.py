@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -110,9 +111,12 @@ class ConfiguredLoad:
         return self._tables_in(read_load_config(self._spark, self._config_path))
 
     def _tables_in(self, config: DataFrame) -> dict[str, Table]:
-        names = {tuple(row) for row in config.select("target_schema", "target_table").collect()}
-        tables = {".".join(name): self._warehouse.table(*name) for name in names if all(name)}
-        return {target: table for target, table in sorted(tables.items()) if table.exists()}
+        """A name that no table can have is refused only once a file is routed to it."""
+        tables = {}
+        for name in filter(all, config.select("target_schema", "target_table").collect()):
+            with suppress(LoadRefused):
+                tables[".".join(name)] = self._warehouse.table(*name)
+        return {target: table for target, table in tables.items() if table.exists()}
 
     def _settings_of(self, tables: dict[str, Table]) -> DataFrame:
         rows = []

@@ -25,12 +25,13 @@ from dimkeeper.plans.gate import admit
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
 from dimkeeper.sources.publish import (
     Change,
-    applied_batches,
     fill,
     finish_pending,
+    load_log,
     overwrite_table,
     publish,
     rewrite,
+    unlogged,
 )
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
@@ -127,10 +128,9 @@ def catch_up(
 def pending_batches(table: Table, batches: Sequence[BatchId]) -> list[BatchId]:
     """Those of ``batches`` that have not been applied to the table."""
     finish_pending(table)
-    applied = applied_batches(table)
-    if applied and not table.exists():
+    if load_log(table).exists() and not table.exists():
         raise RuntimeError(f"{table.name} is gone but its load log is not; drop that to start anew")
-    return [batch for batch in batches if str(batch) not in applied]
+    return unlogged(table, batches)
 
 
 def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

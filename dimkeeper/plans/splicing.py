@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.dimension import START, Dimension
+from dimkeeper.dimension import END, START, Dimension
 from dimkeeper.errors import LoadRefused
-from dimkeeper.feed import Feed
-from dimkeeper.operators.keyed import with_keys_in, without_keys_in
+from dimkeeper.feed import LOAD_DATE, Feed
+from dimkeeper.functions.columns import columns
+from dimkeeper.operators.keyed import join_on, with_keys_in
 from dimkeeper.operators.versions import as_stored, history_of, restatements, versions_of
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
 from dimkeeper.sources.publish import fill, finish_pending, rewrite
@@ -25,7 +26,9 @@ class SplicedHistory:
 
     Versions alone are not enough for that: once a late row splits a version, the second half starts
     on the next day that the old values were seen. Every sighting of a key is therefore kept in the
-    companion table ``__sightings``, and the timelines of the keys in each delivery are rebuilt.
+    companion table ``__sightings``, partitioned by load date. A delivery rebuilds the timelines of
+    its keys from its oldest load date on, so its cost depends on how late it is and not on how long
+    the history has grown.
     """
 
     def __init__(self, table: Table, dimension: Dimension) -> None:
@@ -44,16 +47,17 @@ class SplicedHistory:
                 raise LoadRefused(f"{self.table.name} was not built from stored sightings")
             self._dimension = agree_with_table(self.table, settings)
         else:
-            self._sightings.create(feed.rows.schema)
+            self._sightings.create(feed.rows.schema, [LOAD_DATE])
             create_dimension_table(self.table, history_of(feed, self._dimension), settings)
 
     def splice(self, feed: Feed, scratch: Scratch) -> DataFrame:
         """Take in more rows, and return the versions that this 'removed' and 'added'.
 
-        Splicing the same rows again changes no version, so an interrupted call can be repeated.
-        The result can be read until the next call.
+        The result can be read until the next call. An interrupted call must be repeated with the
+        same rows, which is harmless: splicing rows a second time changes no version.
         """
         self.create(feed)
+        finish_pending(self._sightings)
         finish_pending(self.table)
         dimension, stored = self._dimension, self.table.read()
         if stored.isEmpty():
@@ -63,18 +67,24 @@ class SplicedHistory:
 
         arrived = scratch.keep(feed.counted(dimension).rows)
         self._sightings.append(arrived)
-
-        sightings = Feed(with_keys_in(self._sightings.read(), arrived, dimension.keys))
-        before = with_keys_in(stored, arrived, dimension.keys)
-        after = versions_of(sightings.counted(dimension), dimension)
-        restated = scratch.keep(restatements(before, after, dimension))
-
-        version = [*dimension.keys, START]
+        restated = scratch.keep(self._restated_by(arrived, stored))
         removed = restated.where(F.col("change") == "removed")
         added = as_stored(restated.where(F.col("change") == "added"), dimension)
+        version = [*dimension.keys, START]
         rewrite(
             self.table,
-            with_keys_in(stored, removed, version),
-            lambda rows: without_keys_in(rows, removed, version).unionByName(added),
+            join_on(stored, removed, version, "left_semi"),
+            lambda rows: join_on(rows, removed, version, "left_anti").unionByName(added),
         )
         return restated
+
+    def _restated_by(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The version in force just before the oldest arrival stands in for all earlier sightings."""
+        dimension = self._dimension
+        since = F.lit(arrived.agg(F.min(LOAD_DATE)).collect()[0][0])
+        before = with_keys_in(stored.where(F.col(END) >= F.date_sub(since, 1)), arrived, dimension.keys)
+        standing = before.where(F.col(START) < since).select(*columns(dimension.columns), START)
+        recent = self._sightings.read().where(F.col(LOAD_DATE) >= since)
+        sighted = Feed(with_keys_in(recent, arrived, dimension.keys)).counted(dimension)
+        timeline = sighted.rows.unionByName(Feed.dated(standing, START).rows, allowMissingColumns=True)
+        return restatements(before, versions_of(Feed(timeline), dimension), dimension)

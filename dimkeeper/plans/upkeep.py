@@ -1,4 +1,4 @@
-"""Upkeep of stored Type 2 tables. Each job can be stopped and run again without harm."""
+"""Upkeep of stored dimension tables. Each job can be stopped and run again without harm."""
 
 from __future__ import annotations
 
@@ -109,6 +109,23 @@ def publish_delta(changes: Table, stored: DataFrame, counted: Feed, dimension: D
     changes.store(delta.withColumn("load_date", load_date), ["load_date"])
 
 
+def merge_small_files(table: Table, *, small_bytes: int = 8 * 2**20, tolerated: int = 50) -> None:
+    """Rewrite the partitions with more than ``tolerated`` small files, leaving their rows as they are.
+
+    Closed history and load logs gain a file with every load, so run this now and then.
+    """
+    finish_pending(table)
+    homes = columns(table.partition_by)
+    crowded = (
+        table.read()
+        .where(F.col("_metadata.file_size") < small_bytes)
+        .groupBy(*homes)
+        .agg(F.count_distinct("_metadata.file_name").alias("__files"))
+        .where(F.col("__files") > tolerated)
+    )
+    rewrite(table, crowded, lambda rows: rows.hint("rebalance"))
+
+
 def _erase_in(table: Table, dimension: Dimension, keys: DataFrame, names: Sequence[str]) -> None:
     def erased(rows: DataFrame) -> DataFrame:
         marked = lookup(rows, keys.withColumn("__erase", F.lit(True)), dimension.keys)

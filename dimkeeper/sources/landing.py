@@ -100,6 +100,7 @@ def restore_files(listing: DataFrame, lines: DataFrame, scratch: Scratch) -> lis
     ``listing`` has one row per file: ``landing_id, file_path, load_date, field_sep, header_line``.
     ``lines`` has ``landing_id``, a unique ``line_id`` and ``line_text``. A file becomes a folder of
     parts of at most ``LINES_PER_PART`` lines, so that many tasks write even the largest one.
+    Lines end in CRLF, which keeps a carriage return at the end of their text apart from the line end.
     """
     folder = scratch.new_path()
     headers = listing.select("landing_id", F.col("header_line").alias("line_text"))
@@ -116,7 +117,7 @@ def restore_files(listing: DataFrame, lines: DataFrame, scratch: Scratch) -> lis
         .sortWithinPartitions("landing_id", "part", F.col("line_id").asc_nulls_first())
         .drop("line_id")
         .write.partitionBy("landing_id", "part")
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )
     described = listing.select("landing_id", "load_date", "field_sep", base_name(F.col("file_path")))
     return [

@@ -22,6 +22,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkeeper.feed import BatchId
 from dimkeeper.sources import files
 from dimkeeper.sources.literals import literal_frame
 from dimkeeper.sources.scratch import Scratch
@@ -52,7 +53,7 @@ class _StagedChange:
     files_before_extension: list[str]
 
 
-def publish(*changes: Change, batches: Sequence[object] = ()) -> None:
+def publish(*changes: Change, batches: Sequence[BatchId] = ()) -> None:
     """Make the changes, in order, and log ``batches`` as applied to the last change's table.
 
     That table also holds the marker from which an interrupted run is finished.
@@ -68,7 +69,7 @@ def publish(*changes: Change, batches: Sequence[object] = ()) -> None:
     _commit(owner, staged, batches, scratch)
 
 
-def fill(table: Table, rows: DataFrame, batches: Sequence[object] = ()) -> None:
+def fill(table: Table, rows: DataFrame, batches: Sequence[BatchId] = ()) -> None:
     """Write the first rows of an empty table. With nothing to lose, they need no staged copy."""
     table.set_property(_PENDING, _FILLING)
     table.append(rows)
@@ -78,7 +79,7 @@ def fill(table: Table, rows: DataFrame, batches: Sequence[object] = ()) -> None:
         table.set_property(_PENDING, None)
 
 
-def overwrite_table(table: Table, rows: DataFrame, batches: Sequence[object] = ()) -> None:
+def overwrite_table(table: Table, rows: DataFrame, batches: Sequence[BatchId] = ()) -> None:
     """Replace everything in the table with ``rows``, which may be read from it."""
     publish(Change(table, rows, table.partitions_of(table.read())), batches=batches)
 
@@ -106,7 +107,7 @@ def finish_pending(table: Table) -> bool:
         manifest = json.loads(files.first_line(table.spark, path))
         for staged in manifest["changes"]:
             _apply(table.spark, _StagedChange(**staged), again=True)
-        _log_batches(table, sorted(set(manifest["batches"]) - applied_batches(table)))
+        _log_batches(table, unlogged(table, manifest["batches"]))
         logger.warning("Finished an interrupted change of %s; %s is no longer needed", table, path)
     table.set_property(_PENDING, None)
     return True
@@ -117,10 +118,14 @@ def load_log(table: Table) -> Table:
     return table.beside("loads")
 
 
-def applied_batches(table: Table) -> set[str]:
-    """The ids, as text, of the batches that the table's load log lists."""
-    log = load_log(table).read_if_exists()
-    return set() if log is None else {row.batch for row in log.select("batch").collect()}
+def unlogged(table: Table, batches: Sequence[BatchId]) -> list[BatchId]:
+    """Those of ``batches`` that the table's load log does not list."""
+    if not (log := load_log(table)).exists():
+        return list(batches)
+    finish_pending(log)
+    entries = log.read().select("batch").where(F.col("batch").isin(list(map(str, batches))))
+    logged = {row.batch for row in entries.collect()}
+    return [batch for batch in batches if str(batch) not in logged]
 
 
 def _stage(change: Change, scratch: Scratch) -> _StagedChange:
@@ -130,19 +135,21 @@ def _stage(change: Change, scratch: Scratch) -> _StagedChange:
     rows.write.partitionBy("__mode").parquet(folder)
 
     filled = table.partitions_of(table.spark.read.schema(rows.schema).parquet(folder))
+    table.check_folder_names(filled)
     extended = filled - replaced
+    held = table.read(extended).inputFiles() if extended else []
     return _StagedChange(
         table=table.name,
         folder=folder,
         overwritten=sorted(filled & replaced),
         cleared=sorted(replaced - filled),
         extended=sorted(extended),
-        files_before_extension=table.read(extended).inputFiles() if extended else [],
+        files_before_extension=sorted({path.rpartition("/")[2] for path in held}),
     )
 
 
 def _commit(
-    owner: Table, staged: list[_StagedChange], batches: Sequence[object], scratch: Scratch
+    owner: Table, staged: list[_StagedChange], batches: Sequence[BatchId], scratch: Scratch
 ) -> None:
     manifest = {"changes": [asdict(change) for change in staged], "batches": list(map(str, batches))}
     path = scratch.new_path()
@@ -171,8 +178,7 @@ def _apply(spark: SparkSession, staged: _StagedChange, *, again: bool) -> None:
 
 def _rows_appended_so_far(table: Table, staged: _StagedChange) -> DataFrame:
     _surface_interrupted_append(table)
-    names = {(path.rpartition("/")[2],) for path in staged.files_before_extension}
-    earlier = literal_frame(table.spark, names, "__file string")
+    earlier = literal_frame(table.spark, zip(staged.files_before_extension), "__file string")
     rows = table.read(staged.extended).withColumn("__file", F.col("_metadata.file_name"))
     return rows.join(earlier, "__file", "left_anti").drop("__file")
 

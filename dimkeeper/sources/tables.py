@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimkeeper.errors import LoadRefused
 from dimkeeper.functions.columns import column, columns, quoted
 from dimkeeper.operators.projections import align_to_target
 from dimkeeper.sources import files
@@ -21,6 +23,10 @@ from dimkeeper.sources import files
 # An unpartitioned table is one partition without values.
 WHOLE_TABLE = "[]"
 
+# The usual limit on one folder name, and the characters that Spark writes there as %XX.
+_MAX_FOLDER_NAME_BYTES = 255
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 _OVERWRITE_OPTION = "partitionOverwriteMode"
 _OVERWRITE_SETTING = f"spark.sql.sources.{_OVERWRITE_OPTION}"
 _overwrite_setting_lock = threading.Lock()
@@ -139,6 +145,14 @@ class Table:
         homes = rows.select(*columns(self.partition_by)).distinct()
         return {row[0] for row in homes.select(self.partition_id()).collect()}
 
+    def check_folder_names(self, partitions: Collection[str]) -> None:
+        """Refuse partitions whose folders a file system could not create."""
+        for partition in partitions:
+            for name, value in zip(self.partition_by, json.loads(partition), strict=True):
+                folder = "=".join(_ESCAPED_IN_FOLDERS.sub("%00", part) for part in (name, value or ""))
+                if len(folder.encode()) > _MAX_FOLDER_NAME_BYTES:
+                    raise LoadRefused(f"{self.name}: a value of {name} is too long for a folder name")
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, clustered so that they make few, even files.
 

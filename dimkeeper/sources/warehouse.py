@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from dimkeeper.errors import LoadRefused
 from dimkeeper.sources.scratch import shared_folder
 from dimkeeper.sources.tables import Table
 
@@ -22,7 +23,7 @@ class Warehouse:
     def table(self, schema: str, name: str) -> Table:
         """The table ``schema.name``. Catalogs fold case and take only word characters."""
         if not re.fullmatch(r"\w+\.\w+", f"{schema}.{name}", re.ASCII):
-            raise ValueError(f"{schema!r}.{name!r} is not a valid table name")
+            raise LoadRefused(f"{schema!r}.{name!r} is not a valid table name")
         location = f"{self.folder}/{schema.lower()}.db" if self.folder else None
         return Table(self.spark, f"{schema}.{name}".lower(), location)
 

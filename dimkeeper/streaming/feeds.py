@@ -12,7 +12,7 @@ from dimkeeper.dimension import Dimension
 from dimkeeper.feed import Feed
 from dimkeeper.functions.columns import column, columns, quoted
 from dimkeeper.functions.validity import is_late
-from dimkeeper.operators.keyed import without_keys_in
+from dimkeeper.operators.keyed import join_on, with_keys_in
 from dimkeeper.operators.projections import add_digests, blank_to_null
 from dimkeeper.operators.type1 import newer_rows
 from dimkeeper.plans.loads import replace_keys
@@ -66,12 +66,13 @@ def drop_resends(
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Append one row per identity that the table lacks, and return the partitions they fall in.
 
-    Copies are merged before the shuffle, which a streaming ``dropDuplicates`` would not do.
+    Copies are merged before the shuffle, which a streaming ``dropDuplicates`` would not do. The
+    table is probed with the portion, so a small portion is broadcast and the table not shuffled.
     """
     finish_pending(table)
     partitions = table.partitions_of(rows)
-    distinct = rows.dropDuplicates(list(identity))
-    publish(Change(table, without_keys_in(distinct, table.read(partitions), identity)))
+    resent = with_keys_in(table.read(partitions), rows, identity)
+    publish(Change(table, join_on(rows.dropDuplicates(list(identity)), resent, identity, "left_anti")))
     return table.read(partitions)
 
 

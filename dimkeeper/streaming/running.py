@@ -29,13 +29,18 @@ def replay_table(
     arrival: str,
     consumer: Callable[[DataFrame], DataStreamWriter],
     portions: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Feed all of ``rows`` to a streaming job in even portions, in order of the ``arrival`` time.
 
     The job is stopped after each portion and resumed from its checkpoint for the next, as it is
     when a scheduler runs it. This is how a stream's tables are backfilled from an archive.
+    ``state_partitions`` suits a job whose state is too small for one store per shuffle partition.
     """
     spark = rows.sparkSession
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     instant = F.unix_micros(column(arrival).cast("timestamp"))
     shares = [portion / portions for portion in range(1, portions + 1)]
     cuts = (rows.agg(F.percentile_approx(instant, shares)).collect()[0][0] or [])[:-1]

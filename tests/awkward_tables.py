@@ -100,7 +100,7 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
         fields = rng.choices(FIELDS, k=len(header) + pick([0] * 8 + [-1, 1]))
         if rng.random() < 0.1:
             fields.insert(rng.randint(0, len(fields)), pick(BROKEN_FIELDS))
-        odd_lines = ["", " \t", "\x0c", "#1", "a\rb", separator.join(header)]
+        odd_lines = ["", " \t", "\x0c", "#1", "a\rb", "1\r", separator.join(header)]
         return separator.join(fields) if rng.random() < 0.9 else pick(odd_lines)
 
     def with_copies(rows: list[tuple]) -> list[tuple]:

@@ -7,15 +7,15 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from dimkeeper import Table
+from dimkeeper import LoadRefused, Table
 from dimkeeper.sources import files
 from dimkeeper.sources.publish import (
     Change,
-    applied_batches,
     fill,
     finish_pending,
     overwrite_table,
     publish,
+    unlogged,
 )
 from tests.helpers import bag, data_files, interrupted, local
 
@@ -37,7 +37,7 @@ def test_only_replaced_partitions_lose_files(change, table):
     assert bag(table.read()) == bag(AFTERWARDS)
     assert kept < data_files(table)
     assert not (local(table.location) / "p=emptied").exists()
-    assert applied_batches(table) == {"b1"}
+    assert unlogged(table, ["b1", "b2"]) == ["b2"]
     assert not finish_pending(table)
 
 
@@ -48,7 +48,15 @@ def test_a_failure_while_staging_leaves_the_table_untouched(change, table):
         publish(Change(table, failing, change.replaced), batches=["b1"])
     assert not finish_pending(table)
     assert data_files(table) == before
-    assert applied_batches(table) == set()
+    assert unlogged(table, ["b1"]) == ["b1"]
+
+
+def test_a_partition_value_too_long_for_a_folder_is_refused_before_the_change(change, table, frame):
+    with pytest.raises(LoadRefused, match="too long"):
+        publish(Change(table, frame(ROWS, ("1", "/" * 85)), change.replaced))
+    assert not finish_pending(table)
+    publish(Change(table, frame(ROWS, ("1", "/" * 84))))
+    assert bag(table.read()) == bag([*STORED, ("1", "/" * 84)])
 
 
 @pytest.mark.parametrize(
@@ -109,4 +117,4 @@ def test_an_interrupted_first_fill_is_undone(frame, table, partition_by):
         fill(table.create(rows.schema, partition_by), rows, ["b1"])
     assert finish_pending(table)
     assert table.read().isEmpty()
-    assert applied_batches(table) == set()
+    assert unlogged(table, ["b1"]) == ["b1"]

@@ -124,6 +124,16 @@ def test_a_delta_is_published_once_under_its_load_date(frame, table):
     )
 
 
+@pytest.mark.parametrize(("partition_by", "files_left"), [([], 1), (["activeflag"], 2)])
+def test_small_files_are_merged_without_changing_a_row(frame, table, partition_by, files_left):
+    table.create(frame(HISTORY).schema, partition_by)
+    for row in STORED[:4]:
+        table.append(frame(HISTORY, row))
+    upkeep.merge_small_files(table, tolerated=2)
+    assert len(data_files(table)) == files_left
+    assert bag(table.read()) == bag(STORED[:4])
+
+
 def sightings(frame, *rows: tuple) -> Feed:
     return Feed.dated(frame("k string, name string, on date, n int", *rows), "on", sequence="n")
 
