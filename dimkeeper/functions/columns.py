@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def with_working_copies(
     return rows.withColumns(copies), list(copies)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z, and no other letters, in lower case."""
+    return F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """``value`` in a form that Spark can compare: each map becomes its entries in key order."""
     if not _holds_map(data_type):

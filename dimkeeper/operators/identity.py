@@ -9,15 +9,15 @@ long chains take logarithmically many passes, each over less data than the one b
 from __future__ import annotations
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.functions.columns import column
-from dimkeeper.operators.keyed import join_on, lookup
+from dimkeeper.functions.columns import ascii_lower, column
+from dimkeeper.operators.keyed import lookup
+from dimkeeper.operators.salting import salted_join
 from dimkeeper.sources.scratch import Scratch
 
 # Once contraction has left no more edges than this, one task finishes them in well under a second.
@@ -26,8 +26,7 @@ FINISH_AT_EDGES = 500_000
 
 def mailbox(email: Column) -> Column:
     """An address without outer spaces and with A-Z in lower case; null unless it has an ``@``."""
-    folded = F.when(email.rlike("[A-Z]"), F.translate(email, ascii_uppercase, ascii_lowercase))
-    return F.when(email.contains("@"), F.trim(folded.otherwise(email)))
+    return F.when(email.contains("@"), F.trim(ascii_lower(email)))
 
 
 def clusters(
@@ -46,14 +45,14 @@ def clusters(
         .agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    edges = join_on(links, scratch.keep(hubs), ["value"], "inner").select("node", "other")
+    edges = salted_join(links, scratch.keep(hubs), ["value"], "inner", spread_by=["node"]).drop("value")
 
     roots = connected_components(edges, scratch, finish_at)
     members = scratch.keep(_rooted(pairs.select("node").distinct(), "node", roots, into="root"))
     groups = members.groupBy("root").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(members, groups, ["root"]).select(
+    return salted_join(members, groups, ["root"], "inner", spread_by=["node"]).select(
         F.col("node").alias(key), "cluster_id", "cluster_size"
     )
 

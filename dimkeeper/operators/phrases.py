@@ -19,6 +19,7 @@ from dimkeeper.functions.columns import columns, with_working_copies
 from dimkeeper.functions.spans import leftmost_longest
 from dimkeeper.functions.tokens import phrase_at, tokenize
 from dimkeeper.operators.keyed import join_on
+from dimkeeper.operators.salting import salted_join
 
 BROADCAST_BYTES = 128 * 2**20
 SPANS = "__spans"
@@ -99,7 +100,7 @@ def own_phrase_mentions(
     rows, owner = with_working_copies(rows, owner, "owner")
     listed = phrases.select(*owner, "phrase").distinct()
     carried = [*ids, *owner]
-    screened = join_on(rows, _first_word_bitmaps(phrases, owner), owner, "inner")
+    screened = salted_join(rows, _first_word_bitmaps(phrases, owner), owner, "inner", spread_by=ids)
     words = _words(screened, [*carried, "__lengths", "__bitmap"], tokens)
     bits = F.get("__bitmap", _slot_of(F.col("__key")) % F.size("__bitmap"))
     likely = words.where(bits.bitwiseAND(_bit_of(F.col("__key"))) != 0)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import ACTIVE_FLAG, WORKING_PREFIX, added_columns
+from dimkeeper.functions.columns import ascii_lower
 from dimkeeper.functions.delimited import header_names, is_blank, separator_pattern, split_fields
 from dimkeeper.operators.keyed import lookup
 
@@ -32,7 +33,7 @@ def route(files: DataFrame, config: DataFrame, existing: DataFrame | None = None
     The status is the first that applies of 'unlisted', 'bad_config', 'missing_column', 'mismatch'
     (with an earlier first load of the target), 'unusable_column_name', 'first_load' and 'merge'.
     """
-    usual = F.when(F.lower("file_name").endswith(".tsv"), "\t").otherwise(",")
+    usual = F.when(F.col("file_name").rlike(r"(?i)\.tsv\z"), "\t").otherwise(",")
     matched = (
         lookup(files, _first_entries(config), ["file_name"])
         .withColumn("field_sep", F.coalesce("field_sep", "delimiter", usual))
@@ -114,9 +115,7 @@ def _has_unusable_name() -> Column:
     """Whether a header name is empty, reserved, or differs from another only in letter case."""
     added = F.when(F.col("scd_type") == 2, F.lit(list(added_columns(2))))
     reserved = F.array_append(added.otherwise(F.lit(list(added_columns(1)))), "")
-    folded = F.transform(
-        F.filter("header", lambda name: ~name.startswith(WORKING_PREFIX)), lambda name: F.lower(name)
-    )
+    folded = F.transform(F.filter("header", lambda name: ~name.startswith(WORKING_PREFIX)), ascii_lower)
     return F.size(F.array_except(folded, reserved)) < F.size(F.array_distinct("header"))
 
 

@@ -13,6 +13,7 @@ from dimkeeper.feed import BATCH, Feed
 from dimkeeper.functions.columns import columns, quoted, values_of
 from dimkeeper.operators.keyed import join_on, latest_rows, lookup, with_keys_in, without_keys_in
 from dimkeeper.operators.projections import add_digests
+from dimkeeper.operators.salting import salted_join
 
 
 class Absent(Enum):
@@ -34,16 +35,13 @@ class Absent(Enum):
 
 def changed_rows(source: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """Source rows that equal no stored row; ``change`` is 'new' for unknown keys, else 'changed'."""
+    known = stored.select(*columns(dimension.keys)).distinct().withColumn("__known", F.lit(True))
+    marked = salted_join(source, known, dimension.keys, "left", spread_by=source.columns)
     differing = without_keys_in(
-        _with_values(source, dimension),
-        _with_values(stored, dimension),
-        [*dimension.keys, "__values"],
+        _with_values(marked, dimension), _with_values(stored, dimension), [*dimension.keys, "__values"]
     )
-    known = stored.select(*columns(dimension.keys)).distinct().withColumn("__known", F.lit(True))
     change = F.when(F.col("__known"), "changed").otherwise("new")
-    return lookup(differing, known, dimension.keys).select(
-        *columns(source.columns), change.alias("change")
-    )
+    return differing.select(*columns(source.columns), change.alias("change"))
 
 
 def unchanged_rows(

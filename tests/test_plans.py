@@ -12,7 +12,9 @@ from dimkeeper.jobs import facts, history, quality, storage, texts, type1
 from dimkeeper.jobs import type2 as type2_jobs
 from dimkeeper.operators import type2
 from dimkeeper.operators.change_set import ChangeSet
+from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.numbering import NUMBER, PREVIOUS, number_rows
+from dimkeeper.operators.salting import salted_join
 from dimkeeper.operators.temporal_joins import current_version_join, point_in_time_join
 from dimkeeper.operators.type1 import changed_rows, unchanged_rows
 from tests.helpers import bag, data_files, plan_of
@@ -65,6 +67,16 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(hot_rows, scratch, n
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_evens_out_the_tasks_without_adaptive_execution(hot_rows, settings, how):
+    settings({"spark.sql.adaptive.enabled": False})
+    rows = hot_rows.select(F.nullif("k", F.lit("hot")).alias("k"), "primarykey")
+    entries = one_per_key(rows).where("k IS NULL OR k < '5'")
+    salted = salted_join(rows, entries, ["k"], how, spread_by=["primarykey"])
+    assert bag(salted) == bag(join_on(rows, entries, ["k"], how))
+    assert max(bag(salted.select(F.spark_partition_id())).values()) < 0.15 * rows.count()
+
+
 def test_a_partition_with_a_third_of_the_rows_is_written_by_several_tasks(hot_rows, table):
     table.store(hot_rows.withColumn("is_hot", F.col("k") == "hot"), ["is_hot"])
     assert sum(name.startswith("is_hot=true") for name in data_files(table)) >= 4
