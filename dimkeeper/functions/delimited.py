@@ -23,8 +23,8 @@ def separator_pattern(separator: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    """Whether a line holds nothing but spaces and tabs. The cheap first test settles most lines."""
+    return (line < "!") & (F.btrim(line, F.lit(" \t")) == "")
 
 
 def split_fields(line: Column, pattern: Column) -> Column:

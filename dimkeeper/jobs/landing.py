@@ -15,7 +15,7 @@ from dimkeeper.operators.routing import base_name, malformed_lines, route
 from dimkeeper.plans.configured import ConfiguredLoad
 from dimkeeper.plans.settings import recorded_settings
 from dimkeeper.sources.config import write_load_config
-from dimkeeper.sources.delimited import LANDING_ID, Delivery, ParsedFiles, read_headers, with_columns
+from dimkeeper.sources.delimited import LANDING_ID, ParsedFiles, read_headers, with_columns
 from dimkeeper.sources.landing import restore_files
 from dimkeeper.sources.literals import literal_frame
 from dimkeeper.sources.scratch import Scratch
@@ -46,7 +46,7 @@ def records_sql(names: tuple[str, ...]) -> str:
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all person files, whatever their separator and column order, as text."""
     scratch = Scratch.for_session(spark)
-    delivered = read_headers(spark, restored_files(spark, data_dir, scratch))
+    delivered = read_headers(spark, restore_files(*archive(spark, data_dir), scratch))
     parsed = ParsedFiles(with_columns(spark, delivered, PERSON.columns), scratch)
     parsed.quarantine(new_table(spark, "badly_quoted_line"))
     records = parsed.records(PERSON.columns)
@@ -58,7 +58,7 @@ PERSON_RECORDS_SQL = f"SELECT * EXCLUDE (load_date) FROM ({records_sql(PERSON.co
 
 def find_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put into quarantine, and list, the lines that a load would drop, pad or cut."""
-    lines, listing = (read(spark, data_dir, name) for name in ("landing_lines", "landing_files"))
+    listing, lines = archive(spark, data_dir)
     quarantine = new_table(spark, "malformed_line").store(malformed_lines(lines, listing))
     return quarantine.read().select("line_id", "landing_id", "reason", "field_count")
 
@@ -76,10 +76,10 @@ FROM {SPLIT_LINES} WHERE reason IS NOT NULL
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the configured load: where each file would go, or why it would be skipped."""
-    listing = read(spark, data_dir, "landing_files")
+    listing, lines = archive(spark, data_dir)
     named = listing.withColumn("file_name", base_name(F.col("file_path")))
     routed = route(named, read(spark, data_dir, "load_config"))
-    sizes = read(spark, data_dir, "landing_lines").groupBy("landing_id").count()
+    sizes = lines.groupBy("landing_id").count()
     line_count = F.coalesce("count", F.lit(0)).alias("line_count")
     return lookup(routed, sizes, ["landing_id"]).select(
         "landing_id", "config_line", "target", "status", line_count
@@ -119,7 +119,7 @@ def configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered file into its Type 1 or Type 2 table, and list the rows of all tables."""
     load = new_configured_load(spark, data_dir)
     with Scratch(spark) as scratch:
-        load.load(restored_files(spark, data_dir, scratch))
+        load.load(restore_files(*archive(spark, data_dir), scratch))
     return target_rows(spark, load)
 
 
@@ -156,9 +156,9 @@ FROM (SELECT * FROM counted WHERE scd_type = 2
 """
 
 
-def restored_files(spark: SparkSession, data_dir: str, scratch: Scratch) -> list[Delivery]:
-    listing, lines = (read(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
-    return restore_files(listing, lines, scratch)
+def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listing of the delivered files, and their lines."""
+    return read(spark, data_dir, "landing_files"), read(spark, data_dir, "landing_lines")
 
 
 def new_configured_load(spark: SparkSession, data_dir: str) -> ConfiguredLoad:

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkeeper.jobs.insurer import PERSON, POLICY, SITE, read
-from dimkeeper.jobs.sql_parts import (
-    OPEN,
-    PERSON_DIGESTS,
-    PERSON_FEED,
-    POLICY_ROW,
-    digest_sql,
-)
+from dimkeeper.jobs.sql_parts import OPEN, PERSON_DIGESTS, PERSON_FEED, POLICY_ROW, digest_sql
 from dimkeeper.operators import projections
 
 
@@ -87,17 +81,10 @@ def prepare_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return projections.prepare_source(rows, PERSON, F.col("load_date"))
 
 
-def strip_column_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared person rows under the names that a table stores them by."""
-    return projections.strip_column_prefix(prepare_source(spark, data_dir))
-
-
-WOULD_BE_PERSON_VERSIONS_SQL = f"""
-SELECT row_id, load_date, id, first_name, email, gender, {PERSON_DIGESTS},
-       load_date AS start_date, {OPEN} AS end_date, 1 AS activeflag
-FROM {PERSON_FEED}
-"""
-
 PREFIXED_PERSON_VERSIONS_SQL = rf"""
-SELECT COLUMNS('(.*)') AS 'src_\1' FROM ({WOULD_BE_PERSON_VERSIONS_SQL})
+SELECT COLUMNS('(.*)') AS 'src_\1' FROM (
+    SELECT row_id, load_date, id, first_name, email, gender, {PERSON_DIGESTS},
+           load_date AS start_date, {OPEN} AS end_date, 1 AS activeflag
+    FROM {PERSON_FEED}
+)
 """

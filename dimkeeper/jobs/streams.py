@@ -8,35 +8,27 @@ from pyspark.sql import functions as F
 from dimkeeper.dimension import END, KEY_DIGEST, RECORD_DIGEST, START
 from dimkeeper.jobs.facts import CLAIMS_WITH_VERSIONS_SQL, claim_totals, with_person_at_loss
 from dimkeeper.jobs.insurer import PERSON, POLICY, new_table, read
-from dimkeeper.jobs.landing import new_configured_load, records_sql, restored_files, target_rows
+from dimkeeper.jobs.landing import archive, new_configured_load, records_sql, target_rows
 from dimkeeper.jobs.sql_parts import COUNTED_PERSONS, POLICY_DIGESTS, POLICY_FEED, versions_sql
 from dimkeeper.jobs.texts import NOTES_WITH_MASKED_TEXT_SQL, listed_phrase_tagger
-from dimkeeper.sources.scratch import Scratch
 from dimkeeper.streaming.facts import running_totals
 from dimkeeper.streaming.feeds import drop_resends, monitor_feed, splice_type2, upsert_type1
 from dimkeeper.streaming.landing import load_arrivals, stage_arrivals
-from dimkeeper.streaming.running import replay_deliveries, replay_table
+from dimkeeper.streaming.running import replay_files, replay_table
 from dimkeeper.streaming.texts import anonymize_stream
 
 
 def stream_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder, load each file into its configured table, and list all their rows."""
     load = new_configured_load(spark, data_dir)
-    with Scratch(spark) as scratch:
-        deliveries = restored_files(spark, data_dir, scratch)
-        replay_deliveries(deliveries, lambda inbox: load_arrivals(inbox, load), scratch)
+    replay_files(*archive(spark, data_dir), lambda inbox: load_arrivals(inbox, load))
     return target_rows(spark, load)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder and append each line of each policy file to a staging table, once."""
     staging = new_table(spark, "policy_staging")
-    with Scratch(spark) as scratch:
-        replay_deliveries(
-            restored_files(spark, data_dir, scratch),
-            lambda inbox: stage_arrivals(inbox, staging, POLICY.columns),
-            scratch,
-        )
+    replay_files(*archive(spark, data_dir), lambda inbox: stage_arrivals(inbox, staging, POLICY.columns))
     return staging.read()
 
 
@@ -146,7 +138,7 @@ def stream_anonymize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
         "saved_at",
         lambda stream: anonymize_stream(stream, ["note_id", "case_id"], "note_text", tagger, table),
     )
-    return table.read().drop("portion")
+    return table.read()
 
 
 MASKED_NOTES_BY_CASE_SQL = f"""

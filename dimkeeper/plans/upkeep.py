@@ -40,8 +40,8 @@ def roll_back(table: Table, dimension: Dimension, day: date) -> None:
     changes = [Change(table, history.roll_back(table.read(partitions), dimension, day), partitions)]
 
     if (log := load_log(table)).exists():
-        is_undone = (F.col("batch").try_cast("date") > F.lit(day)) & F.col("batch").contains("-")
-        changes.insert(0, Change(log, log.read().where(~is_undone.eqNullSafe(True)), {WHOLE_TABLE}))
+        is_undone = F.col("batch").like("____-__-__") & (F.col("batch") > str(day))
+        changes.insert(0, Change(log, log.read().where(~is_undone), {WHOLE_TABLE}))
     publish(*changes)
 
 

@@ -10,11 +10,10 @@ Each of these is optional. A folder ``file_name=people.dat`` of part files may s
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from datetime import date, datetime
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.routing import base_name
@@ -80,8 +79,8 @@ def deliveries_in(arrivals: Iterable[tuple[str, datetime]], register: Table) ->
     ]
 
 
-def deliver(spark: SparkSession, delivery: Delivery, inbox: str) -> Delivery:
-    """Move a folder of part files into an inbox in one step, under a path that describes it."""
+def path_in(inbox: str, delivery: Delivery) -> str:
+    """The path that describes a delivery, given as a folder of part files, inside an inbox."""
     labels = {
         "landing_id": delivery.landing_id,
         "load_date": delivery.load_date,
@@ -89,9 +88,7 @@ def deliver(spark: SparkSession, delivery: Delivery, inbox: str) -> Delivery:
         "file_name": delivery.name,
     }
     folders = [f"{key}={quote(str(v), safe='')}" for key, v in labels.items() if v is not None]
-    path = "/".join([inbox, *folders])
-    files.move(spark, delivery.path, path)
-    return replace(delivery, path=path, file_name=delivery.name)
+    return "/".join([inbox, *folders])
 
 
 def restore_files(listing: DataFrame, lines: DataFrame, scratch: Scratch) -> list[Delivery]:

@@ -71,6 +71,8 @@ def publish(*changes: Change, batches: Sequence[BatchId] = ()) -> None:
 
 def fill(table: Table, rows: DataFrame, batches: Sequence[BatchId] = ()) -> None:
     """Write the first rows of an empty table. With nothing to lose, they need no staged copy."""
+    if not table.read().isEmpty():
+        raise ValueError(f"{table.name} is not empty")
     table.set_property(_PENDING, _FILLING)
     table.append(rows)
     if batches:

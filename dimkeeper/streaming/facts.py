@@ -32,18 +32,18 @@ def running_totals(
     """
     marked = facts.withColumn("seen_period", period)
     seen = totals.beside("seen").create(
-        marked.withColumn("seen_in_portion", F.lit(0).cast("long")).schema, ["seen_period"]
+        marked.withColumn("seen_in_portion", F.lit("")).schema, ["seen_period"]
     )
     if not totals.exists():
         totals.create(summarize(seen.read()).schema)
 
-    def add(portion: DataFrame, number: int, _: object) -> None:
-        if not pending_batches(totals, [number]):
+    def add(portion: DataFrame, portion_id: str, _: object) -> None:
+        if not pending_batches(totals, [portion_id]):
             return
-        nearby = append_unseen(seen, portion.withColumn("seen_in_portion", F.lit(number)), identity)
-        increments = summarize(nearby.where(F.col("seen_in_portion") == number))
+        nearby = append_unseen(seen, portion.withColumn("seen_in_portion", F.lit(portion_id)), identity)
+        increments = summarize(nearby.where(F.col("seen_in_portion") == portion_id))
         sums = [F.sum(quoted(name)).alias(name) for name in increments.columns if name not in groups]
         updated = totals.read().unionByName(increments).groupBy(*columns(groups)).agg(*sums)
-        overwrite_table(totals, updated, batches=[number])
+        overwrite_table(totals, updated, batches=[portion_id])
 
     return for_each_portion(marked, add)

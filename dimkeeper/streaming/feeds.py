@@ -30,7 +30,7 @@ def upsert_type1(
     source = blank_to_null(stream.select(*columns([*dimension.columns, *order])), dimension.partition_by)
     table.create(add_digests(source, dimension).schema, dimension.partition_by)
 
-    def merge(portion: DataFrame, _: int, scratch: Scratch) -> None:
+    def merge(portion: DataFrame, _: str, scratch: Scratch) -> None:
         finish_pending(table)
         newer = newer_rows(portion, table.read(), dimension.keys, order)
         replace_keys(table, add_digests(scratch.keep(newer), dimension), dimension.keys)

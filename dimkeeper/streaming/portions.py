@@ -1,4 +1,4 @@
-"""Handing each micro-batch of a stream to ordinary batch code."""
+"""Handing each micro-batch of a stream, called a portion here, to ordinary batch code."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from dimkeeper.sources.scratch import Scratch
 
 
 def for_each_portion(
-    stream: DataFrame, handle: Callable[[DataFrame, int, Scratch], object]
+    stream: DataFrame, handle: Callable[[DataFrame, str, Scratch], object]
 ) -> DataStreamWriter:
-    """Call ``handle(rows, micro-batch number, scratch)`` for each micro-batch.
+    """Call ``handle(rows, portion id, scratch)`` for each portion.
 
     The rows are written once and read back in the caller's session. They can then be read several
     times without running the stream's operators again, and joins on them get adaptive execution,
@@ -23,6 +23,14 @@ def for_each_portion(
 
     def run(rows: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            handle(scratch.keep(rows), number, scratch)
+            handle(scratch.keep(rows), portion_id(rows, number), scratch)
 
     return stream.writeStream.foreachBatch(run)
+
+
+def portion_id(rows: DataFrame, number: int) -> str:
+    """An id that a portion keeps when it is repeated after a restart.
+
+    A new checkpoint counts from 0 again, so the id includes that of the query, which is new then too.
+    """
+    return f"{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"

@@ -1,8 +1,8 @@
-"""Running a stream over what has arrived, and replaying a stored table as a stream."""
+"""Running a stream over what has arrived, and replaying archived rows or files as one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dimkeeper.functions.columns import column
 from dimkeeper.sources import files
-from dimkeeper.sources.delimited import Delivery
-from dimkeeper.sources.landing import deliver
+from dimkeeper.sources.landing import path_in, restore_files
 from dimkeeper.sources.scratch import Scratch
 
 
@@ -57,18 +56,21 @@ def replay_table(
                 drain(writer, checkpoint)
 
 
-def replay_deliveries(
-    deliveries: Sequence[Delivery],
-    consumer: Callable[[str], DataStreamWriter],
-    scratch: Scratch,
-    portions: int = 3,
+def replay_files(
+    listing: DataFrame, lines: DataFrame, consumer: Callable[[str], DataStreamWriter], portions: int = 3
 ) -> None:
-    """Move restored deliveries into a new inbox, a portion at a time, for a job that watches it."""
-    inbox, checkpoint = scratch.new_path(), scratch.new_path()
-    files.make_folder(scratch.spark, inbox)
-    writer = consumer(inbox)
-    for portion in range(portions):
-        first, end = (len(deliveries) * edge // portions for edge in (portion, portion + 1))
-        for delivery in deliveries[first:end]:
-            deliver(scratch.spark, delivery, inbox)
-        drain(writer, checkpoint)
+    """Restore archived files (see ``restore_files``) into a new inbox, for a job that watches it.
+
+    They arrive in landing order, a portion at a time, and the job is restarted for each portion.
+    """
+    spark = listing.sparkSession
+    with Scratch(spark) as scratch:
+        restored = restore_files(listing, lines, scratch)
+        inbox, checkpoint = scratch.new_path(), scratch.new_path()
+        files.make_folder(spark, inbox)
+        writer = consumer(inbox)
+        for portion in range(portions):
+            first, end = (len(restored) * edge // portions for edge in (portion, portion + 1))
+            for delivery in restored[first:end]:
+                files.move(spark, delivery.path, path_in(inbox, delivery))
+            drain(writer, checkpoint)

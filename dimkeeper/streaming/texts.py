@@ -11,7 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimkeeper.functions.columns import columns
 from dimkeeper.functions.masking import DEFAULT_MASKING, Masking
 from dimkeeper.operators.tagging import Tagger, anonymize
+from dimkeeper.plans.loads import pending_batches
+from dimkeeper.sources.publish import Change, publish
 from dimkeeper.sources.tables import Table
+from dimkeeper.streaming.portions import portion_id
 
 
 def anonymize_stream(
@@ -24,15 +27,13 @@ def anonymize_stream(
 ) -> DataStreamWriter:
     """Store the ``ids`` and ``masked_text`` of each row; the original text is written nowhere.
 
-    Each micro-batch fills its own ``portion`` partition, so a repeated one replaces itself.
+    A portion is appended together with its entry in the table's load log, and so only once.
     """
-    layout = stream.select(*columns(ids)).schema.add("masked_text", "string").add("portion", "long")
-    table.create(layout, ["portion"])
+    table.create(stream.select(*columns(ids), F.lit("").alias("masked_text")).schema)
 
     def store(rows: DataFrame, number: int) -> None:
-        masked = anonymize(rows, ids, text, tagger, masking)
-        table.overwrite_partitions(
-            masked.select(*columns(ids), "masked_text", F.lit(number).alias("portion"))
-        )
+        if pending := pending_batches(table, [portion_id(rows, number)]):
+            masked = anonymize(rows, ids, text, tagger, masking)
+            publish(Change(table, masked.select(*columns(ids), "masked_text")), batches=pending)
 
     return stream.writeStream.foreachBatch(store)

@@ -40,7 +40,6 @@ STATEMENTS = {
     preparation.key_hash: preparation.SITE_KEY_DIGESTS_SQL,
     preparation.record_hash: preparation.PERSON_RECORD_DIGESTS_SQL,
     preparation.prefix_columns: preparation.PREFIXED_POLICY_FEED_SQL,
-    preparation.strip_column_prefix: preparation.WOULD_BE_PERSON_VERSIONS_SQL,
     preparation.add_validity_columns: preparation.STAMPED_PERSON_FEED_SQL,
     preparation.align_to_target: preparation.ALIGNED_POLICY_FEED_SQL,
     preparation.partition_columns_last: preparation.POLICY_FEED_IN_PARTITION_ORDER_SQL,

@@ -5,6 +5,9 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from dimkeeper import OPEN_END, Absent, Dimension, Feed, Table, catch_up, load_type1, load_type2
 from dimkeeper.errors import (
@@ -15,6 +18,7 @@ from dimkeeper.errors import (
     SettingsMismatch,
 )
 from dimkeeper.operators import type1, type2
+from dimkeeper.operators.audits import type2_faults
 from dimkeeper.operators.change_set import ChangeSet
 from dimkeeper.plans.gate import (
     refuse_batches_with_repeats,
@@ -280,6 +284,19 @@ def test_type2_batches_in_one_pass_equal_batches_one_by_one(frame, seed):
     assert bag(type2.merge(stored, as_feed(frame, batches), FLAT)) == bag(state)
 
 
+@hypothesis_settings(max_examples=4, deadline=None, database=None)
+@given(st.lists(st.dictionaries(st.none() | st.text(max_size=1), st.none() | st.text("a_", max_size=1))))
+def test_any_batches_give_unbroken_timelines_that_a_reload_leaves_alone(frame, sent):
+    batches = {
+        D1 + timedelta(days=step): {key: (value, "x") for key, value in rows.items()}
+        for step, rows in enumerate(sent)
+    }
+    feed = as_feed(frame, batches)
+    loaded = frame(HISTORY, *type2.merge(frame(HISTORY), feed, FLAT).collect())
+    assert type2_faults(loaded, FLAT).isEmpty()
+    assert bag(type2.merge(loaded, feed.latest(), FLAT)) == bag(loaded)
+
+
 def test_the_four_parts_of_a_change_set_add_up_to_the_merge(frame):
     rng = random.Random(4)
     stored = frame(HISTORY, *damaged_history(rng))

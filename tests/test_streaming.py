@@ -68,21 +68,31 @@ def test_hours_are_counted_without_a_zone_shift(run_with_a_crash, table, setting
     assert bag(table.read()) == bag([(night, D2, 3, 1, 0), (night, D1, 1, 1, 1), (long_ago, D1, 1, 0, 0)])
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_totals_count_each_fact_once(run_with_a_crash, table, write):
+def totals_by_key(stream, table):
     def summarize(facts):
         return facts.groupBy("k").agg(F.count("*").alias("facts"), F.sum("n").alias("total"))
 
-    run_with_a_crash(
-        lambda stream: running_totals(stream, table, ["n"], F.col("day"), summarize, ["k"]), write
-    )
+    return running_totals(stream, table, ["n"], F.col("day"), summarize, ["k"])
+
+
+@pytest.mark.parametrize("write", [1, 2])
+def test_totals_count_each_fact_once(run_with_a_crash, table, write):
+    run_with_a_crash(lambda stream: totals_by_key(stream, table), write)
+    assert bag(table.read()) == bag([("1", 2, 6), (None, 2, 8)])
+
+
+def test_totals_go_on_from_a_new_checkpoint(spark, frame, table, tmp_path):
+    for run, rows in enumerate([FIRST, SECOND]):
+        frame(ROWS, *rows).write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream = spark.readStream.schema(ROWS).parquet(f"{tmp_path}/inbox")
+        drain(totals_by_key(stream, table), f"{tmp_path}/checkpoint-{run}")
     assert bag(table.read()) == bag([("1", 2, 6), (None, 2, 8)])
 
 
 def test_each_text_is_stored_once_and_only_masked(run_with_a_crash, frame, table):
     tagger = gazetteer_tagger(Gazetteer(frame("phrase string, ent_type string", ("x", "PERSON"))))
     run_with_a_crash(lambda stream: anonymize_stream(stream.where("n <> 5"), ["n"], "a", tagger, table))
-    assert bag(table.read()) == bag([(2, " <Name> ", 0), (1, "y", 1), (6, "z", 1)])
+    assert bag(table.read()) == bag([(2, " <Name> "), (1, "y"), (6, "z")])
 
 
 def test_resends_of_the_person_feed_are_dropped(spark, data_dir):
