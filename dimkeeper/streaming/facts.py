@@ -13,7 +13,7 @@ from dimkeeper.plans.loads import pending_batches
 from dimkeeper.sources.publish import overwrite_table
 from dimkeeper.sources.tables import Table
 from dimkeeper.streaming.feeds import append_unseen
-from dimkeeper.streaming.portions import for_each_portion
+from dimkeeper.streaming.portions import Portion, for_each_portion
 
 
 def running_totals(
@@ -37,13 +37,14 @@ def running_totals(
     if not totals.exists():
         totals.create(summarize(seen.read()).schema)
 
-    def add(portion: DataFrame, portion_id: str, _: object) -> None:
-        if not pending_batches(totals, [portion_id]):
+    def add(portion: Portion) -> None:
+        if not pending_batches(totals, [portion.id]):
             return
-        nearby = append_unseen(seen, portion.withColumn("seen_in_portion", F.lit(portion_id)), identity)
-        increments = summarize(nearby.where(F.col("seen_in_portion") == portion_id))
+        rows = portion.rows.withColumn("seen_in_portion", F.lit(portion.id))
+        nearby = append_unseen(seen, rows, identity, portion.scratch)
+        increments = summarize(nearby.where(F.col("seen_in_portion") == portion.id))
         sums = [F.sum(quoted(name)).alias(name) for name in increments.columns if name not in groups]
         updated = totals.read().unionByName(increments).groupBy(*columns(groups)).agg(*sums)
-        overwrite_table(totals, updated, batches=[portion_id])
+        overwrite_table(totals, updated, batches=[portion.id])
 
     return for_each_portion(marked, add)

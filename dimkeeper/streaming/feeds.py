@@ -12,7 +12,7 @@ from dimkeeper.dimension import Dimension
 from dimkeeper.feed import Feed
 from dimkeeper.functions.columns import column, columns, quoted
 from dimkeeper.functions.validity import is_late
-from dimkeeper.operators.keyed import join_on, with_keys_in
+from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.projections import add_digests, blank_to_null
 from dimkeeper.operators.type1 import newer_rows
 from dimkeeper.plans.loads import replace_keys
@@ -20,7 +20,7 @@ from dimkeeper.plans.splicing import SplicedHistory
 from dimkeeper.sources.publish import Change, finish_pending, publish
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
-from dimkeeper.streaming.portions import for_each_portion
+from dimkeeper.streaming.portions import Portion, for_each_portion
 
 
 def upsert_type1(
@@ -30,10 +30,10 @@ def upsert_type1(
     source = blank_to_null(stream.select(*columns([*dimension.columns, *order])), dimension.partition_by)
     table.create(add_digests(source, dimension).schema, dimension.partition_by)
 
-    def merge(portion: DataFrame, _: str, scratch: Scratch) -> None:
+    def merge(portion: Portion) -> None:
         finish_pending(table)
-        newer = newer_rows(portion, table.read(), dimension.keys, order)
-        replace_keys(table, add_digests(scratch.keep(newer), dimension), dimension.keys)
+        newer = portion.scratch.keep(newer_rows(portion.rows, table.read(), dimension.keys, order))
+        replace_keys(table, add_digests(newer, dimension), dimension.keys)
 
     return for_each_portion(source, merge)
 
@@ -46,9 +46,7 @@ def splice_type2(
     feed = Feed.dated(source, load_date, sequence=sequence)
     history = SplicedHistory(table, dimension)
     history.create(feed)
-    return for_each_portion(
-        feed.rows, lambda portion, _, scratch: history.splice(Feed(portion), scratch)
-    )
+    return for_each_portion(feed.rows, lambda portion: history.splice(Feed(portion.rows), portion.scratch))
 
 
 def drop_resends(
@@ -60,19 +58,22 @@ def drop_resends(
     is then compared only with the partitions it falls in.
     """
     table.create(stream.schema, partition_by)
-    return for_each_portion(stream, lambda portion, *_: append_unseen(table, portion, identity))
+    return for_each_portion(
+        stream, lambda portion: append_unseen(table, portion.rows, identity, portion.scratch)
+    )
 
 
-def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], scratch: Scratch) -> DataFrame:
     """Append one row per identity that the table lacks, and return the partitions they fall in.
 
     Copies are merged before the shuffle, which a streaming ``dropDuplicates`` would not do. The
     table is probed with the portion, so a small portion is broadcast and the table not shuffled.
     """
     finish_pending(table)
-    partitions = table.partitions_of(rows)
-    resent = with_keys_in(table.read(partitions), rows, identity)
-    publish(Change(table, join_on(rows.dropDuplicates(list(identity)), resent, identity, "left_anti")))
+    distinct = scratch.keep(rows.dropDuplicates(list(identity)))
+    partitions = table.partitions_of(distinct)
+    resent = join_on(table.read(partitions), distinct, identity, "left_semi")
+    publish(Change(table, join_on(distinct, resent, identity, "left_anti")))
     return table.read(partitions)
 
 
@@ -95,8 +96,8 @@ def monitor_feed(
     )
     table.create(counts.schema)
 
-    def update(changed: DataFrame, *_: object) -> None:
+    def update(changed: Portion) -> None:
         finish_pending(table)
-        replace_keys(table, changed, ["hour_start", load_date])
+        replace_keys(table, changed.scratch.keep(changed.rows), ["hour_start", load_date])
 
     return for_each_portion(counts, update).outputMode("update")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,27 +11,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimkeeper.sources.scratch import Scratch
 
 
-def for_each_portion(
-    stream: DataFrame, handle: Callable[[DataFrame, str, Scratch], object]
-) -> DataStreamWriter:
-    """Call ``handle(rows, portion id, scratch)`` for each portion.
+@dataclass(frozen=True)
+class Portion:
+    """A micro-batch, with a scratch folder that lasts while it is handled.
 
-    The rows are written once and read back in the caller's session. They can then be read several
-    times without running the stream's operators again, and joins on them get adaptive execution,
-    which Spark turns off in the session of a stateful stream.
+    It keeps its ``id`` when it is repeated after a restart. A new checkpoint counts from 0 again, so
+    the id includes that of the query, which is new then too.
     """
+
+    rows: DataFrame
+    id: str
+    scratch: Scratch
+
+
+def for_each_portion(stream: DataFrame, handle: Callable[[Portion], object]) -> DataStreamWriter:
     spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with Scratch(spark) as scratch:
-            handle(scratch.keep(rows), portion_id(rows, number), scratch)
+            handle(Portion(rows, f"{query}/{number}", scratch))
 
     return stream.writeStream.foreachBatch(run)
-
-
-def portion_id(rows: DataFrame, number: int) -> str:
-    """An id that a portion keeps when it is repeated after a restart.
-
-    A new checkpoint counts from 0 again, so the id includes that of the query, which is new then too.
-    """
-    return f"{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"

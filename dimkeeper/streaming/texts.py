@@ -14,7 +14,7 @@ from dimkeeper.operators.tagging import Tagger, anonymize
 from dimkeeper.plans.loads import pending_batches
 from dimkeeper.sources.publish import Change, publish
 from dimkeeper.sources.tables import Table
-from dimkeeper.streaming.portions import portion_id
+from dimkeeper.streaming.portions import Portion, for_each_portion
 
 
 def anonymize_stream(
@@ -31,9 +31,9 @@ def anonymize_stream(
     """
     table.create(stream.select(*columns(ids), F.lit("").alias("masked_text")).schema)
 
-    def store(rows: DataFrame, number: int) -> None:
-        if pending := pending_batches(table, [portion_id(rows, number)]):
-            masked = anonymize(rows, ids, text, tagger, masking)
+    def store(portion: Portion) -> None:
+        if pending := pending_batches(table, [portion.id]):
+            masked = anonymize(portion.rows, ids, text, tagger, masking)
             publish(Change(table, masked.select(*columns(ids), "masked_text")), batches=pending)
 
-    return stream.writeStream.foreachBatch(store)
+    return for_each_portion(stream, store)
