@@ -14,8 +14,8 @@ from dimkeeper.functions.validity import is_open
 from dimkeeper.operators.keyed import join_on, lookup
 from dimkeeper.sources.scratch import Scratch
 
-# A theta sketch of 2^15 entries is exact below that size, and within about 0.6% above it.
-SKETCH_SIZE_LOG2 = 15
+# A theta sketch of 2^14 entries (128 KB) is exact below that size, and within about 0.8% above it.
+SKETCH_SIZE_LOG2 = 14
 _HASH_RANGE = float(2**63)
 
 

@@ -135,7 +135,7 @@ def agreement(
     kept = texts.select(*columns(ids), spoken.alias("__kept"))
     matches = Gazetteer(entries, foreign_tokens=True).matches(kept, ids, F.col("__kept.token_text"))
 
-    given = kept.select(*columns(ids), F.posexplode("__kept.ent_type").alias("pos", "ent_type"))
+    given = kept.select(*columns(ids), F.posexplode_outer("__kept.ent_type").alias("pos", "ent_type"))
     matched = matches.select(*columns(ids), _positions().alias("pos"), "ent_type", F.lit(True))
     counts = (
         given.withColumn("__by_match", F.lit(False))

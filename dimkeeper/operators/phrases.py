@@ -61,9 +61,11 @@ class Gazetteer:
         """Every match, overlapping or not: ``ids, start, length, phrase, ent_type``."""
         if self._is_small:
             starts = _words(rows, ids, tokens).join(F.broadcast(self._index), "__key")
-            return self._stretches(starts, ids).join(F.broadcast(self._phrases), "phrase")
-        stretches = self._stretches(self._starts_by_shuffle(rows, ids, tokens), ids)
-        return join_on(stretches, self._phrases, ["phrase"], "inner")
+            phrases = F.broadcast(self._phrases)
+        else:
+            starts, phrases = self._starts_by_shuffle(rows, ids, tokens), self._phrases
+        stretches = _with_phrase(starts.withColumn("length", F.explode(self._lengths)), ids)
+        return join_on(stretches, phrases, ["phrase"], "inner")
 
     def matches(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
         """Those :meth:`mentions` that are taken: leftmost, then longest, never overlapping."""
@@ -71,9 +73,6 @@ class Gazetteer:
         spans = taken.select(*columns(ids), F.inline_outer(SPANS))
         return spans.select(*columns(ids), "start", "length", "phrase", "ent_type")
 
-    def _stretches(self, starts: DataFrame, ids: Sequence[str]) -> DataFrame:
-        return _with_phrase(starts.withColumn("length", F.explode(self._lengths)), ids)
-
     def _starts_by_shuffle(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
         """Words travel without their text, and the hits of a text return to it in one row."""
         found = (

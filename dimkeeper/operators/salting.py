@@ -28,6 +28,9 @@ def salted_join(
     ``HOT_SHARE`` of the rows or more; there can only be a few. Their rows are dealt out by the
     ``spread_by`` columns, and their entries alone are copied to every hand.
     """
+    if any(rows.schema[name].dataType != entries.schema[name].dataType for name in keys):
+        # Equal keys of different types hash differently, so the sides would disagree on what is hot.
+        return join_on(rows, entries, keys, how)
     fingerprint = F.xxhash64(*columns(keys))
     hot = hot_keys(rows.select(fingerprint.alias("key")), "key", HOT_SHARE).collect()
     hands = 4 * rows.sparkSession.sparkContext.defaultParallelism

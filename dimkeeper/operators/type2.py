@@ -1,8 +1,12 @@
 """Merging incoming versions into a stored Type 2 history.
 
-Only a key's first incoming version meets the stored rows; its later ones are already chained to
-each other. Any number of batches therefore costs one comparison with the table. Stored histories
-may be damaged (several open rows for a key, wrong flags): each open row is judged on its own.
+Only a key's first incoming version, its *successor*, meets the stored rows; its later ones are
+already chained to each other. Any number of batches therefore costs one comparison with the table.
+Stored histories may be damaged (several open rows for a key, wrong flags): each open row is judged
+on its own.
+
+:func:`merge` gives the whole next state. A load splits the same work in two, :func:`compare` and
+:func:`apply_verdicts`, and learns in between which partitions it has to touch at all.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from dimkeeper.dimension import END, OPEN_END, START, Dimension
 from dimkeeper.feed import Feed
 from dimkeeper.functions.columns import column, columns, values_of
 from dimkeeper.functions.validity import flag_value, is_open
-from dimkeeper.operators.keyed import join_on, lookup
+from dimkeeper.operators.keyed import join_on, lookup, without_keys_in
 from dimkeeper.operators.projections import align_to_target
 from dimkeeper.operators.versions import IS_FIRST, as_stored, versions_of
 
@@ -23,45 +27,6 @@ SUCCESSOR = "__successor"
 CLOSES_ON = "__closes_on"
 
 
-def compare(
-    stored: DataFrame, versions: DataFrame, dimension: Dimension, *extra: Column
-) -> DataFrame:
-    """One verdict per key that has both open rows and incoming versions.
-
-    ``CONFIRMED`` says that an open row already holds the first version's values. ``SUCCESSOR`` is
-    that version, and null unless some open row has to close, so the verdicts of unchanged keys are
-    narrow. ``extra`` aggregates run over the key's open rows and may read ``CLOSES_ON``.
-    """
-    successor = F.struct(values_of(versions, dimension.payload).alias("values"), START, END)
-    firsts = versions.where(IS_FIRST).select(*columns(dimension.keys), successor.alias(SUCCESSOR))
-    pairs = _with_closing_day(
-        join_on(stored.where(is_open()), firsts, dimension.keys, "inner"), dimension
-    )
-    closing = F.when(F.col(CLOSES_ON).isNotNull(), F.col(SUCCESSOR))
-    return pairs.groupBy(*columns(dimension.keys)).agg(
-        F.bool_or(_equals_successor(stored, dimension)).alias(CONFIRMED),
-        F.first(closing, ignorenulls=True).alias(SUCCESSOR),
-        *extra,
-    )
-
-
-def apply_verdicts(
-    stored: DataFrame, versions: DataFrame, verdicts: DataFrame, dimension: Dimension
-) -> DataFrame:
-    """``stored`` with its replaced rows closed, plus the new versions.
-
-    ``stored`` may be any part of the history that includes the rows to close. Rows that are
-    closed already pass by the join.
-    """
-    judged = _judge_open_rows(stored, verdicts, dimension).select(*columns(stored.columns))
-    added = as_stored(_added_versions(versions, verdicts, dimension), dimension)
-    return (
-        stored.where(~is_open().eqNullSafe(True))
-        .union(judged)
-        .union(align_to_target(added, stored.schema))
-    )
-
-
 def merge(stored: DataFrame, counted: Feed, dimension: Dimension) -> DataFrame:
     """The history after the batches of ``counted``, which has one row per key and batch.
 
@@ -69,7 +34,12 @@ def merge(stored: DataFrame, counted: Feed, dimension: Dimension) -> DataFrame:
     Keys that a batch leaves out stay open.
     """
     versions = versions_of(counted, dimension)
-    return apply_verdicts(stored, versions, compare(stored, versions, dimension), dimension)
+    held = stored.where(is_open()).withColumns(
+        {"__values": values_of(stored, dimension.payload), IS_FIRST: F.lit(True)}
+    )
+    offered = versions.withColumn("__values", values_of(versions, dimension.payload))
+    added = without_keys_in(offered, held, [*dimension.keys, "__values", IS_FIRST])
+    return _next_state(stored, _successors(versions, dimension), added, dimension)
 
 
 def delta(stored: DataFrame, counted: Feed, dimension: Dimension) -> DataFrame:
@@ -77,30 +47,72 @@ def delta(stored: DataFrame, counted: Feed, dimension: Dimension) -> DataFrame:
 
     ``change`` is 'inserted' for a key without an open row, else 'new_version' or 'expired'.
     """
-    versions = versions_of(counted, dimension)
-    verdicts = compare(stored, versions, dimension)
-    flag = dimension.flag
+    versions, flag = versions_of(counted, dimension), dimension.flag
     version = columns([*dimension.columns, START, END, flag.name])
     is_new_key = F.col(IS_FIRST) & F.col(CONFIRMED).isNull()
     added = (
-        _added_versions(versions, verdicts, dimension)
+        _unconfirmed(versions, compare(stored, versions, dimension), dimension)
         .withColumn(flag.name, flag_value(flag).cast(stored.schema[flag.name].dataType))
         .select(F.when(is_new_key, "inserted").otherwise("new_version").alias("change"), *version)
     )
-    expired = _judge_open_rows(stored, verdicts, dimension).where(F.col(CLOSES_ON).isNotNull())
-    return added.union(expired.select(F.lit("expired"), *version))
+    judged = _judge_open_rows(stored, _successors(versions, dimension), dimension)
+    return added.union(judged.where(F.col(CLOSES_ON).isNotNull()).select(F.lit("expired"), *version))
 
 
-def _added_versions(versions: DataFrame, verdicts: DataFrame, dimension: Dimension) -> DataFrame:
+def compare(stored: DataFrame, versions: DataFrame, dimension: Dimension, *extra: Column) -> DataFrame:
+    """One verdict per key that has both open rows and incoming versions.
+
+    ``CONFIRMED`` says that an open row already holds the successor's values. ``SUCCESSOR`` is null
+    unless some open row has to close, so the verdicts of unchanged keys are narrow. ``extra``
+    aggregates run over the key's open rows and may read ``CLOSES_ON``.
+    """
+    pairs = join_on(stored.where(is_open()), _successors(versions, dimension), dimension.keys, "inner")
+    closing = F.when(F.col(CLOSES_ON).isNotNull(), F.col(SUCCESSOR))
+    return (
+        _with_closing_day(pairs, dimension)
+        .groupBy(*columns(dimension.keys))
+        .agg(
+            F.bool_or(_equals_successor(stored, dimension)).alias(CONFIRMED),
+            F.first(closing, ignorenulls=True).alias(SUCCESSOR),
+            *extra,
+        )
+    )
+
+
+def apply_verdicts(
+    stored: DataFrame, versions: DataFrame, verdicts: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """``stored`` with its replaced rows closed, plus the new versions.
+
+    ``stored`` may be any part of the history that includes the rows to close.
+    """
+    successors = verdicts.where(F.col(SUCCESSOR).isNotNull()).select(*columns(dimension.keys), SUCCESSOR)
+    return _next_state(stored, successors, _unconfirmed(versions, verdicts, dimension), dimension)
+
+
+def _next_state(
+    stored: DataFrame, successors: DataFrame, added: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """Rows that are closed already pass by the join."""
+    return (
+        stored.where(~is_open().eqNullSafe(True))
+        .union(_judge_open_rows(stored, successors, dimension).select(*columns(stored.columns)))
+        .union(align_to_target(as_stored(added, dimension), stored.schema))
+    )
+
+
+def _successors(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    successor = F.struct(values_of(versions, dimension.payload).alias("values"), START, END)
+    return versions.where(IS_FIRST).select(*columns(dimension.keys), successor.alias(SUCCESSOR))
+
+
+def _unconfirmed(versions: DataFrame, verdicts: DataFrame, dimension: Dimension) -> DataFrame:
     confirmations = verdicts.select(*columns(dimension.keys), CONFIRMED)
     already_stored = F.col(IS_FIRST) & F.col(CONFIRMED).eqNullSafe(True)
     return lookup(versions, confirmations, dimension.keys).where(~already_stored)
 
 
-def _judge_open_rows(stored: DataFrame, verdicts: DataFrame, dimension: Dimension) -> DataFrame:
-    successors = verdicts.where(F.col(SUCCESSOR).isNotNull()).select(
-        *columns(dimension.keys), SUCCESSOR
-    )
+def _judge_open_rows(stored: DataFrame, successors: DataFrame, dimension: Dimension) -> DataFrame:
     judged = _with_closing_day(lookup(stored.where(is_open()), successors, dimension.keys), dimension)
     flag = dimension.flag
     closed_flag = F.lit(flag.closed).cast(stored.schema[flag.name].dataType)

@@ -20,6 +20,7 @@ from dimkeeper.errors import (
 from dimkeeper.operators import type1, type2
 from dimkeeper.operators.audits import type2_faults
 from dimkeeper.operators.change_set import ChangeSet
+from dimkeeper.operators.versions import versions_of
 from dimkeeper.plans.gate import (
     refuse_batches_with_repeats,
     refused_keys_table,
@@ -281,7 +282,11 @@ def test_type2_batches_in_one_pass_equal_batches_one_by_one(frame, seed):
             for key, payload in rows.items()
             if (key, *payload) not in held
         ]
-    assert bag(type2.merge(stored, as_feed(frame, batches), FLAT)) == bag(state)
+    feed = as_feed(frame, batches)
+    assert bag(type2.merge(stored, feed, FLAT)) == bag(state)
+    incoming = versions_of(feed, FLAT)
+    verdicts = type2.compare(stored, incoming, FLAT)
+    assert bag(type2.apply_verdicts(stored, incoming, verdicts, FLAT)) == bag(state)
 
 
 @hypothesis_settings(max_examples=4, deadline=None, database=None)

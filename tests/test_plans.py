@@ -77,6 +77,11 @@ def test_salting_evens_out_the_tasks_without_adaptive_execution(hot_rows, settin
     assert max(bag(salted.select(F.spark_partition_id())).values()) < 0.15 * rows.count()
 
 
+def test_salting_loses_no_match_between_keys_of_different_types(frame):
+    rows = frame("k int, n int", *[(1, n) for n in range(50)])
+    assert salted_join(rows, frame("k long", (1,)), ["k"], "inner", spread_by=["n"]).count() == 50
+
+
 def test_a_partition_with_a_third_of_the_rows_is_written_by_several_tasks(hot_rows, table):
     table.store(hot_rows.withColumn("is_hot", F.col("k") == "hot"), ["is_hot"])
     assert sum(name.startswith("is_hot=true") for name in data_files(table)) >= 4
