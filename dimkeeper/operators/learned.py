@@ -86,8 +86,10 @@ class LearnedTagger:
     def predict(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
         """One row per element of ``tokens``, a list of texts: ``ids, pos, ent_type, ent_iob``."""
         scored = self._model.transform(_hashed(_described(rows, ids, tokens), self._model.numFeatures))
-        label = F.col("__label").cast("int")
-        return scored.select(
+        # Going through a generator keeps a later filter on the tags from scoring each token again.
+        labelled = scored.withColumn("__label", F.explode(F.array(F.col("__label").cast("int"))))
+        label = F.col("__label")
+        return labelled.select(
             *columns(ids),
             "pos",
             F.lit([name[2:] for name in LABELS])[label].alias("ent_type"),
