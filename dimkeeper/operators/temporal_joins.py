@@ -138,22 +138,25 @@ def _keyed_as(history: DataFrame, dimension: Dimension, on: Sequence[str]) -> Da
 def _candidates_from_each_start(versions: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per key and start day, the versions that can be in force until the next start, best first.
 
-    That is the version starting there, then earlier ones that outlast it. A sound history has none
-    of the latter, and a damaged one at most one per day.
+    That is the version starting there, then each earlier one that outlasts all the better ones. A
+    sound history has none of those, and a damaged one at most one per day.
     """
+
+    def add_if_outlasting(better: Column, version: Column) -> Column:
+        outlasts = version[END] > F.element_at(better, -1)[END]
+        return F.when(outlasts, F.array_append(better, version)).otherwise(better)
+
     end = F.col(f"__version.{END}")
     timeline = Window.partitionBy(*columns(on)).orderBy("__start")
     enclosing = F.collect_list(F.when(end > F.col("__next_end"), F.col("__version")))
-    outlasting = F.reverse(F.filter("__enclosing", lambda version: version[END] > end))
+    candidates = F.aggregate(F.reverse("__enclosing"), F.array("__version"), add_if_outlasting)
     return (
         versions.where(F.col(f"__version.{START}") <= end)
         .groupBy(*columns(on), F.col(f"__version.{START}").alias("__start"))
         .agg(F.max("__version").alias("__version"))
         .withColumn("__next_end", F.lead(end).over(timeline))
         .withColumn("__enclosing", enclosing.over(timeline))
-        .select(
-            *columns(on), "__start", F.concat(F.array("__version"), outlasting).alias("__candidates")
-        )
+        .select(*columns(on), "__start", candidates.alias("__candidates"))
     )
 
 

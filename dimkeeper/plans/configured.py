@@ -159,8 +159,10 @@ class ConfiguredLoad:
         with Scratch(self._spark) as scratch, ThreadPoolExecutor(PARALLEL_TARGETS) as pool:
             parsed = ParsedFiles([file.delivery for file in files], scratch)
             parsed.quarantine(self.badly_quoted_lines)
-            load_target = inheritable_thread_target(self._spark)(_load_target)
-            for load in [pool.submit(load_target, group, parsed) for group in _by_target(files)]:
+            # Wrapped anew for each table, so that no two threads share one set of job properties.
+            inheriting = inheritable_thread_target(self._spark)
+            loads = [pool.submit(inheriting(_load_target), group, parsed) for group in _by_target(files)]
+            for load in loads:
                 load.result()
 
 
