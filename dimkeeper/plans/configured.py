@@ -160,8 +160,10 @@ class ConfiguredLoad:
             parsed = ParsedFiles([file.delivery for file in files], scratch)
             parsed.quarantine(self.badly_quoted_lines)
             # Wrapped anew for each table, so that no two threads share one set of job properties.
-            inheriting = inheritable_thread_target(self._spark)
-            loads = [pool.submit(inheriting(_load_target), group, parsed) for group in _by_target(files)]
+            loads = [
+                pool.submit(inheritable_thread_target(self._spark)(_load_target), group, parsed)
+                for group in _by_target(files)
+            ]
             for load in loads:
                 load.result()
 
