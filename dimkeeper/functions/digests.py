@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ def digest(rows: DataFrame, names: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws(VALUE_TERMINATOR, *texts, F.lit("")), DIGEST_BITS)
 
 
+def is_ambiguous(rows: DataFrame, names: Iterable[str]) -> Column:
+    """Whether other values could give the same text to hash: one is spelt as null or holds a terminator."""
+    texts = [_as_text(column(name), rows.schema[name].dataType) for name in names]
+    return reduce(or_, [(text == NULL_TEXT) | text.contains(VALUE_TERMINATOR) for text in texts])
+
+
 def _as_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (ArrayType, MapType, StructType)):
         text = F.to_json(comparable(value, data_type), {"ignoreNullFields": "false"})

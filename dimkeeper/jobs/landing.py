@@ -164,7 +164,7 @@ def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def new_configured_load(spark: SparkSession, data_dir: str) -> ConfiguredLoad:
     """A load into an empty workspace, configured by an export of the ``load_config`` table."""
     workspace = Workspace(spark)
-    path = write_load_config(read(spark, data_dir, "load_config"), workspace.path("load_config.csv"))
+    path = write_load_config(read(spark, data_dir, "load_config"), workspace.path("loads.csv"))
     return ConfiguredLoad(path, workspace)
 
 

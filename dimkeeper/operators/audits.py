@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimkeeper.dimension import Dimension
 from dimkeeper.functions.columns import column, columns, quoted, values_of
-from dimkeeper.functions.digests import digest
+from dimkeeper.functions.digests import digest, is_ambiguous
 from dimkeeper.functions.validity import covers_any_day, flag_value, is_open
 from dimkeeper.operators.history import coverage_steps
 
@@ -86,8 +86,11 @@ def type2_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def digest_collisions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each ``digest`` that several combinations of the columns share, and their number."""
-    combinations = rows.select(*columns(names)).distinct()
+    """Each ``digest`` that several combinations of the columns share, and their number.
+
+    Collisions come from the digest's format, so only the few rows it is ambiguous for are shuffled.
+    """
+    combinations = rows.where(is_ambiguous(rows, names)).select(*columns(names)).distinct()
     shared = combinations.groupBy(digest(rows, names).alias("digest"))
     return shared.agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
 

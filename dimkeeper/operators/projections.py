@@ -28,14 +28,17 @@ SOURCE_PREFIX = "src_"
 
 
 def add_key_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``primarykey``, the digest of the key columns in the order given."""
     return _add_columns(rows, {KEY_DIGEST: digest(rows, keys)})
 
 
 def add_record_digest(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Add ``recordhash``, the digest of the other columns in the order given."""
     return _add_columns(rows, {RECORD_DIGEST: digest(rows, payload)})
 
 
 def add_digests(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add both digests. A source column of either name is refused, not overwritten."""
     return add_record_digest(add_key_digest(rows, dimension.keys), dimension.payload)
 
 
@@ -54,6 +57,7 @@ def prepare_source(rows: DataFrame, dimension: Dimension, load_date: date | Colu
 
 
 def prefix_columns(rows: DataFrame, prefix: str = SOURCE_PREFIX) -> DataFrame:
+    """Put ``prefix`` before every column name."""
     return rows.toDF(*[prefix + name for name in rows.columns])
 
 

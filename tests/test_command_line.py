@@ -17,13 +17,13 @@ def schema() -> str:
 
 @pytest.fixture
 def config(tmp_path, schema) -> str:
-    (tmp_path / "config.csv").write_text(
+    (tmp_path / "loads.csv").write_text(
         "file_name,scd_type,schema,target_table,primary_key,partition_column\n"
         f"rows.csv,2,{schema},t,k,\n"
     )
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/rows.csv").write_text("k,a\n1,x\n")
-    return str(tmp_path / "config.csv")
+    return str(tmp_path / "loads.csv")
 
 
 def test_load_after_a_dry_run(spark, tmp_path, schema, config, capsys):

@@ -41,7 +41,7 @@ def write(tmp_path):
 
 @pytest.fixture
 def load(write, workspace):
-    return ConfiguredLoad(write("config.csv", CONFIG), workspace)
+    return ConfiguredLoad(write("loads.csv", CONFIG), workspace)
 
 
 def test_type1_worked_example(load, write):
@@ -123,7 +123,7 @@ def test_a_restart_applies_no_file_twice(load, write, monkeypatch):
 
 def test_the_config_can_name_a_delimiter(write, workspace):
     header, entry = CONFIG.splitlines()[0], "1,people.dat,1,crm,personal,id,"
-    load = ConfiguredLoad(write("config.csv", f"{header},delimiter", f"{entry},|"), workspace)
+    load = ConfiguredLoad(write("loads.csv", f"{header},delimiter", f"{entry},|"), workspace)
     [file] = load.plan_paths([write("people.dat", "id|name")])
     assert (file.status, file.columns) == ("first_load", ("id", "name"))
 
@@ -131,8 +131,8 @@ def test_the_config_can_name_a_delimiter(write, workspace):
 def test_an_unsound_config_is_refused_before_any_write(spark, write):
     people = [write(name, "id") for name in ("a.csv", "b.csv")]
     header = CONFIG.splitlines()[0]
-    two_spellings = write("config.csv", header, "1,a.csv,1,crm,person,id,", "2,b.csv,2,CRM,person,id,")
+    two_spellings = write("loads.csv", header, "1,a.csv,1,crm,person,id,", "2,b.csv,2,CRM,person,id,")
     with pytest.raises(LoadRefused, match="letter cases"):
         ConfiguredLoad(two_spellings, Warehouse(spark)).plan_paths(people)
     with pytest.raises(LoadRefused, match="lacks the columns"):
-        ConfiguredLoad(write("config.csv", "file_name"), Warehouse(spark)).plan_paths(people)
+        ConfiguredLoad(write("loads.csv", "file_name"), Warehouse(spark)).plan_paths(people)
