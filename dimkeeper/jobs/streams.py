@@ -10,7 +10,7 @@ from dimkeeper.jobs.facts import CLAIMS_WITH_VERSIONS_SQL, claim_totals, with_pe
 from dimkeeper.jobs.insurer import PERSON, POLICY, new_table, read
 from dimkeeper.jobs.landing import archive, new_configured_load, records_sql, target_rows
 from dimkeeper.jobs.sql_parts import COUNTED_PERSONS, POLICY_DIGESTS, POLICY_FEED, versions_sql
-from dimkeeper.jobs.texts import NOTES_WITH_MASKED_TEXT_SQL, listed_phrase_tagger
+from dimkeeper.jobs.texts import NOTES_WITH_MASKED_TEXT_SQL, listed_phrase_tagger, notes
 from dimkeeper.streaming.facts import running_totals
 from dimkeeper.streaming.feeds import drop_resends, monitor_feed, splice_type2, upsert_type1
 from dimkeeper.streaming.landing import load_arrivals, stage_arrivals
@@ -134,7 +134,7 @@ def stream_anonymize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask notes with the gazetteer as they arrive, so that only masked text is stored."""
     table, tagger = new_table(spark, "masked_note"), listed_phrase_tagger(spark, data_dir)
     replay_table(
-        read(spark, data_dir, "case_notes"),
+        notes(spark, data_dir),
         "saved_at",
         lambda stream: anonymize_stream(stream, ["note_id", "case_id"], "note_text", tagger, table),
     )
