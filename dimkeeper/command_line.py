@@ -7,9 +7,9 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from dimkeeper.errors import LoadRefused
 from dimkeeper.operators.learned import LearnedTagger
 from dimkeeper.operators.phrases import Gazetteer
 from dimkeeper.operators.pretrained import model_tagger, spacy_model
@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or get_session({"spark.sql.catalogImplementation": arguments.catalog})
     try:
         arguments.run(spark, arguments)
-    except (LoadRefused, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"{type(error).__name__}: {error}") from error
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimkeeper.dimension import END, KEY_DIGEST, RECORD_DIGEST, START
 from dimkeeper.feed import SEQUENCE
-from dimkeeper.functions.validity import is_late
+from dimkeeper.functions.validity import flag_value, is_late
 from dimkeeper.jobs.insurer import (
     PERSON,
     POLICY,
@@ -158,7 +158,10 @@ FROM {versions_sql(_ACCEPTED_SITES, _SITE_KEY, SITE_HOLDING.payload)}
 def scd2_close_absent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of site holders and limits, closing the sites that an extract lacks."""
     extracts = holding_feed(spark, data_dir).counted(SITE_HOLDING)
-    history = versions.full_extract_history_of(extracts, SITE_HOLDING)
+    flag = flag_value(SITE_HOLDING.flag).alias(SITE_HOLDING.flag.name)
+    history = versions.full_extract_versions_of(extracts, SITE_HOLDING).select(
+        *SITE_HOLDING.columns, START, END, flag, "end_reason"
+    )
     return new_table(spark, "site_holding").store(history).read()
 
 

@@ -11,6 +11,8 @@ on its own.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +61,27 @@ def delta(stored: DataFrame, counted: Feed, dimension: Dimension) -> DataFrame:
     return added.union(judged.where(F.col(CLOSES_ON).isNotNull()).select(F.lit("expired"), *version))
 
 
-def compare(stored: DataFrame, versions: DataFrame, dimension: Dimension, *extra: Column) -> DataFrame:
+def compare(
+    stored: DataFrame,
+    versions: DataFrame,
+    dimension: Dimension,
+    *extra: Column,
+    deleted_on: date | None = None,
+) -> DataFrame:
     """One verdict per key that has both open rows and incoming versions.
 
     ``CONFIRMED`` says that an open row already holds the successor's values. ``SUCCESSOR`` is null
     unless some open row has to close, so the verdicts of unchanged keys are narrow. ``extra``
-    aggregates run over the key's open rows and may read ``CLOSES_ON``.
+    aggregates run over the key's open rows and may read ``CLOSES_ON``. With ``deleted_on``, open keys
+    without a successor get a verdict too, which closes them the day before.
     """
-    pairs = join_on(stored.where(is_open()), _successors(versions, dimension), dimension.keys, "inner")
+    open_rows, successors = stored.where(is_open()), _successors(versions, dimension)
+    if deleted_on:
+        deletion = F.struct(F.lit(None).alias("values"), *[F.lit(deleted_on).alias(n) for n in (START, END)])
+        pairs = lookup(open_rows, successors, dimension.keys)
+        pairs = pairs.withColumn(SUCCESSOR, F.coalesce(SUCCESSOR, deletion))
+    else:
+        pairs = join_on(open_rows, successors, dimension.keys, "inner")
     closing = F.when(F.col(CLOSES_ON).isNotNull(), F.col(SUCCESSOR))
     return (
         _with_closing_day(pairs, dimension)

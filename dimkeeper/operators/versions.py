@@ -63,38 +63,37 @@ def mixed_history_of(counted: Feed, dimension: Dimension, overwritten: Sequence[
     return history_of(counted.with_rows(counted.rows.withColumns(latest)), dimension)
 
 
-def full_extract_history_of(counted: Feed, dimension: Dimension) -> DataFrame:
+def full_extract_versions_of(counted: Feed, dimension: Dimension) -> DataFrame:
     """Versions from batches that each list every live key, so that a missing key is a deletion.
 
     ``end_reason`` is 'changed' or 'deleted' on closed versions. A key that comes back after a
-    deletion starts a new version even with its old values.
+    deletion starts a new version even with its old values. ``IS_FIRST`` marks the versions that start
+    on the first extract: only they can continue a stored one.
     """
-    extracts = counted.rows.select(BATCH, LOAD_DATE).distinct()
     # One row per batch, so this window needs no partitions.
     in_order = Window.orderBy(BATCH)
-    successors = extracts.select(
+    extracts = counted.rows.select(BATCH, LOAD_DATE).distinct()
+    neighbours = extracts.select(
         BATCH,
+        F.lag(BATCH).over(in_order).isNull().alias(IS_FIRST),
         F.lead(BATCH).over(in_order).alias("__next_batch"),
         F.lead(LOAD_DATE).over(in_order).alias("__next_date"),
     )
     timeline = _timeline(dimension)
     values = values_of(counted.rows, dimension.payload)
-    end_reason = F.when(
-        ~F.lead(BATCH).over(timeline).eqNullSafe(F.col("__next_batch")), "deleted"
-    ).when(F.lead(values).over(timeline) != values, "changed")
-    sightings = lookup(counted.rows, successors, [BATCH]).withColumn("end_reason", end_reason)
-
-    starts_version = F.lag(F.col("end_reason").isNotNull(), 1, True).over(timeline)
-    start = F.last(F.when(F.col("__starts"), F.col(LOAD_DATE)), ignorenulls=True).over(timeline)
+    is_missing_next = ~F.lead(BATCH).over(timeline).eqNullSafe(F.col("__next_batch"))
+    end_reason = F.when(is_missing_next, "deleted").when(F.lead(values).over(timeline) != values, "changed")
+    opening = F.when(F.col("__starts"), F.struct(F.col(LOAD_DATE).alias(START), IS_FIRST))
     return (
-        sightings.withColumn("__starts", starts_version)
-        .withColumns({START: start, END: end_before(F.col("__next_date"))})
+        lookup(counted.rows, neighbours, [BATCH])
+        .withColumn("end_reason", end_reason)
+        .withColumn("__starts", F.lag(F.col("end_reason").isNotNull(), 1, True).over(timeline))
+        .withColumn("__opening", F.last(opening, ignorenulls=True).over(timeline))
         .where(F.col("end_reason").isNotNull() | F.col("__next_batch").isNull())
         .select(
             *columns(counted.source_columns),
-            START,
-            END,
-            flag_value(dimension.flag).alias(dimension.flag.name),
+            "__opening.*",
+            end_before(F.col("__next_date")).alias(END),
             "end_reason",
         )
     )

@@ -20,7 +20,7 @@ from dimkeeper.operators import type1, type2
 from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.projections import cast_like
 from dimkeeper.operators.type1 import Absent
-from dimkeeper.operators.versions import history_of, versions_of
+from dimkeeper.operators.versions import IS_FIRST, as_stored, full_extract_versions_of, versions_of
 from dimkeeper.plans.gate import admit
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
 from dimkeeper.sources.publish import (
@@ -79,24 +79,29 @@ def load_type2(
     feed: Feed,
     dimension: Dimension,
     *,
+    close_absent: bool = False,
     refuse_backdated: bool = False,
     log_as: Sequence[BatchId] = (),
 ) -> LoadReport:
     """Open a version for each new or changed key, and close the version that it replaces.
 
-    With ``refuse_backdated``, a load dated before the start of a version that it would close is
-    refused. ``log_as`` goes into the table's load log.
+    With ``close_absent``, each batch that has rows is a full extract, and the keys it lacks are
+    closed. With ``refuse_backdated``, a load dated before the start of a version that it would close
+    is refused. ``log_as`` goes into the table's load log.
     """
     created, feed, dimension = _prepare(table, feed, Settings(2, dimension))
     with Scratch(table.spark) as scratch:
         counted, superseded = admit(feed, dimension, table, scratch)
+        versions = (full_extract_versions_of if close_absent else versions_of)(counted, dimension)
         if created:
-            rows = history_of(counted, dimension)
+            rows = as_stored(versions, dimension)
             fill(create_dimension_table(table, rows, Settings(2, dimension)), rows, log_as)
         else:
-            versions = scratch.keep(versions_of(counted, dimension))
-            change = _type2_change(table, versions, dimension, scratch, refuse_backdated)
-            publish(change, batches=log_as)
+            versions = scratch.keep(versions)
+            verdicts = scratch.keep(_type2_verdicts(table, versions, dimension, close_absent))
+            if refuse_backdated and (keys := verdicts.where("__backdated").count()):
+                raise BackdatedLoad(f"{keys} keys of {table.name} have a version that starts after the load")
+            publish(_type2_change(table, versions, verdicts, dimension), batches=log_as)
     return LoadReport(created, superseded)
 
 
@@ -162,22 +167,20 @@ def _type1_change(table: Table, counted: Feed, dimension: Dimension, absent: Abs
     return Change(table, staying.unionByName(incoming), loaded | losing)
 
 
-def _type2_change(
-    table: Table, versions: DataFrame, dimension: Dimension, scratch: Scratch, refuse_backdated: bool
-) -> Change:
-    """Only partitions in which a row closes are rewritten; closed history is added to, not read."""
+def _type2_verdicts(table: Table, versions: DataFrame, dimension: Dimension, close_absent: bool) -> DataFrame:
+    """The comparison with the table, noting the partitions in which each key's rows close."""
     closes_on = F.col(type2.CLOSES_ON)
-    verdicts = scratch.keep(
-        type2.compare(
-            table.read(),
-            versions,
-            dimension,
-            F.collect_set(F.when(closes_on.isNotNull(), table.partition_id())).alias("__homes"),
-            F.bool_or(F.date_add(closes_on, 1) < F.col(START)).alias("__backdated"),
-        )
+    return type2.compare(
+        table.read(),
+        versions,
+        dimension,
+        F.collect_set(F.when(closes_on.isNotNull(), table.partition_id())).alias("__homes"),
+        F.bool_or(F.date_add(closes_on, 1) < F.col(START)).alias("__backdated"),
+        deleted_on=versions.where(IS_FIRST).agg(F.min(START)).collect()[0][0] if close_absent else None,
     )
-    if refuse_backdated and (keys := verdicts.where("__backdated").count()):
-        raise BackdatedLoad(f"{keys} keys of {table.name} have a version that starts after the load")
+
+
+def _type2_change(table: Table, versions: DataFrame, verdicts: DataFrame, dimension: Dimension) -> Change:
+    """Only partitions in which a row closes are rewritten; the others are at most added to."""
     closing = {row[0] for row in verdicts.select(F.explode("__homes")).distinct().collect()}
-    rows = type2.apply_verdicts(table.read(closing), versions, verdicts, dimension)
-    return Change(table, rows, closing)
+    return Change(table, type2.apply_verdicts(table.read(closing), versions, verdicts, dimension), closing)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -264,16 +265,12 @@ def damaged_history(rng: random.Random) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_type2_batches_in_one_pass_equal_batches_one_by_one(frame, seed):
-    rng = random.Random(seed)
-    state, batches = damaged_history(rng), random_batches(rng, [None, "x"])
-    stored = frame(HISTORY, *state)
+def type2_one_by_one(state: list[tuple], batches: dict[date, dict], close_absent: bool = False) -> list:
     for day, rows in batches.items():
         held = {row[:3] for row in state if row[6] == OPEN_END}
         state = [
             (*row[:6], eve(day), 0)
-            if row[6] == OPEN_END and rows.get(row[0], row[1:3]) != row[1:3]
+            if row[6] == OPEN_END and rows.get(row[0], None if close_absent else row[1:3]) != row[1:3]
             else row
             for row in state
         ]
@@ -282,13 +279,32 @@ def test_type2_batches_in_one_pass_equal_batches_one_by_one(frame, seed):
             for key, payload in rows.items()
             if (key, *payload) not in held
         ]
-    feed = as_feed(frame, batches)
+    return state
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_type2_batches_in_one_pass_equal_batches_one_by_one(frame, seed):
+    rng = random.Random(seed)
+    history, batches = damaged_history(rng), random_batches(rng, [None, "x"])
+    stored, feed = frame(HISTORY, *history), as_feed(frame, batches)
+    state = type2_one_by_one(history, batches)
     assert bag(type2.merge(stored, feed, FLAT)) == bag(state)
     incoming = versions_of(feed, FLAT)
     verdicts = type2.compare(stored, incoming, FLAT)
     assert bag(type2.apply_verdicts(stored, incoming, verdicts, FLAT)) == bag(state)
 
 
+def test_full_extracts_close_the_keys_they_lack(frame, table):
+    rng = random.Random(3)
+    history, batches = damaged_history(rng), random_batches(rng, [None, "x"])
+    table.store(frame(HISTORY, *history), BY_FLAG_AND_P.partition_by)
+    load = partial(load_type2, close_absent=True)
+    for run in (1, None):
+        catch_up(load, table, as_feed(frame, batches), BY_FLAG_AND_P, max_batches=run)
+    stored = table.read().select(frame(HISTORY).columns)
+    assert bag(stored) == bag(type2_one_by_one(history, batches, close_absent=True))
+
+
 @hypothesis_settings(max_examples=4, deadline=None, database=None)
 @given(st.lists(st.dictionaries(st.none() | st.text(max_size=1), st.none() | st.text("a_", max_size=1))))
 def test_any_batches_give_unbroken_timelines_that_a_reload_leaves_alone(frame, sent):
