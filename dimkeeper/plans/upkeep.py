@@ -63,7 +63,8 @@ def erase_keys(table: Table, dimension: Dimension, keys: DataFrame, names: Seque
     """Null the named columns for the given keys: in the table, its quarantine and its sightings.
 
     Values are erased before rows are staged, and the partitions that held them are replaced, so
-    they remain neither in those tables' files nor in a temporary copy.
+    they remain neither in those tables' files nor in a temporary copy. What earlier, killed runs
+    left behind is not searched.
     """
     with Scratch(table.spark) as scratch:
         chosen = scratch.keep(keys.select(*columns(dimension.keys)).distinct())

@@ -23,7 +23,8 @@ from dimkeeper.sources import files
 # An unpartitioned table is one partition without values.
 WHOLE_TABLE = "[]"
 
-# The usual limit on one folder name, and the characters that Spark writes there as %XX.
+# Partition folders: how Spark spells null, the usual length limit, and the characters written as %XX.
+_NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FOLDER_NAME_BYTES = 255
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -146,12 +147,14 @@ class Table:
         return {row[0] for row in homes.select(self.partition_id()).collect()}
 
     def check_folder_names(self, partitions: Collection[str]) -> None:
-        """Refuse partitions whose folders a file system could not create."""
+        """Refuse partitions whose folder could not be created, or would be that of the null value."""
         for partition in partitions:
             for name, value in zip(self.partition_by, json.loads(partition), strict=True):
                 folder = "=".join(_ESCAPED_IN_FOLDERS.sub("%00", part) for part in (name, value or ""))
                 if len(folder.encode()) > _MAX_FOLDER_NAME_BYTES:
                     raise LoadRefused(f"{self.name}: a value of {name} is too long for a folder name")
+                if value == _NULL_FOLDER_NAME:
+                    raise LoadRefused(f"{self.name}: a value of {name} is the reserved {value}")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, clustered so that they make few, even files.

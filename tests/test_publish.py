@@ -51,9 +51,10 @@ def test_a_failure_while_staging_leaves_the_table_untouched(change, table):
     assert unlogged(table, ["b1"]) == ["b1"]
 
 
-def test_a_partition_value_too_long_for_a_folder_is_refused_before_the_change(change, table, frame):
-    with pytest.raises(LoadRefused, match="too long"):
-        publish(Change(table, frame(ROWS, ("1", "/" * 85)), change.replaced))
+def test_a_value_that_no_folder_can_stand_for_is_refused_before_the_change(change, table, frame):
+    for value, fault in (("/" * 85, "too long"), ("__HIVE_DEFAULT_PARTITION__", "reserved")):
+        with pytest.raises(LoadRefused, match=fault):
+            publish(Change(table, frame(ROWS, ("1", value)), change.replaced))
     assert not finish_pending(table)
     publish(Change(table, frame(ROWS, ("1", "/" * 84))))
     assert bag(table.read()) == bag([*STORED, ("1", "/" * 84)])
