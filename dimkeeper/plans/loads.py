@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimkeeper.dimension import START, Dimension
 from dimkeeper.errors import BackdatedLoad
-from dimkeeper.feed import BatchId, Feed
+from dimkeeper.feed import BATCH, BatchId, Feed
 from dimkeeper.operators import type1, type2
 from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.projections import cast_like
@@ -119,12 +119,9 @@ def catch_up(
     again without applying a batch twice. ``max_batches`` bounds the work of one run. A batch that
     turns up after a newer one was applied is refused, since it would undo that one.
     """
-    batches = feed.batches()
-    unapplied = pending_batches(table, batches)
-    if unapplied != batches[len(batches) - len(unapplied) :]:
-        raise BackdatedLoad(f"batch {unapplied[0]} is older than one that {table.name} has taken")
-    pending = unapplied[:max_batches]
+    pending = pending_batches(table, feed.batches())[:max_batches]
     if pending:
+        _refuse_if_overtaken(table, feed, pending[0])
         load(table, feed.only(pending), dimension, log_as=pending)
         logger.info("Applied batches %s to %s", ", ".join(map(str, pending)), table.name)
     return pending
@@ -147,6 +144,13 @@ def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     )
 
 
+def _refuse_if_overtaken(table: Table, feed: Feed, batch: BatchId) -> None:
+    log = load_log(table).read_if_exists()
+    is_newer = F.col("batch").try_cast(feed.rows.schema[BATCH].dataType) > F.lit(batch)
+    if log is not None and not log.where(is_newer).isEmpty():
+        raise BackdatedLoad(f"batch {batch} is older than one that {table.name} has taken")
+
+
 def _prepare(table: Table, feed: Feed, wanted: Settings) -> tuple[bool, Feed, Dimension]:
     """Whether the table is missing, and the feed and dimension as the table needs them."""
     wanted.dimension.check_source(feed.source_columns, wanted.scd_type)

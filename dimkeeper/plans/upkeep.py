@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import END, RECORD_DIGEST, START, Dimension
-from dimkeeper.feed import Feed
+from dimkeeper.feed import LOAD_DATE, Feed
 from dimkeeper.functions.columns import column, columns
 from dimkeeper.functions.digests import digest
 from dimkeeper.functions.validity import is_open
@@ -29,7 +29,7 @@ ARCHIVE_PARTITION = "end_year"
 def roll_back(table: Table, dimension: Dimension, day: date) -> None:
     """Return the table to its state at the end of ``day``.
 
-    Batches that the load log lists under a later date are struck from it, and can be loaded again.
+    Batches of a later date also leave the load log and the sightings, and can be loaded anew.
     """
     finish_pending(table)
     stored, flag = table.read(), dimension.flag
@@ -42,6 +42,9 @@ def roll_back(table: Table, dimension: Dimension, day: date) -> None:
     if (log := load_log(table)).exists():
         is_undone = F.col("batch").like("____-__-__") & (F.col("batch") > str(day))
         changes.insert(0, Change(log, log.read().where(~is_undone), {WHOLE_TABLE}))
+    if (sightings := sightings_table(table)).exists():
+        later = sightings.read().where(F.col(LOAD_DATE) > F.lit(day))
+        changes.insert(0, Change(sightings, later.limit(0), sightings.partitions_of(later)))
     publish(*changes)
 
 

@@ -70,7 +70,7 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], scratc
     table is probed with the portion, so a small portion is broadcast and the table not shuffled.
     """
     finish_pending(table)
-    distinct = scratch.keep(rows.dropDuplicates(list(identity)))
+    distinct = scratch.keep(blank_to_null(rows, table.partition_by).dropDuplicates(list(identity)))
     partitions = table.partitions_of(distinct)
     resent = join_on(table.read(partitions), distinct, identity, "left_semi")
     publish(Change(table, join_on(distinct, resent, identity, "left_anti")))

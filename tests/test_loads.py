@@ -214,8 +214,9 @@ def test_catching_up_refuses_a_batch_that_was_skipped_or_has_no_date(frame, tabl
         return Feed.dated(frame(DATED, *[("1", "a", "x", day, 1) for day in days]), "day", sequence="n")
 
     catch_up(load_type1, table, feed(D2), FLAT)
-    with pytest.raises(BackdatedLoad):
-        catch_up(load_type1, table, feed(D1, D2, D3), FLAT)
+    for days in ([D1, D2, D3], [D1]):
+        with pytest.raises(BackdatedLoad):
+            catch_up(load_type1, table, feed(*days), FLAT)
     with pytest.raises(LoadRefused, match="no batch"):
         catch_up(load_type1, table, feed(D3, None), FLAT)
     with pytest.raises(LoadRefused, match="no batch"):

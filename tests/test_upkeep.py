@@ -153,6 +153,14 @@ def test_a_late_row_splits_a_version_and_a_later_one_heals_it(frame, table, scra
     assert bag(table.read()) == bag([version("1", "a", 1)])
 
 
+def test_rows_that_were_rolled_back_do_not_return_with_the_next_splice(frame, table, scratch):
+    spliced = SplicedHistory(table, NAMED)
+    spliced.splice(sightings(frame, ("1", "a", day(1), 1), ("1", "bad", day(9), 2)), scratch)
+    upkeep.roll_back(table, NAMED, day(4))
+    spliced.splice(sightings(frame, ("1", "b", day(5), 3)), scratch)
+    assert bag(table.read()) == bag([version("1", "a", 1, 4), version("1", "b", 5)])
+
+
 def test_a_history_without_sightings_cannot_be_spliced(frame, stored, scratch):
     with pytest.raises(LoadRefused, match="sightings"):
         SplicedHistory(stored, NAMED).splice(sightings(frame), scratch)
