@@ -1,37 +1,22 @@
-"""Grouping business keys that share an attribute value, directly or through other keys.
-
-The groups are connected components, found by randomised contraction (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). In each pass every node merges into its
-neighbour of least hash. That removes a constant share of the nodes whatever the graph's shape, so
-long chains take logarithmically many passes, each over less data than the one before.
-"""
+"""Grouping business keys that share an attribute value, directly or through other keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import ascii_lower, column
-from dimkeeper.operators.keyed import lookup
+from dimkeeper.operators.components import connected_components, with_root
 from dimkeeper.operators.salting import salted_join
 from dimkeeper.sources.scratch import Scratch
 
-# Once contraction has left no more edges than this, one task finishes them in well under a second.
-FINISH_AT_EDGES = 500_000
-
 
 def mailbox(email: Column) -> Column:
     """An address without outer spaces and with A-Z in lower case; null unless it has an ``@``."""
     return F.when(email.contains("@"), F.trim(ascii_lower(email)))
 
 
-def clusters(
-    rows: DataFrame, key: str, shared: Column, scratch: Scratch, finish_at: int = FINISH_AT_EDGES
-) -> DataFrame:
+def clusters(rows: DataFrame, key: str, shared: Column, scratch: Scratch) -> DataFrame:
     """Per distinct non-null key: the least key of its group as ``cluster_id``, and ``cluster_size``.
 
     The keys that share a value are each linked to the least of them, not to one another, so a value
@@ -47,75 +32,11 @@ def clusters(
     )
     edges = salted_join(links, scratch.keep(hubs), ["value"], "inner", spread_by=["node"]).drop("value")
 
-    roots = connected_components(edges, scratch, finish_at)
-    members = scratch.keep(_rooted(pairs.select("node").distinct(), "node", roots, into="root"))
+    roots = connected_components(edges, scratch)
+    members = scratch.keep(with_root(pairs.select("node").distinct(), roots))
     groups = members.groupBy("root").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return salted_join(members, groups, ["root"], "inner", spread_by=["node"]).select(
         F.col("node").alias(key), "cluster_id", "cluster_size"
     )
-
-
-def connected_components(
-    edges: DataFrame, scratch: Scratch, finish_at: int = FINISH_AT_EDGES
-) -> DataFrame:
-    """For edges ``(node, other)``: each linked ``node`` with a ``root`` shared by its component."""
-    edges = scratch.keep(_simplified(edges))
-    merges = []
-    while edges.count() > finish_at:
-        merge = scratch.keep(_least_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        moved = _rooted(_rooted(edges, "node", merge, into="node"), "other", merge, into="other")
-        edges = scratch.keep(_simplified(moved))
-
-    roots = _finish(edges)
-    for merge in reversed(merges):
-        roots = scratch.keep(_rooted(merge, "root", roots, into="root"))
-    return roots
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("root"))
-
-    choices = edges.select(
-        F.explode(F.array("node", "other")).alias("end"),
-        F.least(ranked("node"), ranked("other")).alias("choice"),
-    )
-    return choices.groupBy(F.col("end").alias("node")).agg(F.min("choice")["root"].alias("root"))
-
-
-def _rooted(rows: DataFrame, name: str, roots: DataFrame, into: str) -> DataFrame:
-    """Set ``into`` to the root of the node in column ``name``; an unlisted node is its own root."""
-    found = lookup(rows, roots.toDF(name, "__root"), [name])
-    return found.withColumn(into, F.coalesce("__root", name)).drop("__root")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small in one task."""
-
-    # Nested, so that it travels with the task and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hook the greater root of each edge under the lesser, shortcut, and repeat."""
-        if not (batches := list(batches)):
-            return
-        ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches])
-        coded = ends.dictionary_encode()
-        pairs = coded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(coded.dictionary))
-        while pairs.size:
-            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[:, pairs[0] != pairs[1]]
-        yield pa.record_batch({"node": coded.dictionary, "root": coded.dictionary.take(root)})
-
-    return edges.repartition(1).mapInArrow(label, edges.toDF("node", "root").schema)

@@ -2,10 +2,9 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from dimkeeper.operators.identity import FINISH_AT_EDGES, clusters
+from dimkeeper.operators.identity import clusters
 from tests.helpers import bag
 
 
@@ -19,8 +18,7 @@ def clusters_by_hand(uses: list[tuple]) -> list[tuple]:
     return [(key, min(group), len(group)) for key, group in group_of.items()]
 
 
-@pytest.mark.parametrize("finish_at", [0, 200, FINISH_AT_EDGES])
-def test_chains_stars_and_loose_keys_cluster_however_far_contraction_runs(frame, scratch, finish_at):
+def test_chains_stars_and_loose_keys_cluster(frame, scratch):
     rng = random.Random(1)
     keys = [str(number) for number in rng.sample(range(10_000), 900)]
     chain = [(key, f"link {at + side}") for at, key in enumerate(keys[:300]) for side in (0, 1)]
@@ -28,5 +26,10 @@ def test_chains_stars_and_loose_keys_cluster_however_far_contraction_runs(frame,
     tangle = [(rng.choice(keys[600:]), f"knot {rng.randrange(250)}") for _ in range(400)]
     uses = [*chain, *star, *tangle, (None, "link 1"), (None, "knot 1"), ("alone", None), ("", None)]
 
-    found = clusters(frame("k string, v string", *uses), "k", F.col("v"), scratch, finish_at)
+    found = clusters(frame("k string, v string", *uses), "k", F.col("v"), scratch)
     assert bag(found) == bag(clusters_by_hand(uses))
+
+
+def test_keys_that_share_nothing_are_their_own_clusters(frame, scratch):
+    uses = [("a", "1"), ("b", "2"), ("c", None)]
+    assert bag(clusters(frame("k string, v string", *uses), "k", F.col("v"), scratch)) == bag(clusters_by_hand(uses))
