@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from dimkeeper.operators.keyed import lookup
 from dimkeeper.sources.scratch import Scratch
 
+EDGES_PER_FILE = 500_000
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For edges ``(node, other)``: each linked ``node`` with a ``root`` shared by its component."""
     edges = scratch.keep(_simplified(edges))
-    merges = []
-    while not edges.isEmpty():
-        merge = scratch.keep(_least_within_two_steps(edges, seed=len(merges)))
-        merges.append(merge)
+    passes = []
+    while remaining := edges.count():
+        sized = scratch.sized_for(remaining, EDGES_PER_FILE)
+        merge = sized.keep(_least_within_two_steps(edges, seed=len(passes)))
+        passes.append((merge, sized))
         moved = with_root(with_root(edges, merge, "node", into="node"), merge, "other", into="other")
-        edges = scratch.keep(_simplified(moved))
+        edges = sized.keep(_simplified(moved))
 
-    roots = merges.pop() if merges else edges.toDF("node", "root")
-    for merge in reversed(merges):
-        roots = scratch.keep(with_root(merge, roots, "root"))
+    roots = passes.pop()[0] if passes else edges.toDF("node", "root")
+    for merge, sized in reversed(passes):
+        roots = sized.keep(with_root(merge, roots, "root"))
     return roots
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A newly made folder inside the shared one. As a context manager it is removed on exit."""
+    """A newly made folder inside the shared one. As a context manager it is removed on exit.
 
-    def __init__(self, spark: SparkSession) -> None:
+    One made ``beside`` a path is on that path's file system, so files can be renamed from one to the other.
+    """
+
+    def __init__(self, spark: SparkSession, beside: str | None = None) -> None:
         self.spark = spark
-        self._folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
+        prefix = f"{beside.rstrip('/')}.staged" if beside else f"{shared_folder(spark)}/scratch"
+        self._folder = f"{prefix}-{uuid4().hex}"
+        self._max_files: int | None = None
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Scratch:
@@ -38,13 +44,22 @@ class Scratch:
         system.deleteOnExit(location)
         return scratch
 
+    def sized_for(self, amount: int, per_file: int) -> Scratch:
+        """This folder, for results from a measured ``amount`` of data, which then make no tiny files.
+
+        Every core may still write one, and large results keep all their shuffle partitions.
+        """
+        sized = copy(self)
+        sized._max_files = max(amount // per_file, self.spark.sparkContext.defaultParallelism)
+        return sized
+
     def new_path(self) -> str:
         return f"{self._folder}/{uuid4().hex}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, and Spark knows its true size."""
         path = self.new_path()
-        rows.write.parquet(path)
+        (rows.coalesce(self._max_files) if self._max_files else rows).write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
