@@ -18,7 +18,8 @@ def align(pattern: np.ndarray, stretch: np.ndarray) -> tuple[int, list[tuple[int
     """The best local alignment's score, and its equal pairs of positions in ``pattern`` and ``stretch``.
 
     This is Smith-Waterman within a band: ``stretch`` is longer than ``pattern`` by the band's width,
-    and position ``i`` may pair with positions ``i`` up to ``i`` plus that width.
+    and position ``i`` may pair with positions ``i`` up to ``i`` plus that width. Of equally good
+    alignments the one that ends nearest the middle of the band wins.
     """
     gains = np.where(sliding_window_view(stretch, len(pattern)).T == pattern[:, None], MATCH, MISMATCH)
     # An extra row above and column to the right stay zero, for the cells outside the band.
@@ -28,7 +29,8 @@ def align(pattern: np.ndarray, stretch: np.ndarray) -> tuple[int, list[tuple[int
         entered = np.maximum(np.maximum(above[:-1] + gain, above[1:] + GAP), 0)
         row[:-1] = np.maximum.accumulate(entered - gaps) + gaps
 
-    line, shift = divmod(int(scores.argmax()), scores.shape[1])
+    off_middle = np.abs(np.arange(scores.shape[1]) - gains.shape[1] // 2)
+    line, shift = divmod(int((scores * scores.shape[1] - off_middle).argmax()), scores.shape[1])
     best, pairs = int(scores[line, shift]), []
     while score := scores[line, shift]:
         if score == scores[line - 1, shift] + gains[line - 1, shift]:

@@ -71,7 +71,7 @@ class FragmentEncoder:
         data, offsets = from_binaries(strings)
         cuts = _cuts(data, offsets)
         # Codes are given in order of appearance, so known fragments keep their positions.
-        coded = pa.chunked_array([self._known, to_binaries(data, cuts)]).dictionary_encode().combine_chunks()
+        coded = pa.concat_arrays([self._known, to_binaries(data, cuts)]).dictionary_encode()
         new = coded.dictionary[len(self._known) :].cast(pa.large_string()).to_numpy(zero_copy_only=False)
         ids = pa.concat_arrays([self._ids, self._encode_new(new.tolist())])
         by_fragment = ids.take(coded.indices[len(self._known) :])

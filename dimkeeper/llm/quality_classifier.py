@@ -25,8 +25,7 @@ NONZEROS = 2
 # Pooling also takes the mean cosine of tokens this far apart, which shows stuttering and templates.
 DISTANCES = (1, 2)
 
-_TOKENS_AT_ONCE = 4096
-_ONES = np.ones(_TOKENS_AT_ONCE, np.float32)
+TOKENS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -44,12 +43,13 @@ class WordVectors:
         tokens, rows = _table_rows(strings, len(self.table))
         sums = np.zeros((len(strings), self.table.shape[1]))
         cosines = np.zeros((len(strings), len(DISTANCES)))
+        ones = np.ones(TOKENS_AT_ONCE, np.float32)
         for text, own in enumerate(np.split(rows, tokens.offsets[1:-1])):
-            for first in range(0, len(own), _TOKENS_AT_ONCE):
-                vectors = self.table.take(own[first : first + _TOKENS_AT_ONCE + max(DISTANCES)], axis=0)
-                sums[text] += _ONES[: len(vectors)] @ vectors[:_TOKENS_AT_ONCE]
+            for first in range(0, len(own), TOKENS_AT_ONCE):
+                vectors = self.table.take(own[first : first + TOKENS_AT_ONCE + max(DISTANCES)], axis=0)
+                sums[text] += ones[: len(vectors)] @ vectors[:TOKENS_AT_ONCE]
                 for place, distance in enumerate(DISTANCES):
-                    later = vectors[distance : distance + _TOKENS_AT_ONCE]
+                    later = vectors[distance : distance + TOKENS_AT_ONCE]
                     cosines[text, place] += np.vdot(vectors[: len(later)], later)
         counts = np.maximum(tokens.counts, 1)[:, None]
         return np.hstack([sums / counts, cosines / counts, counts**-0.5]).astype(np.float32)
