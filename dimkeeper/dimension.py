@@ -43,6 +43,25 @@ def _is_reserved(name: str, added: Iterable[str]) -> bool:
     return name.startswith(WORKING_PREFIX) or name.lower() in {other.lower() for other in added}
 
 
+def storable_names(names: Sequence[str], scd_type: int) -> dict[str, str]:
+    """For each of a file's column names, the name under which a table can hold that column.
+
+    A name stays unless it is empty, reserved, or differs from a lesser one only in letter case; then
+    it gets ``source_`` before it, as often as it takes. The order of ``names`` makes no difference.
+    """
+    stored, taken = {}, set()
+    for name in sorted(set(names)):
+        if name and not _is_reserved(name, added_columns(scd_type)) and name.lower() not in taken:
+            stored[name] = name
+            taken.add(name.lower())
+    for name in sorted(set(names) - stored.keys()):
+        stored[name] = f"source_{name}"
+        while stored[name].lower() in taken:
+            stored[name] = f"source_{stored[name]}"
+        taken.add(stored[name].lower())
+    return stored
+
+
 @dataclass(frozen=True)
 class Dimension:
     """The layout of one dimension.

@@ -83,6 +83,13 @@ class Feed:
             raise LoadRefused("some rows belong to no batch")
         return sorted(found)
 
+    def load_dates(self) -> dict[BatchId, date | None]:
+        """As :meth:`batches`, with the day on which each takes effect; None for an empty one."""
+        found = dict(self.rows.groupBy(BATCH).agg(F.max(LOAD_DATE)).collect())
+        if None in found:
+            raise LoadRefused("some rows belong to no batch")
+        return {batch: found.get(batch) for batch in sorted({*found, *(self.known_batches or ())})}
+
     def only(self, batches: Iterable[BatchId]) -> Feed:
         """The given batches. The filter reaches the source scan."""
         chosen = tuple(batches)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -17,6 +18,10 @@ DIGEST_BITS = 256
 VALUE_TERMINATOR = "_"
 NULL_TEXT = "null"
 
+# HMAC (RFC 2104) over SHA-256: the block size, and the bytes that make the inner and the outer key.
+_HMAC_BLOCK = 64
+_HMAC_PADS = (0x36, 0x5C)
+
 
 def digest(rows: DataFrame, names: Iterable[str]) -> Column:
     """The lowercase hex digest of the named columns, in the order given.
@@ -28,6 +33,20 @@ def digest(rows: DataFrame, names: Iterable[str]) -> Column:
     return F.sha2(F.concat_ws(VALUE_TERMINATOR, *texts, F.lit("")), DIGEST_BITS)
 
 
+def keyed_digest(text: Column, secret: str) -> Column:
+    """The lowercase hex HMAC-SHA-256 of a text, against which no guess can be tried without ``secret``.
+
+    The key is part of the query plan, so guard Spark's event log as you guard the secret.
+    """
+    if not secret:
+        raise ValueError("the secret must not be empty")
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > _HMAC_BLOCK else key).ljust(_HMAC_BLOCK, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in _HMAC_PADS)
+    inside = F.sha2(F.concat(inner, text.cast("binary")), DIGEST_BITS)
+    return F.sha2(F.concat(outer, F.unhex(inside)), DIGEST_BITS)
+
+
 def is_ambiguous(rows: DataFrame, names: Iterable[str]) -> Column:
     """Whether other values could give the same text to hash: one is spelt as null or holds a terminator."""
     texts = [_as_text(column(name), rows.schema[name].dataType) for name in names]

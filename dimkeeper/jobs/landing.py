@@ -46,7 +46,7 @@ def records_sql(names: tuple[str, ...]) -> str:
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all person files, whatever their separator and column order, as text."""
     scratch = Scratch.for_session(spark)
-    delivered = read_headers(spark, restore_files(*archive(spark, data_dir), scratch))
+    delivered = read_headers(spark, restore_files(*archive(spark, data_dir), scratch.new_path()))
     parsed = ParsedFiles(with_columns(spark, delivered, PERSON.columns), scratch)
     parsed.quarantine(new_table(spark, "badly_quoted_line"))
     records = parsed.records(PERSON.columns)
@@ -119,7 +119,7 @@ def configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered file into its Type 1 or Type 2 table, and list the rows of all tables."""
     load = new_configured_load(spark, data_dir)
     with Scratch(spark) as scratch:
-        load.load(restore_files(*archive(spark, data_dir), scratch))
+        load.load(restore_files(*archive(spark, data_dir), scratch.new_path()))
     return target_rows(spark, load)
 
 

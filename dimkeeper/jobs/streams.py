@@ -11,6 +11,8 @@ from dimkeeper.jobs.insurer import PERSON, POLICY, new_table, read
 from dimkeeper.jobs.landing import archive, new_configured_load, records_sql, target_rows
 from dimkeeper.jobs.sql_parts import COUNTED_PERSONS, POLICY_DIGESTS, POLICY_FEED, versions_sql
 from dimkeeper.jobs.texts import NOTES_WITH_MASKED_TEXT_SQL, listed_phrase_tagger, notes
+from dimkeeper.operators.keyed import with_keys_in
+from dimkeeper.sources.buckets import buckets_for
 from dimkeeper.streaming.facts import running_totals
 from dimkeeper.streaming.feeds import drop_resends, monitor_feed, splice_type2, upsert_type1
 from dimkeeper.streaming.landing import load_arrivals, stage_arrivals
@@ -37,12 +39,9 @@ POLICY_RECORDS_SQL = records_sql(POLICY.columns)
 
 def stream_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each policy's latest row from a stream in which rows come late or twice."""
-    table = new_table(spark, "policy")
-    replay_table(
-        read(spark, data_dir, "policy_feed"),
-        "arrived_at",
-        lambda stream: upsert_type1(stream, table, POLICY, ["load_date", "row_id"]),
-    )
+    table, rows = new_table(spark, "policy"), read(spark, data_dir, "policy_feed")
+    order, buckets = ["load_date", "row_id"], buckets_for(rows.count())
+    replay_table(rows, "arrived_at", lambda stream: upsert_type1(stream, table, POLICY, order, buckets))
     return table.read().select(
         "policy_id", "statecode", "eq_site_limit", KEY_DIGEST, RECORD_DIGEST, "load_date", "county"
     )
@@ -56,12 +55,9 @@ QUALIFY row_number() OVER (PARTITION BY policy_id ORDER BY load_date DESC, row_i
 
 def stream_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the person history from a stream, placing late rows at their true dates."""
-    table = new_table(spark, "person")
-    replay_table(
-        read(spark, data_dir, "person_feed"),
-        "arrived_at",
-        lambda stream: splice_type2(stream, table, PERSON, "load_date", "row_id"),
-    )
+    table, rows = new_table(spark, "person"), read(spark, data_dir, "person_feed")
+    order, buckets = ["load_date", "row_id"], buckets_for(rows.count())
+    replay_table(rows, "arrived_at", lambda stream: splice_type2(stream, table, PERSON, *order, buckets))
     return table.read().select(*PERSON.columns, START, END, PERSON.flag.name)
 
 
@@ -112,7 +108,8 @@ def stream_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def summarize(claims: DataFrame) -> DataFrame:
-        return claim_totals(with_person_at_loss(claims, persons).withColumns(groups).groupBy(*groups))
+        claimants = with_keys_in(persons, claims.select(F.col("person_id").alias("id")), ["id"])
+        return claim_totals(with_person_at_loss(claims, claimants).withColumns(groups).groupBy(*groups))
 
     quarter = F.trunc("reported_at", "quarter")
     replay_table(

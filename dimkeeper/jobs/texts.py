@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from dimkeeper.jobs.insurer import new_table, read
 from dimkeeper.operators import gazetteers
 from dimkeeper.operators.keyed import spread
 from dimkeeper.operators.phrases import Gazetteer
-from dimkeeper.operators.pretrained import EntityModel, model_tagger, spacy_model
 from dimkeeper.operators.tagging import (
     PIECES,
     Tagger,
@@ -24,6 +23,7 @@ from dimkeeper.operators.tagging import (
     token_rows,
 )
 from dimkeeper.plans.anonymizing import anonymize_latest, anonymize_table
+from dimkeeper.sources.buckets import buckets_for
 from dimkeeper.sources.scratch import Scratch
 
 _MASKED_TYPES = str(tuple(PLACEHOLDERS))
@@ -149,8 +149,9 @@ def anonymize_changed_notes(
     revisions = read(spark, data_dir, "case_notes").drop("person_id")
     tagger, target = listed_phrase_tagger(spark, data_dir), new_table(spark, "latest_masked_note")
     is_earlier = F.col("saved_at") < F.lit(cut)
+    options = {"secret": secrets.token_hex(), "key_buckets": buckets_for(revisions.count())}
     for batch in (revisions.where(is_earlier), revisions.where(~is_earlier)):
-        anonymize_latest(batch, ["case_id"], ["saved_at", "note_id"], "note_text", tagger, target)
+        anonymize_latest(batch, ["case_id"], ["saved_at", "note_id"], "note_text", tagger, target, **options)
     return target.read().select("case_id", "note_id", "masked_text")
 
 
@@ -160,14 +161,6 @@ QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY saved_at DESC, note_id
 """
 
 
-def anonymize_with_pretrained_model(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], EntityModel] | None = None
-) -> DataFrame:
-    """Store the notes masked by a caller's entity model, by default spaCy's large English one."""
-    tagger, target = model_tagger(load_model or spacy_model()), new_table(spark, "masked_note")
-    return anonymize_table(notes(spark, data_dir), ["note_id"], "note_text", tagger, target).read()
-
-
 def anonymize_known_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note with every name masked that its own person has ever had, and their number."""
     tagger = own_name_tagger(_person_names(spark, data_dir), ["person_id"])

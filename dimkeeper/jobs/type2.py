@@ -94,11 +94,13 @@ def scd2_catch_up(spark: SparkSession, data_dir: str, first_run: int = 3) -> Dat
     return table.read()
 
 
-HISTORY_AFTER_ALL_BATCHES_SQL = f"""
+def after_all_batches_sql(stored: str) -> str:
+    """The person history ``stored`` after the feed's batches, applied one by one."""
+    return f"""
 WITH RECURSIVE batches AS MATERIALIZED (
     SELECT *, dense_rank() OVER (ORDER BY load_date) AS step FROM {COUNTED_PERSONS}
 ), states AS (
-    SELECT 0::BIGINT AS step, * FROM ({PERSONS} UNION ALL BY NAME SELECT NULL AS id)
+    SELECT 0::BIGINT AS step, * FROM ({stored} UNION ALL BY NAME SELECT NULL AS id)
     UNION ALL (
         SELECT s.* REPLACE (s.step + 1 AS step,
                             coalesce(b.load_date - 1, s.end_date) AS end_date,
@@ -117,6 +119,9 @@ WHERE step = (SELECT max(step) FROM states) AND start_date IS NOT NULL
 """
 
 
+HISTORY_AFTER_ALL_BATCHES_SQL = after_all_batches_sql(PERSONS)
+
+
 def scd2_load_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an unpartitioned site history from a typed source table with nested columns.
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.dimension import ACTIVE_FLAG, WORKING_PREFIX, added_columns
-from dimkeeper.functions.columns import ascii_lower
+from dimkeeper.dimension import ACTIVE_FLAG
 from dimkeeper.functions.delimited import header_names, is_blank, separator_pattern, split_fields
 from dimkeeper.operators.keyed import lookup
 
@@ -31,7 +30,7 @@ def route(files: DataFrame, config: DataFrame, existing: DataFrame | None = None
     the rest. ``existing`` has the ``target`` and ``settings`` of tables that are loaded already.
 
     The status is the first that applies of 'unlisted', 'bad_config', 'missing_column', 'mismatch'
-    (with an earlier first load of the target), 'unusable_column_name', 'first_load' and 'merge'.
+    (with an earlier first load of the target), 'first_load' and 'merge'.
     """
     usual = F.when(F.col("file_name").rlike(r"(?i)\.tsv\z"), "\t").otherwise(",")
     matched = (
@@ -53,9 +52,7 @@ def route(files: DataFrame, config: DataFrame, existing: DataFrame | None = None
         {"__fault": fault, "settings": F.struct("scd_type", "keys", "partition_by", names)}
     )
 
-    loadable = checked.where(F.col("__fault").isNull() & ~_has_unusable_name()).select(
-        "target", "landing_id", "settings"
-    )
+    loadable = checked.where(F.col("__fault").isNull()).select("target", "landing_id", "settings")
     if existing is not None:
         loadable = loadable.unionByName(existing, allowMissingColumns=True)
     first_loads = loadable.groupBy("target").agg(
@@ -65,7 +62,6 @@ def route(files: DataFrame, config: DataFrame, existing: DataFrame | None = None
     status = F.coalesce(
         "__fault",
         F.when(is_later & (F.col("settings") != F.col("__first.settings")), "mismatch")
-        .when(_has_unusable_name(), "unusable_column_name")
         .when(is_later, MERGE)
         .otherwise(FIRST_LOAD),
     )
@@ -111,14 +107,6 @@ def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _has_unusable_name() -> Column:
-    """Whether a header name is empty, reserved, or differs from another only in letter case."""
-    added = F.when(F.col("scd_type") == 2, F.lit(list(added_columns(2))))
-    reserved = F.array_append(added.otherwise(F.lit(list(added_columns(1)))), "")
-    folded = F.transform(F.filter("header", lambda name: ~name.startswith(WORKING_PREFIX)), ascii_lower)
-    return F.size(F.array_except(folded, reserved)) < F.size(F.array_distinct("header"))
-
-
 def _first_entries(config: DataFrame) -> DataFrame:
     """The first config row of each file name, with its column lists split."""
 

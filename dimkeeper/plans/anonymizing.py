@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.functions.columns import columns, quoted
+from dimkeeper.functions.columns import column, columns
+from dimkeeper.functions.digests import keyed_digest
 from dimkeeper.functions.masking import DEFAULT_MASKING, Masking
 from dimkeeper.operators.tagging import Tagger, anonymize
 from dimkeeper.operators.type1 import newer_rows
 from dimkeeper.plans.loads import replace_keys
+from dimkeeper.sources.buckets import KeyBuckets
 from dimkeeper.sources.publish import finish_pending, overwrite_table
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
@@ -44,21 +46,27 @@ def anonymize_latest(
     tagger: Tagger,
     target: Table,
     masking: Masking = DEFAULT_MASKING,
+    *,
+    secret: str,
+    key_buckets: int | None = None,
 ) -> Table:
     """Keep in ``target`` each key's latest text, by the ``order`` columns, in masked form.
 
     The table remembers a digest of each original. A revision with the same digest takes over the
-    stored masked text, so only new and changed texts reach the tagger.
+    stored masked text, so only new and changed texts reach the tagger. The digest is keyed with
+    ``secret``, to be kept away from the table, or a reader could try names against it. For
+    ``key_buckets`` see :mod:`dimkeeper.sources.buckets`.
     """
-    hashed = revisions.withColumn(TEXT_DIGEST, F.sha2(quoted(text), 256))
+    hashed = revisions.withColumn(TEXT_DIGEST, keyed_digest(column(text), secret))
     kept = columns([*keys, *order, TEXT_DIGEST])
-    target.create(hashed.select(*kept, F.lit("").alias("masked_text")).schema)
+    KeyBuckets(keys, key_buckets).create(target, hashed.select(*kept, F.lit("").alias("masked_text")))
     finish_pending(target)
 
-    newer = newer_rows(hashed, target.read(), keys, order, carry=[TEXT_DIGEST, "masked_text"])
+    stored = KeyBuckets.of(target, keys).read(target, revisions)
+    newer = newer_rows(hashed, stored, keys, order, carry=[TEXT_DIGEST, "masked_text"])
     is_known = F.col(TEXT_DIGEST).eqNullSafe(F.col(f"__stored.{TEXT_DIGEST}"))
-    reused = newer.where(is_known).select(*kept, "__stored.masked_text")
-    masked = anonymize(newer.where(~is_known).drop("__stored"), keys, text, tagger, masking)
+    masked = anonymize(newer.withColumn(text, F.when(~is_known, column(text))), keys, text, tagger, masking)
+    masked_text = F.when(is_known, F.col("__stored.masked_text")).otherwise(F.col("masked_text"))
     with Scratch(target.spark) as scratch:
-        replace_keys(target, scratch.keep(reused.union(masked.select(*kept, "masked_text"))), keys)
+        replace_keys(target, scratch.keep(masked.select(*kept, masked_text.alias("masked_text"))), keys)
     return target

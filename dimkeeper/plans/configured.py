@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dimkeeper.dimension import Dimension
+from dimkeeper.dimension import ACTIVE_FLAG, Dimension, storable_names
 from dimkeeper.errors import LoadRefused
 from dimkeeper.feed import Feed
 from dimkeeper.operators.routing import FIRST_LOAD, MERGE, SETTINGS_TYPE, route
@@ -32,6 +32,7 @@ from dimkeeper.sources.delimited import (
 )
 from dimkeeper.sources.landing import register_files
 from dimkeeper.sources.literals import literal_frame
+from dimkeeper.sources.publish import load_log
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
 from dimkeeper.sources.warehouse import Warehouse
@@ -39,7 +40,8 @@ from dimkeeper.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 CONTROL_SCHEMA = "load_control"
-FILES_PER_PASS = 200
+OVERTAKEN = "overtaken"
+FILES_PER_PASS = 2_000
 PARALLEL_TARGETS = 4
 
 
@@ -82,11 +84,19 @@ class ConfiguredLoad:
         """Load what has not been loaded yet, and return every delivery with its status.
 
         All files are routed before anything is written. A table takes all its files in one pass,
-        with the result of loading them one by one, and different tables load side by side.
+        with the result of loading them one by one, and different tables load side by side. A file
+        that comes after its table has taken a later one would undo that one, and is skipped as
+        ``OVERTAKEN``; roll the table back to load both in order.
         """
         routed = self.plan(deliveries)
-        self._report_skipped([file for file in routed if file.table is None])
         pending = [file for files in _by_target(routed) for file in _not_yet_applied(files)]
+        late = {landing_id for files in _by_target(pending) for landing_id in _overtaken(files)}
+        routed = [
+            RoutedFile(file.delivery, OVERTAKEN, file.target) if file.delivery.landing_id in late else file
+            for file in routed
+        ]
+        pending = [file for file in pending if file.delivery.landing_id not in late]
+        self._report_skipped([file for file in routed if file.table is None])
         for first in range(0, len(pending), FILES_PER_PASS):
             self._load_pass(pending[first : first + FILES_PER_PASS])
         return routed
@@ -113,7 +123,7 @@ class ConfiguredLoad:
     def _tables_in(self, config: DataFrame) -> dict[str, Table]:
         """A name that no table can have is refused only once a file is routed to it."""
         tables = {}
-        for name in filter(all, config.select("target_schema", "target_table").collect()):
+        for name in filter(all, config.select("target_schema", "target_table").distinct().collect()):
             with suppress(LoadRefused):
                 tables[".".join(name)] = self._warehouse.table(*name)
         return {target: table for target, table in tables.items() if table.exists()}
@@ -123,8 +133,8 @@ class ConfiguredLoad:
         for target, table in tables.items():
             if settings := recorded_settings(table):
                 found = settings.dimension
-                layout = (found.keys, found.partition_by, sorted(found.columns))
-                rows.append((target, (settings.scd_type, *layout)))
+                keys, homes, names = map(settings.as_in_source, (found.keys, found.partition_by, found.columns))
+                rows.append((target, (settings.scd_type, keys, homes, sorted(names))))
         return literal_frame(self._spark, rows, f"target string, settings {SETTINGS_TYPE}")
 
     def _checked(self, delivery: Delivery, row: Row) -> RoutedFile:
@@ -132,9 +142,13 @@ class ConfiguredLoad:
         delivery = replace(delivery, field_sep=row.field_sep)
         if row.status not in (FIRST_LOAD, MERGE):
             return RoutedFile(delivery, row.status, row.target)
-        names = tuple(dict.fromkeys(row.header))
-        dimension = Dimension.of(names, row.settings["keys"], row.settings.partition_by)
-        settings = Settings(row.settings.scd_type, dimension)
+        scd_type = row.settings.scd_type
+        stored = storable_names(row.header, scd_type)
+        names = tuple(stored[name] for name in dict.fromkeys(row.header))
+        homes = stored | ({ACTIVE_FLAG.name: ACTIVE_FLAG.name} if scd_type == 2 else {})
+        keys, partition_by = map(stored.get, row.settings["keys"]), map(homes.get, row.settings.partition_by)
+        renamed = {new: old for old, new in stored.items() if new != old}
+        settings = Settings(scd_type, Dimension.of(names, list(keys), list(partition_by)), renamed)
         table = self._warehouse.table(row.target_schema, row.target_table)
         status = row.status
         if status == FIRST_LOAD and table.exists():
@@ -170,11 +184,12 @@ class ConfiguredLoad:
 
 def _load_target(files: Sequence[RoutedFile], parsed: ParsedFiles) -> None:
     first = files[0]
-    ids = [file.delivery.landing_id for file in files]
-    records = parsed.records(first.columns)
+    days = {file.delivery.landing_id: file.delivery.load_date for file in files}
+    ids = list(days)
+    records = parsed.records(first.settings.as_in_source(first.columns), first.columns)
     feed = Feed.dated(records, LANDING_DATE, sequence=LINE_NUMBER, batch=LANDING_ID).only(ids)
     load = load_type1 if first.settings.scd_type == 1 else load_type2
-    load(first.table, feed, first.settings.dimension, log_as=ids)
+    load(first.table, feed, first.settings.dimension, log_as=days, source_names=first.settings.source_names)
     logger.info("Loaded deliveries %s into %s", ids, first.table.name)
 
 
@@ -189,3 +204,16 @@ def _by_target(routed: Sequence[RoutedFile]) -> list[list[RoutedFile]]:
 def _not_yet_applied(files: Sequence[RoutedFile]) -> list[RoutedFile]:
     pending = set(pending_batches(files[0].table, [file.delivery.landing_id for file in files]))
     return [file for file in files if file.delivery.landing_id in pending]
+
+
+def _overtaken(files: Sequence[RoutedFile]) -> list[int]:
+    """The ids of the files that rank before one that their table has taken."""
+    if (log := load_log(files[0].table).read_if_exists()) is None:
+        return []
+    last_id, last_day = log.agg(F.max(F.col("batch").try_cast("long")), F.max("load_date")).collect()[0]
+    return [
+        delivery.landing_id
+        for delivery in (file.delivery for file in files)
+        if (last_id is not None and delivery.landing_id < last_id)
+        or (delivery.is_dated_by_modification and last_day is not None and delivery.load_date < last_day)
+    ]

@@ -7,14 +7,14 @@ writes through :mod:`dimkeeper.sources.publish`, so that a failure loses no stor
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import START, Dimension
-from dimkeeper.errors import BackdatedLoad
+from dimkeeper.errors import BackdatedLoad, LoadRefused
 from dimkeeper.feed import BATCH, BatchId, Feed
 from dimkeeper.operators import type1, type2
 from dimkeeper.operators.keyed import join_on
@@ -22,10 +22,12 @@ from dimkeeper.operators.projections import cast_like
 from dimkeeper.operators.type1 import Absent
 from dimkeeper.operators.versions import IS_FIRST, as_stored, full_extract_versions_of, versions_of
 from dimkeeper.plans.gate import admit
+from dimkeeper.plans.migration import fill_added_columns, rebuilt_table
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
+from dimkeeper.sources.buckets import KeyBuckets
 from dimkeeper.sources.publish import (
+    Batches,
     Change,
-    fill,
     finish_pending,
     load_log,
     overwrite_table,
@@ -53,11 +55,13 @@ def load_type1(
     dimension: Dimension,
     *,
     absent: Absent = Absent.DROP_IN_LOADED_PARTITIONS,
-    log_as: Sequence[BatchId] = (),
+    log_as: Batches = (),
+    source_names: Mapping[str, str] | None = None,
 ) -> LoadReport:
     """Replace the stored rows of the feed's keys; ``absent`` says what happens to other keys.
 
-    A key that moves leaves its old partition. ``log_as`` goes into the table's load log.
+    A key that moves leaves its old partition. ``log_as`` goes into the table's load log, and
+    ``source_names`` into the ``Settings`` of a new table.
     """
     created, feed, dimension = _prepare(table, feed, Settings(1, dimension))
     absent = absent.applied_to(dimension)
@@ -65,7 +69,8 @@ def load_type1(
         counted, superseded = admit(feed, dimension, table, scratch)
         if created:
             rows = type1.surviving_batch_rows(counted, dimension, absent)
-            fill(create_dimension_table(table, rows, Settings(1, dimension)), rows, log_as)
+            create_dimension_table(table, rows, Settings(1, dimension, source_names or {}))
+            publish(Change(table, rows), batches=log_as)
         elif absent is Absent.DROP:
             overwrite_table(table, type1.surviving_batch_rows(counted, dimension, absent), log_as)
         else:
@@ -81,13 +86,15 @@ def load_type2(
     *,
     close_absent: bool = False,
     refuse_backdated: bool = False,
-    log_as: Sequence[BatchId] = (),
+    log_as: Batches = (),
+    source_names: Mapping[str, str] | None = None,
 ) -> LoadReport:
     """Open a version for each new or changed key, and close the version that it replaces.
 
     With ``close_absent``, each batch that has rows is a full extract, and the keys it lacks are
     closed. With ``refuse_backdated``, a load dated before the start of a version that it would close
-    is refused. ``log_as`` goes into the table's load log.
+    is refused. ``log_as`` goes into the table's load log, and
+    ``source_names`` into the ``Settings`` of a new table.
     """
     created, feed, dimension = _prepare(table, feed, Settings(2, dimension))
     with Scratch(table.spark) as scratch:
@@ -95,9 +102,11 @@ def load_type2(
         versions = (full_extract_versions_of if close_absent else versions_of)(counted, dimension)
         if created:
             rows = as_stored(versions, dimension)
-            fill(create_dimension_table(table, rows, Settings(2, dimension)), rows, log_as)
+            create_dimension_table(table, rows, Settings(2, dimension, source_names or {}))
+            publish(Change(table, rows), batches=log_as)
         else:
             versions = scratch.keep(versions)
+            fill_added_columns(table, versions, dimension, scratch)
             verdicts = scratch.keep(_type2_verdicts(table, versions, dimension, close_absent))
             if refuse_backdated and (keys := verdicts.where("__backdated").count()):
                 raise BackdatedLoad(f"{keys} keys of {table.name} have a version that starts after the load")
@@ -119,10 +128,11 @@ def catch_up(
     again without applying a batch twice. ``max_batches`` bounds the work of one run. A batch that
     turns up after a newer one was applied is refused, since it would undo that one.
     """
-    pending = pending_batches(table, feed.batches())[:max_batches]
+    days = feed.load_dates()
+    pending = pending_batches(table, list(days))[:max_batches]
     if pending:
         _refuse_if_overtaken(table, feed, pending[0])
-        load(table, feed.only(pending), dimension, log_as=pending)
+        load(table, feed.only(pending), dimension, log_as={batch: days[batch] for batch in pending})
         logger.info("Applied batches %s to %s", ", ".join(map(str, pending)), table.name)
     return pending
 
@@ -137,10 +147,11 @@ def pending_batches(table: Table, batches: Sequence[BatchId]) -> list[BatchId]:
 
 def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows``, one per key, in place of the table's rows with those keys, wherever found."""
+    buckets = KeyBuckets.of(table, keys)
     rewrite(
         table,
-        join_on(table.read(), rows, keys, "left_semi"),
-        lambda stored: join_on(stored, rows, keys, "left_anti").unionByName(rows),
+        join_on(buckets.read(table, rows), rows, keys, "left_semi"),
+        lambda stored: join_on(stored, rows, keys, "left_anti").unionByName(buckets.assign(rows)),
     )
 
 
@@ -155,6 +166,8 @@ def _prepare(table: Table, feed: Feed, wanted: Settings) -> tuple[bool, Feed, Di
     """Whether the table is missing, and the feed and dimension as the table needs them."""
     wanted.dimension.check_source(feed.source_columns, wanted.scd_type)
     if not table.exists():
+        if rebuilt_table(table).exists():
+            raise LoadRefused(f"{table.name} is half migrated; run the migration again first")
         return True, feed, wanted.dimension
     dimension = agree_with_table(table, wanted)
     finish_pending(table)

@@ -2,48 +2,53 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from dimkeeper.dimension import Dimension, added_columns
 from dimkeeper.errors import ColumnMismatch, SettingsMismatch
 from dimkeeper.operators.projections import partition_columns_last
+from dimkeeper.sources.buckets import KeyBuckets
 from dimkeeper.sources.tables import Table
 
-_SETTINGS = "dimkeeper.settings"
+_SETTINGS = "settings"
 
 
 @dataclass(frozen=True)
 class Settings:
+    """``source_names`` has the file's own name of each column that is stored under another."""
+
     scd_type: int
     dimension: Dimension
+    source_names: Mapping[str, str] = field(default_factory=dict)
 
+    def as_in_source(self, names: tuple[str, ...]) -> list[str]:
+        return [self.source_names.get(name, name) for name in names]
 
-def create_dimension_table(table: Table, rows: DataFrame, settings: Settings) -> Table:
-    """Create an empty table for ``rows`` and record its settings.
 
-    Columns are recorded by position, which keeps the property short for wide tables.
-    """
+def create_dimension_table(
+    table: Table, rows: DataFrame, settings: Settings, key_buckets: int | None = None
+) -> Table:
+    """Create an empty table for ``rows`` and record its settings."""
     dimension = settings.dimension
-    schema = partition_columns_last(rows, dimension.partition_by).schema
-    recorded = {
-        "type": settings.scd_type,
-        "keys": [schema.names.index(name) for name in dimension.keys],
-        "payload": [schema.names.index(name) for name in dimension.payload],
-    }
-    return table.create(schema, dimension.partition_by, properties={_SETTINGS: json.dumps(recorded)})
+    like = partition_columns_last(rows, dimension.partition_by)
+    notes = {_SETTINGS: _as_note(settings, like.columns)}
+    return KeyBuckets(dimension.keys, key_buckets).create(table, like, dimension.partition_by, notes)
+
+
+def record_settings(table: Table, settings: Settings) -> None:
+    table.set_note(_SETTINGS, _as_note(settings, _layout(table)[0]))
 
 
 def recorded_settings(table: Table) -> Settings | None:
     """The type, key, payload order and partitioning of a table; None if it was made elsewhere."""
-    text = table.properties().get(_SETTINGS)
-    if text is None:
+    if (recorded := table.note(_SETTINGS)) is None:
         return None
-    recorded, names = json.loads(text), table.schema.names
+    names, partition_by = _layout(table)
     keys, payload = ([names[at] for at in recorded[part]] for part in ("keys", "payload"))
-    return Settings(recorded["type"], Dimension(keys, payload, table.partition_by))
+    return Settings(recorded["type"], Dimension(keys, payload, partition_by), recorded.get("source", {}))
 
 
 def agree_with_table(table: Table, wanted: Settings) -> Dimension:
@@ -53,15 +58,38 @@ def agree_with_table(table: Table, wanted: Settings) -> Dimension:
     """
     dimension = wanted.dimension
     recorded = recorded_settings(table) or wanted
-    found = (recorded.scd_type, recorded.dimension.keys, tuple(table.partition_by))
+    names, partition_by = _layout(table)
+    found = (recorded.scd_type, recorded.dimension.keys, tuple(partition_by))
     given = (wanted.scd_type, dimension.keys, dimension.partition_by)
     if found != given:
         raise SettingsMismatch(f"{table.name} has type, key and partitioning {found}, not {given}")
-    stored = set(table.schema.names)
-    offered = {*dimension.columns, *added_columns(wanted.scd_type, dimension.flag)}
-    if offered != stored:
-        raise ColumnMismatch(
-            f"{table.name}: extra columns {sorted(offered - stored)}; "
-            f"missing columns {sorted(stored - offered)}"
-        )
+    added = added_columns(wanted.scd_type, dimension.flag)
+    offered = {*dimension.columns, *added}
+    for stored in (set(names), {*recorded.dimension.columns, *added}):
+        if offered != stored:
+            raise ColumnMismatch(
+                f"{table.name}: extra columns {sorted(offered - stored)}; "
+                f"missing columns {sorted(stored - offered)}"
+            )
     return replace(dimension, payload=recorded.dimension.payload)
+
+
+def _layout(table: Table) -> tuple[list[str], list[str]]:
+    """The table's columns and its partition columns, both without the key bucket."""
+    end = -1 if KeyBuckets.of(table, ()).count else None
+    return table.schema.names[:end], table.partition_by[:end]
+
+
+def _as_note(settings: Settings, names: list[str]) -> dict:
+    """Columns go by position, which keeps the note short for wide tables.
+
+    Partition columns are counted from the end, where they stay when a column is added.
+    """
+    dimension = settings.dimension
+    places = {name: at - len(names) * (name in dimension.partition_by) for at, name in enumerate(names)}
+    return {
+        "type": settings.scd_type,
+        "keys": [places[name] for name in dimension.keys],
+        "payload": [places[name] for name in dimension.payload],
+        "source": dict(settings.source_names),
+    }

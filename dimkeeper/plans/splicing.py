@@ -9,10 +9,11 @@ from dimkeeper.dimension import END, START, Dimension
 from dimkeeper.errors import LoadRefused
 from dimkeeper.feed import LOAD_DATE, Feed
 from dimkeeper.functions.columns import columns
-from dimkeeper.operators.keyed import join_on, with_keys_in
+from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.versions import as_stored, history_of, restatements, versions_of
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
-from dimkeeper.sources.publish import fill, finish_pending, rewrite
+from dimkeeper.sources.buckets import KeyBuckets
+from dimkeeper.sources.publish import Change, finish_pending, publish, rewrite
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
 
@@ -26,14 +27,16 @@ class SplicedHistory:
 
     Versions alone are not enough for that: once a late row splits a version, the second half starts
     on the next day that the old values were seen. Every sighting of a key is therefore kept in the
-    companion table ``__sightings``, partitioned by load date. A delivery rebuilds the timelines of
-    its keys from its oldest load date on, so its cost depends on how late it is and not on how long
-    the history has grown.
+    companion table ``__sightings``, partitioned by load date. A delivery rebuilds each key's
+    timeline from that key's oldest new row on, so its cost depends on how late it is and not on how
+    long the history has grown. With ``key_buckets`` (see :mod:`dimkeeper.sources.buckets`) it does not
+    depend on the number of other keys either.
     """
 
-    def __init__(self, table: Table, dimension: Dimension) -> None:
+    def __init__(self, table: Table, dimension: Dimension, key_buckets: int | None = None) -> None:
         self.table = table
         self._dimension = dimension
+        self._buckets = KeyBuckets(dimension.keys, key_buckets)
         self._sightings = sightings_table(table)
 
     def create(self, feed: Feed) -> None:
@@ -46,9 +49,11 @@ class SplicedHistory:
             if not self._sightings.exists():
                 raise LoadRefused(f"{self.table.name} was not built from stored sightings")
             self._dimension = agree_with_table(self.table, settings)
+            self._buckets = KeyBuckets.of(self.table, self._dimension.keys)
         else:
-            self._sightings.create(feed.rows.schema, [LOAD_DATE])
-            create_dimension_table(self.table, history_of(feed, self._dimension), settings)
+            self._buckets.create(self._sightings, feed.rows, [LOAD_DATE])
+            like = history_of(feed, self._dimension)
+            create_dimension_table(self.table, like, settings, self._buckets.count)
 
     def splice(self, feed: Feed, scratch: Scratch) -> DataFrame:
         """Take in more rows, and return the versions that this 'removed' and 'added'.
@@ -59,17 +64,19 @@ class SplicedHistory:
         self.create(feed)
         finish_pending(self._sightings)
         finish_pending(self.table)
-        dimension, stored = self._dimension, self.table.read()
-        if stored.isEmpty():
-            self._sightings.append(feed.counted(dimension).rows)
-            fill(self.table, history_of(Feed(self._sightings.read()).counted(dimension), dimension))
-            return restatements(stored.limit(0), self.table.read(), dimension)
+        dimension, buckets = self._dimension, self._buckets
+        if self.table.read().isEmpty():
+            self._sightings.append(buckets.assign(feed.counted(dimension).rows))
+            history = history_of(Feed(self._sightings.read()).counted(dimension), dimension)
+            publish(Change(self.table, buckets.assign(history)))
+            return restatements(history.limit(0), self.table.read(), dimension)
 
         arrived = scratch.keep(feed.counted(dimension).rows)
-        self._sightings.append(arrived)
+        self._sightings.append(buckets.assign(arrived))
+        stored = buckets.read(self.table, arrived)
         restated = scratch.keep(self._restated_by(arrived, stored))
         removed = restated.where(F.col("change") == "removed")
-        added = as_stored(restated.where(F.col("change") == "added"), dimension)
+        added = buckets.assign(as_stored(restated.where(F.col("change") == "added"), dimension))
         version = [*dimension.keys, START]
         rewrite(
             self.table,
@@ -79,12 +86,19 @@ class SplicedHistory:
         return restated
 
     def _restated_by(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The version in force just before the oldest arrival stands in for all earlier sightings."""
-        dimension = self._dimension
-        since = F.lit(arrived.agg(F.min(LOAD_DATE)).collect()[0][0])
-        before = with_keys_in(stored.where(F.col(END) >= F.date_sub(since, 1)), arrived, dimension.keys)
+        """The version in force just before a key's oldest arrival stands in for its earlier sightings."""
+        dimension, since = self._dimension, F.col("__since")
+        oldest = F.lit(arrived.agg(F.min(LOAD_DATE)).collect()[0][0])
+        starts = arrived.groupBy(*columns(dimension.keys)).agg(F.min(LOAD_DATE).alias("__since"))
+
+        def from_start_on(rows: DataFrame, day: str, days_before: int) -> DataFrame:
+            """The first filter reaches the scan; the second is each key's own."""
+            recent = rows.where(F.col(day) >= F.date_sub(oldest, days_before))
+            return join_on(recent, starts, dimension.keys, "inner").where(F.col(day) >= F.date_sub(since, days_before))
+
+        before = from_start_on(stored, END, 1)
         standing = before.where(F.col(START) < since).select(*columns(dimension.columns), START)
-        recent = self._sightings.read().where(F.col(LOAD_DATE) >= since)
-        sighted = Feed(with_keys_in(recent, arrived, dimension.keys)).counted(dimension)
+        recent = from_start_on(self._buckets.read(self._sightings, arrived), LOAD_DATE, 0)
+        sighted = Feed(recent.select(*columns(arrived.columns))).counted(dimension)
         timeline = sighted.rows.unionByName(Feed.dated(standing, START).rows, allowMissingColumns=True)
         return restatements(before, versions_of(Feed(timeline), dimension), dimension)

@@ -17,11 +17,11 @@ from dimkeeper.operators import history, type2
 from dimkeeper.operators.keyed import join_on, lookup
 from dimkeeper.operators.temporal_joins import inferred_members
 from dimkeeper.operators.versions import as_stored
-from dimkeeper.plans.gate import superseded_rows_table
+from dimkeeper.plans.copies import holders_of, record_copy
 from dimkeeper.plans.splicing import sightings_table
 from dimkeeper.sources.publish import Change, finish_pending, load_log, publish, rewrite
 from dimkeeper.sources.scratch import Scratch
-from dimkeeper.sources.tables import WHOLE_TABLE, Table
+from dimkeeper.sources.tables import Table
 
 ARCHIVE_PARTITION = "end_year"
 
@@ -40,8 +40,8 @@ def roll_back(table: Table, dimension: Dimension, day: date) -> None:
     changes = [Change(table, history.roll_back(table.read(partitions), dimension, day), partitions)]
 
     if (log := load_log(table)).exists():
-        is_undone = F.col("batch").like("____-__-__") & (F.col("batch") > str(day))
-        changes.insert(0, Change(log, log.read().where(~is_undone), {WHOLE_TABLE}))
+        is_undone = F.coalesce(F.col("load_date") > F.lit(day), F.lit(False))
+        changes.insert(0, Change(log, log.read().where(~is_undone), log.partitions()))
     if (sightings := sightings_table(table)).exists():
         later = sightings.read().where(F.col(LOAD_DATE) > F.lit(day))
         changes.insert(0, Change(sightings, later.limit(0), sightings.partitions_of(later)))
@@ -59,25 +59,30 @@ def archive_closed_versions(live: Table, archive: Table, before: date, location:
     affected = live.read(partitions)
     old = affected.where(is_old).withColumn(ARCHIVE_PARTITION, F.year(END))
     archive.create(old.schema, [ARCHIVE_PARTITION], location=location)
+    record_copy(live, archive)
     publish(Change(archive, old), Change(live, affected.where(~is_old), partitions))
 
 
 def erase_keys(table: Table, dimension: Dimension, keys: DataFrame, names: Sequence[str]) -> None:
-    """Null the named columns for the given keys: in the table, its quarantine and its sightings.
+    """Null the named columns for the given keys, in the table and in every table fed from it.
 
+    That takes in its quarantine, sightings, archives, repaired copies and published deltas.
     Values are erased before rows are staged, and the partitions that held them are replaced, so
     they remain neither in those tables' files nor in a temporary copy. What earlier, killed runs
     left behind is not searched.
     """
     with Scratch(table.spark) as scratch:
         chosen = scratch.keep(keys.select(*columns(dimension.keys)).distinct())
-        for holder in (table, superseded_rows_table(table), sightings_table(table)):
-            if holder is table or holder.exists():
-                _erase_in(holder, dimension, chosen, names)
+        for holder in holders_of(table):
+            _erase_in(holder, dimension, chosen, names)
 
 
-def write_repaired(stored: DataFrame, dimension: Dimension, target: Table) -> Table:
-    """Write the repaired history, and beside it, as ``__originals``, the rows it drops or alters."""
+def write_repaired(source: Table | DataFrame, dimension: Dimension, target: Table) -> Table:
+    """Write the repaired history, and beside it, as ``__originals``, the rows it drops or alters.
+
+    If ``source`` is a table, later erasures in it reach both.
+    """
+    stored = _rows_for_copy(source, target)
     with Scratch(target.spark) as scratch:
         target.beside("originals").store(history.lost_in_repair(stored, dimension, scratch))
     return target.store(history.repair(stored, dimension))
@@ -103,13 +108,14 @@ def add_inferred_members(
     return members
 
 
-def publish_delta(changes: Table, stored: DataFrame, counted: Feed, dimension: Dimension) -> None:
+def publish_delta(changes: Table, source: Table | DataFrame, counted: Feed, dimension: Dimension) -> None:
     """Write what a load adds and closes to a table partitioned by the ``load_date`` that did it.
 
-    A rerun replaces those dates' partitions instead of publishing their rows twice.
+    A rerun replaces those dates' partitions instead of publishing their rows twice. If ``source`` is
+    a table, later erasures in it reach ``changes``.
     """
     load_date = F.when(F.col("change") == "expired", F.date_add(END, 1)).otherwise(F.col(START))
-    delta = type2.delta(stored, counted, dimension)
+    delta = type2.delta(_rows_for_copy(source, changes), counted, dimension)
     changes.store(delta.withColumn("load_date", load_date), ["load_date"])
 
 
@@ -130,6 +136,14 @@ def merge_small_files(table: Table, *, small_bytes: int = 8 * 2**20, tolerated:
     rewrite(table, crowded, lambda rows: rows.hint("rebalance"))
 
 
+def _rows_for_copy(source: Table | DataFrame, copy: Table) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    finish_pending(source)
+    record_copy(source, copy)
+    return source.read()
+
+
 def _erase_in(table: Table, dimension: Dimension, keys: DataFrame, names: Sequence[str]) -> None:
     def erased(rows: DataFrame) -> DataFrame:
         marked = lookup(rows, keys.withColumn("__erase", F.lit(True)), dimension.keys)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dimkeeper.errors import LoadRefused
 from dimkeeper.sources import files
-from dimkeeper.sources.literals import literal_frame
 
 # The config file's columns, and what they are called once read. ``delimiter`` may be left out.
 CONFIG_COLUMNS = {
@@ -19,7 +18,6 @@ CONFIG_COLUMNS = {
     "partition_column": "partition_column",
     "delimiter": "delimiter",
 }
-MAX_CONFIG_ROWS = 100_000
 
 _CSV = {"header": True, "escape": '"'}
 
@@ -40,11 +38,8 @@ def read_load_config(spark: SparkSession, path: str) -> DataFrame:
         .select(*CONFIG_COLUMNS)
         .toDF(*CONFIG_COLUMNS.values())
     )
-    rows = entries.take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise LoadRefused(f"{path} has over {MAX_CONFIG_ROWS} rows, too many for a load config")
-    numbered = [(line, *row) for line, row in enumerate(rows, start=2)]
-    return literal_frame(spark, numbered, f"config_line long, {entries.schema.toDDL()}")
+    # A file whose quoted fields may span lines cannot be split, so one task reads it, in order.
+    return entries.coalesce(1).select((F.monotonically_increasing_id() + 2).alias("config_line"), "*")
 
 
 def write_load_config(config: DataFrame, path: str) -> str:

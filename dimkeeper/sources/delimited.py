@@ -1,13 +1,19 @@
 """Reading delimited files as text columns, in parallel, with each line's place in its file.
 
 A *delivery* is one file, or a folder of part files that each start with the header and follow one
-another in name order. A record is one line. See :mod:`dimkeeper.functions.delimited` for quoting.
+another in name order. The header is the first line that is not blank. A record is one line. Lines end
+in LF or CRLF, and in a file whose header ends in a lone CR, in that too. See
+:mod:`dimkeeper.functions.delimited` for quoting.
 """
 
 from __future__ import annotations
 
+import re
+from codecs import BOM_UTF8
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
@@ -34,13 +40,15 @@ LINE_NUMBER = "__line_number"
 
 _PARALLEL_HEADER_READS = 8
 _LINES = "landing_id long, part string, block long, counter long, line_text string"
+_HEADER = re.compile(rb"(?:[ \t]*+(?:[\r\n]|\Z))*+([^\r\n]*+)(\r?\n?)")
 
 
 @dataclass(frozen=True)
 class Delivery:
     """A delivered file. Deliveries load in ``landing_id`` order, and each id loads only once.
 
-    ``file_name`` is what the load config matches, by default the last part of the path.
+    ``file_name`` is what the load config matches, by default the last part of the path. A
+    ``path`` that does not exist is taken as a pattern, and its matches as the parts.
     """
 
     landing_id: int
@@ -48,17 +56,22 @@ class Delivery:
     load_date: date
     field_sep: str | None = None
     file_name: str | None = None
+    is_dated_by_modification: bool = False
     header_line: str | None = None
+    parts: tuple[str, ...] = ()
+    cr_ends_lines: bool = False
 
     @property
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2] if self.file_name is None else self.file_name
 
     def with_header(self, spark: SparkSession) -> Delivery:
-        """The delivery with its first line read; that of an empty file is empty."""
-        parts = sorted(_text(spark, self.path).inputFiles())
-        lines = (files.first_line(spark, unquote(part)) for part in parts)
-        return replace(self, header_line=next((line for line in lines if line is not None), ""))
+        """The delivery with its parts listed and its header read; that of a blank file is empty."""
+        roots = [self.path] if files.exists(spark, self.path) else files.matching(spark, self.path)
+        parts = tuple(part for root in roots or [self.path] for part in files.readable_files(spark, root))
+        headers = (_header(spark, unquote(part)) for part in parts)
+        line, end = next((header for header in headers if header[0]), (b"", b""))
+        return replace(self, header_line=line.decode(errors="replace"), parts=parts, cr_ends_lines=end == b"\r")
 
 
 def read_headers(spark: SparkSession, deliveries: Iterable[Delivery]) -> list[Delivery]:
@@ -84,10 +97,28 @@ def with_columns(
     return [delivery for delivery in deliveries if set(names) <= set(headers[delivery.landing_id])]
 
 
+def with_unnamed_numbered(names: Sequence[str]) -> list[str]:
+    """Column names, with ``_c`` and its position from 0 in place of each empty one."""
+    return [name or f"_c{position}" for position, name in enumerate(names)]
+
+
+def delivered_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The lines of any number of deliveries, from one scan for each of the two kinds of line end.
+
+    A task reads each ``block`` of a ``part`` from start to end, so a ``counter`` orders its lines.
+    """
+    by_line_end = defaultdict(list)
+    for delivery in deliveries:
+        for part in delivery.parts:
+            by_line_end[None if delivery.cr_ends_lines else "\n"].append((delivery.landing_id, part))
+    scans = [_scan(spark, parts, line_end) for line_end, parts in by_line_end.items()]
+    return reduce(DataFrame.union, scans) if scans else literal_frame(spark, [], _LINES)
+
+
 class ParsedFiles:
     """The lines of one or more deliveries, split into fields once and kept in ``scratch``.
 
-    Each delivery needs its ``field_sep`` and ``header_line``. Blank lines are left out. Unless
+    Each delivery needs its ``field_sep``, and its header read. Blank lines are left out. Unless
     ``headed``, the first line is a record too, and the columns are named ``_c0``, ``_c1`` and so on.
     """
 
@@ -99,16 +130,18 @@ class ParsedFiles:
         self._files = deliveries_frame(spark, deliveries).withColumns(
             {"pattern": separator_pattern(F.col("field_sep")), "header": header}
         )
-        scans = [_lines(spark, delivery) for delivery in deliveries]
-        lines = reduce(DataFrame.union, scans) if scans else literal_frame(spark, [], _LINES)
-        parsed = scratch.keep(_parsed(lines.join(self._files, "landing_id")))
+        parsed = scratch.keep(_parsed(delivered_lines(spark, deliveries).join(self._files, "landing_id")))
         self._lines = _numbered(parsed, scratch, headed)
 
     def headers(self) -> dict[int, list[str]]:
         """The column names of each delivery."""
         return dict(self._files.select("landing_id", "header").collect())
 
-    def records(self, names: Sequence[str]) -> DataFrame:
+    def field_lists(self) -> DataFrame:
+        """The ``landing_id``, ``line_number`` and ``fields`` of the readable lines."""
+        return self._lines.where(F.col("fields").isNotNull()).select("landing_id", "line_number", "fields")
+
+    def records(self, names: Sequence[str], aliases: Sequence[str] | None = None) -> DataFrame:
         """The named columns of the readable lines, from the deliveries that have them all.
 
         ``LANDING_ID``, ``LANDING_DATE`` and ``LINE_NUMBER`` say where each record came from.
@@ -118,11 +151,11 @@ class ParsedFiles:
         layouts = self._files.where(F.size(F.array_except(wanted, "header")) == 0).select(
             "landing_id", "load_date", positions.alias("positions")
         )
-        readable = self._lines.where(F.col("fields").isNotNull()).join(layouts, "landing_id")
+        readable = self.field_lists().join(layouts, "landing_id")
         return readable.select(
             *[
                 field_at(F.col("fields"), F.col("positions")[at]).alias(name)
-                for at, name in enumerate(names)
+                for at, name in enumerate(aliases or names)
             ],
             F.col("landing_id").alias(LANDING_ID),
             F.col("load_date").alias(LANDING_DATE),
@@ -147,9 +180,10 @@ def read_delimited(
     header: bool = True,
     quarantine: Table | None = None,
 ) -> DataFrame:
-    """One delimited file with every column as text. Of two columns with one name, the first counts.
+    """A delimited file, or the like-headed files of a folder or pattern, with every column as text.
 
-    Badly quoted lines go to ``quarantine``. Without one they are an error, so none is lost unseen.
+    Of two columns with one name, the first counts. Badly quoted lines go to ``quarantine``. Without
+    one they are an error, so none is lost unseen.
     """
     delivery = Delivery(0, path, date.today(), separator).with_header(spark)
     parsed = ParsedFiles([delivery], Scratch.for_session(spark), headed=header)
@@ -157,23 +191,37 @@ def read_delimited(
         parsed.quarantine(quarantine)
     elif faulty := parsed.badly_quoted().count():
         raise ValueError(f"{path} has {faulty} badly quoted lines and no quarantine was given")
-    names = list(dict.fromkeys(parsed.headers()[delivery.landing_id]))
-    return parsed.records(names).drop(LANDING_ID, LANDING_DATE, LINE_NUMBER)
-
-
-def _text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(files.without_glob(path), lineSep="\n", recursiveFileLookup=True)
-
-
-def _lines(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """A task reads each block of a file from start to end, so a counter orders the block's lines."""
-    return _text(spark, delivery.path).selectExpr(
-        f"{delivery.landing_id:d}L AS landing_id",
+    names = with_unnamed_numbered(parsed.headers()[delivery.landing_id])
+    values = [field_at(F.col("fields"), names.index(name)).alias(name) for name in dict.fromkeys(names)]
+    return parsed.field_lists().select(*values)
+
+
+def _header(spark: SparkSession, path: str) -> tuple[bytes, bytes]:
+    """A file's first line that is not blank, and that line's end."""
+    start, found = b"", _HEADER.match(b"")
+    with closing(files.read_pieces(spark, path)) as pieces:
+        for piece in pieces:
+            start += piece
+            found = _HEADER.match(start, len(BOM_UTF8) * start.startswith(BOM_UTF8))
+            if found.end() < len(start):
+                break
+    return found.groups()
+
+
+def _scan(spark: SparkSession, parts: Sequence[tuple[int, str]], line_end: str | None) -> DataFrame:
+    paths = sorted({files.without_glob(unquote(part)) for _, part in parts})
+    lines = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS counter",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
+    # A URI without a host may be spelt with one slash or three.
+    short = [(landing_id, part.replace(":///", ":/", 1)) for landing_id, part in parts]
+    spellings = [*short, *[(landing_id, part.replace(":/", ":///", 1)) for landing_id, part in short]]
+    owned = lines.join(literal_frame(spark, spellings, "landing_id long, part string"), "part", "left")
+    stray = F.raise_error(F.concat("part", F.lit(" belongs to no delivery")))
+    return owned.select(F.coalesce("landing_id", stray).alias("landing_id"), *lines.columns)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -185,7 +233,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
         "block",
         "counter",
         "fields",
-        (F.col("line_text") == F.col("header_line")).alias("equals_header"),
+        (line == F.col("header_line")).alias("equals_header"),
         F.when(F.col("fields").isNull(), line).alias("line_text"),
     )
 
@@ -193,25 +241,25 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def _numbered(parsed: DataFrame, scratch: Scratch, headed: bool) -> DataFrame:
     """Number the lines of each delivery from 1 and drop the headers. Only block sizes are sorted."""
     block = ["landing_id", "part", "block"]
+    filled = F.when(F.col("equals_header").isNotNull(), F.col("counter"))
     sizes = parsed.groupBy(*block).agg(
         F.count("*").alias("lines"),
         F.min("counter").alias("first"),
-        F.min_by("equals_header", "counter").alias("opens_with_header"),
+        F.min(filled).alias("first_filled"),
+        F.min_by("equals_header", filled).alias("opens_with_header"),
     )
-    has_header = F.lit(headed) & (F.col("block") == 0)
-    wrong_header = F.raise_error(F.concat("part", F.lit(" does not start with its folder's header")))
     in_order = Window.partitionBy("landing_id").orderBy("part", "block")
+    filled_blocks = F.count("first_filled").over(Window.partitionBy("landing_id", "part").orderBy("block"))
+    wrong_header = F.raise_error(F.concat("part", F.lit(" does not start with its folder's header")))
+    header_at = F.when(~F.col("opens_with_header"), wrong_header).otherwise(F.col("first_filled"))
     starts = sizes.select(
         *block,
         "first",
         (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
-        F.when(has_header & ~F.col("opens_with_header"), wrong_header)
-        .otherwise(has_header)
-        .alias("has_header"),
+        F.when(F.lit(headed) & (filled_blocks == 1), header_at).alias("header_at"),
     )
-    offset = F.col("counter") - F.col("first")
     return (
         parsed.join(scratch.keep(starts), block)
-        .where(~F.col("has_header") | (offset > 0))
-        .withColumn("line_number", F.col("lines_before") + offset + 1)
+        .where(~F.col("counter").eqNullSafe(F.col("header_at")))
+        .withColumn("line_number", F.col("lines_before") + F.col("counter") - F.col("first") + 1)
     )

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_READ_BYTES = 4096
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    new_path, configuration, _ = _hadoop(spark.sparkContext)
+    location = new_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def without_glob(path: str) -> str:
@@ -24,6 +30,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern with wildcards matches, in name order."""
+    system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def readable_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files at or under ``path`` that Spark reads: not empty, and not named ``_*`` or ``.*``."""
+    system, location = locate(spark, path)
+
+    def walk(status) -> Iterator[str]:
+        place = status.getPath()
+        if status.isDirectory():
+            for child in system.listStatus(place):
+                if not _is_hidden(child.getPath().getName()):
+                    yield from walk(child)
+        elif status.getLen() and not _is_hidden(place.getName()):
+            yield place.toUri().toString()
+
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return sorted(walk(system.getFileStatus(location)))
+
+
 def identify(spark: SparkSession, path: str) -> tuple[str, int]:
     """A file's full path and modification time, which together tell it from a later delivery."""
     system, location = locate(spark, path)
@@ -59,13 +89,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a plain or compressed UTF-8 file, or None if the file is empty."""
-    jvm = spark._jvm
+def read_pieces(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """The contents of a plain or compressed file from its start, in pieces that double in size."""
     system, location = locate(spark, path)
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec = codecs.getCodec(location)
+    codec = _hadoop(spark.sparkContext)[2].getCodec(location)
     with closing(system.open(location)) as raw:
-        stream = codec.createInputStream(raw) if codec else raw
-        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    return None if line is None else line.removeprefix("\N{BYTE ORDER MARK}")
+        stream, size = codec.createInputStream(raw) if codec else raw, _READ_BYTES
+        while piece := stream.readNBytes(size):
+            yield bytes(piece)
+            size *= 2
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """The ``Path`` class, the configuration and the codecs, which are slow to look up for every file."""
+    hadoop, configuration = context._jvm.org.apache.hadoop, context._jsc.hadoopConfiguration()
+    return hadoop.fs.Path, configuration, hadoop.io.compress.CompressionCodecFactory(configuration)

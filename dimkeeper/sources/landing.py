@@ -9,23 +9,23 @@ Each of these is optional. A folder ``file_name=people.dat`` of part files may s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import date
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.routing import base_name
 from dimkeeper.sources import files
 from dimkeeper.sources.delimited import Delivery
 from dimkeeper.sources.literals import literal_frame
-from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
 
-LINES_PER_PART = 1_000_000
+# A delivery's full path and its modification time in milliseconds. A file that is replaced is a new one.
+VERSION = "path string, modified long"
 
-_REGISTER = "path string, modified long, landing_id long, load_date date"
+_REGISTER = f"{VERSION}, landing_id long, load_date date"
 
 
 def register_files(
@@ -36,46 +36,41 @@ def register_files(
     A path keeps its number and date until the file is modified, so a list that is run again loads
     nothing twice. The load date defaults to the day on which a file is first registered.
     """
-    spark = register.spark
-    versions = dict(files.identify(spark, path) for path in paths)
-    offered = literal_frame(spark, versions.items(), "path string, modified long")
-    stored = register.create(literal_frame(spark, [], _REGISTER).schema).read()
-    known = {row.path: tuple(row) for row in stored.join(offered, offered.columns).collect()}
-    last_id = stored.agg(F.max("landing_id")).collect()[0][0] or 0
+    versions = dict(files.identify(register.spark, path) for path in paths)
+    entries = _registered(register, versions, dict.fromkeys(versions, load_date or date.today()))
+    return [Delivery(entries[path][0], path, entries[path][1]) for path in versions]
 
-    unknown = [path for path in versions if path not in known]
-    added = {
-        path: (path, versions[path], landing_id, load_date or date.today())
-        for landing_id, path in enumerate(unknown, start=last_id + 1)
-    }
-    if added:
-        register.append(literal_frame(spark, added.values(), _REGISTER).coalesce(1))
-    entries = map((known | added).get, versions)
-    return [Delivery(landing_id, path, day) for path, _, landing_id, day in entries]
 
+def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``VERSION`` of every delivery under ``inbox``, and the ``landing_id`` that its path gives."""
+    listing = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
+    delivery = F.regexp_replace("path", r"(?s)(/file_name=[^/]*)/.*", "$1").alias("path")
+    versions = listing.groupBy(delivery).agg(F.unix_millis(F.max("modificationTime")).alias("modified"))
+    label = F.regexp_extract("path", r"(?s).*/landing_id=([^/]*)/", 1)
+    return versions.withColumn("landing_id", label.try_cast("long"))
 
-def deliveries_in(arrivals: Iterable[tuple[str, datetime]], register: Table) -> list[Delivery]:
-    """The deliveries that newly seen files, given as (path, modification time), belong to.
 
-    Files without a ``landing_id`` folder are numbered in ``register``, oldest first. An inbox should
-    use one way of numbering or the other. The load date defaults to the day of the modification.
+def deliveries_in(versions: Mapping[str, int], register: Table) -> list[Delivery]:
+    """The deliveries for some rows of :func:`list_inbox`, given as the modification time by path.
+
+    Those without a ``landing_id`` folder are numbered in ``register``, in the order given. An inbox
+    should use one way of numbering or the other. The load date defaults to the day of the modification.
     """
-    found = {}
-    for path, modified in sorted(arrivals, key=lambda arrival: (arrival[1], arrival[0])):
-        root, labels = _labels(path)
-        found.setdefault(root, {"load_date": modified.date().isoformat(), **labels})
-    if unnumbered := [root for root, labels in found.items() if "landing_id" not in labels]:
-        for root, delivery in zip(unnumbered, register_files(register, unnumbered), strict=True):
-            found[root]["landing_id"] = delivery.landing_id
+    labels = {path: _labels(path) for path in versions}
+    days = {path: date.fromtimestamp(modified / 1000) for path, modified in versions.items()}
+    days |= {path: date.fromisoformat(own["load_date"]) for path, own in labels.items() if "load_date" in own}
+    unnumbered = {path: modified for path, modified in versions.items() if "landing_id" not in labels[path]}
+    entries = _registered(register, unnumbered, days) if unnumbered else {}
     return [
         Delivery(
-            int(labels["landing_id"]),
-            root,
-            date.fromisoformat(labels["load_date"]),
-            labels.get("field_sep"),
-            labels.get("file_name"),
+            entries[path][0] if path in entries else int(own["landing_id"]),
+            path,
+            days[path],
+            own.get("field_sep"),
+            own.get("file_name"),
+            is_dated_by_modification=path in entries and "load_date" not in own,
         )
-        for root, labels in found.items()
+        for path, own in labels.items()
     ]
 
 
@@ -91,30 +86,30 @@ def path_in(inbox: str, delivery: Delivery) -> str:
     return "/".join([inbox, *folders])
 
 
-def restore_files(listing: DataFrame, lines: DataFrame, scratch: Scratch) -> list[Delivery]:
-    """Write archived lines out as headed files again, and return them in landing order.
+def restore_files(listing: DataFrame, lines: DataFrame, folder: str, line_end: str = "\r\n") -> list[Delivery]:
+    """Write archived lines out as headed files again, in a new folder, and return them in landing order.
 
     ``listing`` has one row per file: ``landing_id, file_path, load_date, field_sep, header_line``.
-    ``lines`` has ``landing_id``, a unique ``line_id`` and ``line_text``. A file becomes a folder of
-    parts of at most ``LINES_PER_PART`` lines, so that many tasks write even the largest one.
-    Lines end in CRLF, which keeps a carriage return at the end of their text apart from the line end.
+    ``lines`` has ``landing_id``, a unique ``line_id`` and ``line_text``. All lines are cut into even
+    ranges, and a file has a part for each range it is in, so that many tasks write even the largest.
+    The default line end keeps a carriage return at the end of a line's text apart from the line end.
     """
-    folder = scratch.new_path()
-    headers = listing.select("landing_id", F.col("header_line").alias("line_text"))
-    body = lines.join(listing, "landing_id", "left_semi").select(
-        "landing_id", F.expr(f"line_id div {LINES_PER_PART}").alias("part"), "line_id", "line_text"
+    # A row without a line gives even an empty file its header.
+    body = lines.select("landing_id", "line_id", "line_text").unionByName(
+        listing.select("landing_id"), allowMissingColumns=True
     )
-    part_headers = headers.join(body.select("landing_id", "part").distinct(), "landing_id", "left")
-    # Shifted to a fixed number of digits, so that the parts' names sort as their numbers do.
-    part_name = F.coalesce("part", F.lit(0)) + 5 * 10**18
+    # Padded, so that the parts' names sort as their numbers do.
+    part = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+    opens_part = F.row_number().over(Window.partitionBy("landing_id", "part").orderBy("line_id")) == 1
     (
-        body.unionByName(part_headers, allowMissingColumns=True)
-        .withColumn("part", part_name)
-        .repartition("landing_id", "part")
-        .sortWithinPartitions("landing_id", "part", F.col("line_id").asc_nulls_first())
-        .drop("line_id")
+        body.join(listing.select("landing_id", "header_line"), "landing_id")
+        .repartitionByRange("landing_id", "line_id")
+        .withColumn("part", part)
+        .withColumn("text", F.concat_ws(line_end, F.when(opens_part, F.col("header_line")), "line_text"))
+        .sortWithinPartitions("landing_id", "part", "line_id")
+        .select("landing_id", "part", "text")
         .write.partitionBy("landing_id", "part")
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep=line_end)
     )
     described = listing.select("landing_id", "load_date", "field_sep", base_name(F.col("file_path")))
     return [
@@ -123,14 +118,26 @@ def restore_files(listing: DataFrame, lines: DataFrame, scratch: Scratch) -> lis
     ]
 
 
-def _labels(path: str) -> tuple[str, dict[str, str]]:
-    """The path of the delivery that a file belongs to, and the ``key=value`` folders on the way."""
-    labels = {}
-    folders = path.split("/")[:-1]
-    for depth, folder in enumerate(folders, start=1):
-        key, is_label, value = folder.partition("=")
-        if is_label:
-            labels[key] = unquote(value)
-            if key == "file_name":
-                return "/".join(folders[:depth]), labels
-    return path, labels
+def _registered(
+    register: Table, versions: Mapping[str, int], days: Mapping[str, date]
+) -> dict[str, tuple[int, date]]:
+    """The number and load date of each path. Versions that the register lacks are added to it."""
+    spark = register.spark
+    offered = literal_frame(spark, versions.items(), VERSION)
+    stored = register.create(literal_frame(spark, [], _REGISTER).schema).read()
+    known = {row.path: (row.landing_id, row.load_date) for row in stored.join(offered, offered.columns).collect()}
+    last_id = stored.agg(F.max("landing_id")).collect()[0][0] or 0
+
+    unknown = [path for path in versions if path not in known]
+    added = {path: (landing_id, days[path]) for landing_id, path in enumerate(unknown, start=last_id + 1)}
+    if added:
+        rows = [(path, versions[path], *entry) for path, entry in added.items()]
+        register.append(literal_frame(spark, rows, _REGISTER).coalesce(1))
+    return known | added
+
+
+def _labels(path: str) -> dict[str, str]:
+    """The ``key=value`` folders in a delivery's path."""
+    *folders, last = path.split("/")
+    parts = (folder.partition("=") for folder in [*folders, last * last.startswith("file_name=")])
+    return {key: unquote(value) for key, is_label, value in parts if is_label}

@@ -2,10 +2,11 @@
 
 Plain Parquet tables have no transactions, so a change goes in three steps:
 
-1. The new rows are staged in the shared folder. A failure here leaves the table untouched.
+1. The new rows are written once, in their final layout, to a folder beside the table. A failure here
+   leaves the table untouched.
 2. A table property is pointed at the staged change. From here on the change counts as made.
-3. The rows are copied in, emptied partitions are cleared, the batches are logged, and the property
-   is removed. If this is interrupted, :func:`finish_pending` redoes it from the staged copy.
+3. The replaced partitions are cleared, the staged files are moved in, and the property is removed.
+   If this is interrupted, :func:`finish_pending` goes on from where it stopped.
 
 Only partitions that lose or alter rows are rewritten; the others just gain files. A table may have
 one writer at a time, and a reader can see it half changed during step 3.
@@ -15,9 +16,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,10 @@ from dimkeeper.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_PENDING = "dimkeeper.pending"
-_FILLING = "filling"
+# Batches for the load log, with the day on which each took effect. An id that is a date needs none.
+Batches = Sequence[BatchId] | Mapping[BatchId, date | None]
+
+_PENDING = "pending"
 
 
 @dataclass(frozen=True)
@@ -47,43 +51,47 @@ class Change:
 class _StagedChange:
     table: str
     folder: str
-    overwritten: list[str]
-    cleared: list[str]
-    extended: list[str]
-    files_before_extension: list[str]
+    replaced: list[str]
+
+    def apply(self, spark: SparkSession) -> None:
+        """Safe to repeat: clearing is noted before the first file moves, and a file moves only once."""
+        table, cleared = Table(spark, self.table), f"{self.folder}/_cleared"
+        if not files.exists(spark, self.folder):
+            raise FileNotFoundError(f"{self.folder}, the staged change of {self.table}, is gone")
+        if self.replaced and not files.exists(spark, cleared):
+            table.clear(self.replaced)
+            files.make_folder(spark, cleared)
+        table.adopt(self.folder)
 
 
-def publish(*changes: Change, batches: Sequence[BatchId] = ()) -> None:
+def publish(*changes: Change, batches: Batches = ()) -> None:
     """Make the changes, in order, and log ``batches`` as applied to the last change's table.
 
     That table also holds the marker from which an interrupted run is finished.
     """
     for change in changes:
-        if _PENDING in change.table.properties():
+        if change.table.note(_PENDING):
             raise RuntimeError(f"{change.table.name} is half changed; call finish_pending first")
-    owner = changes[-1].table
+    owner, folders, staged = changes[-1].table, [], []
     with ExitStack() as on_failure:
-        scratch = on_failure.enter_context(Scratch(owner.spark))
-        staged = [_stage(change, scratch) for change in changes]
-        on_failure.pop_all()
-    _commit(owner, staged, batches, scratch)
-
-
-def fill(table: Table, rows: DataFrame, batches: Sequence[BatchId] = ()) -> None:
-    """Write the first rows of an empty table. With nothing to lose, they need no staged copy."""
-    if not table.read().isEmpty():
-        raise ValueError(f"{table.name} is not empty")
-    table.set_property(_PENDING, _FILLING)
-    table.append(rows)
-    if batches:
-        _commit(table, [], batches, Scratch(table.spark))
-    else:
-        table.set_property(_PENDING, None)
+        for change in (*changes, *([_log_entries(owner, batches)] if batches else [])):
+            folders.append(on_failure.enter_context(Scratch(owner.spark, beside=change.table.location)))
+            staged.append(_StagedChange(change.table.name, folders[-1].new_path(), sorted(change.replaced)))
+            change.table.write_beside(change.rows, staged[-1].folder)
+        manifest = folders[len(changes) - 1].new_path()
+        files.write_text(owner.spark, manifest, json.dumps([asdict(change) for change in staged]))
+        on_success = on_failure.pop_all()
+
+    owner.set_note(_PENDING, manifest)
+    for change in staged:
+        change.apply(owner.spark)
+    owner.set_note(_PENDING, None)
+    on_success.close()
 
 
-def overwrite_table(table: Table, rows: DataFrame, batches: Sequence[BatchId] = ()) -> None:
+def overwrite_table(table: Table, rows: DataFrame, batches: Batches = ()) -> None:
     """Replace everything in the table with ``rows``, which may be read from it."""
-    publish(Change(table, rows, table.partitions_of(table.read())), batches=batches)
+    publish(Change(table, rows, table.partitions()), batches=batches)
 
 
 def rewrite(table: Table, affected: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
@@ -95,28 +103,20 @@ def rewrite(table: Table, affected: DataFrame, revise: Callable[[DataFrame], Dat
 def finish_pending(table: Table) -> bool:
     """Complete a change that was interrupted, and tell whether there was one.
 
-    Every job calls this before it reads a table that it is going to change. An interrupted
-    :func:`fill` is undone instead, so that it can be run again.
+    Every job calls this before it reads a table that it is going to change.
     """
-    marker = table.properties().get(_PENDING) if table.exists() else None
-    if marker is None:
+    manifest = table.note(_PENDING) if table.exists() else None
+    if manifest is None:
         return False
-    if marker == _FILLING:
-        _surface_interrupted_append(table)
-        table.clear(table.partitions_of(table.read()))
-    else:
-        path = bytes.fromhex(marker).decode()
-        manifest = json.loads(files.first_line(table.spark, path))
-        for staged in manifest["changes"]:
-            _apply(table.spark, _StagedChange(**staged), again=True)
-        _log_batches(table, unlogged(table, manifest["batches"]))
-        logger.warning("Finished an interrupted change of %s; %s is no longer needed", table, path)
-    table.set_property(_PENDING, None)
+    for staged in json.loads(b"".join(files.read_pieces(table.spark, manifest))):
+        _StagedChange(**staged).apply(table.spark)
+        logger.warning("Finished a change of %(table)s; %(folder)s is no longer needed", staged)
+    table.set_note(_PENDING, None)
     return True
 
 
 def load_log(table: Table) -> Table:
-    """The companion table that lists each applied ``batch``, as text, and its ``applied_at``."""
+    """The companion table of each applied ``batch``, as text, its ``load_date`` and ``applied_at``."""
     return table.beside("loads")
 
 
@@ -130,73 +130,12 @@ def unlogged(table: Table, batches: Sequence[BatchId]) -> list[BatchId]:
     return [batch for batch in batches if str(batch) not in logged]
 
 
-def _stage(change: Change, scratch: Scratch) -> _StagedChange:
-    table, replaced, folder = change.table, set(change.replaced), scratch.new_path()
-    mode = F.when(table.in_partitions(replaced), "overwrite").otherwise("append")
-    rows = table.arrange(change.rows).withColumn("__mode", mode)
-    rows.write.partitionBy("__mode").parquet(folder)
-
-    filled = table.partitions_of(table.spark.read.schema(rows.schema).parquet(folder))
-    table.check_folder_names(filled)
-    extended = filled - replaced
-    held = table.read(extended).inputFiles() if extended else []
-    return _StagedChange(
-        table=table.name,
-        folder=folder,
-        overwritten=sorted(filled & replaced),
-        cleared=sorted(replaced - filled),
-        extended=sorted(extended),
-        files_before_extension=sorted({path.rpartition("/")[2] for path in held}),
-    )
-
-
-def _commit(
-    owner: Table, staged: list[_StagedChange], batches: Sequence[BatchId], scratch: Scratch
-) -> None:
-    manifest = {"changes": [asdict(change) for change in staged], "batches": list(map(str, batches))}
-    path = scratch.new_path()
-    files.write_text(owner.spark, path, json.dumps(manifest))
-    # In hex, because Spark hides a property whose value contains a word such as "url" or "token".
-    owner.set_property(_PENDING, path.encode().hex())
-    for change in staged:
-        _apply(owner.spark, change, again=False)
-    _log_batches(owner, manifest["batches"])
-    owner.set_property(_PENDING, None)
-    scratch.remove()
-
-
-def _apply(spark: SparkSession, staged: _StagedChange, *, again: bool) -> None:
-    table = Table(spark, staged.table)
-    reader = spark.read.schema(table.schema)
-    if staged.overwritten:
-        table.insert(reader.parquet(f"{staged.folder}/__mode=overwrite"), overwrite=True)
-    if staged.extended:
-        rows = reader.parquet(f"{staged.folder}/__mode=append")
-        if again:
-            rows = rows.exceptAll(_rows_appended_so_far(table, staged))
-        table.insert(rows, overwrite=False)
-    table.clear(staged.cleared)
-
-
-def _rows_appended_so_far(table: Table, staged: _StagedChange) -> DataFrame:
-    _surface_interrupted_append(table)
-    earlier = literal_frame(table.spark, zip(staged.files_before_extension), "__file string")
-    rows = table.read(staged.extended).withColumn("__file", F.col("_metadata.file_name"))
-    return rows.join(earlier, "__file", "left_anti").drop("__file")
-
-
-def _surface_interrupted_append(table: Table) -> None:
-    """Show all that a killed append left behind.
-
-    The output of its finished tasks would otherwise be committed along with the next append, and
-    the partition folders it made may be missing from the catalog.
-    """
-    table.insert(table.read().limit(0), overwrite=False)
-    table.recover_partitions()
-
-
-def _log_batches(table: Table, batches: Sequence[str]) -> None:
-    if batches:
-        entries = literal_frame(table.spark, [(batch,) for batch in batches], "batch string")
-        entries = entries.withColumn("applied_at", F.current_timestamp()).coalesce(1)
-        load_log(table).create(entries.schema).append(entries)
+def _log_entries(table: Table, batches: Batches) -> Change:
+    days = batches if isinstance(batches, Mapping) else {}
+    rows = [(str(b), days.get(b) or (b if isinstance(b, date) else None)) for b in batches]
+    entries = literal_frame(table.spark, rows, "batch string, load_date date")
+    entries = entries.withColumn("applied_at", F.current_timestamp()).coalesce(1)
+    log = load_log(table).create(entries.schema)
+    # A log that was begun before it kept load dates gains the column.
+    log.add_column(entries.schema["load_date"])
+    return Change(log, entries)

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import json
-import re
 import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext, suppress
 from functools import cached_property
+from typing import Any
 
 from pyspark.errors import NumberFormatException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dimkeeper.errors import LoadRefused
 from dimkeeper.functions.columns import column, columns, quoted
 from dimkeeper.operators.projections import align_to_target
 from dimkeeper.sources import files
-
-# A partition's id is the JSON list of its values as text, such as '["1",null]'.
-# An unpartitioned table is one partition without values.
-WHOLE_TABLE = "[]"
-
-# Partition folders: how Spark spells null, the usual length limit, and the characters written as %XX.
-_NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
-_MAX_FOLDER_NAME_BYTES = 255
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
+from dimkeeper.sources.partitions import (
+    WHOLE_TABLE,
+    fit_for_folder,
+    id_of_folder,
+    is_among,
+    refusing_unfit_values,
+    sql_literal,
+    sql_spec,
+)
+
+_PARALLEL_MOVES = 8
 _OVERWRITE_OPTION = "partitionOverwriteMode"
 _OVERWRITE_SETTING = f"spark.sql.sources.{_OVERWRITE_OPTION}"
 _overwrite_setting_lock = threading.Lock()
@@ -69,13 +71,15 @@ class Table:
     def location(self) -> str:
         return self._layout["location"]
 
-    def properties(self) -> dict[str, str]:
-        return self._describe().get("table_properties", {})
+    def note(self, key: str) -> Any:
+        """What :meth:`set_note` has kept under ``key``, or None."""
+        text = self._describe().get("table_properties", {}).get(f"dimkeeper.{key}", "null")
+        return json.loads(bytes.fromhex(text[2:]) if text.startswith("0x") else text)
 
-    def set_property(self, key: str, value: str | None) -> None:
-        """Set a table property, or remove it if ``value`` is None."""
+    def set_note(self, key: str, value: object) -> None:
+        """Keep a small JSON value in the table's properties, or remove it if ``value`` is None."""
         if value is None:
-            change = f"UNSET TBLPROPERTIES IF EXISTS ({_literal(key)})"
+            change = f"UNSET TBLPROPERTIES IF EXISTS ('dimkeeper.{key}')"
         else:
             change = f"SET TBLPROPERTIES ({_assignments({key: value})})"
         self.spark.sql(f"ALTER TABLE {self._identifier} {change}")
@@ -86,7 +90,7 @@ class Table:
         partition_by: Sequence[str] = (),
         *,
         location: str | None = None,
-        properties: Mapping[str, str] | None = None,
+        notes: Mapping[str, object] | None = None,
     ) -> Table:
         """Create the table, and its schema, unless it exists. Partition columns come last.
 
@@ -96,16 +100,16 @@ class Table:
         if self.exists():
             return self
         if namespace := ".".join(self._name_parts[:-1]):
-            place = f"LOCATION {_literal(self._schema_location)}" if self._schema_location else ""
+            place = f"LOCATION {sql_literal(self._schema_location)}" if self._schema_location else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} {place}")
         clauses = [f"({schema.toNullable().toDDL()}) USING parquet"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(columns(partition_by))})")
             clauses.append(f"OPTIONS ({_OVERWRITE_OPTION} 'dynamic')")
         if location:
-            clauses.append(f"LOCATION {_literal(location)}")
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
+            clauses.append(f"LOCATION {sql_literal(location)}")
+        if assignments := _assignments(notes or {}):
+            clauses.append(f"TBLPROPERTIES ({assignments})")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._identifier} {' '.join(clauses)}")
         vars(self).pop("_layout", None)
         if location:
@@ -117,6 +121,17 @@ class Table:
         if self.partition_by and files.exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self._identifier)
 
+    def add_column(self, field: StructField) -> None:
+        """Add a column, null on the stored rows, unless the table has it."""
+        if field.name not in self.schema.names:
+            definition = StructType([field]).toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({definition})")
+
+    def rename(self, to: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self._identifier} RENAME TO {to._identifier}")
+        for table in (self, to):
+            vars(table).pop("_layout", None)
+
     def detach(self) -> None:
         """Drop an external table from the catalog, leaving its files."""
         if not self._is_external:
@@ -137,7 +152,15 @@ class Table:
         return F.to_json(F.array(*values)) if values else F.lit(WHOLE_TABLE)
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
-        return self.partition_id().isin(sorted(partitions))
+        """Whether a stored row lies in one of the partitions; never null."""
+        schema = self.schema
+        return is_among([schema[name] for name in self.partition_by], partitions)
+
+    def partitions(self) -> set[str]:
+        """The ids of the partitions that the catalog lists."""
+        if not self.partition_by:
+            return {WHOLE_TABLE}
+        return {id_of_folder(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The ids of the partitions that ``rows`` fall in: never more than a catalog must list."""
@@ -146,25 +169,18 @@ class Table:
         homes = rows.select(*columns(self.partition_by)).distinct()
         return {row[0] for row in homes.select(self.partition_id()).collect()}
 
-    def check_folder_names(self, partitions: Collection[str]) -> None:
-        """Refuse partitions whose folder could not be created, or would be that of the null value."""
-        for partition in partitions:
-            for name, value in zip(self.partition_by, json.loads(partition), strict=True):
-                folder = "=".join(_ESCAPED_IN_FOLDERS.sub("%00", part) for part in (name, value or ""))
-                if len(folder.encode()) > _MAX_FOLDER_NAME_BYTES:
-                    raise LoadRefused(f"{self.name}: a value of {name} is too long for a folder name")
-                if value == _NULL_FOLDER_NAME:
-                    raise LoadRefused(f"{self.name}: a value of {name} is the reserved {value}")
-
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, clustered so that they make few, even files.
 
-        Rebalancing, unlike repartitioning, spreads a very large partition over many tasks.
+        Rebalancing, unlike repartitioning, spreads a very large partition over many tasks. A
+        partition value that no folder can stand for is refused before any file is written.
         """
         aligned = align_to_target(rows, self.schema)
         if not self.partition_by:
             return aligned
-        return aligned.hint("rebalance", *[column(name) for name in self.partition_by])
+        texts = [name for name in self.partition_by if isinstance(aligned.schema[name].dataType, StringType)]
+        checked = aligned.withColumns({name: fit_for_folder(name) for name in texts})
+        return checked.hint("rebalance", *[column(name) for name in self.partition_by])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating partitions as needed and touching no stored file."""
@@ -181,11 +197,30 @@ class Table:
 
     def insert(self, arranged: DataFrame, *, overwrite: bool) -> None:
         """Write rows that have been through :meth:`arrange`."""
-        if overwrite:
-            with self._dynamic_overwrite():
-                arranged.write.insertInto(self._identifier, overwrite=True)
-        else:
-            arranged.write.insertInto(self._identifier)
+        with refusing_unfit_values(), self._dynamic_overwrite() if overwrite else nullcontext():
+            arranged.write.insertInto(self._identifier, overwrite=overwrite)
+        self.spark.catalog.refreshTable(self._identifier)
+
+    def write_beside(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to a new folder as this table would hold them, for :meth:`adopt`."""
+        storage = f"{self._layout.get('provider')} {self._layout.get('serde_library')}"
+        if "parquet" not in storage.lower() or self._layout.get("num_buckets"):
+            raise LoadRefused(f"{self.name} is not a plain Parquet table")
+        with refusing_unfit_values():
+            self.arrange(rows).write.partitionBy(*self.partition_by).parquet(folder)
+
+    def adopt(self, folder: str) -> None:
+        """Move in the files that :meth:`write_beside` has left in ``folder``. No stored file is listed."""
+        depth = len(self.partition_by)
+        staged = files.matching(self.spark, f"{files.without_glob(folder)}/{'*=*/' * depth}*.parquet")
+        places = {path: "/".join(path.split("/")[-depth - 1 : -1]) for path in staged}
+        homes = self._partition_folders(set(places.values()))
+
+        def move_in(path: str) -> None:
+            files.move(self.spark, path, f"{homes[places[path]]}/{path.rpartition('/')[2]}")
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move_in, staged))
         self.spark.catalog.refreshTable(self._identifier)
 
     def clear(self, partitions: Collection[str]) -> None:
@@ -197,7 +232,7 @@ class Table:
         if not self.partition_by:
             self.spark.sql(f"INSERT OVERWRITE {self._identifier} {nothing}")
             return
-        specs = [self._partition_spec(partition) for partition in sorted(partitions)]
+        specs = [sql_spec(self.partition_by, partition) for partition in sorted(partitions)]
         if self._is_external:
             # Dropping an external partition keeps its files, which a later recovery would revive.
             for spec in specs:
@@ -206,9 +241,20 @@ class Table:
                     self.spark.sql(f"INSERT OVERWRITE {self._identifier} {spec} {nothing}")
         self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {', '.join(specs)}")
 
-    def _partition_spec(self, partition: str) -> str:
-        values = zip(self.partition_by, json.loads(partition), strict=True)
-        return f"PARTITION ({', '.join(f'{quoted(n)} = {_literal(v)}' for n, v in values)})"
+    def _partition_folders(self, relative: Collection[str]) -> dict[str, str]:
+        """Where the partitions of these usual folder names lie, once the catalog has them all."""
+        specs = {folder: sql_spec(self.partition_by, id_of_folder(folder)) for folder in relative if folder}
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {' '.join(specs.values())}")
+        homes = {"": self.location}
+        for folder, spec in specs.items():
+            usual = f"{self.location}/{folder}"
+            homes[folder] = usual if files.exists(self.spark, usual) else self._partition_location(spec)
+        return homes
+
+    def _partition_location(self, spec: str) -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} {spec}").collect()
+        return [row.data_type for row in details if row.col_name == "Location"][-2]
 
     @contextmanager
     def _dynamic_overwrite(self) -> Iterator[None]:
@@ -241,12 +287,7 @@ class Table:
         return json.loads(description.collect()[0][0])
 
 
-def _literal(text: str | None) -> str:
-    """``text`` as an SQL literal. ``$`` is escaped too, or Spark would expand ``${...}`` in it."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def _assignments(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+def _assignments(notes: Mapping[str, object]) -> str:
+    """In hex, because Spark hides a property whose value contains a word such as "url" or "token"."""
+    kept = {key: json.dumps(value, separators=(",", ":")) for key, value in notes.items() if value is not None}
+    return ", ".join(f"'dimkeeper.{key}' = '0x{text.encode().hex()}'" for key, text in kept.items())

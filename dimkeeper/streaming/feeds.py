@@ -17,6 +17,7 @@ from dimkeeper.operators.projections import add_digests, blank_to_null
 from dimkeeper.operators.type1 import newer_rows
 from dimkeeper.plans.loads import replace_keys
 from dimkeeper.plans.splicing import SplicedHistory
+from dimkeeper.sources.buckets import KeyBuckets
 from dimkeeper.sources.publish import Change, finish_pending, publish
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
@@ -24,27 +25,43 @@ from dimkeeper.streaming.portions import Portion, for_each_portion
 
 
 def upsert_type1(
-    stream: DataFrame, table: Table, dimension: Dimension, order: Sequence[str]
+    stream: DataFrame, table: Table, dimension: Dimension, order: Sequence[str], key_buckets: int | None = None
 ) -> DataStreamWriter:
-    """Keep each key's greatest row by ``order``, which is stored so that a late row cannot win."""
+    """Keep each key's greatest row by ``order``, which is stored so that a late row cannot win.
+
+    Give a large table ``key_buckets`` (see :mod:`dimkeeper.sources.buckets`) when it is created, so
+    that a portion reads and rewrites only where its own keys are.
+    """
+    keys = dimension.keys
     source = blank_to_null(stream.select(*columns([*dimension.columns, *order])), dimension.partition_by)
-    table.create(add_digests(source, dimension).schema, dimension.partition_by)
+    KeyBuckets(keys, key_buckets).create(table, add_digests(source, dimension), dimension.partition_by)
+    buckets = KeyBuckets.of(table, keys)
 
     def merge(portion: Portion) -> None:
         finish_pending(table)
-        newer = portion.scratch.keep(newer_rows(portion.rows, table.read(), dimension.keys, order))
-        replace_keys(table, add_digests(newer, dimension), dimension.keys)
+        stored = buckets.read(table, portion.rows)
+        # Each winner notes where the row that it replaces lies, which spares a second search.
+        newer = portion.scratch.keep(newer_rows(portion.rows, stored, keys, order, table.partition_by or keys))
+        partitions = table.partitions_of(newer.where("__stored IS NOT NULL").select("__stored.*"))
+        staying = join_on(table.read(partitions), newer, keys, "left_anti")
+        incoming = buckets.assign(add_digests(newer.drop("__stored"), dimension))
+        publish(Change(table, staying.unionByName(incoming), partitions))
 
     return for_each_portion(source, merge)
 
 
 def splice_type2(
-    stream: DataFrame, table: Table, dimension: Dimension, load_date: str, sequence: str
+    stream: DataFrame,
+    table: Table,
+    dimension: Dimension,
+    load_date: str,
+    sequence: str,
+    key_buckets: int | None = None,
 ) -> DataStreamWriter:
     """Keep a Type 2 history in which every row, however late, takes effect on its load date."""
     source = stream.select(*columns([*dimension.columns, load_date, sequence]))
     feed = Feed.dated(source, load_date, sequence=sequence)
-    history = SplicedHistory(table, dimension)
+    history = SplicedHistory(table, dimension, key_buckets)
     history.create(feed)
     return for_each_portion(feed.rows, lambda portion: history.splice(Feed(portion.rows), portion.scratch))
 

@@ -1,14 +1,19 @@
 """Watching a landing folder. See :mod:`dimkeeper.sources.landing` for what its paths may say.
 
-A file must appear in the folder in one step, by a rename or a finished upload.
+A file must appear in the folder in one step, by a rename or a finished upload. Spark's file source
+remembers paths only, and so would miss a daily file that replaces yesterday's. Each trigger therefore
+joins the folder's listing to a table of the paths and modification times that have been handled.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -23,14 +28,16 @@ from dimkeeper.sources.delimited import (
     read_headers,
     with_columns,
 )
-from dimkeeper.sources.landing import deliveries_in
+from dimkeeper.sources.landing import VERSION, deliveries_in, list_inbox
+from dimkeeper.sources.literals import literal_frame
 from dimkeeper.sources.publish import Change, publish
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
 
-MAX_FILES_PER_PORTION = 100_000
+logger = logging.getLogger(__name__)
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# A backlog is put in order as a whole, and then handled this many deliveries at a time.
+DELIVERIES_AT_ONCE = 10_000
 
 
 def load_arrivals(inbox: str, load: ConfiguredLoad) -> DataStreamWriter:
@@ -65,7 +72,7 @@ def stage_arrivals(
             parsed.quarantine(staging.beside("badly_quoted"))
             records = parsed.records(names).drop(LINE_NUMBER)
             rows = records.withColumnsRenamed({LANDING_ID: "landing_id", LANDING_DATE: "load_date"})
-            publish(Change(staging, rows), batches=[delivery.landing_id for delivery in wanted])
+            publish(Change(staging, rows), batches={file.landing_id: file.load_date for file in wanted})
 
     return _for_each_arrival(inbox, staging.beside("deliveries"), ingest)
 
@@ -73,19 +80,22 @@ def stage_arrivals(
 def _for_each_arrival(
     inbox: str, register: Table, handle: Callable[[list[Delivery]], object]
 ) -> DataStreamWriter:
-    """The stream carries only file names. Their lines are then read in splits, by many tasks."""
-    listing = (
-        register.spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_PORTION)
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .load(inbox)
-        .select("path", "modificationTime")
-    )
-
-    def run(arrivals: DataFrame, _: int) -> None:
-        handle(deliveries_in(arrivals.collect(), register))
-
-    return listing.writeStream.foreachBatch(run)
+    """The stream only keeps time. After a stop, ``handle`` may get its last deliveries once more."""
+    spark = register.spark
+    handled = register.beside("handled").create(StructType.fromDDL(VERSION))
+
+    def look(_tick: DataFrame, _number: int) -> None:
+        history = handled.read().groupBy("path").agg(F.collect_set("modified").alias("before"))
+        is_new = F.col("before").isNull() | ~F.array_contains("before", F.col("modified"))
+        arrivals = list_inbox(spark, inbox).join(history, "path", "left").where(is_new)
+        in_order = arrivals.orderBy("landing_id", "modified", "path").toLocalIterator()
+        for rows in batched(in_order, DELIVERIES_AT_ONCE):
+            for row in rows:
+                if row.before and row.landing_id is not None:
+                    logger.warning("%s was replaced, but each landing_id loads only once", row.path)
+            versions = {row.path: row.modified for row in rows}
+            handle(deliveries_in(versions, register))
+            handled.append(literal_frame(spark, versions.items(), VERSION).coalesce(1))
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return ticks.writeStream.foreachBatch(look)

@@ -65,7 +65,7 @@ def replay_files(
     """
     spark = listing.sparkSession
     with Scratch(spark) as scratch:
-        restored = restore_files(listing, lines, scratch)
+        restored = restore_files(listing, lines, scratch.new_path())
         inbox, checkpoint = scratch.new_path(), scratch.new_path()
         files.make_folder(spark, inbox)
         writer = consumer(inbox)

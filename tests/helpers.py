@@ -7,9 +7,11 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dimkeeper import Table
 
@@ -40,13 +42,14 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for a statement over a folder's tables."""
+def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names and types, as Spark spells them, and the rows that DuckDB gives for a statement."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        schema = from_arrow_schema(pa.table(result.limit(0)).schema, prefer_timestamp_ntz=True)
+        return [(field.name, field.dataType.simpleString()) for field in schema], result.fetchall()
 
 
 def local(path: str) -> Path:

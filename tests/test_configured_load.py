@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimkeeper import OPEN_END, ConfiguredLoad, LoadRefused, Warehouse
-from dimkeeper.plans import configured
-from tests.helpers import bag, data_files, interrupted
+from dimkeeper.plans import configured, upkeep
+from dimkeeper.plans.settings import recorded_settings
+from tests.helpers import bag, data_files, interrupted, sha
 
 CONFIG = """\
 file_id,file_name,scd_type,schema,target_table,primary_key,partition_column
@@ -85,27 +86,55 @@ def test_type2_worked_example_with_three_loads_on_one_day(load, write):
 
 def test_skipped_files_are_reported_once_with_their_reasons(load, write):
     paths = [
-        write("people.csv", f"{PERSON_HEADER},start_date"),
         write("people.tsv", "gender\tid\temail\tfirst_name", "F\t1\ta@x\tA", 'F\t2\t"broken'),
         write("People.csv", PERSON_HEADER),
         write("brokers.csv", PERSON_HEADER),
         write("people.csv"),
         write("people.csv", f"{PERSON_HEADER},branch"),
     ]
-    reasons = ["unusable_column_name", "unlisted", "bad_config", "missing_column", "mismatch"]
-    statuses = [reasons[0], "first_load", *reasons[1:]]
+    reasons = ["unlisted", "bad_config", "missing_column", "mismatch"]
+    statuses = ["first_load", *reasons]
     assert [file.status for file in load.plan_paths(paths)] == statuses
     assert not load.targets() and not load.register.exists()
 
     assert [file.status for file in load.load_paths(paths)] == statuses
     load.load_paths(paths)
     assert bag(load.skipped_files.read().select("landing_id", "reason")) == bag(
-        zip([1, 3, 4, 5, 6], reasons)
+        zip([2, 3, 4, 5], reasons)
     )
-    assert bag(load.badly_quoted_lines.read()) == bag([(3, 'F\t2\t"broken', 2)])
+    assert bag(load.badly_quoted_lines.read()) == bag([(3, 'F\t2\t"broken', 1)])
     assert list(load.targets()) == ["crm.personal"]
 
 
+def test_columns_of_any_name_load_under_names_that_a_table_can_hold(load, write):
+    names = ["id", "gender", "", "__url", "start_date", "activeflag", "ID", "source_"]
+    values = ["1", "F", "a", "b", "c", "d", "e", "f"]
+    load.load_paths([write("people.csv", ",".join(names), ",".join(values))], DAY)
+    [again] = load.load_paths([write("people.csv", ",".join(names[::-1]), ",".join(values[::-1]))], LATER)
+    stored = load.targets()["crm.personal"].read().select("primarykey", "recordhash", "start_date", "source_start_date")
+    assert again.status == "merge"
+    assert bag(stored) == bag([(sha("1"), sha(*values[1:]), DAY, "c")])
+
+
+def test_a_file_that_was_rolled_back_loads_again(load, write):
+    first, second = (write("people.csv", PERSON_HEADER, f"1,{name},a@x,F") for name in "AB")
+    load.load_paths([first], DAY)
+    load.load_paths([second], LATER)
+    table = load.targets()["crm.personal"]
+    complete = bag(table.read())
+    upkeep.roll_back(table, recorded_settings(table).dimension, DAY)
+    assert table.read().count() == 1
+    load.load_paths([first, second])
+    assert bag(table.read()) == complete
+
+
+def test_a_config_of_any_length_is_read_in_order(write, workspace):
+    entries = [f"{n},other{n}.csv,1,crm,other,id," for n in range(120_000)]
+    config = write("loads.csv", CONFIG.splitlines()[0], *entries, "1,a.csv,1,crm,first,id,", "2,a.csv,1,crm,second,id,")
+    [file] = ConfiguredLoad(config, workspace).plan_paths([write("a.csv", "id")])
+    assert file.target == "crm.first"
+
+
 def test_a_restart_applies_no_file_twice(load, write, monkeypatch):
     monkeypatch.setattr(configured, "FILES_PER_PASS", 2)
     paths = [write("people.csv", PERSON_HEADER, f"1,{name},a@x,F") for name in "ABA"]

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from dimkeeper.jobs import (
+    evolution,
     facts,
     history,
     landing,
@@ -83,6 +84,8 @@ STATEMENTS = {
     history.scd2_erase_persons: history.HISTORY_AFTER_ERASURE_SQL,
     history.rehash_dimension: history.REHASHED_HISTORY_SQL,
     history.person_identity_clusters: history.IDENTITY_CLUSTERS_SQL,
+    evolution.scd2_add_column: evolution.HISTORY_WITH_ADDED_EMAIL_SQL,
+    evolution.migrate_table_settings: evolution.POLICIES_BY_STATE_SQL,
     facts.claims_point_in_time_join: facts.CLAIMS_WITH_VERSIONS_SQL,
     facts.claims_star_report: facts.CLAIMS_BY_COUNTY_AND_GENDER_SQL,
     facts.claims_inferred_members: facts.INFERRED_PERSONS_SQL,
@@ -122,8 +125,8 @@ def outcomes(request, spark):
 
     def run(job, folder):
         result = job(spark, folder)
-        names, rows = run_sql(folder, STATEMENTS[job])
-        return (result.columns, bag(result)), (names, bag(rows))
+        types, rows = run_sql(folder, STATEMENTS[job])
+        return (result.dtypes, bag(result)), (types, bag(rows))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -138,8 +141,8 @@ def outcomes(request, spark):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_of_its_sql(outcomes, job, tables):
-    (names, rows), (expected_names, expected_rows) = outcomes.pop((job, tables)).result()
-    assert names == expected_names
+def test_job_gives_the_types_and_rows_of_its_sql(outcomes, job, tables):
+    (types, rows), (expected_types, expected_rows) = outcomes.pop((job, tables)).result()
+    assert types == expected_types
     assert not rows - expected_rows
     assert not expected_rows - rows

@@ -201,7 +201,7 @@ def test_catching_up_survives_a_stop_after_any_write(frame, table, write):
     rows = [("1", "a", "x", D1, 1), ("1", "b", "x", D2, 2), ("1", "a", "x", D3, 3)]
     feed = Feed.dated(frame(DATED, *rows), "day", sequence="n")
     assert catch_up(load_type2, table, feed, BY_FLAG_AND_P, max_batches=1) == [D1]
-    with interrupted(Table, "insert", call=write, after=True):
+    with interrupted(Table, "adopt", call=write, after=True):
         catch_up(load_type2, table, feed, BY_FLAG_AND_P)
     assert catch_up(load_type2, table, feed, BY_FLAG_AND_P) == []
     assert versions(table) == bag(

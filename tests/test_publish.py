@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +9,13 @@ from dimkeeper import LoadRefused, Table
 from dimkeeper.sources import files
 from dimkeeper.sources.publish import (
     Change,
-    fill,
     finish_pending,
     overwrite_table,
     publish,
     unlogged,
 )
-from tests.helpers import bag, data_files, interrupted, local
+from dimkeeper.sources.scratch import shared_folder
+from tests.helpers import bag, data_files, interrupted, local, plan_of
 
 ROWS = "k string, p string"
 STORED = [("1", "rewritten"), ("2", "emptied"), ("3", "extended"), ("4", "untouched")]
@@ -55,23 +53,27 @@ def test_a_value_that_no_folder_can_stand_for_is_refused_before_the_change(chang
     for value, fault in (("/" * 85, "too long"), ("__HIVE_DEFAULT_PARTITION__", "reserved")):
         with pytest.raises(LoadRefused, match=fault):
             publish(Change(table, frame(ROWS, ("1", value)), change.replaced))
+        with pytest.raises(LoadRefused, match=fault):
+            table.append(frame(ROWS, ("1", value)))
     assert not finish_pending(table)
     publish(Change(table, frame(ROWS, ("1", "/" * 84))))
     assert bag(table.read()) == bag([*STORED, ("1", "/" * 84)])
 
 
 @pytest.mark.parametrize(
-    ("step", "call", "after"),
+    ("owner", "step", "call", "after"),
     [
-        ("insert", 1, False),
-        ("insert", 1, True),
-        ("insert", 2, True),
-        ("clear", 1, True),
-        ("set_property", 2, False),
+        (Table, "clear", 1, False),
+        (Table, "clear", 1, True),
+        (Table, "adopt", 1, False),
+        (files, "move", 2, False),
+        (Table, "adopt", 1, True),
+        (Table, "adopt", 2, True),
+        (Table, "set_note", 2, False),
     ],
 )
-def test_an_interrupted_change_is_finished_exactly_once(change, table, step, call, after):
-    with interrupted(Table, step, call=call, after=after):
+def test_an_interrupted_change_is_finished_exactly_once(change, table, owner, step, call, after):
+    with interrupted(owner, step, call=call, after=after):
         publish(change, batches=["b1"])
     assert finish_pending(table)
     assert bag(table.read()) == bag(AFTERWARDS)
@@ -79,29 +81,57 @@ def test_an_interrupted_change_is_finished_exactly_once(change, table, step, cal
     assert not finish_pending(table)
 
 
-def test_task_output_of_a_killed_append_is_not_added_twice(change, table, frame, tmp_path):
-    with interrupted(Table, "insert", call=2):
-        publish(change)
-    # Made-up remains of a killed job: one task's finished output, and one file already moved in.
-    frame("k string", ("3",)).write.parquet(str(tmp_path / "finished"))
-    frame("k string", ("6",)).write.parquet(str(tmp_path / "moved"))
-    root = local(table.location)
-    shutil.copytree(tmp_path / "finished", root / "_temporary/0/task_1_0001_m_000000/p=extended")
-    shutil.copytree(tmp_path / "moved", root / "p=new")
-
+def test_rows_are_written_once_and_beside_the_table(spark, frame, table, tmp_path):
+    table.create(frame(ROWS).schema, ["p"], location=str(tmp_path / "table"))
+    with interrupted(Table, "adopt"):
+        publish(Change(table, frame(ROWS, *INCOMING)))
+    assert not tmp_path.is_relative_to(local(shared_folder(spark)))
+    staged = {path.stat().st_ino for path in tmp_path.glob("table.*/**/*.parquet")}
     finish_pending(table)
-    table.append(frame(ROWS, ("7", "later")))
-    assert bag(table.read()) == bag([*AFTERWARDS, ("7", "later")])
+    assert staged and staged == {path.stat().st_ino for path in tmp_path.glob("table/**/*.parquet")}
+    assert bag(table.read()) == bag(INCOMING)
+
+
+def test_a_finished_change_leaves_nothing_beside_the_table(change, table):
+    publish(change)
+    assert list(local(table.location).parent.iterdir()) == [local(table.location)]
+
+
+def test_rows_reach_a_partition_that_lies_elsewhere(spark, change, table, tmp_path):
+    spark.sql(f"ALTER TABLE {table.name} ADD PARTITION (p = 'new') LOCATION '{tmp_path}'")
+    publish(change)
+    assert bag(table.read()) == bag(AFTERWARDS)
+
+
+def test_typed_and_null_partition_values_are_published_and_listed(frame, table):
+    rows = frame("k string, n int, b boolean, p string", ("1", None, True, "a/b=%"), ("2", 5, None, None))
+    for _ in range(2):
+        overwrite_table(table.create(rows.schema, ["n", "b", "p"]), rows)
+    assert table.partitions() == table.partitions_of(rows)
+    assert bag(table.read(table.partitions())) == bag(rows)
+
+
+def test_partitions_are_chosen_by_plain_comparisons(change, table, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1_000})
+    chosen = plan_of(table.read(change.replaced)).partition("PartitionFilters")[2]
+    assert "IN (emptied,rewritten)" in chosen and "json" not in chosen.lower()
+
+
+def test_a_table_of_another_format_is_refused(frame, table):
+    table.beside("schema_maker").create(frame(ROWS).schema)
+    frame(ROWS, *STORED).write.format("orc").saveAsTable(table.name)
+    with pytest.raises(LoadRefused, match="Parquet"):
+        overwrite_table(table, frame(ROWS, *INCOMING))
+    assert bag(table.read()) == bag(STORED)
 
 
 def test_an_unpartitioned_table_emptied_by_a_failed_overwrite_is_restored(frame, table):
     table.store(frame(ROWS, *STORED))
-    with interrupted(Table, "insert"):
+    with interrupted(Table, "clear", after=True):
         overwrite_table(table, table.read().where("k > '1'"))
+    assert table.read().isEmpty()
     with pytest.raises(RuntimeError, match="half changed"):
         overwrite_table(table, frame(ROWS))
-    # Spark empties an unpartitioned table before it starts to write.
-    table.overwrite_partitions(frame(ROWS))
     finish_pending(table)
     assert bag(table.read()) == bag(STORED[1:])
 
@@ -112,10 +142,10 @@ def test_overwriting_a_partitioned_table_replaces_all_of_it(change, table):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["p"]])
-def test_an_interrupted_first_fill_is_undone(frame, table, partition_by):
+def test_a_change_that_is_interrupted_before_it_is_marked_is_not_made(frame, table, partition_by):
     rows = frame(ROWS, *STORED)
     with interrupted(files, "write_text"):
-        fill(table.create(rows.schema, partition_by), rows, ["b1"])
-    assert finish_pending(table)
+        publish(Change(table.create(rows.schema, partition_by), rows), batches=["b1"])
+    assert not finish_pending(table)
     assert table.read().isEmpty()
     assert unlogged(table, ["b1"]) == ["b1"]

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from dimkeeper import OPEN_END, ConfiguredLoad, Dimension, Gazetteer, Table, gazetteer_tagger
 from dimkeeper.jobs.streams import stream_drop_resends
+from dimkeeper.streaming import landing
 from dimkeeper.streaming.facts import running_totals
 from dimkeeper.streaming.feeds import drop_resends, monitor_feed, splice_type2, upsert_type1
 from dimkeeper.streaming.landing import load_arrivals, stage_arrivals
 from dimkeeper.streaming.running import drain
 from dimkeeper.streaming.texts import anonymize_stream
-from tests.helpers import bag, interrupted, records
+from tests.helpers import bag, data_files, interrupted, records
 
 ROWS = "k string, a string, day date, n long, at timestamp_ntz"
 D1, D2 = date(2024, 3, 9), date(2024, 3, 10)
@@ -36,7 +37,7 @@ def run_with_a_crash(spark, frame, tmp_path):
         stream = spark.readStream.schema(ROWS).parquet(inbox)
         drain(consumer(stream), checkpoint)
         frame(ROWS, *SECOND).write.mode("append").parquet(inbox)
-        with interrupted(Table, "insert", call=write, after=True, error=StreamingQueryException):
+        with interrupted(Table, "adopt", call=write, after=True, error=StreamingQueryException):
             drain(consumer(stream), checkpoint)
         drain(consumer(stream), checkpoint)
 
@@ -49,12 +50,31 @@ def test_a_late_row_never_replaces_a_newer_one(run_with_a_crash, table):
 
 
 def test_a_late_row_takes_its_place_in_the_history(run_with_a_crash, table):
-    run_with_a_crash(lambda stream: splice_type2(stream, table, BY_A, "day", "n"), write=2)
+    run_with_a_crash(lambda stream: splice_type2(stream, table, BY_A, "day", "n"))
     assert bag(table.read().select("k", "a", "start_date", "end_date")) == bag(
         [("1", "y", D1, D1), ("1", "x", D2, OPEN_END), (None, "x", D1, D1), (None, "z", D2, OPEN_END)]
     )
 
 
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_a_few_keys_rewrite_only_their_own_files(spark, frame, table, tmp_path, scd_type):
+    inbox, checkpoint, flat = str(tmp_path / "inbox"), str(tmp_path / "checkpoint"), Dimension(["k"], ["a"])
+
+    def send(*rows: tuple) -> set[str]:
+        frame(ROWS, *rows).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(ROWS).parquet(inbox)
+        if scd_type == 1:
+            drain(upsert_type1(stream, table, flat, ["day", "n"], key_buckets=16), checkpoint)
+        else:
+            drain(splice_type2(stream, table, flat, "day", "n", key_buckets=16), checkpoint)
+        return data_files(table)
+
+    before = send(*[(str(n), "x", D1, n, NIGHT) for n in range(300)])
+    after = send(("7", "y", D2, 300, NIGHT), ("8", "y", D2, 301, NIGHT), ("new", "y", D2, 302, NIGHT))
+    assert len(before) == 16 and 1 <= len(before - after) <= 2
+    assert bag(table.read().select("a")) == {("y",): 3, ("x",): 298 if scd_type == 1 else 300}
+
+
 def test_a_resend_in_a_later_portion_is_dropped(run_with_a_crash, table):
     run_with_a_crash(lambda stream: drop_resends(stream, table, ["k", "a", "day"], ["day"]))
     assert sorted(row.n for row in table.read().collect()) == [1, 2, 5, 6]
@@ -103,9 +123,9 @@ def test_resends_of_the_person_feed_are_dropped(spark, data_dir):
     assert all(sent[row.row_id] == row[:-1] for row in passed)
 
 
-def land(inbox, name: str, day: date, *lines: str) -> None:
+def land(inbox, name: str, day: date, *lines: str, folder: str | None = None) -> None:
     """Drop a plain file into the inbox, modified at noon on ``day``."""
-    path = inbox / str(day) / name
+    path = inbox / (folder or str(day)) / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines))
     noon = datetime(day.year, day.month, day.day, 12).timestamp()
@@ -129,12 +149,49 @@ def test_plain_files_in_a_watched_folder_load_oldest_first(workspace, tmp_path):
     assert bag(load.skipped_files.read().select("file_name", "reason")) == bag([("stray.csv", "unlisted")])
 
 
+@pytest.fixture
+def watch(workspace, tmp_path):
+    """Drains ``tmp_path/inbox`` into a history, and returns that and the reasons of skipped files."""
+    config = tmp_path / "c.csv"
+    config.write_text("file_name,scd_type,schema,target_table,primary_key,partition_column\np.csv,2,s,t,k,\n")
+    load = ConfiguredLoad(str(config), workspace)
+
+    def run():
+        drain(load_arrivals(f"{tmp_path}/inbox", load), f"{tmp_path}/checkpoint")
+        stored = load.targets()["s.t"].read().select("a", "start_date", "end_date")
+        return bag(stored), [row.reason for row in load.skipped_files.read().collect()]
+
+    return run
+
+
+def test_a_file_that_replaces_an_earlier_one_loads_once(watch, tmp_path):
+    for day, line in ((D1, "1,x"), (D2, "1,y")):
+        land(tmp_path, "p.csv", day, "k,a", line, folder="inbox")
+        loaded = watch()
+    assert loaded == watch() == (bag([("x", D1, D1), ("y", D2, OPEN_END)]), [])
+
+
+@pytest.mark.parametrize("folders", [("landing_id=2", "landing_id=1"), ("a", "b")])
+def test_an_overtaken_file_is_reported_and_does_no_damage(watch, tmp_path, folders):
+    for folder, day, line in zip(folders, (D2, D1), ("1,y", "1,x")):
+        land(tmp_path / "inbox", "p.csv", day, "k,a", line, folder=folder)
+        loaded = watch()
+    assert loaded == (bag([("y", D2, OPEN_END)]), ["overtaken"])
+
+
+def test_a_backlog_loads_by_landing_id_wherever_it_is_cut(watch, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "DELIVERIES_AT_ONCE", 1)
+    land(tmp_path / "inbox", "p.csv", D1, "k,a", "1,y", folder=f"landing_id=10/load_date={D2}")
+    land(tmp_path / "inbox", "p.csv", D2, "k,a", "1,x", folder=f"landing_id=9/load_date={D1}")
+    assert watch() == (bag([("x", D1, D1), ("y", D2, OPEN_END)]), [])
+
+
 def test_each_landed_line_is_staged_once(table, tmp_path):
     inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
     # The last line is broken on purpose.
     land(inbox, "a.csv", D1, "a,k", "x,1", "x,1", '"y,2')
     land(inbox, "b.csv", D2, "other", "z")
-    with interrupted(Table, "set_property", call=2, error=StreamingQueryException):
+    with interrupted(Table, "set_note", call=2, error=StreamingQueryException):
         drain(stage_arrivals(str(inbox), table, ["k", "a"]), checkpoint)
     drain(stage_arrivals(str(inbox), table, ["k", "a"]), checkpoint)
     assert bag(table.read()) == bag([(1, "1", "x", D1)] * 2)

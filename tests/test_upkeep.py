@@ -59,7 +59,7 @@ def test_batches_that_were_rolled_back_can_be_loaded_again(frame, table):
 @pytest.mark.parametrize("write", [1, 2])
 def test_archiving_stopped_after_either_write_loses_and_doubles_nothing(stored, workspace, write):
     archive, folder = stored.beside("archive"), workspace.path("archive")
-    with interrupted(Table, "insert", call=write, after=True):
+    with interrupted(Table, "adopt", call=write, after=True):
         upkeep.archive_closed_versions(stored, archive, day(9), folder)
     upkeep.archive_closed_versions(stored, archive, day(9), folder)
     assert bag(archive.read()) == bag([(*row, 2024) for row in STORED[:2]])
@@ -88,6 +88,21 @@ def test_erasure_reaches_the_quarantine(frame, table):
     assert bag(superseded_rows_table(table).read().select("k", "name")) == bag([("1", None)])
 
 
+def test_erasure_reaches_archives_repaired_copies_and_deltas(frame, stored, workspace):
+    archive, repaired, changes = (workspace.table("other", name) for name in ("old", "repaired", "changes"))
+    upkeep.write_repaired(stored, NAMED, repaired)
+    upkeep.publish_delta(changes, stored, Feed.single(frame("k string, name string", ("1", "Ira")), day(20)), NAMED)
+    upkeep.archive_closed_versions(stored, archive, day(9), workspace.path("archive"))
+
+    def contents() -> str:
+        return str([pq.ParquetFile(path).read().to_pylist() for path in local(workspace.folder).rglob("*.parquet")])
+
+    traces = [trace for name in ("Mika", "Joss") for trace in (name, sha(name))] + ["Ira"]
+    assert all(trace in contents() for trace in traces)
+    upkeep.erase_keys(stored, NAMED, frame("k string", ("1",)), ["name"])
+    assert "Wren" in contents() and not any(trace in contents() for trace in traces)
+
+
 def test_repair_leaves_no_fault_and_keeps_what_it_changed(frame, table):
     overlapping, loser, last = version("2", "b", 1, 8), version("2", "a", 1, 8), version("2", "c", 3, 5)
     damaged = frame(HISTORY, *STORED, overlapping, overlapping, loser, last)
@@ -143,7 +158,7 @@ def test_a_late_row_splits_a_version_and_a_later_one_heals_it(frame, table, scra
     spliced.splice(sightings(frame, ("1", "a", day(1), 1), ("1", "a", day(9), 2)), scratch)
 
     late = sightings(frame, ("1", "b", day(5), 3))
-    with interrupted(Table, "insert", call=2, after=True):
+    with interrupted(Table, "adopt", after=True):
         spliced.splice(late, scratch)
     assert spliced.splice(late, scratch).isEmpty()
     split = [version("1", "a", 1, 4), version("1", "b", 5, 8), version("1", "a", 9)]
