@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import column, columns
 from dimkeeper.functions.masking import PERSON, PLACEHOLDERS
-from dimkeeper.functions.tokens import word
+from dimkeeper.functions.tokens import tokenize, word
 from dimkeeper.operators.keyed import join_on
-from dimkeeper.operators.tagging import span_tagger
+from dimkeeper.operators.tagging import TAGGED
 from dimkeeper.sources.scratch import Scratch
 
 OUTSIDE = "O"
@@ -33,13 +35,15 @@ _SHAPES = {
 # Offsets from the token. Neighbours are seen as words one by one, and in groups by their shapes.
 _NEIGHBOURS = (-2, -1, 1, 2)
 _NEIGHBOUR_GROUPS = ((-1, 1), (-2, -1), (1, 2), (-3, -2, -1), (1, 2, 3), (-2, -1, 1, 2))
+_ENDINGS = (2, 3)
+_VIEWS = 2 + len(_ENDINGS) + len(_NEIGHBOURS) + len(_NEIGHBOUR_GROUPS)
 
 
 class LearnedTagger:
     """A trained model. Called with rows, their ids and a text column, it is a tagger."""
 
     def __init__(self, model: LogisticRegressionModel) -> None:
-        self._model = model.setRawPredictionCol("").setProbabilityCol("")
+        self._model = model
 
     @classmethod
     def train(
@@ -85,23 +89,36 @@ class LearnedTagger:
 
     def predict(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
         """One row per element of ``tokens``, a list of texts: ``ids, pos, ent_type, ent_iob``."""
-        scored = self._model.transform(_hashed(_described(rows, ids, tokens), self._model.numFeatures))
-        # Going through a generator keeps a later filter on the tags from scoring each token again.
-        labelled = scored.withColumn("__label", F.explode(F.array(F.col("__label").cast("int"))))
-        label = F.col("__label")
-        return labelled.select(
-            *columns(ids),
-            "pos",
-            F.lit([name[2:] for name in LABELS])[label].alias("ent_type"),
-            F.lit([name[0] for name in LABELS])[label].alias("ent_iob"),
-        )
+        labelled = self._labelled(rows, ids, tokens).select(*columns(ids), F.posexplode_outer("__labels"))
+        return labelled.where(F.col("pos").isNotNull()).select(*columns(ids), "pos", *_tags(F.col("col")))
 
     def __call__(self, rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-        return span_tagger(self._entity_tokens)(rows, ids, text)
-
-    def _entity_tokens(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
-        entities = self.predict(rows, ids, tokens).where(F.col("ent_iob") != OUTSIDE)
-        return entities.withColumns({"start": F.col("pos"), "length": F.lit(1)})
+        split = rows.withColumn("__tokens", tokenize(column(text)))
+        tagged = F.zip_with("__tokens", "__labels", lambda token, n: F.struct(token.alias("token_text"), *_tags(n)))
+        return self._labelled(split, split.columns, F.col("__tokens")).select(*columns(rows.columns), tagged.alias(TAGGED))
+
+    def _labelled(self, rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
+        """Add ``__labels``, each token's place in ``LABELS``. A text is scored within its row."""
+        intercepts, by_label = self._model.interceptVector.toArray(), self._model.coefficientMatrix.toArray()
+        weights = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(by_label.T))
+
+        # Nested, so that it travels with the task and executors need not have this package installed.
+        def classify(texts: pa.Array) -> pa.Array:
+            features = np.sort(texts.flatten().flatten().to_numpy().reshape(-1, _VIEWS))
+            # A feature that two of a token's terms share counts once, as in training.
+            is_new = np.diff(features, prepend=-1) > 0
+            scores = np.tile(intercepts, (len(features), 1))
+            for feature, counts in zip(features.T, is_new.T):
+                scores += weights.value[feature] * counts[:, None]
+            ends = texts.value_lengths().fill_null(0).to_numpy().cumsum()
+            return pa.ListArray.from_arrays([0, *ends], scores.argmax(axis=1).astype(np.int32))
+
+        def features_at(_word: Column, position: Column) -> Column:
+            """``hash`` is the function that ``HashingTF`` uses."""
+            return F.array(*[F.pmod(F.hash(term), F.lit(by_label.shape[1])) for term in _terms(position)])
+
+        labels = F.arrow_udf(classify, "array<int>")(F.transform("__words", features_at))
+        return _with_words(rows, carried, tokens).select(*columns(carried), labels.alias("__labels"))
 
 
 def label_of(token: Column) -> Column:
@@ -165,36 +182,49 @@ def plausibility(predicted: DataFrame, training: DataFrame, entries: DataFrame)
     )
 
 
-def _described(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
-    """One row per token with its ``pos`` and the hashes of its features in ``__terms``."""
+def _tags(label: Column) -> list[Column]:
+    """The ``ent_type`` and ``ent_iob`` of a place in ``LABELS``."""
+    types, tags = F.lit([name[2:] for name in LABELS]), F.lit([name[0] for name in LABELS])
+    return [types[label].alias("ent_type"), tags[label].alias("ent_iob")]
+
+
+def _with_words(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
+    """Add the tokens' ``__words``, and their ``__forms``: the shape of a word that has one."""
 
     def shape_or_word(token: Column) -> Column:
         shapes = [F.when(token.rlike(pattern), shape) for pattern, shape in _SHAPES.items()]
         is_plain = F.ascii(token).between(ord("a"), ord("z"))
         return F.when(is_plain, token).otherwise(F.coalesce(*shapes, token))
 
+    words = F.transform(tokens, lambda token: word(F.coalesce(token, F.lit(""))))
+    worded = rows.select(*columns(carried), words.alias("__words"))
+    return worded.withColumn("__forms", F.transform("__words", shape_or_word))
+
+
+def _terms(position: Column) -> list[Column]:
+    """The hashes of the ``_VIEWS`` features of the token at a position in ``__words``."""
+
     @cache
     def at(name: str, offset: int) -> Column:
-        return F.coalesce(F.get(name, F.col("pos") + offset), F.lit("<edge>"))
+        return F.coalesce(F.get(name, position + offset), F.lit("<edge>"))
 
-    words = F.transform(tokens, lambda token: word(F.coalesce(token, F.lit(""))))
-    exploded = (
-        rows.select(*columns(carried), words.alias("__words"))
-        .withColumn("__forms", F.transform("__words", shape_or_word))
-        .select("*", F.posexplode_outer("__words").alias("pos", "__word"))
-        .where(F.col("pos").isNotNull())
-        .withColumn("__shape", F.nullif(at("__forms", 0), F.col("__word")))
-    )
+    own = at("__words", 0)
     views = [
         [],
-        [F.col("__word")],
-        [F.right("__word", F.lit(2))],
-        [F.right("__word", F.lit(3))],
+        [own],
+        *[[F.right(own, F.lit(length))] for length in _ENDINGS],
         *[[at("__words", offset)] for offset in _NEIGHBOURS],
         *[[at("__forms", offset) for offset in group] for group in _NEIGHBOUR_GROUPS],
     ]
-    terms = [F.hash(F.lit(kind), "__shape", *view) for kind, view in enumerate(views)]
-    return exploded.select(*columns(carried), "pos", F.array(*terms).alias("__terms"))
+    shape = F.when(at("__forms", 0) != own, at("__forms", 0))
+    return [F.hash(F.lit(kind), shape, *view) for kind, view in enumerate(views)]
+
+
+def _described(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
+    """One row per token with its ``pos`` and the hashes of its features in ``__terms``."""
+    exploded = _with_words(rows, carried, tokens).select("*", F.posexplode_outer("__words").alias("pos", "__word"))
+    terms = F.array(*_terms(F.col("pos"))).alias("__terms")
+    return exploded.where(F.col("pos").isNotNull()).select(*columns(carried), "pos", terms)
 
 
 def _hashed(described: DataFrame, features: int) -> DataFrame:

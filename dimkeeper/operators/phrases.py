@@ -1,4 +1,4 @@
-"""Finding listed phrases in tokenised text, by joins.
+"""Finding listed phrases in tokenised text by joins, which works for lists of any size.
 
 A phrase matches consecutive tokens whose text, without the last one's space, equals it exactly.
 Matching has two steps. A first join, on a hash of each word, finds the positions at which some
@@ -19,6 +19,7 @@ from dimkeeper.functions.columns import columns, with_working_copies
 from dimkeeper.functions.spans import leftmost_longest
 from dimkeeper.functions.tokens import phrase_at, tokenize
 from dimkeeper.operators.keyed import join_on
+from dimkeeper.operators.matching import Matcher, entry_of
 from dimkeeper.operators.salting import salted_join
 
 BROADCAST_BYTES = 128 * 2**20
@@ -54,8 +55,12 @@ class Gazetteer:
             self._index, index_rows = _index(usable), 1
             self._lengths = F.col("__lengths")
 
-        size = F.octet_length(F.concat("phrase", "ent_type")) + _BYTES_PER_ROW * (1 + index_rows)
-        self._is_small = (usable.agg(F.sum(size)).collect()[0][0] or 0) <= broadcast_bytes
+        self._is_small = measured_bytes(usable, index_rows) <= broadcast_bytes
+
+    def matcher(self) -> Matcher | None:
+        """A matcher that has the phrases as its list '', if they are few enough to broadcast."""
+        entry = entry_of(F.col("phrase"), F.col("ent_type")).alias("entry")
+        return Matcher(self._phrases.select(F.lit("").alias("list"), entry)) if self._is_small else None
 
     def mentions(self, rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
         """Every match, overlapping or not: ``ids, start, length, phrase, ent_type``."""
@@ -87,6 +92,12 @@ class Gazetteer:
         )
 
 
+def measured_bytes(entries: DataFrame, index_rows: Column | int = 1) -> int:
+    """About how much memory rows of ``phrase`` and ``ent_type`` take, each with its ``index_rows``."""
+    size = F.octet_length(F.concat("phrase", "ent_type")) + _BYTES_PER_ROW * (1 + index_rows)
+    return entries.agg(F.sum(size)).collect()[0][0] or 0
+
+
 def own_phrase_mentions(
     rows: DataFrame, ids: Sequence[str], tokens: Column, owner: Sequence[str], phrases: DataFrame
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A *tagger* takes a DataFrame, the columns that identify a row, and the name of a text column, and
 returns the rows with the column ``tagged_tokens``. It may add ``tagged_pieces``, the same list with
 the tokens between entities joined; Spark computes only the one that is read. Masking is the same
-whichever tagger is used.
+whichever tagger is used, and a row's result never depends on another row, even one with the same ids.
 """
 
 from __future__ import annotations
@@ -17,11 +17,22 @@ from dimkeeper.functions.columns import column, columns, quoted, with_working_co
 from dimkeeper.functions.masking import DEFAULT_MASKING, PERSON, Masking
 from dimkeeper.functions.spans import apply_spans
 from dimkeeper.functions.tokens import tokenize
-from dimkeeper.operators.keyed import lookup
-from dimkeeper.operators.phrases import SPANS, Gazetteer, disjoint_spans, own_phrase_mentions
+from dimkeeper.operators.keyed import join_on, lookup
+from dimkeeper.operators.matching import Matcher, entry_of
+from dimkeeper.operators.phrases import (
+    BROADCAST_BYTES,
+    SPANS,
+    Gazetteer,
+    disjoint_spans,
+    measured_bytes,
+    own_phrase_mentions,
+)
+from dimkeeper.operators.salting import salted_join
 
 TAGGED = "tagged_tokens"
 PIECES = "tagged_pieces"
+# A person with more names than this does not have them copied to each of their texts.
+NAMES_PER_ROW = 32
 
 Tagger = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
@@ -54,22 +65,47 @@ def anonymize(
 
 
 def gazetteer_tagger(gazetteer: Gazetteer) -> Tagger:
-    """Tags the phrases that a gazetteer lists. It misses every name that is not listed."""
+    """Tags the phrases that a gazetteer lists. It misses every name that is not listed.
 
-    def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
-        return gazetteer.mentions(rows, ids, tokens).withColumn("ent_iob", F.lit("B"))
+    Each text is matched where it is read, unless the gazetteer is too large to broadcast.
+    """
+    matcher = gazetteer.matcher()
 
-    return span_tagger(find)
+    def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+        if matcher is None:
+            return _tagged_by_join(rows, ids, text, gazetteer.mentions)
+        return _tagged(rows, rows.columns, text, matcher.spans(F.col("__tokens"), F.lit("")))
+
+    return tag
 
 
-def own_name_tagger(names: DataFrame, owner: Sequence[str]) -> Tagger:
-    """Tags as persons just the names (see :func:`names_of`) of the person a row is about."""
+def own_name_tagger(names: DataFrame, owner: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Tagger:
+    """Tags as persons just the names (see :func:`names_of`) of the person a row is about.
+
+    A text is joined once, to its person's few names, and matched there. The lists of persons with
+    many names are broadcast instead or, beyond ``broadcast_bytes``, all names are found by joins.
+    """
+    listed = names.select(*columns(owner), "phrase", F.lit(PERSON).alias("ent_type")).distinct()
+    much_named = listed.groupBy(*columns(owner)).agg(F.count("*").alias("__names")).where(f"__names > {NAMES_PER_ROW}")
+    long_lists, short_lists = (join_on(listed, much_named, owner, how) for how in ("left_semi", "left_anti"))
 
     def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
-        mentions = own_phrase_mentions(rows, ids, tokens, owner, names)
-        return mentions.withColumns({"ent_type": F.lit(PERSON), "ent_iob": F.lit("B")})
+        return own_phrase_mentions(rows, ids, tokens, owner, names).withColumn("ent_type", F.lit(PERSON))
 
-    return span_tagger(find)
+    if measured_bytes(long_lists) > broadcast_bytes:
+        return lambda rows, ids, text: _tagged_by_join(rows, [*ids, *owner], text, find)
+
+    entry = entry_of(F.col("phrase"), F.col("ent_type"))
+    list_name = F.to_json(F.array(*[column(name).cast("string") for name in owner]))
+    matcher = Matcher(long_lists.select(list_name.alias("list"), entry.alias("entry")))
+    own_entries = short_lists.groupBy(*columns(owner)).agg(F.collect_list(entry).alias("__entries"))
+
+    def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+        with_names = salted_join(rows, own_entries, owner, "left", spread_by=ids)
+        spans = matcher.spans(F.col("__tokens"), list_name, F.col("__entries"))
+        return _tagged(with_names, rows.columns, text, spans)
+
+    return tag
 
 
 def names_of(history: DataFrame, keys: Sequence[str], name: str, owner: Sequence[str]) -> DataFrame:
@@ -78,28 +114,25 @@ def names_of(history: DataFrame, keys: Sequence[str], name: str, owner: Sequence
     return names.dropna().where(F.col("phrase") != "")
 
 
-def span_tagger(find: Callable[[DataFrame, Sequence[str], Column], DataFrame]) -> Tagger:
-    """A tagger from ``find(rows, ids, tokens)``, which gives the entity mentions of each text.
+def _tagged_by_join(
+    rows: DataFrame, ids: Sequence[str], text: str, find: Callable[[DataFrame, Sequence[str], Column], DataFrame]
+) -> DataFrame:
+    """Tag by ``find(rows, ids, tokens)``, which gives mentions as ``ids, start, length, ent_type``.
 
-    Mentions are rows of ``ids, start, length, ent_type, ent_iob`` and may overlap. The text crosses
-    the join with them once, as a string, and is tokenised again afterwards.
+    A digest of the text is part of the join key, so that rows that repeat an id keep their own spans.
     """
-
-    def tag(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-        identified, id_copies = with_working_copies(rows, ids, "id")
-        tokens = tokenize(column(text))
-        mentions = find(identified, id_copies, tokens)
-        spans = disjoint_spans(
-            mentions.select(*id_copies, "start", "length", "ent_type", "ent_iob"), id_copies
-        )
-        return (
-            lookup(identified, spans, id_copies)
-            .withColumn("__tokens", tokens)
-            .select(
-                *columns(rows.columns),
-                apply_spans(F.col("__tokens"), F.col(SPANS)).alias(TAGGED),
-                apply_spans(F.col("__tokens"), F.col(SPANS), join_gaps=True).alias(PIECES),
-            )
-        )
-
-    return tag
+    hashed = rows.withColumn("__text_digest", F.sha2(column(text), 256))
+    identified, id_copies = with_working_copies(hashed, [*ids, "__text_digest"], "id")
+    mentions = find(identified, id_copies, tokenize(column(text))).withColumn("ent_iob", F.lit("B"))
+    spans = disjoint_spans(mentions.select(*id_copies, "start", "length", "ent_type", "ent_iob"), id_copies)
+    return _tagged(lookup(identified, spans, id_copies), rows.columns, text, F.col(SPANS))
+
+
+def _tagged(rows: DataFrame, kept: Sequence[str], text: str, spans: Column) -> DataFrame:
+    """The ``kept`` columns with the tagged tokens. ``spans`` may read the column ``__tokens``."""
+    matched = rows.withColumn("__tokens", tokenize(column(text))).withColumn(SPANS, spans)
+    return matched.select(
+        *columns(kept),
+        apply_spans(F.col("__tokens"), F.col(SPANS)).alias(TAGGED),
+        apply_spans(F.col("__tokens"), F.col(SPANS), join_gaps=True).alias(PIECES),
+    )

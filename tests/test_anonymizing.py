@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import sys
 from collections import defaultdict
 from itertools import count
@@ -23,6 +25,7 @@ from dimkeeper.operators.tagging import own_name_tagger
 from dimkeeper.plans.anonymizing import anonymize_latest
 from tests.helpers import bag, plan_of, records
 
+SECRET = "made up for the tests"
 TEXTS = "id int, text string"
 ENTRIES = "phrase string, ent_type string"
 LISTED = {
@@ -72,6 +75,28 @@ def test_worked_examples(frame, tagger):
     assert bag(masked) == bag(enumerate(MASKED.values()))
 
 
+def test_texts_that_share_an_id_or_have_none_are_masked_each_on_its_own(frame, tagger):
+    rows = [(number, text) for number in (1, 1, None) for text in MASKED]
+    masked = anonymize(frame(TEXTS, *rows), ["id"], "text", tagger)
+    assert bag(masked) == bag([(number, MASKED[text]) for number, text in rows])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_own_names_are_found_however_many_a_person_has(frame, broadcast_bytes):
+    names = frame("who int, phrase string", (1, "Joss"), (1, "Joss Day"), *[(2, f"Mika{n}") for n in range(100)])
+    rows = frame(f"{TEXTS}, who int", *[(None, "Joss Day, Mika7", who) for who in (1, 2, 3, None)])
+    masked = anonymize(rows, ["id"], "text", own_name_tagger(names, ["who"], broadcast_bytes)).drop("id")
+    unchanged = [(who, "Joss Day, Mika7") for who in (3, None)]
+    assert bag(masked) == bag([(1, " <Name> , Mika7"), (2, "Joss Day,  <Name> "), *unchanged])
+
+
+def test_a_stored_digest_confirms_a_guess_only_with_the_secret(frame, entries, table):
+    rows, tagger = frame(f"{TEXTS}, saved int", (1, "Call Joss", 1)), gazetteer_tagger(Gazetteer(entries))
+    [row] = anonymize_latest(rows, ["id"], ["saved"], "text", tagger, table, secret=SECRET).read().collect()
+    assert row.text_digest == hmac.new(SECRET.encode(), b"Call Joss", "sha256").hexdigest()
+    assert hashlib.sha256(b"Call Joss").hexdigest() not in row
+
+
 def test_a_text_of_megabytes_is_masked_to_its_end(spark, tagger):
     sentence = "Mika Quill joined Harbor Mills."
     rows = spark.range(1).select("id", F.repeat(F.lit(sentence), F.col("id").cast("int") + 60_000))
@@ -114,7 +139,7 @@ def test_the_target_holds_only_ids_and_masked_text_after_any_number_of_runs(fram
 def test_only_new_and_changed_texts_are_masked_again(frame, entries, table):
     def load(placeholder: str, *revisions: tuple) -> None:
         rows, tagger = frame(f"{TEXTS}, saved int", *revisions), gazetteer_tagger(Gazetteer(entries))
-        anonymize_latest(rows, ["id"], ["saved"], "text", tagger, table, Masking({"PERSON": placeholder}))
+        anonymize_latest(rows, ["id"], ["saved"], "text", tagger, table, Masking({"PERSON": placeholder}), secret=SECRET)
 
     load("first", (1, "Joss", 1), (2, "Joss", 1), (3, "Joss", 5), (4, "Joss", 1), (5, None, 1))
     load("second", (1, "Joss", 2), (2, "Mika", 2), (3, "Mika", 2), (4, None, 2), (5, "null", 2))

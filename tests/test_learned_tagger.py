@@ -14,7 +14,7 @@ from dimkeeper.jobs import learning
 from dimkeeper.jobs.insurer import SCHEMA
 from dimkeeper.operators.learned import LABELS, LearnedTagger
 from dimkeeper.sources.warehouse import Workspace
-from tests.helpers import bag, records
+from tests.helpers import bag, plan_of, records
 
 
 def true_label(token: dict | None) -> tuple[str, str]:
@@ -63,7 +63,9 @@ def test_the_saved_model_masks_a_name_it_has_never_seen(frame, training_run):
     tagger = LearnedTagger.load(training_run[0].path("entity_tagger"))
     # The note and its name are made up for the test.
     note = frame("pos int, text string", (1, "Spoke with Zyxwa Quuxel, who wants the wall cleared."))
-    [row] = anonymize(note, ["pos"], "text", tagger).collect()
+    masked = anonymize(note, ["pos"], "text", tagger)
+    [row] = masked.collect()
+    assert "Exchange" not in plan_of(masked)
     assert row.masked_text == "Spoke with  <Name> , who wants the wall cleared."
 
 

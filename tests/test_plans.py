@@ -15,6 +15,7 @@ from dimkeeper.operators.change_set import ChangeSet
 from dimkeeper.operators.keyed import join_on
 from dimkeeper.operators.numbering import NUMBER, PREVIOUS, number_rows
 from dimkeeper.operators.salting import salted_join
+from dimkeeper.operators.tagging import anonymize, tagged_token_rows
 from dimkeeper.operators.temporal_joins import current_version_join, point_in_time_join
 from dimkeeper.operators.type1 import changed_rows, unchanged_rows
 from tests.helpers import bag, data_files, plan_of
@@ -106,7 +107,6 @@ def test_a_hot_key_is_numbered_across_many_tasks(spark, hot_rows, scratch):
         facts.claims_star_report,
         facts.site_holder_history_join,
         quality.scd2_integrity_audit,
-        texts.tag_entities,
         texts.anonymization_leak_audit,
         texts.gazetteer_quality,
     ],
@@ -117,6 +117,14 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, sample_dir, job):
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
 
 
+def test_notes_are_tagged_in_the_stage_that_reads_them(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    notes, tagger = spark.read.parquet(f"{sample_dir}/case_notes.parquet"), texts.listed_phrase_tagger(spark, sample_dir)
+    for step in (anonymize, tagged_token_rows):
+        plan = plan_of(step(notes, ["note_id"], "note_text", tagger))
+        assert [plan.count(node) for node in ("FileScan", "regexp_extract_all", "EvalPython", "Exchange")] == [1, 1, 1, 0]
+
+
 def test_a_snapshot_pushes_its_day_into_the_scan_and_shuffles_once(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": 1_000})
     plan = plan_of(history.scd2_snapshot_as_of(spark, sample_dir))
