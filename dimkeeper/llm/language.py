@@ -1,9 +1,9 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a reference text and a suffix automaton that accepts its substrings. A text is cut
-greedily into phrases: the longest match in the reference, and the byte that ended it. A phrase costs
-a pointer into the reference and that byte, so the cost per byte estimates the cross entropy and is
-comparable between references of unequal length. The cheapest language wins.
+Each language has an exemplar text and a suffix automaton that accepts its substrings. A text is cut
+greedily into phrases: the longest match in the exemplar, and the byte that ended it. A phrase costs
+a pointer into the exemplar and that byte, so the cost per byte estimates the cross entropy and is
+comparable between exemplars of unequal length. The cheapest language wins.
 
 Only letters count: case is dropped, and every run of other characters becomes one space.
 """
@@ -33,19 +33,20 @@ STRETCH = 512
 _BITS_PER_BYTE = 8
 # About the cost of one phrase: needing one fewer makes a language e times as likely.
 _BITS_PER_LOGIT = 24
+_SLOTS_PER_PASSAGE = 16
 _SLICE_BYTES = 4 << 20
 
 
 class SuffixAutomaton:
-    """The substrings of ``reference`` as a table of moves, in which a mismatch leads back to the start."""
+    """The substrings of ``exemplar`` as a table of moves, in which a mismatch leads back to the start."""
 
-    def __init__(self, reference: bytes) -> None:
-        alphabet = bytes(sorted(set(reference)))
-        # Symbol 0 stands for every byte that the reference lacks.
+    def __init__(self, exemplar: bytes) -> None:
+        alphabet = bytes(sorted(set(exemplar)))
+        # Symbol 0 stands for every byte that the exemplar lacks.
         self._symbols = bytes(alphabet.find(value) + 1 for value in range(256))
         width = len(alphabet) + 1
-        self._moves = _moves(reference.translate(self._symbols), width).ravel() * width
-        self.bits_per_phrase = np.log2(len(reference)) + _BITS_PER_BYTE
+        self._moves = _moves(exemplar.translate(self._symbols), width).ravel() * width
+        self.bits_per_phrase = np.log2(len(exemplar)) + _BITS_PER_BYTE
 
     def phrase_ends(self, stretches: np.ndarray) -> np.ndarray:
         """For a stretch of bytes in each column: which of them end a longest match."""
@@ -59,13 +60,13 @@ class SuffixAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A reference text per language. Each worker builds the automata, of some 250 bytes per byte."""
+    """A exemplar text per language. Each worker builds the automata, of some 250 bytes per byte."""
 
-    references: Mapping[str, bytes]
+    exemplars: Mapping[str, bytes]
 
     @cached_property
     def _automata(self) -> list[SuffixAutomaton]:
-        return [SuffixAutomaton(reference) for reference in self.references.values()]
+        return [SuffixAutomaton(exemplar) for exemplar in self.exemplars.values()]
 
     def phrase_counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How many phrases each text (row) needs in each language (column)."""
@@ -75,7 +76,7 @@ class LanguageModel:
         lengths = np.minimum(offsets[owners + 1] - starts, STRETCH)
         stretches = sliding_window_view(np.pad(data, (0, STRETCH)), STRETCH)[starts].T.copy()
         before_last = np.arange(STRETCH)[:, None] < lengths - 1
-        phrases = np.zeros((len(counts), len(self.references)))
+        phrases = np.zeros((len(counts), len(self.exemplars)))
         for language, automaton in enumerate(self._automata):
             ends = (automaton.phrase_ends(stretches) & before_last).sum(axis=0, dtype=np.uint16)
             phrases[:, language] = np.bincount(owners, ends + 1, len(counts))
@@ -83,7 +84,7 @@ class LanguageModel:
 
     def predict(self, strings: pa.Array) -> Columns:
         texts = Texts(strings)
-        if not self.references:
+        if not self.exemplars:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         data, offsets = _letters(texts)
         bits = self.phrase_counts(data, offsets) * [automaton.bits_per_phrase for automaton in self._automata]
@@ -91,9 +92,9 @@ class LanguageModel:
         rivals = np.column_stack([bits, _BITS_PER_BYTE * np.diff(offsets)])
         odds = np.exp((rivals.min(axis=1, keepdims=True) - rivals) / _BITS_PER_LOGIT)
         has_letter = texts.count(texts.having(LETTER)) > 0
-        names = pa.array([*self.references, UNDETERMINED])
+        names = pa.array([*self.exemplars, UNDETERMINED])
         return {
-            "lang_pred": names.take(np.where(has_letter, bits.argmin(axis=1), len(self.references))),
+            "lang_pred": names.take(np.where(has_letter, bits.argmin(axis=1), len(self.exemplars))),
             "score": has_letter * odds[:, :-1].max(axis=1) / odds.sum(axis=1),
         }
 
@@ -107,9 +108,9 @@ def fit_languages(
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
-    """Make each language's reference from a bounded sample of its labelled texts.
+    """Make each language's exemplar from a bounded sample of its labelled texts.
 
-    The ``passages_per_language`` distinct texts of least hash each give one passage, from a place
+    Up to ``passages_per_language`` distinct texts of low hash each give one passage, from a place
     that the hash picks. Rows without a language or a letter teach nothing, copies count once, and
     no rows give a model that determines nothing. Over ``max_languages`` raise ``ValueError``.
     """
@@ -119,16 +120,21 @@ def fit_languages(
     passages = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", draw.alias("draw"), F.substring("text", place, F.lit(passage_chars)).alias("passage")
     )
-    # Spark applies the limit on the rank before the shuffle too, so a dominant language is no burden.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = passages.distinct().withColumn("rank", rank).where(F.col("rank") <= passages_per_language)
+    # Each task keeps only the least hash of every slot, so neither a dominant language nor a much
+    # copied text adds to the shuffle.
+    slot = F.pmod("draw", F.lit(_SLOTS_PER_PASSAGE * passages_per_language))
+    drawn = passages.groupBy("lang", slot).agg(F.min(F.struct("draw", "passage")).alias("least"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("least"))
+    chosen = drawn.select("lang", "least.passage", rank.alias("rank")).where(
+        f"rank <= {passages_per_language:d}"
+    )
     joined = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
     names, samples = joined.orderBy("lang").limit(max_languages + 1).toArrow().columns
     if len(names) > max_languages:
         raise ValueError(f"column {lang} has more than {max_languages} languages")
     data, offsets = _letters(Texts(samples.combine_chunks()))
-    references = [b" " + part.tobytes() for part in np.split(data, offsets[1:-1])]
-    return LanguageModel(dict(zip(names.to_pylist(), references)))
+    exemplars = [b" " + part.tobytes() for part in np.split(data, offsets[1:-1])]
+    return LanguageModel(dict(zip(names.to_pylist(), exemplars)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:

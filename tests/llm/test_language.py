@@ -18,21 +18,21 @@ from tests.llm.corpus import DOCS, prose
 SYLLABLES = {"aa": "ta ri mo su", "bb": "rat imo us ot", "cc": "при вет ми р"}
 
 
-def phrases_by_hand(text: str, reference: str) -> int:
+def phrases_by_hand(text: str, exemplar: str) -> int:
     count = start = 0
     for end in range(1, len(text) + 1):
-        if text[start:end] not in reference or end % STRETCH == 0 or end == len(text):
+        if text[start:end] not in exemplar or end % STRETCH == 0 or end == len(text):
             count, start = count + 1, end
     return count
 
 
 @settings(deadline=None, database=None)
 @given(st.text("ab", min_size=1), st.lists(st.text("abc")), st.integers(1, 200))
-def test_the_automaton_finds_the_longest_matches(reference, texts, repeats):
+def test_the_automaton_finds_the_longest_matches(exemplar, texts, repeats):
     texts = [text * repeats for text in texts]
     data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), offsets_of(list(map(len, texts)))
-    counts = LanguageModel({"x": reference.encode()}).phrase_counts(data, offsets)
-    assert counts[:, 0].tolist() == [phrases_by_hand(text, reference) for text in texts]
+    counts = LanguageModel({"x": exemplar.encode()}).phrase_counts(data, offsets)
+    assert counts[:, 0].tolist() == [phrases_by_hand(text, exemplar) for text in texts]
 
 
 def test_whole_texts_are_judged_and_unknown_ones_rejected(frame):
@@ -41,15 +41,24 @@ def test_whole_texts_are_judged_and_unknown_ones_rejected(frame):
     def say(lang: str, words: int) -> str:
         return " ".join(prose(rng, words, SYLLABLES[lang]))
 
-    examples = [(lang, say(lang, 60)) for lang, count in (("aa", 400), ("bb", 10), ("cc", 10)) for _ in range(count)]
+    examples = [
+        (lang, say(lang, 60)) for lang, count in (("aa", 400), ("bb", 10), ("cc", 10)) for _ in range(count)
+    ]
     labelled = frame("lang string, text string", *examples, (None, "zzz"), ("dd", None), ("ee", "12"))
     model = fit_languages(labelled)
-    assert model.references == fit_languages(labelled.repartition(3)).references
-    assert list(model.references) == list(SYLLABLES)
+    assert model.exemplars == fit_languages(labelled.repartition(3)).exemplars
+    assert list(model.exemplars) == list(SYLLABLES)
     with pytest.raises(ValueError, match="more than 2"):
         fit_languages(labelled, max_languages=2)
 
-    texts = [say("aa", 20), say("cc", 20).upper(), f"{say('aa', 5_000)} {say('bb', 20_000)}", None, "1 + 2", "ξένη " * 30]
+    texts = [
+        say("aa", 20),
+        say("cc", 20).upper(),
+        f"{say('aa', 5_000)} {say('bb', 20_000)}",
+        None,
+        "1 + 2",
+        "ξένη " * 30,
+    ]
     found = identify_languages(frame(DOCS, *enumerate(texts)), model)
     assert bag(found.where(is_accepted()).select("doc_id", "lang_pred")) == bag(enumerate(["aa", "cc", "bb"]))
     assert bag(found.where(is_accepted(["bb"])).select("doc_id")) == bag([(2,)])
@@ -57,13 +66,17 @@ def test_whole_texts_are_judged_and_unknown_ones_rejected(frame):
 
 
 def test_the_first_of_tied_languages_wins():
-    found = LanguageModel({"aa": b" same words ", "bb": b" same words "}).predict(pa.array(["same words " * 20]))
+    found = LanguageModel({"aa": b" same words ", "bb": b" same words "}).predict(
+        pa.array(["same words " * 20])
+    )
     assert (found["lang_pred"][0].as_py(), found["score"][0]) == ("aa", pytest.approx(0.5))
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in records(sample_dir, "documents")}
     result = queries.language_id(spark, sample_dir).collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in result)
+    assert all(
+        row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in result
+    )
     right = [row.lang_pred == truth[row.doc_id] for row in result if row.held_out]
     assert len(result) == len(truth) and sum(right) >= 0.99 * len(right)
