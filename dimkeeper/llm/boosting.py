@@ -44,11 +44,8 @@ class BoostedTrees:
             errors, curvatures = labels - chances, chances * (1 - chances)
             nodes = np.zeros(count, np.int64)
             for level in (1 << step for step in range(depth)):
-                places = (cells + (nodes * width * BINS)[:, None]).ravel()
-                error, curvature = (
-                    np.bincount(places, values.repeat(width), level * width * BINS).reshape(level, width, BINS).cumsum(2)
-                    for values in (errors, curvatures)
-                )
+                places = cells + (nodes * width * BINS)[:, None]
+                error, curvature = (_sums_up_to(places, values, level) for values in (errors, curvatures))
                 gains = error**2 / (curvature + penalty)
                 gains += (error[..., -1:] - error) ** 2 / (curvature[..., -1:] - curvature + penalty)
                 # The last bin sends everything left, and so wins where no split gains anything.
@@ -90,13 +87,20 @@ class Isotonic:
                 first, _, more_ones, more = pools.pop()
                 ones, count = ones + more_ones, count + more
             pools.append((first, score, ones, count))
-        points = {end: ones / count for first, last, ones, count in pools for end in (first, last)} or {0.0: 0.0}
-        return cls(np.array(list(points)), np.array(list(points.values())))
+        points = {end: ones / count for first, last, ones, count in pools for end in (first, last)}
+        return cls(*np.array(list(points.items()) or [(0.0, 0.0)]).T)
 
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         return np.interp(scores, self.scores, self.chances)
 
 
+def _sums_up_to(places: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
+    """Per node, feature and bin: the sum of ``values`` over the rows in that bin or a lower one."""
+    width = places.shape[1]
+    histograms = np.bincount(places.ravel(), values.repeat(width), nodes * width * BINS)
+    return histograms.reshape(nodes, width, BINS).cumsum(axis=2)
+
+
 def _cuts(values: np.ndarray) -> np.ndarray:
     """``BINS`` ascending thresholds, halfway between evenly chosen distinct values; the last is infinite."""
     distinct = np.unique(values)

@@ -54,7 +54,9 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
     ``numpy.frombuffer``) and ``decoded``.
     """
     schema = "n_tokens long, token_bytes binary, decoded string"
-    return with_computed(docs, partial(_round_trip, vocabulary), [text_of(text)], schema, ENCODING_SLICE_BYTES)
+    return with_computed(
+        docs, partial(_round_trip, vocabulary), [text_of(text)], schema, ENCODING_SLICE_BYTES
+    )
 
 
 class Codec:
@@ -85,8 +87,8 @@ class Codec:
 
     def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
         joined = " ".join(fragments)
-        has_new_character = "Cn" in map(unicodedata.category, set(joined))
-        split = self._split_with_care if has_new_character or self._added_pattern.search(joined) else PIECE.findall
+        needs_care = self._added_pattern.search(joined) or "Cn" in map(unicodedata.category, set(joined))
+        split = self._split_with_care if needs_care else PIECE.findall
         by_fragment = pa.array(map(split, fragments), pa.list_(pa.large_string()), size=len(fragments))
         pieces = by_fragment.values.dictionary_encode()
         by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
@@ -96,7 +98,10 @@ class Codec:
         """Keep special tokens whole, and class recent characters by the library's Unicode version."""
         pieces = []
         for part in self._added_pattern.split(fragment):
-            pieces += [part] if part in self._added else [piece for piece, _ in self._splitter.pre_tokenize_str(part)]
+            if part in self._added:
+                pieces.append(part)
+            else:
+                pieces += [piece for piece, _ in self._splitter.pre_tokenize_str(part)]
         return pieces
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
@@ -104,7 +109,9 @@ class Codec:
         merged = to_lists(*self._merges.apply(self._byte_ids[data], offsets))
         for content, number in self._added.items():
             if (place := pieces.index(content).as_py()) >= 0:
-                merged = pa.concat_arrays([merged[:place], pa.array([[number]], merged.type), merged[place + 1 :]])
+                merged = pa.concat_arrays(
+                    [merged[:place], pa.array([[number]], merged.type), merged[place + 1 :]]
+                )
         return merged
 
 

@@ -131,9 +131,8 @@ def _tiles(nodes: DataFrame, block: int, scratch: Scratch) -> DataFrame:
         join_on(members, broadcast_if_few(shared), ["bucket"], "inner")
         .join(nodes, "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(
-            {"low": F.least(own, "partner"), "high": F.greatest(own, "partner"), "is_high": own > F.col("partner")}
-        )
+        .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
+        .withColumn("is_high", own > F.col("partner"))
         .drop("count", "partner")
     )
 

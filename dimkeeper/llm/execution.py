@@ -24,8 +24,7 @@ from dimkeeper.sources.scratch import Scratch
 
 # Working arrays are some tens of times the size of their text, and this much keeps them in cache.
 SLICE_BYTES = 1 << 20
-# Rows of a few numbers each: about 100 MB as a hash table.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -59,7 +58,8 @@ def with_computed(
         parts = []
         for part in slices(arrays, slice_bytes):
             found = shared.value(*part)
-            parts.append(pa.StructArray.from_arrays([_typed(found[f.name], f.type) for f in fields], fields=fields))
+            typed = [_typed(found[field.name], field.type) for field in fields]
+            parts.append(pa.StructArray.from_arrays(typed, fields=fields))
         return pa.concat_arrays(parts or [pa.array([], pa.struct(fields))])
 
     # Called nondeterministic, so that a filter on one of the results does not get its own evaluation.
@@ -94,7 +94,9 @@ def summed_table(rows: DataFrame, add_to: Callable[..., None], shape: tuple[int,
 
 
 def map_batches(
-    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a step that uses this package."""
     _supply_package(rows.sparkSession)
@@ -138,9 +140,9 @@ def slices(arrays: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterat
         yield [array.slice(start, end - start) for array in arrays]
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Narrow, cheaply counted ``rows``, marked for broadcast if there are few enough of them."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, row_bytes: int = 32) -> DataFrame:
+    """Cheaply counted ``rows`` of a fixed width, marked for broadcast if there are few enough of them."""
+    return F.broadcast(rows) if rows.count() * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def unused_name(rows: DataFrame, name: str = "working") -> str:

@@ -53,7 +53,9 @@ class Vocabulary:
         # Tokens spell a printable Latin-1 byte as itself, and the others as U+0100 onwards.
         hidden = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
         spelling = dict(enumerate(hidden, start=0x100))
-        tokens = {n: token.translate(spelling).encode("latin-1") for token, n in settings["model"]["vocab"].items()}
+        tokens = {
+            n: token.translate(spelling).encode("latin-1") for token, n in settings["model"]["vocab"].items()
+        }
         tokens |= {added["id"]: added["content"].encode() for added in settings["added_tokens"]}
         return pa.array([tokens.get(n, b"") for n in range(max(tokens) + 1)], pa.large_binary())
 
@@ -95,7 +97,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     variants = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
     return (
         model.get("type") == "BPE"
@@ -104,8 +106,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            added["single_word"] or added["lstrip"] or added["rstrip"] or any(map(str.isspace, added["content"]))
-            for added in settings["added_tokens"]
-        )
+        and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(character.isspace() for token in added for character in token["content"])
     )

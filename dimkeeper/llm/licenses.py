@@ -98,14 +98,10 @@ class LicenseIndex:
             found = [self._aligned(template, hashes[own], offset) for _, template, offset in candidates]
             start, end = texts.offsets[owner : owner + 2]
             characters = start + np.flatnonzero(texts.data[start:end] & 0xC0 != 0x80)
-            matches[owner] = [
-                (
-                    self._licenses[match.template],
-                    match.coverage,
-                    *characters.searchsorted([words.starts[own][match.first_word], words.ends[own][match.last_word]]),
-                )
-                for match in _without_overlaps(list(filter(None, found)), words.counts[owner])
-            ]
+            for match in _without_overlaps(list(filter(None, found)), words.counts[owner]):
+                span = words.starts[own][match.first_word], words.ends[own][match.last_word]
+                name = self._licenses[match.template]
+                matches[owner].append((name, match.coverage, *characters.searchsorted(span)))
         return {"matches": matches}
 
     def _candidates(self, words: Spans, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -118,8 +114,8 @@ class LicenseIndex:
         order = np.argsort(votes)
         tally = votes[order]
         distinct = order[run_offsets(tally)[:-1]]
-        near = tally.searchsorted(votes[distinct] + self._band + 1) - tally.searchsorted(votes[distinct] - self._band)
-        chosen = distinct[near >= self._needed[templates[distinct]]]
+        first, end = tally.searchsorted(votes[distinct] + [[-self._band], [self._band + 1]])
+        chosen = distinct[end - first >= self._needed[templates[distinct]]]
         return zip(owners[chosen].tolist(), templates[chosen].tolist(), offsets[chosen].tolist())
 
     def _aligned(self, template: int, hashes: np.ndarray, offset: int) -> _Match | None:

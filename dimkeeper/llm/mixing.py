@@ -66,8 +66,12 @@ class Mix:
         scratch = Scratch.for_session(docs.sparkSession)
         rows = docs.select(column(id_column).alias("id"), *self._identity, text_of(text).alias("text"))
         self._sizes = scratch.keep(with_computed(rows, _count_words, ["text"], "size long").drop("text"))
-        totals = self._sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-        listed = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+        totals = self._sizes.groupBy("source").agg(
+            F.sum("size").alias("source_size"), F.count("*").alias("rows")
+        )
+        listed = weights.where("weight > 0").groupBy("source").agg(
+            F.sum("weight").cast("double").alias("weight")
+        )
         sources = lookup(totals, listed, ["source"]).fillna(0.0, "weight")
         sources = scratch.keep(sources.withColumn("stratum", F.monotonically_increasing_id()))
         self.sources = sources.withColumn("target", _target(sources, share, max_copies))

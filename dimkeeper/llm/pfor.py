@@ -54,7 +54,9 @@ def pack(values: np.ndarray, percentile: float = 90) -> bytes:
         (exceptions % BLOCK).astype(np.uint8),
         upper.ravel()[exceptions].astype(upper_type),
     )
-    return b"".join([_HEADER.pack(_MAGIC, len(values), upper_type.itemsize), *(part.tobytes() for part in sections)])
+    return b"".join(
+        [_HEADER.pack(_MAGIC, len(values), upper_type.itemsize), *(part.tobytes() for part in sections)]
+    )
 
 
 def unpack(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -74,14 +76,16 @@ def unpack(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
     index = index[first : math.ceil((wanted.start + len(wanted)) / BLOCK) + 1]
     widths = np.diff(index["plane"])
     planes = np.zeros((len(widths), widths.max(initial=0), _PLANE_BYTES), np.uint8)
-    planes[np.arange(planes.shape[1]) < widths[:, None]] = stored.reshape(-1, _PLANE_BYTES)[_covered(index["plane"])]
+    stored = stored.reshape(-1, _PLANE_BYTES)[_covered(index["plane"])]
+    planes[np.arange(planes.shape[1]) < widths[:, None]] = stored
     blocks = np.zeros((len(widths), BLOCK), np.uint32)
     for bit in reversed(range(planes.shape[1])):
         blocks += blocks
         blocks |= np.unpackbits(planes[:, bit], axis=1)
 
     patched, listed = owners_of(np.diff(index["exception"])), _covered(index["exception"])
-    blocks[patched, slots[listed]] |= upper.view(f"<u{upper_bytes}")[listed].astype(np.uint32) << widths[patched]
+    upper = upper.view(f"<u{upper_bytes}")[listed].astype(np.uint32)
+    blocks[patched, slots[listed]] |= upper << widths[patched]
     blocks += index["minimum"][:-1, None]
     return blocks.ravel()[skipped : skipped + len(wanted)]
 

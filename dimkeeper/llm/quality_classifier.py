@@ -72,7 +72,8 @@ def learn_word_vectors(
     docs: DataFrame, *, bucket_bits: int = 15, dimensions: int = 64, text: str = "text"
 ) -> WordVectors:
     """Random indexing over all of ``docs``. Without any text, the vectors are merely random."""
-    contexts = summed_table(docs.select(text_of(text)), _add_contexts, (1 << bucket_bits, dimensions))
+    texts = docs.select(text_of(text).alias("text"))
+    contexts = summed_table(texts, _add_contexts, (1 << bucket_bits, dimensions))
     # What all contexts share only says which tokens are common.
     common = _unit(contexts.sum(axis=0))
     contexts = _unit(contexts - np.outer(contexts @ common, common))

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import column
@@ -44,26 +44,26 @@ class LikelihoodRatio:
 
 def fit_likelihood_ratio(
     docs: DataFrame,
-    trusted_ids: DataFrame,
+    trusted: DataFrame | Column,
     *,
     bucket_bits: int = 16,
     smoothing: float = 50.0,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> LikelihoodRatio:
-    """Count the n-grams of all ``docs``, and of all those whose id is in ``trusted_ids``.
+    """Count the n-grams of all ``docs``, and of all the trusted ones among them.
 
+    ``trusted`` is a table of their ids or a condition on their columns, which needs no join.
     Both multinomials get the same uniform share, worth ``smoothing`` trusted n-grams per bucket.
     Rare n-grams then weigh little, so a text is not held against itself for being in the corpus
     only, and without trusted text every log ratio is zero. Null ids are not trusted, an id that is
     listed twice counts once, and a repeated document counts each time.
     """
-    trusted = trusted_ids.select(column(id_column).alias("id"), F.lit(1).alias("trusted")).distinct()
-    marked = (
-        docs.select(column(id_column).alias("id"), text_of(text).alias("text"))
-        .join(broadcast_if_few(trusted), "id", "left")
-        .select("text", F.coalesce("trusted", F.lit(0)))
-    )
+    if isinstance(trusted, DataFrame):
+        listed = trusted.select(column(id_column).alias("id"), F.lit(True).alias("listed")).distinct()
+        docs = docs.select(column(id_column).alias("id"), column(text).alias("text"))
+        docs, text, trusted = docs.join(broadcast_if_few(listed), "id", "left"), "text", F.col("listed")
+    marked = docs.select(text_of(text).alias("text"), trusted.eqNullSafe(True).cast("int").alias("trusted"))
     counts = summed_table(marked, _count_ngrams, (1 << bucket_bits, 2))
     in_corpus, in_trusted = counts.sum(axis=1), counts[:, 1]
     expected = in_corpus * (in_trusted.sum() / max(in_corpus.sum(), 1))
@@ -95,7 +95,9 @@ def apply_quality_rules(
     measured = with_computed(docs, partial(_measure, model), [text_of(text)], _MEASURES)
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
+    return measured.withColumns(
+        {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
+    )
 
 
 def _ngram_buckets(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:

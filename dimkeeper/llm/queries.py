@@ -92,7 +92,8 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files in the shared folder, and list the documents found in them."""
     path = Scratch.for_session(spark).new_path()
     write_token_files(read(spark, data_dir, "documents"), path, Vocabulary.read(), END_OF_DOCUMENT)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+    checksum = F.crc32("token_bytes").alias("ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own) AS shingle
+        concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own)
+            AS shingle
     FROM listed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY row_number() OVER own <= greatest(n - 3, 1)
 ), sizes AS (
@@ -151,7 +153,8 @@ FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, size
 SIMILAR_VECTOR_GROUPS_SQL = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
     WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.98

@@ -12,7 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dimkeeper.llm import setsketch
-from dimkeeper.llm.arrays import GOLDEN, distinct_lists, from_binaries, mix, offsets_of, reduce_lists, to_binaries, to_lists
+from dimkeeper.llm.arrays import (
+    GOLDEN,
+    distinct_lists,
+    from_binaries,
+    mix,
+    offsets_of,
+    reduce_lists,
+    to_binaries,
+    to_lists,
+)
 from dimkeeper.llm.execution import Columns
 from dimkeeper.llm.texts import Texts
 
@@ -66,9 +75,13 @@ class Similarity:
             "registers": to_binaries(registers.ravel(), self.registers * rows),
         }
 
-    def estimate(self, first: pa.Array, first_size: pa.Array, second: pa.Array, second_size: pa.Array) -> Columns:
+    def estimate(
+        self, first: pa.Array, first_size: pa.Array, second: pa.Array, second_size: pa.Array
+    ) -> Columns:
         """Whether two sketches leave it ``plausible`` that their texts are alike."""
-        sketches = [from_binaries(side)[0].view("<u2").reshape(-1, self.registers) for side in (first, second)]
+        sketches = [
+            from_binaries(side)[0].view("<u2").reshape(-1, self.registers) for side in (first, second)
+        ]
         estimates = setsketch.estimate_jaccard(*sketches, first_size.to_numpy(), second_size.to_numpy())
         error = max(math.sqrt(self.threshold * (1 - self.threshold) / self.registers), 1 / self.registers)
         return {"plausible": estimates >= self.threshold - _DOUBT * error}

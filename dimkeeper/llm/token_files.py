@@ -57,19 +57,21 @@ def write_token_files(
     spark = docs.sparkSession
     rows = docs.select(column(id_column).alias("id"), F.coalesce(text_of(text), F.lit("")).alias("text"))
     order = F.col("id").asc_nulls_last(), F.col("tie")
-    ordered = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _segments(batches, _encoder(shared.value), end_id, percentile)
 
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"shard long, offset long, n_tokens long, ids array<{id_type}>, lengths array<long>, packed binary"
-    segments = map_batches(ordered.drop("tie"), pack, schema)
+    listing = f"ids array<{id_type}>, lengths array<long>"
+    schema = f"shard long, offset long, n_tokens long, {listing}, packed binary"
+    segments = map_batches(ranged.sortWithinPartitions(*order).drop("tie"), pack, schema)
     segments.write.options(**_WRITER_OPTIONS).parquet(f"{path}/segments")
 
     # One row per writing task, so a single window over them is small.
-    shards = spark.read.schema(schema).parquet(f"{path}/segments").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    written = spark.read.schema(schema).parquet(f"{path}/segments")
+    shards = written.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     shards.select("shard", start.alias("shard_start")).write.parquet(f"{path}/shards")
 
@@ -81,9 +83,13 @@ def read_token_files(spark: SparkSession, path: str, *, id_column: str = "doc_id
     """
     shards = broadcast_if_few(spark.read.parquet(f"{path}/shards"))
     segments = spark.read.parquet(f"{path}/segments").join(shards, "shard")
-    placed = segments.select((F.col("shard_start") + F.col("offset")).alias("start"), "ids", "lengths", "packed")
+    placed = segments.select(
+        (F.col("shard_start") + F.col("offset")).alias("start"), "ids", "lengths", "packed"
+    )
     id_type = placed.schema["ids"].dataType.elementType.simpleString()
-    documents = map_batches(placed, _documents, f"id {id_type}, start long, n_tokens long, token_bytes binary")
+    documents = map_batches(
+        placed, _documents, f"id {id_type}, start long, n_tokens long, token_bytes binary"
+    )
     return documents.withColumnRenamed("id", id_column)
 
 
@@ -112,13 +118,14 @@ def _segments(
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, ids, lengths, packed in zip(*batch.columns):
+            tokens = pfor.unpack(packed.as_py()).astype("<u4")
             offsets = offsets_of(lengths.values.to_numpy())
             yield pa.record_batch(
                 {
                     "id": ids.values,
                     "start": start.as_py() + offsets[:-1],
                     "n_tokens": lengths.values,
-                    "token_bytes": to_binaries(pfor.unpack(packed.as_py()).astype("<u4"), offsets).cast(pa.binary()),
+                    "token_bytes": to_binaries(tokens, offsets).cast(pa.binary()),
                 }
             )
 

@@ -57,7 +57,9 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.keep(labelled_sample(docs, labels, label, max_examples, id_column, text))
         *by_fold, lexicon = _lexicons(sample, word_hashes(known_insults), max_terms)
-        described = with_computed(sample, partial(_fold_features, by_fold), ["text", "fold"], "features array<float>")
+        described = with_computed(
+            sample, partial(_fold_features, by_fold), ["text", "fold"], "features array<float>"
+        )
         examples = Examples.collect(described, len(FEATURES), max_examples)
 
     unseen_margins = np.zeros(len(examples.labels))
@@ -85,7 +87,9 @@ def _lexicons(sample: DataFrame, known: np.ndarray, max_terms: int) -> list[Lexi
     uses = with_computed(sample, distinct_terms, ["text"], "terms array<long>")
     uses = uses.select(F.explode("terms").alias("term"), "label", "fold")
     parts = [F.col("fold") != fold for fold in range(FOLDS + 1)]
-    weights = [_weight(F.count_if(part & (F.col("label") == 1)), F.count_if(part), base_rate) for part in parts]
+    weights = [
+        _weight(F.count_if(part & (F.col("label") == 1)), F.count_if(part), base_rate) for part in parts
+    ]
     weighed = uses.groupBy("term").agg(F.array(*weights).alias("weights"))
     best = F.array_max("weights")
     table = weighed.where(best >= _MIN_WEIGHT).orderBy(best.desc(), "term").limit(max_terms).toArrow()

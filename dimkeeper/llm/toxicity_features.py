@@ -30,7 +30,8 @@ _IS_DISGUISE = bytes(value in b"@$!*" for value in range(256))
 
 _TERM_KINDS = ["word", *[f"stem_{length}" for length in STEM_BYTES]]
 FEATURES = [
-    *[f"{kind}_{figure}_{tier}" for kind in _TERM_KINDS for tier in WEIGHT_TIERS for figure in ("hits", "density")],
+    *[f"{kind}_hits_{tier}" for kind in _TERM_KINDS for tier in WEIGHT_TIERS],
+    *[f"{kind}_density_{tier}" for kind in _TERM_KINDS for tier in WEIGHT_TIERS],
     *[f"{kind}_top_weight" for kind in _TERM_KINDS],
     "second_person_density",
     "second_person_proximity",
@@ -49,9 +50,10 @@ class Words:
 
     def __init__(self, texts: Texts) -> None:
         self.in_word = texts.having(ALPHANUMERIC)
-        signs = texts.runs(translated(texts.data, _IS_DISGUISE).view(bool))
+        is_sign = translated(texts.data, _IS_DISGUISE).view(bool)
+        signs = texts.runs(is_sign)
         inner = self.in_word[signs.starts - 1] & self.in_word[signs.ends]
-        self.in_word[translated(texts.data, _IS_DISGUISE).view(bool)] = inner.repeat(signs.ends - signs.starts)
+        self.in_word[is_sign] = inner.repeat(signs.ends - signs.starts)
         self.spans = texts.runs(self.in_word)
         self.data = translated(texts.lowered(), _LOOK_ALIKES)
 
@@ -84,7 +86,9 @@ def word_hashes(words: Iterable[str]) -> np.ndarray:
 
 def distinct_terms(strings: pa.Array) -> Columns:
     words = Words(Texts(strings))
-    terms, offsets = distinct_lists(np.column_stack(words.terms()).ravel(), words.spans.offsets * len(_TERM_KINDS))
+    terms, offsets = distinct_lists(
+        np.column_stack(words.terms()).ravel(), words.spans.offsets * len(_TERM_KINDS)
+    )
     return {"terms": to_lists(terms.view(np.int64), offsets)}
 
 
@@ -94,7 +98,9 @@ def features(strings: pa.Array, lexicon: Lexicon) -> np.ndarray:
     words = Words(texts)
     spans, word_count = words.spans, np.maximum(words.spans.counts, 1)
 
-    def total(places: np.ndarray, values: np.ndarray | None = None, operation: np.ufunc = np.add) -> np.ndarray:
+    def total(
+        places: np.ndarray, values: np.ndarray | None = None, operation: np.ufunc = np.add
+    ) -> np.ndarray:
         offsets = np.searchsorted(places, spans.offsets)
         return np.diff(offsets) if values is None else reduce_lists(values, offsets, operation)
 
@@ -141,5 +147,6 @@ def _closeness(places: np.ndarray, addressed: np.ndarray, owners: np.ndarray) ->
     closeness = np.zeros(len(places))
     for distance in range(NEARBY_WORDS, 0, -1):
         for other in (places - distance, places + distance):
-            closeness[np.isin(other, addressed) & (owners.take(other, mode="clip") == owners[places])] = 1 / distance
+            same_text = owners.take(other, mode="clip") == owners[places]
+            closeness[same_text & np.isin(other, addressed)] = 1 / distance
     return closeness

@@ -25,7 +25,9 @@ def labelled_sample(
     or label are passed over. Copies of a text are one example, labelled 1 if any of them is.
     """
     texts = docs.select(column(id_column).alias("id"), F.coalesce(text_of(text), F.lit("")).alias("text"))
-    marks = labels.select(column(id_column).alias("id"), column(label).cast("boolean").cast("int").alias("label"))
+    marks = labels.select(
+        column(id_column).alias("id"), column(label).cast("boolean").cast("int").alias("label")
+    )
     present = marks.dropna().distinct().join(texts.select("id"), "id", "left_semi")
     chosen = present.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
     return (

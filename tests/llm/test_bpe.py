@@ -99,4 +99,6 @@ def test_the_job_gives_the_digests_of_the_library(spark, sample_dir, library):
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
         return row["doc_id"], len(ids), *[hashlib.sha256(content).hexdigest() for content in contents]
 
-    assert bag(queries.bpe_round_trip(spark, sample_dir)) == bag(map(digests, records(sample_dir, "documents")))
+    assert bag(queries.bpe_round_trip(spark, sample_dir)) == bag(
+        map(digests, records(sample_dir, "documents"))
+    )

@@ -47,7 +47,8 @@ def test_the_temperature_undoes_overconfidence():
 def test_features_see_through_disguises_and_stop_at_the_end_of_a_text():
     texts = pa.array(["YOU utter n1tw!t!!", "you", "nitwit is sooo", None])
     rows = [dict(zip(FEATURES, row)) for row in features(texts, Lexicon(word_hashes(["Nitwit"]), np.ones(1)))]
-    assert rows[0]["word_density_0.75"] == rows[0]["shouted_word_rate"] == rows[0]["disguised_word_rate"] == np.float32(1 / 3)
+    for name in ("word_density_0.75", "shouted_word_rate", "disguised_word_rate"):
+        assert rows[0][name] == pytest.approx(1 / 3)
     assert [row["second_person_proximity"] for row in rows] == [0.5, 0, 0, 0]
     assert [row["disguised_hits"] for row in rows] == [1, 0, 0, 0]
     assert rows[2]["stretched_letter_rate"] > 0 and not any(rows[3].values())
@@ -59,8 +60,17 @@ def test_insults_are_learned_from_labels_and_found_anywhere_in_a_text(frame):
     def text(length: int, insults: int) -> str:
         return " ".join(prose(rng, length) + rng.choices(["grobnik", "zwoddle", "plonx"], k=insults))
 
-    examples = frame(LABELLED, *[(n, text(rng.randint(5, 400), 3 * (n % 6 == 0)), int(n % 6 == 0)) for n in range(400)])
-    unseen = [text(50, 3), text(3_000, 40), f"{text(30, 0)} GR0BNIK pl0nx zw0ddl3", text(50, 0), text(30_000, 0), None]
+    examples = frame(
+        LABELLED, *[(n, text(rng.randint(5, 400), 3 * (n % 6 == 0)), int(n % 6 == 0)) for n in range(400)]
+    )
+    unseen = [
+        text(50, 3),
+        text(3_000, 40),
+        f"{text(30, 0)} GR0BNIK pl0nx zw0ddl3",
+        text(50, 0),
+        text(30_000, 0),
+        None,
+    ]
     scored = score_toxicity(frame(DOCS, *enumerate(unseen)), fit_toxicity(examples, examples, label="label"))
     assert bag(scored.where("score >= 0.5").select("doc_id")) == bag([(0,), (1,), (2,)])
 
@@ -72,7 +82,9 @@ def test_without_labels_nothing_is_toxic_and_quality_is_open(frame):
 
 
 def test_words_used_alike_point_alike_however_the_corpus_is_partitioned(frame):
-    docs = frame(DOCS, *enumerate(["the cat sleeps", "the dog sleeps", "buy gold now", "one two three four"] * 20))
+    docs = frame(
+        DOCS, *enumerate(["the cat sleeps", "the dog sleeps", "buy gold now", "one two three four"] * 20)
+    )
     vectors = learn_word_vectors(docs)
     assert (vectors.table == learn_word_vectors(docs.repartition(3)).table).all()
     cat, dog, gold = vectors.pooled(pa.array(["cat", "dog", "gold"]))[:, :64]
@@ -90,14 +102,21 @@ def test_a_long_text_is_pooled_the_same_in_pieces(monkeypatch):
 def test_the_sample_is_bounded_and_has_only_labelled_documents_that_exist(frame):
     docs = frame(DOCS, *[(n, f"text {n}") for n in range(100)])
     labels = frame("doc_id long, label int", *[(n, [0, 1, None][n % 3]) for n in range(1_000)])
-    first, second = (bag(labelled_sample(rows, labels, "label", 20, "doc_id", "text")) for rows in (docs, docs.repartition(3)))
+    first, second = (
+        bag(labelled_sample(rows, labels, "label", 20, "doc_id", "text"))
+        for rows in (docs, docs.repartition(3))
+    )
     assert first == second and len(first) == 20 and {row[1] for row in first} == {0, 1}
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "accuracy"), [(queries.toxicity, "toxic", 0.94), (queries.quality_classifier, "quality", 0.97)]
+    ("job", "label", "accuracy"), [
+        (queries.toxicity, "toxic", 0.94), (queries.quality_classifier, "quality", 0.97)
+    ]
 )
-def test_jobs_are_accurate_on_held_out_labels_and_never_see_them(spark, sample_dir, tmp_path, job, label, accuracy):
+def test_jobs_are_accurate_on_held_out_labels_and_never_see_them(
+    spark, sample_dir, tmp_path, job, label, accuracy
+):
     labels = records(sample_dir, "labels")
     truth = {row["doc_id"]: row[label] for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}
     result = job(spark, sample_dir).collect()
@@ -106,5 +125,8 @@ def test_jobs_are_accurate_on_held_out_labels_and_never_see_them(spark, sample_d
 
     flipped = [row | {label: 1 - row[label]} if row["doc_id"] in truth else row for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]),
+        tmp_path / "documents.parquet",
+    )
     assert bag(job(spark, str(tmp_path))) == bag(result)

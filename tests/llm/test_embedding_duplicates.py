@@ -20,7 +20,8 @@ def clustered_vectors() -> np.ndarray:
     rng = np.random.default_rng(0)
     cloud = np.ones(32) + 0.16 * rng.standard_normal((150, 32))
     chain = rng.standard_normal(32) + np.cumsum(0.1 * rng.standard_normal((60, 32)), axis=0)
-    return np.vstack([cloud, chain, cloud[:1].repeat(40, axis=0), rng.standard_normal((100, 32))]).astype(np.float32)
+    copies, strangers = cloud[:1].repeat(40, axis=0), rng.standard_normal((100, 32))
+    return np.vstack([cloud, chain, copies, strangers]).astype(np.float32)
 
 
 def test_links_agree_with_all_cosines_when_buckets_are_cut_into_tiles(frame):
@@ -40,7 +41,9 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(frame):
     lonely.append(([48.999, -9, -3, -3], 1))
     close = [(100, unit, 1), (100, unit, 1), (None, [2.0**1000, 0, 0, 0], 1), (102, [49.0, 9, 3, 3], 1)]
     rows = frame(VECTORS, *[(n, *row) for n, row in enumerate(lonely)], *close)
-    found = find_similar_vectors(rows.withColumns(dict.fromkeys(["id", "group", "kept"], F.lit(0))), within="label")
+    found = find_similar_vectors(
+        rows.withColumns(dict.fromkeys(["id", "group", "kept"], F.lit(0))), within="label"
+    )
     expected = [(n, 0, n, True) for n in range(len(lonely))] + [(n, 3, 100, n == 100) for n, _, _ in close]
     assert bag(found) == bag(expected)
 
@@ -52,7 +55,10 @@ def test_no_rows_give_no_rows(frame):
 def test_the_job_gives_the_types_and_rows_of_its_sql(spark, tmp_path):
     vectors = clustered_vectors()
     ids = np.arange(len(vectors))
-    pq.write_table(pa.table({"vec_id": ids, "embedding": list(vectors), "label": ids % 2}), tmp_path / "embeddings.parquet")
+    pq.write_table(
+        pa.table({"vec_id": ids, "embedding": list(vectors), "label": ids % 2}),
+        tmp_path / "embeddings.parquet",
+    )
     result = queries.embedding_near_dedup(spark, str(tmp_path))
     types, rows = run_sql(str(tmp_path), queries.SIMILAR_VECTOR_GROUPS_SQL)
     assert (result.dtypes, bag(result)) == (types, bag(rows))

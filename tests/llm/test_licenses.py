@@ -29,7 +29,8 @@ def scanned(text: str) -> list[tuple]:
 def test_every_window_has_its_least_hash_among_the_fingerprints(hashes, window):
     chosen = winnow(np.array(hashes), window)
     for start in range(max(len(hashes) - window + 1, 1)):
-        assert min(hashes[at] for at in chosen if start <= at < start + window) == min(hashes[start : start + window])
+        inside = [hashes[at] for at in chosen if start <= at < start + window]
+        assert min(inside) == min(hashes[start : start + window])
 
 
 @settings(deadline=None, database=None)
@@ -55,7 +56,9 @@ def test_each_template_is_told_from_its_look_alikes_and_located(template):
 
 def test_an_altered_notice_is_found_with_its_coverage():
     words = edited(random.Random(0), DEFAULT_TEMPLATES[0].text.split(), 8)
-    [(name, coverage, _, _)] = scanned(" ".join([*words[:30], "by", "the", "made", "up", "firm", *words[33:]]))
+    [(name, coverage, _, _)] = scanned(
+        " ".join([*words[:30], "by", "the", "made", "up", "firm", *words[33:]])
+    )
     assert name == "MIT" and 0.8 < coverage < 0.9
     assert scanned(" ".join(words[:40])) == scanned("Released under the Homemade License") == []
 
@@ -64,7 +67,8 @@ def test_notices_at_both_ends_of_a_long_text_and_own_templates(frame):
     notice = "house rules apply here"
     text = " ".join([notice, *prose(random.Random(0), 300_000), notice, notice])
     [row] = scan_licenses(frame(DOCS, (1, text)), [Template("House", notice)]).collect()
-    assert row.licenses == ["House"] and [text[match.start : match.end] for match in row.matches] == [notice] * 3
+    assert row.licenses == ["House"]
+    assert [text[match.start : match.end] for match in row.matches] == [notice] * 3
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(frame(DOCS), [Template("Short", "two words")])
 

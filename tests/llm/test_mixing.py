@@ -22,7 +22,9 @@ def targets_by_hand(sizes: Counter) -> dict:
     capped = {}
     while True:
         level = Fraction(sizes.total() - sum(capped.values()), sum(weights[s] for s in sizes.keys() - capped))
-        if not (over := {s: 3 * sizes[s] for s in sizes.keys() - capped if level * weights[s] > 3 * sizes[s]}):
+        if not (
+            over := {s: 3 * sizes[s] for s in sizes.keys() - capped if level * weights[s] > 3 * sizes[s]}
+        ):
             return {source: float(capped.get(source, level * weights[source])) for source in sizes}
         capped |= over
 
@@ -42,10 +44,14 @@ def check_plan(plan: list, docs: list[tuple]) -> None:
 
 
 def test_pairing_keeps_every_sum_and_every_chance():
-    capacity, chances, trials = np.array([9_000, 1_000, 4_000, 2_000, 5_000]), [0.2, 0.9, 0.5, 0.3, 0.7], 20_000
+    capacity, chances, trials = np.array([9_000, 1_000, 4_000, 2_000, 5_000]), [
+        0.2, 0.9, 0.5, 0.3, 0.7
+    ], 20_000
     mass = (capacity * chances).astype(int)
     offsets = np.arange(trials + 1) * 5
-    settled = settle_pairs(np.tile(mass, trials), np.tile(capacity, trials), np.arange(5 * trials), offsets).reshape(-1, 5)
+    settled = settle_pairs(
+        np.tile(mass, trials), np.tile(capacity, trials), np.arange(5 * trials), offsets
+    ).reshape(-1, 5)
     assert (settled.sum(axis=1) == mass.sum()).all()
     assert ((settled > 0) & (settled < capacity)).sum(axis=1).max() == 1
     assert (settled / capacity).mean(axis=0) == pytest.approx(chances, abs=0.012)
@@ -55,9 +61,13 @@ def test_a_deep_tree_meets_capped_targets_whatever_the_partitioning(frame):
     rng = random.Random(0)
     counts = {"a": 3, "B": 900, "é": 100, "😀": 40, "￮": 200, None: 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [*[(n, "w " * rng.randrange(60), source) for n, source in enumerate(sources)], (-1, None, "wordless")]
+    rows = [
+        *[(n, "w " * rng.randrange(60), source) for n, source in enumerate(sources)], (-1, None, "wordless")
+    ]
     docs = frame(SOURCED, *rows)
-    mix, again = (Mix(part, cyclic_weights(part, [5, 2, 1]), fan_in=12) for part in (docs, docs.repartition(5)))
+    mix, again = (
+        Mix(part, cyclic_weights(part, [5, 2, 1]), fan_in=12) for part in (docs, docs.repartition(5))
+    )
     plan = mix.plan().collect()
     check_plan(plan, rows)
     assert bag(again.plan()) == bag(plan)
@@ -67,7 +77,9 @@ def test_a_deep_tree_meets_capped_targets_whatever_the_partitioning(frame):
 
 def test_odd_rows_unlisted_sources_and_clashing_columns(frame):
     rows = [*[(*row, None) for row in ODD_ROWS], (80, "long " * 400_000, "unlisted")]
-    docs = frame(SOURCED, *rows).withColumns(dict.fromkeys(["key", "row", "copies", "size", "a.b"], F.lit("mine")))
+    docs = frame(SOURCED, *rows).withColumns(
+        dict.fromkeys(["key", "row", "copies", "size", "a.b"], F.lit("mine"))
+    )
     mix = Mix(docs, frame("source string, weight double", (None, 1.0), ("absent", 9.0), ("unlisted", None)))
     expected = [(doc_id, 3 if words_of(text) and source is None else 0) for doc_id, text, source in rows]
     assert bag(mix.plan().select("doc_id", "copies")) == bag(expected)

@@ -37,7 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
 
 def test_every_stage_takes_odd_rows_and_leaves_clashing_columns_alone(spark, frame, unlabelled_dir):
     rng = random.Random(0)
-    sound = [(n, " ".join(prose(rng, 200_000 if n == 100 else 50)), "xx", "web", None) for n in range(100, 120)]
+    sound = [
+        (n, " ".join(prose(rng, 200_000 if n == 100 else 50)), "xx", "web", None) for n in range(100, 120)
+    ]
     rows = [*sound, sound[1], *[(*row, None, None, None) for row in ODD_ROWS]]
     docs = frame(DOCUMENTS, *rows).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     *results, tokens = (stage(spark, docs, unlabelled_dir) for _, stage in corpus_pipeline.STAGES)

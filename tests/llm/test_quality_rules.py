@@ -25,7 +25,9 @@ def counts_by_hand(text: str | None) -> tuple:
 def test_counts_agree_with_counting_by_hand(frame):
     rng = random.Random(0)
     at_the_limit = " ".join(["same"] * 9 + [f"w{n}" for n in range(21)])
-    texts = [*ODD_TEXTS, at_the_limit, *("".join(rng.choices("aab  \n", k=rng.randrange(900))) for _ in range(200))]
+    texts = [
+        *ODD_TEXTS, at_the_limit, *("".join(rng.choices("aab  \n", k=rng.randrange(900))) for _ in range(200))
+    ]
     docs = frame(DOCS, *enumerate(texts))
     judged = apply_quality_rules(docs, fit_likelihood_ratio(docs, frame(DOCS)))
     assert bag(judged.select(*COUNTS)) == bag([(n, *counts_by_hand(text)) for n, text in enumerate(texts)])
@@ -37,15 +39,21 @@ def test_text_unlike_the_trusted_goes_however_the_corpus_is_partitioned(frame):
     texts = [(" | " if n % 5 == 0 else " ").join(prose(rng, 100)) for n in range(300)]
     docs = frame(DOCS, *enumerate(texts))
     trusted = docs.where("doc_id % 5 = 1")
-    model = fit_likelihood_ratio(docs, trusted)
-    assert (model.log_ratios == fit_likelihood_ratio(docs.repartition(5), trusted.union(trusted)).log_ratios).all()
-    assert bag(apply_quality_rules(docs, model).select("doc_id", "kept")) == bag([(n, n % 5 > 0) for n in range(300)])
+    model = fit_likelihood_ratio(docs, docs.doc_id % 5 == 1)
+    assert (
+        model.log_ratios == fit_likelihood_ratio(docs.repartition(5), trusted.union(trusted)).log_ratios
+    ).all()
+    assert bag(apply_quality_rules(docs, model).select("doc_id", "kept")) == bag(
+        [(n, n % 5 > 0) for n in range(300)]
+    )
 
 
 def test_the_job_counts_exactly_and_keeps_unlabelled_prose(spark, sample_dir):
     result = queries.quality_rules(spark, sample_dir).collect()
     texts = {row["doc_id"]: row["text"] for row in records(sample_dir, "documents")}
-    assert bag([row[: len(COUNTS)] for row in result]) == bag([(n, *counts_by_hand(t)) for n, t in texts.items()])
+    assert bag([row[: len(COUNTS)] for row in result]) == bag(
+        [(n, *counts_by_hand(t)) for n, t in texts.items()]
+    )
     passed = [row for row in result if not row.base_failed]
     plain = [row.kept for row in passed if row.n_symbols == 0]
     cluttered = [row.kept for row in passed if row.n_symbols > row.n_words / 3]

@@ -58,7 +58,8 @@ def test_a_damaged_segment_is_refused():
 def test_odd_rows_are_stored_in_id_order_and_can_be_read_without_spark(spark, frame, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = [*ODD_ROWS, (-5, "a long text " * 300_000), (9, "one<|endoftext|> more 　 ")][::-1]
-    docs, path = frame(DOCS, *rows).withColumns(dict.fromkeys(["id", "tie", "start"], F.lit(0))), f"{tmp_path}/tokens"
+    docs = frame(DOCS, *rows).withColumns(dict.fromkeys(["id", "tie", "start"], F.lit(0)))
+    path = f"{tmp_path}/tokens"
     write_token_files(docs, path, Vocabulary.read(), 70_000)
     stored = read_token_files(spark, path).orderBy("start").toArrow().to_pydict()
     ids, texts = zip(*rows)
@@ -67,7 +68,7 @@ def test_odd_rows_are_stored_in_id_order_and_can_be_read_without_spark(spark, fr
     assert stored["start"] == [0, *accumulate(stored["n_tokens"])][:-1]
 
     files = sorted(tmp_path.glob("tokens/segments/*.parquet"))
-    stream = [pfor.unpack(packed).tobytes() for file in files for packed in pq.read_table(file)["packed"].to_pylist()]
+    stream = [pfor.unpack(packed).tobytes() for packed in pq.read_table(files)["packed"].to_pylist()]
     assert len(files) > 1 and b"".join(stream) == b"".join(stored["token_bytes"])
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(docs, path, Vocabulary.read(), 2)
