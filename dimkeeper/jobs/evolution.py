@@ -94,14 +94,19 @@ def pseudonymize_tables(spark: SparkSession, data_dir: str, secret: str = "demo-
     The default secret is for trying this out; it protects nothing.
     """
     personal = {name: name for name in ("id", "first_name", "email")}
-    plans = {"person_dim": (personal, PERSON), "person_feed": (personal, None), "claims": ({"person_id": "id"}, None)}
+    plans = {
+        "person_dim": (personal, PERSON),
+        "person_feed": (personal, None),
+        "claims": ({"person_id": "id"}, None),
+    }
     copies = {
         name: PseudonymizedCopy(read(spark, data_dir, name), kinds, new_table(spark, name), dimension)
         for name, (kinds, dimension) in plans.items()
     }
     publish_pseudonymized(copies.values(), secret)
+    as_in_feed = {"claim_id": "row_id", "person_id": "id"}
     listings = [
-        copy.target.read().withColumnsRenamed({"claim_id": "row_id", "person_id": "id"}).withColumn("source", F.lit(name))
+        copy.target.read().withColumnsRenamed(as_in_feed).withColumn("source", F.lit(name))
         for name, copy in copies.items()
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), listings)

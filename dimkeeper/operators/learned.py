@@ -94,8 +94,12 @@ class LearnedTagger:
 
     def __call__(self, rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
         split = rows.withColumn("__tokens", tokenize(column(text)))
-        tagged = F.zip_with("__tokens", "__labels", lambda token, n: F.struct(token.alias("token_text"), *_tags(n)))
-        return self._labelled(split, split.columns, F.col("__tokens")).select(*columns(rows.columns), tagged.alias(TAGGED))
+        tagged = F.zip_with(
+            "__tokens", "__labels", lambda token, n: F.struct(token.alias("token_text"), *_tags(n))
+        )
+        return self._labelled(split, split.columns, F.col("__tokens")).select(
+            *columns(rows.columns), tagged.alias(TAGGED)
+        )
 
     def _labelled(self, rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
         """Add ``__labels``, each token's place in ``LABELS``. A text is scored within its row."""
@@ -222,7 +226,9 @@ def _terms(position: Column) -> list[Column]:
 
 def _described(rows: DataFrame, carried: Sequence[str], tokens: Column) -> DataFrame:
     """One row per token with its ``pos`` and the hashes of its features in ``__terms``."""
-    exploded = _with_words(rows, carried, tokens).select("*", F.posexplode_outer("__words").alias("pos", "__word"))
+    exploded = _with_words(rows, carried, tokens).select(
+        "*", F.posexplode_outer("__words").alias("pos", "__word")
+    )
     terms = F.array(*_terms(F.col("pos"))).alias("__terms")
     return exploded.where(F.col("pos").isNotNull()).select(*columns(carried), "pos", terms)
 

@@ -16,7 +16,9 @@ _SPANS = "array<struct<start:int,length:int,ent_type:string,ent_iob:string>>"
 def entry_of(phrase: Column, ent_type: Column) -> Column:
     """A phrase as the matcher takes it: with its type, its first word and its number of tokens."""
     parts = tokenize(phrase)
-    fields = {"phrase": phrase, "ent_type": ent_type, "first": F.rtrim(F.get(parts, 0)), "length": F.size(parts)}
+    fields = {
+        "phrase": phrase, "ent_type": ent_type, "first": F.rtrim(F.get(parts, 0)), "length": F.size(parts)
+    }
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
@@ -50,7 +52,9 @@ class Matcher:
             """As ``to_pylist``, with structs as tuples and null as empty, but several times quicker."""
             values, bounds = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
             if pa.types.is_struct(values.type):
-                items = list(zip(*[field.to_numpy(zero_copy_only=False).tolist() for field in values.flatten()]))
+                items = list(
+                    zip(*[field.to_numpy(zero_copy_only=False).tolist() for field in values.flatten()])
+                )
             else:
                 items = values.to_numpy(zero_copy_only=False).tolist()
             return [items[start:end] for start, end in zip([0, *bounds], bounds)]
@@ -60,13 +64,17 @@ class Matcher:
                 spans_in(row, *(shared.value.get(name) or indexed(own)))
                 for row, name, own in zip(plain(tokens), names.to_pylist(), plain(own_entries))
             ]
-            fields = {"start": pa.int32(), "length": pa.int32(), "ent_type": pa.string(), "ent_iob": pa.string()}
+            fields = {
+                "start": pa.int32(), "length": pa.int32(), "ent_type": pa.string(), "ent_iob": pa.string()
+            }
             return pa.array(spans, pa.list_(pa.struct(fields)))
 
         by_name = defaultdict(list)
         for name, *entry in zip(*lists.select("list", "entry.*").toArrow().to_pydict().values()):
             by_name[name].append(entry)
-        shared = lists.sparkSession.sparkContext.broadcast({n: indexed(found) for n, found in by_name.items()})
+        shared = lists.sparkSession.sparkContext.broadcast(
+            {n: indexed(found) for n, found in by_name.items()}
+        )
         self._match = F.arrow_udf(match, _SPANS)
         self._no_entries = F.lit(None).cast(f"array<{lists.schema['entry'].dataType.simpleString()}>")
 

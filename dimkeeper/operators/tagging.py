@@ -86,7 +86,8 @@ def own_name_tagger(names: DataFrame, owner: Sequence[str], broadcast_bytes: int
     many names are broadcast instead or, beyond ``broadcast_bytes``, all names are found by joins.
     """
     listed = names.select(*columns(owner), "phrase", F.lit(PERSON).alias("ent_type")).distinct()
-    much_named = listed.groupBy(*columns(owner)).agg(F.count("*").alias("__names")).where(f"__names > {NAMES_PER_ROW}")
+    counts = listed.groupBy(*columns(owner)).agg(F.count("*").alias("__names"))
+    much_named = counts.where(f"__names > {NAMES_PER_ROW}")
     long_lists, short_lists = (join_on(listed, much_named, owner, how) for how in ("left_semi", "left_anti"))
 
     def find(rows: DataFrame, ids: Sequence[str], tokens: Column) -> DataFrame:
@@ -115,7 +116,10 @@ def names_of(history: DataFrame, keys: Sequence[str], name: str, owner: Sequence
 
 
 def _tagged_by_join(
-    rows: DataFrame, ids: Sequence[str], text: str, find: Callable[[DataFrame, Sequence[str], Column], DataFrame]
+    rows: DataFrame,
+    ids: Sequence[str],
+    text: str,
+    find: Callable[[DataFrame, Sequence[str], Column], DataFrame],
 ) -> DataFrame:
     """Tag by ``find(rows, ids, tokens)``, which gives mentions as ``ids, start, length, ent_type``.
 

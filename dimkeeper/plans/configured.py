@@ -133,7 +133,9 @@ class ConfiguredLoad:
         for target, table in tables.items():
             if settings := recorded_settings(table):
                 found = settings.dimension
-                keys, homes, names = map(settings.as_in_source, (found.keys, found.partition_by, found.columns))
+                keys, homes, names = map(
+                    settings.as_in_source, (found.keys, found.partition_by, found.columns)
+                )
                 rows.append((target, (settings.scd_type, keys, homes, sorted(names))))
         return literal_frame(self._spark, rows, f"target string, settings {SETTINGS_TYPE}")
 

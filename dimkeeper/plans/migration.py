@@ -77,7 +77,9 @@ def fill_added_columns(table: Table, versions: DataFrame, dimension: Dimension,
 
     def completed(rows: DataFrame) -> DataFrame:
         """``__fits`` marks the open rows that differ from their offer only in what is not known yet."""
-        offered = lookup(rows, offers, dimension.keys).withColumn("__stored", F.struct(*columns(rows.columns)))
+        offered = lookup(rows, offers, dimension.keys).withColumn(
+            "__stored", F.struct(*columns(rows.columns))
+        )
         guesses = {
             name: F.when(F.array_contains("__unknown", name), F.col("__offer")[name]).otherwise(column(name))
             for name in dimension.payload
@@ -120,7 +122,9 @@ def migrate_type1(table: Table, wanted: Dimension) -> None:
 
         number = next(n for n in count(1) if not table.beside(f"before_{n}").exists())
         displaced = rows.exceptAll(rebuilt.read().select(*columns(rows.columns)))
-        quarantine = table.beside("displaced").store(displaced.withColumn("__migration", F.lit(number)), ["__migration"])
+        quarantine = table.beside("displaced").store(
+            displaced.withColumn("__migration", F.lit(number)), ["__migration"]
+        )
         former = table.beside(f"before_{number}")
         record_copy(rebuilt, quarantine, former, inherit_from=table)
         table.rename(former)

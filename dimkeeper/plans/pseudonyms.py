@@ -31,7 +31,9 @@ class PseudonymizedCopy:
     dimension: Dimension | None = None
 
     def with_pseudonyms(self, secret: str) -> DataFrame:
-        rows = self.rows.withColumns({n: pseudonym(column(n), kind, secret) for n, kind in self.kinds.items()})
+        rows = self.rows.withColumns(
+            {n: pseudonym(column(n), kind, secret) for n, kind in self.kinds.items()}
+        )
         if self.dimension:
             parts = {KEY_DIGEST: self.dimension.keys, RECORD_DIGEST: self.dimension.payload}
             return rows.withColumns({name: digest(rows, part) for name, part in parts.items()})

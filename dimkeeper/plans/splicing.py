@@ -94,7 +94,9 @@ class SplicedHistory:
         def from_start_on(rows: DataFrame, day: str, days_before: int) -> DataFrame:
             """The first filter reaches the scan; the second is each key's own."""
             recent = rows.where(F.col(day) >= F.date_sub(oldest, days_before))
-            return join_on(recent, starts, dimension.keys, "inner").where(F.col(day) >= F.date_sub(since, days_before))
+            return join_on(recent, starts, dimension.keys, "inner").where(
+                F.col(day) >= F.date_sub(since, days_before)
+            )
 
         before = from_start_on(stored, END, 1)
         standing = before.where(F.col(START) < since).select(*columns(dimension.columns), START)

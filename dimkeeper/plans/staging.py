@@ -56,7 +56,12 @@ def _sniffed(delivery: Delivery) -> Delivery:
 
 def _stage(deliveries: Sequence[Delivery], staging: Table) -> None:
     layouts = [
-        (file.landing_id, file.path, file.field_sep, with_unnamed_numbered(file.header_line.split(file.field_sep)))
+        (
+            file.landing_id,
+            file.path,
+            file.field_sep,
+            with_unnamed_numbered(file.header_line.split(file.field_sep)),
+        )
         for file in deliveries
     ]
     described = literal_frame(staging.spark, layouts, _FILES)
@@ -64,7 +69,9 @@ def _stage(deliveries: Sequence[Delivery], staging: Table) -> None:
     with Scratch(staging.spark) as scratch:
         parsed = ParsedFiles(deliveries, scratch)
         parsed.quarantine(staging.beside("badly_quoted"))
-        records = parsed.field_lists().join(described, "landing_id").select("landing_id", "column_names", values)
+        records = parsed.field_lists().join(described, "landing_id").select(
+            "landing_id", "column_names", values
+        )
         publish(
             Change(staged_files_table(staging), described.coalesce(1)),
             Change(staging, records),

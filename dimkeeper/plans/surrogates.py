@@ -63,8 +63,12 @@ class VersionKeys:
             *[f"version.{quoted(name)}" for name in (START, *self.dimension.payload)],
         )
         # An erasure can leave two versions alike.
-        numbers = self.table.read().groupBy(*columns(self._identity)).agg(F.min(VERSION_KEY).alias(VERSION_KEY))
-        return lookup(found, numbers, self._identity).select("__asked.*", VERSION_KEY).fillna({VERSION_KEY: NO_VERSION})
+        numbers = self.table.read().groupBy(*columns(self._identity)).agg(
+            F.min(VERSION_KEY).alias(VERSION_KEY)
+        )
+        return lookup(found, numbers, self._identity).select("__asked.*", VERSION_KEY).fillna(
+            {VERSION_KEY: NO_VERSION}
+        )
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,9 @@ class Delivery:
         parts = tuple(part for root in roots or [self.path] for part in files.readable_files(spark, root))
         headers = (_header(spark, unquote(part)) for part in parts)
         line, end = next((header for header in headers if header[0]), (b"", b""))
-        return replace(self, header_line=line.decode(errors="replace"), parts=parts, cr_ends_lines=end == b"\r")
+        return replace(
+            self, header_line=line.decode(errors="replace"), parts=parts, cr_ends_lines=end == b"\r"
+        )
 
 
 def read_headers(spark: SparkSession, deliveries: Iterable[Delivery]) -> list[Delivery]:

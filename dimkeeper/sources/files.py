@@ -37,7 +37,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def readable_files(spark: SparkSession, path: str) -> list[str]:
-    """The URIs of the files at or under ``path`` that Spark reads: not empty, and not named ``_*`` or ``.*``."""
+    """The URIs of the files at or under ``path``, but for empty and hidden ones, which Spark skips."""
     system, location = locate(spark, path)
 
     def walk(status) -> Iterator[str]:

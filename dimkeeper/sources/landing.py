@@ -86,7 +86,9 @@ def path_in(inbox: str, delivery: Delivery) -> str:
     return "/".join([inbox, *folders])
 
 
-def restore_files(listing: DataFrame, lines: DataFrame, folder: str, line_end: str = "\r\n") -> list[Delivery]:
+def restore_files(
+    listing: DataFrame, lines: DataFrame, folder: str, line_end: str = "\r\n"
+) -> list[Delivery]:
     """Write archived lines out as headed files again, in a new folder, and return them in landing order.
 
     ``listing`` has one row per file: ``landing_id, file_path, load_date, field_sep, header_line``.
@@ -125,7 +127,9 @@ def _registered(
     spark = register.spark
     offered = literal_frame(spark, versions.items(), VERSION)
     stored = register.create(literal_frame(spark, [], _REGISTER).schema).read()
-    known = {row.path: (row.landing_id, row.load_date) for row in stored.join(offered, offered.columns).collect()}
+    known = {
+        row.path: (row.landing_id, row.load_date) for row in stored.join(offered, offered.columns).collect()
+    }
     last_id = stored.agg(F.max("landing_id")).collect()[0][0] or 0
 
     unknown = [path for path in versions if path not in known]

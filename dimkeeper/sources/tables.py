@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dimkeeper.errors import LoadRefused
-from dimkeeper.functions.columns import column, columns, quoted
+from dimkeeper.functions.columns import column, columns
 from dimkeeper.operators.projections import align_to_target
 from dimkeeper.sources import files
 from dimkeeper.sources.partitions import (
@@ -160,7 +160,9 @@ class Table:
         """The ids of the partitions that the catalog lists."""
         if not self.partition_by:
             return {WHOLE_TABLE}
-        return {id_of_folder(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()}
+        return {
+            id_of_folder(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()
+        }
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The ids of the partitions that ``rows`` fall in: never more than a catalog must list."""
@@ -289,5 +291,7 @@ class Table:
 
 def _assignments(notes: Mapping[str, object]) -> str:
     """In hex, because Spark hides a property whose value contains a word such as "url" or "token"."""
-    kept = {key: json.dumps(value, separators=(",", ":")) for key, value in notes.items() if value is not None}
+    kept = {
+        key: json.dumps(value, separators=(",", ":")) for key, value in notes.items() if value is not None
+    }
     return ", ".join(f"'dimkeeper.{key}' = '0x{text.encode().hex()}'" for key, text in kept.items())

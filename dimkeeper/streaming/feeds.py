@@ -25,7 +25,11 @@ from dimkeeper.streaming.portions import Portion, for_each_portion
 
 
 def upsert_type1(
-    stream: DataFrame, table: Table, dimension: Dimension, order: Sequence[str], key_buckets: int | None = None
+    stream: DataFrame,
+    table: Table,
+    dimension: Dimension,
+    order: Sequence[str],
+    key_buckets: int | None = None,
 ) -> DataStreamWriter:
     """Keep each key's greatest row by ``order``, which is stored so that a late row cannot win.
 
@@ -41,7 +45,9 @@ def upsert_type1(
         finish_pending(table)
         stored = buckets.read(table, portion.rows)
         # Each winner notes where the row that it replaces lies, which spares a second search.
-        newer = portion.scratch.keep(newer_rows(portion.rows, stored, keys, order, table.partition_by or keys))
+        newer = portion.scratch.keep(
+            newer_rows(portion.rows, stored, keys, order, table.partition_by or keys)
+        )
         partitions = table.partitions_of(newer.where("__stored IS NOT NULL").select("__stored.*"))
         staying = join_on(table.read(partitions), newer, keys, "left_anti")
         incoming = buckets.assign(add_digests(newer.drop("__stored"), dimension))

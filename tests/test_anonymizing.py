@@ -83,7 +83,9 @@ def test_texts_that_share_an_id_or_have_none_are_masked_each_on_its_own(frame, t
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_own_names_are_found_however_many_a_person_has(frame, broadcast_bytes):
-    names = frame("who int, phrase string", (1, "Joss"), (1, "Joss Day"), *[(2, f"Mika{n}") for n in range(100)])
+    names = frame(
+        "who int, phrase string", (1, "Joss"), (1, "Joss Day"), *[(2, f"Mika{n}") for n in range(100)]
+    )
     rows = frame(f"{TEXTS}, who int", *[(None, "Joss Day, Mika7", who) for who in (1, 2, 3, None)])
     masked = anonymize(rows, ["id"], "text", own_name_tagger(names, ["who"], broadcast_bytes)).drop("id")
     unchanged = [(who, "Joss Day, Mika7") for who in (3, None)]
@@ -139,7 +141,9 @@ def test_the_target_holds_only_ids_and_masked_text_after_any_number_of_runs(fram
 def test_only_new_and_changed_texts_are_masked_again(frame, entries, table):
     def load(placeholder: str, *revisions: tuple) -> None:
         rows, tagger = frame(f"{TEXTS}, saved int", *revisions), gazetteer_tagger(Gazetteer(entries))
-        anonymize_latest(rows, ["id"], ["saved"], "text", tagger, table, Masking({"PERSON": placeholder}), secret=SECRET)
+        anonymize_latest(
+            rows, ["id"], ["saved"], "text", tagger, table, Masking({"PERSON": placeholder}), secret=SECRET
+        )
 
     load("first", (1, "Joss", 1), (2, "Joss", 1), (3, "Joss", 5), (4, "Joss", 1), (5, None, 1))
     load("second", (1, "Joss", 2), (2, "Mika", 2), (3, "Mika", 2), (4, None, 2), (5, "null", 2))

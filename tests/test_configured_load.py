@@ -111,7 +111,9 @@ def test_columns_of_any_name_load_under_names_that_a_table_can_hold(load, write)
     values = ["1", "F", "a", "b", "c", "d", "e", "f"]
     load.load_paths([write("people.csv", ",".join(names), ",".join(values))], DAY)
     [again] = load.load_paths([write("people.csv", ",".join(names[::-1]), ",".join(values[::-1]))], LATER)
-    stored = load.targets()["crm.personal"].read().select("primarykey", "recordhash", "start_date", "source_start_date")
+    stored = load.targets()["crm.personal"].read().select(
+        "primarykey", "recordhash", "start_date", "source_start_date"
+    )
     assert again.status == "merge"
     assert bag(stored) == bag([(sha("1"), sha(*values[1:]), DAY, "c")])
 
@@ -130,7 +132,9 @@ def test_a_file_that_was_rolled_back_loads_again(load, write):
 
 def test_a_config_of_any_length_is_read_in_order(write, workspace):
     entries = [f"{n},other{n}.csv,1,crm,other,id," for n in range(120_000)]
-    config = write("loads.csv", CONFIG.splitlines()[0], *entries, "1,a.csv,1,crm,first,id,", "2,a.csv,1,crm,second,id,")
+    config = write(
+        "loads.csv", CONFIG.splitlines()[0], *entries, "1,a.csv,1,crm,first,id,", "2,a.csv,1,crm,second,id,"
+    )
     [file] = ConfiguredLoad(config, workspace).plan_paths([write("a.csv", "id")])
     assert file.target == "crm.first"
 

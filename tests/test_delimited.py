@@ -99,7 +99,9 @@ def test_a_part_with_another_header_is_an_error(spark, tmp_path):
         read_delimited(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("text", ["id,v\r1,a\r2,b", "\n \t\r\nid,v\n1,a\n2,b\n", "\ufeff\rid,v\r1,a\r\n2,b\n"])
+@pytest.mark.parametrize(
+    "text", ["id,v\r1,a\r2,b", "\n \t\r\nid,v\n1,a\n2,b\n", "\ufeff\rid,v\r1,a\r\n2,b\n"]
+)
 def test_any_line_ends_and_leading_blank_lines_are_read(spark, tmp_path, text):
     (tmp_path / "f.csv").write_bytes(text.encode())
     rows = read_delimited(spark, str(tmp_path / "f.csv"))
@@ -110,7 +112,9 @@ def test_a_pattern_reads_its_matches_and_unnamed_columns_are_numbered(spark, tmp
     for name in ("a.csv", "b.csv", "c.txt"):
         (tmp_path / name).write_text(f"id,,\n{name},1,2\n")
     rows = read_delimited(spark, f"{tmp_path}/*.csv")
-    assert (rows.columns, bag(rows)) == (["id", "_c1", "_c2"], bag([("a.csv", "1", "2"), ("b.csv", "1", "2")]))
+    assert (rows.columns, bag(rows)) == (
+        ["id", "_c1", "_c2"], bag([("a.csv", "1", "2"), ("b.csv", "1", "2")])
+    )
     with pytest.raises(FileNotFoundError):
         read_delimited(spark, f"{tmp_path}/*.dat")
 
@@ -118,7 +122,9 @@ def test_a_pattern_reads_its_matches_and_unnamed_columns_are_numbered(spark, tmp
 def test_many_files_are_read_in_one_scan(spark, scratch, tmp_path):
     for n in range(100):
         (tmp_path / f"é {n}.csv").write_text(f"n\n{n}\n")
-    deliveries = read_headers(spark, [Delivery(n, f"{tmp_path}/é {n}.csv", date(2024, 1, 1), ",") for n in range(100)])
+    deliveries = read_headers(
+        spark, [Delivery(n, f"{tmp_path}/é {n}.csv", date(2024, 1, 1), ",") for n in range(100)]
+    )
     assert plan_of(delivered_lines(spark, deliveries)).count("FileScan text") == 1
     records = ParsedFiles(deliveries, scratch).records(["n"])
     assert bag(records) == bag([(str(n), n, date(2024, 1, 1), 2) for n in range(100)])
@@ -127,7 +133,9 @@ def test_many_files_are_read_in_one_scan(spark, scratch, tmp_path):
 def test_sparse_line_ids_give_no_extra_parts(frame, tmp_path):
     files = "landing_id long, file_path string, load_date date, field_sep string, header_line string"
     listing = frame(files, (1, "a", date(2024, 1, 1), ",", "n"), (2, "b", date(2024, 1, 1), ",", "empty"))
-    lines = frame("landing_id long, line_id long, line_text string", *[(1, -n * 10**12, str(n)) for n in range(50)])
+    lines = frame(
+        "landing_id long, line_id long, line_text string", *[(1, -n * 10**12, str(n)) for n in range(50)]
+    )
     restore_files(listing, lines, f"{tmp_path}/files")
     restored = [path.read_text().split() for path in sorted(tmp_path.rglob("*.txt"))]
     assert restored == [["n", *map(str, range(49, -1, -1))], ["empty"]]
@@ -142,5 +150,7 @@ def test_files_of_unknown_shape_are_staged_once(table, tmp_path):
         stage_matching_files(f"{tmp_path}/*.txt", table)
     names = ["k", "_c1", "k"]
     assert bag(table.read()) == bag([(1, names, ["1", "2", None]), (1, names, ["3", "4", "5"])])
-    assert bag(staged_files_table(table).read().drop("path")) == bag([(1, "|", names), (2, ",", ["x", "y\tz"])])
+    assert bag(staged_files_table(table).read().drop("path")) == bag(
+        [(1, "|", names), (2, ",", ["x", "y\tz"])]
+    )
     assert bag(table.beside("badly_quoted").read()) == bag([(4, '"7', 1)])

@@ -1,4 +1,7 @@
-"""Added columns, migrations, surrogate keys and pseudonyms. All names and secrets are made up for the tests."""
+"""Added columns, migrations, surrogate keys and pseudonyms.
+
+All names and secrets are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -69,7 +72,9 @@ def test_an_added_column_is_refused_then_filled_then_tracked(load, table):
 @pytest.mark.parametrize(("step", "call"), [("adopt", 1), ("rename", 1), ("rename", 2)])
 def test_a_migration_that_is_stopped_anywhere_loses_nothing(frame, table, step, call):
     old, new = Dimension(["k"], ["a", "p"], ["p"]), Dimension(["a"], ["k", "p"], ["a"])
-    feed = Feed.single(frame("k string, a string, p string", ("1", "x", "p"), ("2", "x", "q"), ("3", "", "q")))
+    feed = Feed.single(
+        frame("k string, a string, p string", ("1", "x", "p"), ("2", "x", "q"), ("3", "", "q"))
+    )
     load_type1(table, feed, old)
     with interrupted(Table, step, call=call):
         migrate_type1(table, new)
@@ -79,7 +84,9 @@ def test_a_migration_that_is_stopped_anywhere_loses_nothing(frame, table, step,
     migrated = data_files(table)
     migrate_type1(table, new)
     assert data_files(table) == migrated and all(name.startswith("a=") for name in migrated)
-    assert bag(table.read().select("a", "k", "primarykey")) == bag([("x", "2", sha("x")), (None, "3", sha(None))])
+    assert bag(table.read().select("a", "k", "primarykey")) == bag(
+        [("x", "2", sha("x")), (None, "3", sha(None))]
+    )
     assert bag(table.beside("displaced").read().select("k")) == bag([("1",)])
 
     with pytest.raises(SettingsMismatch):
@@ -92,7 +99,9 @@ def test_a_migration_that_is_stopped_anywhere_loses_nothing(frame, table, step,
 def test_facts_follow_their_versions_and_keys_never_change(load, frame, table):
     load(NARROW, 1, ("1", "x", "p"))
     facts = FactTable(table.beside("facts"), VersionKeys(table, NARROW), ["n"], ["who"], "at")
-    rows = frame("n int, who string, at date", (1, "1", day(2)), (2, "1", day(9)), (2, "1", day(9)), (3, None, None))
+    rows = frame(
+        "n int, who string, at date", (1, "1", day(2)), (2, "1", day(9)), (2, "1", day(9)), (3, None, None)
+    )
 
     def pointers() -> list[tuple]:
         return sorted(map(tuple, facts.table.read().select("n", FIRST_KEY, VERSION_KEY).collect()))
@@ -110,7 +119,9 @@ def test_facts_follow_their_versions_and_keys_never_change(load, frame, table):
 
 def test_claim_keys_stand_for_the_versions_that_sql_finds(spark, data_dir):
     facts = evolution.claims_fact_refresh(spark, data_dir).collect()
-    expected = {row[0]: row[1:] for row in run_sql(data_dir, evolution.CLAIM_VERSIONS_BEFORE_AND_AFTER_SQL)[1]}
+    expected = {
+        row[0]: row[1:] for row in run_sql(data_dir, evolution.CLAIM_VERSIONS_BEFORE_AND_AFTER_SQL)[1]
+    }
     assert len(facts) == len(expected)
     meanings = {(0, "[null,null,null,null,null]")}
     for fact in facts:
@@ -134,13 +145,17 @@ def test_pseudonyms_agree_across_the_three_copies(spark, data_dir):
     for source in ("person_dim", "person_feed", "claims"):
         for row in records(data_dir, source):
             row |= {"id": row["person_id"], "row_id": row["claim_id"]} if source == "claims" else {}
-            key, *payload = *[pseudonym(kind, row.get(kind)) for kind in ("id", "first_name", "email")], row.get("gender")
+            key, name, email = (pseudonym(kind, row.get(kind)) for kind in ("id", "first_name", "email"))
+            payload = name, email, row.get("gender")
             digests = (sha(key), sha(*payload)) if source == "person_dim" else (None, None)
-            expected.append((source, row.get("row_id"), key, *payload, *digests, row.get("start_date"), row.get("end_date")))
+            period = row.get("start_date"), row.get("end_date")
+            expected.append((source, row.get("row_id"), key, *payload, *digests, *period))
     assert bag(evolution.pseudonymize_tables(spark, data_dir, "other")) == bag(expected)
 
 
 def test_old_digests_are_never_published(frame, table):
     with pytest.raises(ColumnMismatch, match="digests"):
-        publish_pseudonymized([PseudonymizedCopy(frame("k string, primarykey string"), {"k": "k"}, table)], "secret")
+        publish_pseudonymized(
+            [PseudonymizedCopy(frame("k string, primarykey string"), {"k": "k"}, table)], "secret"
+        )
     assert not table.exists()

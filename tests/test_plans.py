@@ -119,10 +119,13 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, sample_dir, job):
 
 def test_notes_are_tagged_in_the_stage_that_reads_them(spark, sample_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    notes, tagger = spark.read.parquet(f"{sample_dir}/case_notes.parquet"), texts.listed_phrase_tagger(spark, sample_dir)
+    notes, tagger = spark.read.parquet(f"{sample_dir}/case_notes.parquet"), texts.listed_phrase_tagger(
+        spark, sample_dir
+    )
     for step in (anonymize, tagged_token_rows):
         plan = plan_of(step(notes, ["note_id"], "note_text", tagger))
-        assert [plan.count(node) for node in ("FileScan", "regexp_extract_all", "EvalPython", "Exchange")] == [1, 1, 1, 0]
+        assert [plan.count(node) for node in ("FileScan", "regexp_extract_all", "EvalPython")] == [1, 1, 1]
+        assert "Exchange" not in plan
 
 
 def test_a_snapshot_pushes_its_day_into_the_scan_and_shuffles_once(spark, sample_dir, settings):

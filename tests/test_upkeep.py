@@ -91,11 +91,15 @@ def test_erasure_reaches_the_quarantine(frame, table):
 def test_erasure_reaches_archives_repaired_copies_and_deltas(frame, stored, workspace):
     archive, repaired, changes = (workspace.table("other", name) for name in ("old", "repaired", "changes"))
     upkeep.write_repaired(stored, NAMED, repaired)
-    upkeep.publish_delta(changes, stored, Feed.single(frame("k string, name string", ("1", "Ira")), day(20)), NAMED)
+    upkeep.publish_delta(
+        changes, stored, Feed.single(frame("k string, name string", ("1", "Ira")), day(20)), NAMED
+    )
     upkeep.archive_closed_versions(stored, archive, day(9), workspace.path("archive"))
 
     def contents() -> str:
-        return str([pq.ParquetFile(path).read().to_pylist() for path in local(workspace.folder).rglob("*.parquet")])
+        return str(
+            [pq.ParquetFile(path).read().to_pylist() for path in local(workspace.folder).rglob("*.parquet")]
+        )
 
     traces = [trace for name in ("Mika", "Joss") for trace in (name, sha(name))] + ["Ira"]
     assert all(trace in contents() for trace in traces)
