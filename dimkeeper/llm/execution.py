@@ -178,5 +178,5 @@ def _supply_package(spark: SparkSession) -> None:
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         path = f"{Scratch.for_session(spark).new_path()}.zip"
         files.write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(files.identify(spark, path)[0])
     _supplied.add(spark.sparkContext)
