@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load has more generated classes than the default cache holds, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Without these, a Hive-format table takes rows only for partitions that are named in advance.
+    "spark.hadoop.hive.exec.dynamic.partition": "true",
+    "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -39,7 +39,7 @@ class KeyBuckets:
     @classmethod
     def of(cls, table: Table, keys: Sequence[str]) -> KeyBuckets:
         """The buckets that an existing table was created with."""
-        return cls(keys, table.note(_COUNT))
+        return cls(keys, table.note(_COUNT) if KEY_BUCKET in table.partition_by else None)
 
     def create(
         self,
@@ -61,7 +61,7 @@ class KeyBuckets:
 
     def read(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table in which the keys of ``rows`` can be."""
-        if not self.count:
+        if self.count in (None, 1):
             return table.read()
         buckets = [row[0] for row in self.assign(rows).select(KEY_BUCKET).distinct().collect()]
         return table.read().where(F.col(KEY_BUCKET).isin(buckets))

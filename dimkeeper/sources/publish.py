@@ -135,7 +135,4 @@ def _log_entries(table: Table, batches: Batches) -> Change:
     rows = [(str(b), days.get(b) or (b if isinstance(b, date) else None)) for b in batches]
     entries = literal_frame(table.spark, rows, "batch string, load_date date")
     entries = entries.withColumn("applied_at", F.current_timestamp()).coalesce(1)
-    log = load_log(table).create(entries.schema)
-    # A log that was begun before it kept load dates gains the column.
-    log.add_column(entries.schema["load_date"])
-    return Change(log, entries)
+    return Change(load_log(table).create(entries.schema), entries)

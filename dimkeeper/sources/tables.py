@@ -73,8 +73,8 @@ class Table:
 
     def note(self, key: str) -> Any:
         """What :meth:`set_note` has kept under ``key``, or None."""
-        text = self._describe().get("table_properties", {}).get(f"dimkeeper.{key}", "null")
-        return json.loads(bytes.fromhex(text[2:]) if text.startswith("0x") else text)
+        text = self._describe().get("table_properties", {}).get(f"dimkeeper.{key}")
+        return text and json.loads(bytes.fromhex(text))
 
     def set_note(self, key: str, value: object) -> None:
         """Keep a small JSON value in the table's properties, or remove it if ``value`` is None."""
@@ -294,4 +294,4 @@ def _assignments(notes: Mapping[str, object]) -> str:
     kept = {
         key: json.dumps(value, separators=(",", ":")) for key, value in notes.items() if value is not None
     }
-    return ", ".join(f"'dimkeeper.{key}' = '0x{text.encode().hex()}'" for key, text in kept.items())
+    return ", ".join(f"'dimkeeper.{key}' = '{text.encode().hex()}'" for key, text in kept.items())
