@@ -4,8 +4,10 @@
 2. Nodes that agree in a band of registers share a bucket. Each is compared with one pivot per
    bucket, which joins a family of near copies of any size in linear work.
 3. The members of a bucket that are still in different components are compared with one another, so
-   that no link that changes a component is lost. Where they are many, as around a passage that many
-   texts quote, an exact bound first removes those that cannot reach the threshold.
+   that no link that changes a component is lost.
+4. Where those are a crowd, as around a passage that many texts quote, the crowd is regrouped by its
+   rarest shingles first (prefix filtering; Xiao et al., 2008). That is exact, and what all of them
+   share brings no pair together.
 
 To compare is to estimate the similarity from the two sketches and, unless that rules the pair out,
 to verify it on the full sets. Intermediate results are tables in the shared folder.
@@ -13,11 +15,11 @@ to verify it on the full sets. Intermediate results are tables in the shared fol
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import column, columns
-from dimkeeper.llm.execution import broadcast_if_few, text_of, unused_name, with_computed
+from dimkeeper.llm.execution import broadcast_if_few, text_of, with_computed
 from dimkeeper.llm.similarity import Similarity
 from dimkeeper.operators.components import connected_components, with_least, with_root
 from dimkeeper.operators.keyed import join_on, lookup
@@ -27,8 +29,12 @@ from dimkeeper.sources.scratch import Scratch
 CROWD = 16
 # The members of a bucket are dealt to tasks in hands of about this many.
 HAND = 2048
+SHINGLES_PER_FILE = 4_000_000
 
-_MEMBER = ["bucket", "node", "root", "size"]
+# No pair that needs this bucket to meet has more than ``reach`` shingles in common. Two members that
+# are ``regrouped`` meet elsewhere if they are alike.
+_MEMBER = ["bucket", "node", "root", "size", "reach", "regrouped"]
+_ROW = ["id", "text_hash"]
 
 
 def find_near_duplicates(
@@ -42,8 +48,9 @@ def find_near_duplicates(
     a null id is the least only where a component has no other. No rows give no rows, and other
     columns are ignored.
     """
-    classes = _classes(docs, similarity, id_column, text)
-    return classes.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "kept")
+    return _classes(docs, similarity, id_column, text).select(
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "kept"
+    )
 
 
 def drop_near_duplicates(
@@ -53,39 +60,42 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, one stays.
     """
-    text_hash = unused_name(docs)
-    keys = [id_column, text_hash]
-    rows = docs.withColumn(text_hash, F.xxhash64(column(text)))
-    verdicts = _classes(docs, similarity, id_column, text).groupBy("id", "text_hash", "kept").count()
-    doubled = Scratch.for_session(docs.sparkSession).keep(verdicts.where("not kept or count > 1"))
-    kept = join_on(rows, broadcast_if_few(doubled.select("id", "text_hash").toDF(*keys)), keys, "left_anti")
-    repeated = doubled.where("kept").select("id", "text_hash").toDF(*keys)
-    if not repeated.isEmpty():
-        kept = kept.union(join_on(rows, broadcast_if_few(repeated), keys, "left_semi").dropDuplicates(keys))
-    return kept.select(*columns(docs.columns))
+    whole_row = F.struct(*columns(docs.columns))
+    rows = docs.select(column(id_column), F.xxhash64(column(text)), whole_row).toDF(*_ROW, "row")
+
+    def matched(verdicts: DataFrame, how: str) -> DataFrame:
+        return join_on(rows, broadcast_if_few(verdicts.select(*_ROW)), _ROW, how)
+
+    verdicts = _classes(docs, similarity, id_column, text).groupBy(*_ROW, "kept").count()
+    surplus = Scratch.for_session(docs.sparkSession).keep(verdicts.where("NOT kept OR count > 1"))
+    kept = matched(surplus, "left_anti")
+    if not (repeated := surplus.where("kept")).isEmpty():
+        kept = kept.union(matched(repeated, "left_semi").dropDuplicates(_ROW))
+    return kept.select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> DataFrame:
     spark = docs.sparkSession
-    rows = docs.select(
-        column(id_column).alias("id"), F.xxhash64(column(text)).alias("text_hash"), text_of(text).alias("text")
-    )
-    with Scratch(spark) as scratch:
-        sketched = with_computed(rows, similarity.sketch, ["text"], "size long, digest binary, registers binary")
-        sketched = scratch.keep(sketched.drop("text"))
+    rows = docs.select(column(id_column), F.xxhash64(column(text)), text_of(text)).toDF(*_ROW, "text")
+    with Scratch(spark) as folder:
+        schema = "size long, digest binary, registers binary"
+        sketched = folder.keep(with_computed(rows, similarity.sketch, ["text"], schema).drop("text"))
+        amount = sketched.agg(F.sum(F.col("size") + similarity.registers)).first()[0] or 0
+        scratch = folder.sized_for(amount, SHINGLES_PER_FILE)
         nodes = scratch.keep(
             sketched.where("size > 0")
             .groupBy("digest")
-            .agg(F.min("id").alias("least_id"), F.min(F.struct("id", "text_hash", "size", "registers")).alias("one"))
+            .agg(F.min("id").alias("least_id"), F.min(F.struct(*_ROW, "size", "registers")).alias("one"))
             .select(F.monotonically_increasing_id().alias("node"), "digest", "least_id", "one.*")
         )
         roots = _Search(rows, nodes, similarity, scratch).components()
         named = with_least(nodes.select("node", "digest", "least_id"), roots, "least_id")
-        component = F.coalesce("least_id", "id")
-        classes = lookup(sketched, named, ["digest"]).select(
-            "id", "text_hash", "size", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+        classes = (
+            lookup(sketched, named, ["digest"])
+            .select(*_ROW, "size", F.coalesce("least_id", "id").alias("component_id"))
+            .withColumn("kept", F.expr("component_id <=> id"))
         )
-        return Scratch.for_session(spark).keep(classes)
+        return Scratch.for_session(spark).sized_for(amount, SHINGLES_PER_FILE).keep(classes)
 
 
 class _Search:
@@ -95,34 +105,38 @@ class _Search:
         self.similarity, self.scratch = similarity, scratch
         self.members = self._members(nodes)
         met = scratch.keep(nodes.join(self.members.select("node").distinct(), "node"))
-        self.sketches = met.select("node", "registers", "size")
-        wanted = broadcast_if_few(met.select("id", "text_hash", "node"))
-        texts = join_on(rows, wanted, ["id", "text_hash"], "inner").select("node", "text")
-        self.texts = scratch.keep(texts.dropDuplicates(["node"]))
+        sketch_bytes = 2 * similarity.registers + 32
+        self.sketches = broadcast_if_few(met.select("node", "registers", "size"), sketch_bytes)
+        texts = join_on(rows, broadcast_if_few(met.select(*_ROW, "node")), _ROW, "inner")
+        self.texts = scratch.keep(texts.select("node", "text").dropDuplicates(["node"]))
 
     def components(self) -> DataFrame:
         followers = self.members.where("node != pivot")
         links = self._links(followers.select("node", F.col("pivot").alias("other")))
         roots = connected_components(links, self.scratch)
-        contested = self._thinned(self._contested(with_root(followers, roots)))
-        bridges = self.scratch.keep(self._links(_pairs_across_components(contested)))
+
+        placed = with_root(followers, roots).withColumns({"reach": F.col("size"), "regrouped": F.lit(False)})
+        contested = self._without_crowds(self._contested(placed))
+        bridges = self.scratch.keep(self._links(self._pairs_across_components(contested)))
         return roots if bridges.isEmpty() else connected_components(bridges.union(roots), self.scratch)
 
     def _members(self, nodes: DataFrame) -> DataFrame:
         """The members of shared buckets. The ``pivot`` is the one that meets most others, in any bucket."""
-        banded = nodes.select("node", "size", F.explode(self.similarity.buckets(F.col("registers"))).alias("bucket"))
+        buckets = F.explode(self.similarity.buckets(F.col("registers")))
+        banded = nodes.select("node", "size", buckets.alias("bucket"))
         shared = self.scratch.keep(banded.groupBy("bucket").count().where("count > 1"))
         members = join_on(banded, broadcast_if_few(shared), ["bucket"], "inner")
-        members = self.scratch.keep(members.withColumn("met", F.sum("count").over(Window.partitionBy("node"))))
+        met = F.sum("count").over(Window.partitionBy("node"))
+        members = self.scratch.keep(members.withColumn("met", met))
         pivots = members.groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("pivot"))
-        return self.scratch.keep(lookup(members, pivots, ["bucket"]).select("bucket", "node", "size", "pivot"))
+        return self.scratch.keep(lookup(members.select("bucket", "node", "size"), pivots, ["bucket"]))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``(node, other)`` whose texts are alike."""
         sketches = _with_both_ends(pairs.distinct(), self.sketches)
         inputs = ["node_registers", "node_size", "other_registers", "other_size"]
-        plausible = with_computed(sketches, self.similarity.estimate, inputs, "plausible boolean").where("plausible")
-        texts = _with_both_ends(plausible.select("node", "other"), self.texts)
+        estimated = with_computed(sketches, self.similarity.estimate, inputs, "plausible boolean")
+        texts = _with_both_ends(estimated.where("plausible").select("node", "other"), self.texts)
         verified = with_computed(texts, self.similarity.verify, ["node_text", "other_text"], "alike boolean")
         return verified.where("alike").select("node", "other")
 
@@ -142,50 +156,57 @@ class _Search:
         )
         return self.scratch.keep(join_on(members, buckets.where("strays > 0"), ["bucket"], "inner"))
 
-    def _thinned(self, contested: DataFrame) -> DataFrame:
-        """``contested`` without members of crowded buckets that can be linked with no other component.
-
-        A text has no more in common with another component's text than those of its shingles that
-        some other component has. Removing texts tightens that bound for the rest, so it is applied
-        again for as long as that halves the crowd.
-        """
+    def _without_crowds(self, contested: DataFrame) -> DataFrame:
+        """``contested`` with buckets of rare shingles in place of the crowded ones."""
         is_crowded = F.col("strays") > CROWD
-        least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
-        before = float("inf")
-        while 0 < (crowd := contested.where(is_crowded).count()) <= before / 2:
-            crowded = contested.where(is_crowded)
-            bounded = crowded.join(self._shared_shingles(crowded), "node")
-            hopeful = bounded.where(self.similarity.suffices(F.col("shared"), least_union))
-            remaining = hopeful.select(*_MEMBER).union(contested.where(~is_crowded).select(*_MEMBER))
-            contested, before = self._contested(self.scratch.keep(remaining)), crowd
-        return contested
-
-    def _shared_shingles(self, members: DataFrame) -> DataFrame:
-        """Per node, how many of its shingles are ``shared`` with another component of ``members``."""
-        texts = self.texts.join(broadcast_if_few(members.select("node", "root").distinct()), "node")
+        if (crowded := contested.where(is_crowded)).isEmpty():
+            return contested
+        crowd = broadcast_if_few(self.scratch.keep(crowded.select("node", "root").distinct()))
+        marks = crowd.select("node", F.lit(True).alias("regrouped"))
+        calm = contested.where(~is_crowded).drop("regrouped").join(marks, "node", "left").fillna(False)
+        return self._contested(self.scratch.keep(self._by_rare_shingles(crowd)).union(calm.select(*_MEMBER)))
+
+    def _by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
+        """Each text as a member of those of its shingles that could be the rarest it shares with its like.
+
+        Two texts have no more in common than that shingle and the commoner ones, and only shingles
+        that another component has too can count.
+        """
+        texts = self.texts.join(crowd, "node")
         listed = with_computed(texts, self.similarity.list_shingles, ["text"], "shingles array<long>")
-        held = self.scratch.keep(listed.drop("text")).select("node", "root", F.explode("shingles").alias("shingle"))
-        holders = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("differ"))
-        shared = self.scratch.keep(holders.where("differ").select("shingle"))
-        held = join_on(held, broadcast_if_few(shared), ["shingle"], "left_semi")
-        return held.groupBy("node").agg(F.count("*").alias("shared"))
-
-
-def _pairs_across_components(contested: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest component, paired with those of other components."""
-    hands = F.ceil(F.col("members") / HAND)
-    strays = contested.where("root != main_root").select(
-        "bucket", "node", "root", F.explode(F.sequence(F.lit(0), hands - 1)).alias("hand")
-    )
-    others = contested.select(
-        "bucket",
-        "main_root",
-        F.col("node").alias("other"),
-        F.col("root").alias("other_root"),
-        F.pmod(F.xxhash64("node"), hands).alias("hand"),
-    )
-    pairs = strays.join(others, ["bucket", "hand"]).where("other_root = main_root or root < other_root")
-    return pairs.select("node", "other")
+        listed = self.scratch.keep(listed.withColumn("size", F.size("shingles").cast("long")).drop("text"))
+        held = listed.select("node", "root", "size", F.explode("shingles").alias("bucket"))
+        shared = self.scratch.keep(
+            held.groupBy("bucket")
+            .agg(F.count("*").alias("count"), (F.min("root") != F.max("root")).alias("is_shared"))
+            .where("is_shared")
+        )
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        return (
+            join_on(held, broadcast_if_few(shared), ["bucket"], "inner")
+            .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+            .withColumn("regrouped", F.lit(False))
+            .where(self.similarity.suffices(F.col("reach"), F.col("size")))
+            .select(*_MEMBER)
+        )
+
+    def _pairs_across_components(self, contested: DataFrame) -> DataFrame:
+        """Each member outside its bucket's largest component, with those of others that it could be like."""
+
+        def could_link(common: Column, other_size: Column) -> Column:
+            return self.similarity.suffices(common, F.col("size") + other_size - common)
+
+        hopeful = contested.where(could_link(F.col("reach"), F.greatest("smallest", "reach")))
+        hands = F.ceil(F.col("members") / HAND)
+        every_hand, own_hand = F.explode(F.sequence(F.lit(0), hands - 1)), F.pmod(F.xxhash64("node"), hands)
+        strays = hopeful.where("root != main_root").select(*_MEMBER, every_hand.alias("hand"))
+        others = hopeful.select("bucket", "main_root", own_hand.alias("hand"), F.struct(_MEMBER).alias("its"))
+        return (
+            strays.join(others, ["bucket", "hand"])
+            .where("(its.root = main_root OR root < its.root) AND NOT (regrouped AND its.regrouped)")
+            .where(could_link(F.least("reach", "its.reach"), F.col("its.size")))
+            .select("node", F.col("its.node").alias("other"))
+        )
 
 
 def _with_both_ends(pairs: DataFrame, entries: DataFrame) -> DataFrame:
