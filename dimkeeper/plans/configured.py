@@ -86,7 +86,7 @@ class ConfiguredLoad:
         All files are routed before anything is written. A table takes all its files in one pass,
         with the result of loading them one by one, and different tables load side by side. A file
         that comes after its table has taken a later one would undo that one, and is skipped as
-        ``OVERTAKEN``; roll the table back to load both in order.
+        ``OVERTAKEN``; roll the table back and deliver both again to load them in order.
         """
         routed = self.plan(deliveries)
         pending = [file for files in _by_target(routed) for file in _not_yet_applied(files)]

@@ -1,8 +1,11 @@
-"""A Spark session for running the jobs from the command line."""
+"""A Spark session for running the jobs from the command line, and short-lived changes to one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +24,22 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_setting_locks = defaultdict(threading.Lock)
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. The library itself works in any session it is given."""
     builder = SparkSession.builder.appName("dimkeeper")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for a block. Threads that change the same one take turns."""
+    with _setting_locks[key]:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

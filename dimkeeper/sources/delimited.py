@@ -29,6 +29,7 @@ from dimkeeper.functions.delimited import (
     separator_pattern,
     split_fields,
 )
+from dimkeeper.session import temporary_setting
 from dimkeeper.sources import files
 from dimkeeper.sources.literals import literal_frame
 from dimkeeper.sources.scratch import Scratch
@@ -39,6 +40,7 @@ LANDING_DATE = "__landing_date"
 LINE_NUMBER = "__line_number"
 
 _PARALLEL_HEADER_READS = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LINES = "landing_id long, part string, block long, counter long, line_text string"
 _HEADER = re.compile(rb"(?:[ \t]*+(?:[\r\n]|\Z))*+([^\r\n]*+)(\r?\n?)")
 
@@ -212,7 +214,10 @@ def _header(spark: SparkSession, path: str) -> tuple[bytes, bytes]:
 
 def _scan(spark: SparkSession, parts: Sequence[tuple[int, str]], line_end: str | None) -> DataFrame:
     paths = sorted({files.without_glob(unquote(part)) for _, part in parts})
-    lines = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).selectExpr(
+    # Spark would look the paths up with a task for each, which takes longer than reading small files.
+    with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        text = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
+    lines = text.selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS counter",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext, suppress
@@ -18,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dimkeeper.errors import LoadRefused
 from dimkeeper.functions.columns import column, columns
 from dimkeeper.operators.projections import align_to_target
+from dimkeeper.session import temporary_setting
 from dimkeeper.sources import files
 from dimkeeper.sources.partitions import (
     WHOLE_TABLE,
@@ -32,7 +32,6 @@ from dimkeeper.sources.partitions import (
 _PARALLEL_MOVES = 8
 _OVERWRITE_OPTION = "partitionOverwriteMode"
 _OVERWRITE_SETTING = f"spark.sql.sources.{_OVERWRITE_OPTION}"
-_overwrite_setting_lock = threading.Lock()
 
 
 class Table:
@@ -232,7 +231,9 @@ class Table:
         stored = [field for field in self.schema if field.name not in self.partition_by]
         nothing = f"SELECT {', '.join('NULL' for _ in stored)} WHERE false"
         if not self.partition_by:
-            self.spark.sql(f"INSERT OVERWRITE {self._identifier} {nothing}")
+            # Overwriting leaves an empty file, but an external table cannot be truncated.
+            overwrite = f"INSERT OVERWRITE {self._identifier} {nothing}"
+            self.spark.sql(overwrite if self._is_external else f"TRUNCATE TABLE {self._identifier}")
             return
         specs = [sql_spec(self.partition_by, partition) for partition in sorted(partitions)]
         if self._is_external:
@@ -268,13 +269,8 @@ class Table:
             return
         if mode:
             raise ValueError(f"{self.name} is set to lose all its partitions on any overwrite")
-        with _overwrite_setting_lock:
-            before = self.spark.conf.get(_OVERWRITE_SETTING)
-            self.spark.conf.set(_OVERWRITE_SETTING, "dynamic")
-            try:
-                yield
-            finally:
-                self.spark.conf.set(_OVERWRITE_SETTING, before)
+        with temporary_setting(self.spark, _OVERWRITE_SETTING, "dynamic"):
+            yield
 
     @property
     def _is_external(self) -> bool:

@@ -196,12 +196,12 @@ def test_a_batch_with_a_repeated_key_is_refused_and_reported(frame, table):
     assert bag(refused_keys_table(table).read()) == bag([((None,), 2, str(D1))])
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
-def test_catching_up_survives_a_stop_after_any_write(frame, table, write):
+@pytest.mark.parametrize(("step", "call"), [("clear", 1), ("adopt", 1), ("adopt", 2)])
+def test_catching_up_survives_a_stop_after_any_write(frame, table, step, call):
     rows = [("1", "a", "x", D1, 1), ("1", "b", "x", D2, 2), ("1", "a", "x", D3, 3)]
     feed = Feed.dated(frame(DATED, *rows), "day", sequence="n")
     assert catch_up(load_type2, table, feed, BY_FLAG_AND_P, max_batches=1) == [D1]
-    with interrupted(Table, "adopt", call=write, after=True):
+    with interrupted(Table, step, call=call, after=True):
         catch_up(load_type2, table, feed, BY_FLAG_AND_P)
     assert catch_up(load_type2, table, feed, BY_FLAG_AND_P) == []
     assert versions(table) == bag(

@@ -82,13 +82,13 @@ def test_an_interrupted_change_is_finished_exactly_once(change, table, owner, st
 
 
 def test_rows_are_written_once_and_beside_the_table(spark, frame, table, tmp_path):
-    table.create(frame(ROWS).schema, ["p"], location=str(tmp_path / "table"))
+    table.create(frame(ROWS).schema, ["p"], location=str(tmp_path / "my 5% table"))
     with interrupted(Table, "adopt"):
         publish(Change(table, frame(ROWS, *INCOMING)))
     assert not tmp_path.is_relative_to(local(shared_folder(spark)))
-    staged = {path.stat().st_ino for path in tmp_path.glob("table.*/**/*.parquet")}
+    staged = {path.stat().st_ino for path in tmp_path.glob("my 5% table.*/**/*.parquet")}
     finish_pending(table)
-    assert staged and staged == {path.stat().st_ino for path in tmp_path.glob("table/**/*.parquet")}
+    assert staged and staged == {path.stat().st_ino for path in tmp_path.glob("my 5% table/**/*.parquet")}
     assert bag(table.read()) == bag(INCOMING)
 
 
