@@ -15,11 +15,14 @@ to verify it on the full sets. Intermediate results are tables in the shared fol
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.columns import column, columns
-from dimkeeper.llm.execution import broadcast_if_few, text_of, with_computed
+from dimkeeper.llm.execution import broadcast_if_few, summed_table, text_of, with_computed
 from dimkeeper.llm.similarity import Similarity
 from dimkeeper.operators.components import connected_components, with_least, with_root
 from dimkeeper.operators.keyed import join_on, lookup
@@ -30,6 +33,7 @@ CROWD = 16
 # The members of a bucket are dealt to tasks in hands of about this many.
 HAND = 2048
 SHINGLES_PER_FILE = 4_000_000
+SHINGLE_COUNTERS = (1 << 15, 64)
 
 # No pair that needs this bucket to meet has more than ``reach`` shingles in common. Two members that
 # are ``regrouped`` meet elsewhere if they are alike.
@@ -161,32 +165,20 @@ class _Search:
         is_crowded = F.col("strays") > CROWD
         if (crowded := contested.where(is_crowded)).isEmpty():
             return contested
-        crowd = broadcast_if_few(self.scratch.keep(crowded.select("node", "root").distinct()))
+        crowd = broadcast_if_few(self.scratch.keep(crowded.select("node", "root", "size").distinct()))
         marks = crowd.select("node", F.lit(True).alias("regrouped"))
         calm = contested.where(~is_crowded).drop("regrouped").join(marks, "node", "left").fillna(False)
         return self._contested(self.scratch.keep(self._by_rare_shingles(crowd)).union(calm.select(*_MEMBER)))
 
     def _by_rare_shingles(self, crowd: DataFrame) -> DataFrame:
-        """Each text as a member of those of its shingles that could be the rarest it shares with its like.
-
-        Two texts have no more in common than that shingle and the commoner ones, and only shingles
-        that another component has too can count.
-        """
+        """Each text as a member of its rare shingles. Tasks count these in a table of fixed size."""
         texts = self.texts.join(crowd, "node")
-        listed = with_computed(texts, self.similarity.list_shingles, ["text"], "shingles array<long>")
-        listed = self.scratch.keep(listed.withColumn("size", F.size("shingles").cast("long")).drop("text"))
-        held = listed.select("node", "root", "size", F.explode("shingles").alias("bucket"))
-        shared = self.scratch.keep(
-            held.groupBy("bucket")
-            .agg(F.count("*").alias("count"), (F.min("root") != F.max("root")).alias("is_shared"))
-            .where("is_shared")
-        )
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        counts = summed_table(texts.select("text"), self.similarity.count_shingles, SHINGLE_COUNTERS)
+        pick = partial(self.similarity.rare_shingles, counts.astype(np.min_scalar_type(counts.max())))
         return (
-            join_on(held, broadcast_if_few(shared), ["bucket"], "inner")
-            .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-            .withColumn("regrouped", F.lit(False))
-            .where(self.similarity.suffices(F.col("reach"), F.col("size")))
+            with_computed(texts, pick, ["text"], "rare array<struct<shingle long, reach long>>")
+            .select("node", "root", "size", F.inline("rare"), F.lit(False).alias("regrouped"))
+            .withColumnRenamed("shingle", "bucket")
             .select(*_MEMBER)
         )
 

@@ -18,9 +18,12 @@ from dimkeeper.llm.arrays import (
     from_binaries,
     mix,
     offsets_of,
+    owners_of,
+    positions_in,
     reduce_lists,
     to_binaries,
     to_lists,
+    top_bits,
 )
 from dimkeeper.llm.execution import Columns
 from dimkeeper.llm.texts import Texts
@@ -95,9 +98,24 @@ class Similarity:
         common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs.T])
         return {"alike": self.suffices(common, np.diff(offsets)[pairs].sum(axis=0) - common)}
 
-    def list_shingles(self, strings: pa.Array) -> Columns:
+    def count_shingles(self, counts: np.ndarray, strings: pa.Array) -> None:
+        """Add the texts' shingles to a table of counters, a power of two in number."""
+        np.add.at(counts.ravel(), top_bits(self._sets(strings)[0], counts.size.bit_length() - 1), 1)
+
+    def rare_shingles(self, counts: np.ndarray, strings: pa.Array) -> Columns:
+        """Per text, each ``shingle`` that could be the rarest it shares with a text like it.
+
+        The two then have at most ``reach`` shingles in common: that one and the commoner ones. This
+        holds for any order, so shingles that share a counter cost time but never a link.
+        """
         shingles, offsets = self._sets(strings)
-        return {"shingles": to_lists(shingles.view(np.int64), offsets)}
+        sizes = np.diff(offsets)
+        frequencies = counts.ravel()[top_bits(shingles, counts.size.bit_length() - 1)]
+        order = np.lexsort((shingles, frequencies, owners_of(sizes)))
+        reach = sizes.repeat(sizes) - positions_in(sizes)
+        chosen = np.flatnonzero(self.suffices(reach, sizes.repeat(sizes)) & (frequencies[order] > 1))
+        fields = {"shingle": shingles[order[chosen]].view(np.int64), "reach": reach[chosen]}
+        return {"rare": to_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(chosen, offsets))}
 
     def _sets(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts(strings)
