@@ -20,12 +20,14 @@ from tokenizers.pre_tokenizers import Split
 from dimkeeper.functions.columns import column
 from dimkeeper.llm.arrays import from_binaries, from_lists, offsets_of, reduce_lists, to_binaries, to_lists
 from dimkeeper.llm.execution import Columns, text_of, with_computed
-from dimkeeper.llm.fragments import ENCODING_SLICE_BYTES, FragmentEncoder, Vocabulary
+from dimkeeper.llm.fragments import FragmentEncoder, Vocabulary
 from dimkeeper.llm.merge_tree import Merges
 
 # The pieces within which byte-level BPE merges.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+_SLICE_BYTES = 2 << 20
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``.
@@ -35,7 +37,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
     input columns with these names are replaced.
     """
     schema = "token_ids array<int>, n_tokens long"
-    return with_computed(docs, partial(_encode, vocabulary), [text_of(text)], schema, ENCODING_SLICE_BYTES)
+    return with_computed(docs, partial(_encode, vocabulary), [text_of(text)], schema, _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -> DataFrame:
@@ -54,9 +56,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
     ``numpy.frombuffer``) and ``decoded``.
     """
     schema = "n_tokens long, token_bytes binary, decoded string"
-    return with_computed(
-        docs, partial(_round_trip, vocabulary), [text_of(text)], schema, ENCODING_SLICE_BYTES
-    )
+    return with_computed(docs, partial(_round_trip, vocabulary), [text_of(text)], schema, _SLICE_BYTES)
 
 
 class Codec:
@@ -75,7 +75,7 @@ class Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._splitter = Split(Regex(PIECE.pattern), "isolated")
-        self.encode = FragmentEncoder(self._encode_fragments)
+        self.encode = FragmentEncoder(self._encode_fragments, _SLICE_BYTES)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         ids, offsets = from_lists(lists)

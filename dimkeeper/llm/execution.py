@@ -54,17 +54,17 @@ def with_computed(
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def compute(*arrays: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(arrays, slice_bytes):
-            found = shared.value(*part)
-            typed = [_typed(found[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(typed, fields=fields))
-        return pa.concat_arrays(parts or [pa.array([], pa.struct(fields))])
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch if isinstance(batch, tuple) else [batch], slice_bytes):
+                found = shared.value(*part)
+                typed = [_typed(found[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(typed, fields=fields)
+            _release_memory()
 
     # Called nondeterministic, so that a filter on one of the results does not get its own evaluation.
     result = F.arrow_udf(compute, result_type).asNondeterministic()(*inputs)
-    holder = unused_name(rows)
+    holder = _unused_name(rows)
     results = {name: F.col(holder)[name] for name in result_type.names}
     return rows.withColumn(holder, result).withColumns(results).drop(holder)
 
@@ -75,7 +75,6 @@ def summed_table(rows: DataFrame, add_to: Callable[..., None], shape: tuple[int,
     Each task calls ``add_to(table, *columns)`` on a table of its own. Spark sums these line by
     line, so only one table is collected however many tasks there are.
     """
-    _supply_package(rows.sparkSession)
     names = [f"sum_{position}" for position in range(shape[1])]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +85,11 @@ def summed_table(rows: DataFrame, add_to: Callable[..., None], shape: tuple[int,
         lines = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([lines, *table[lines].T], ["line", *names])
 
-    partial = rows.mapInArrow(add_up, ", ".join(f"{name} long" for name in ["line", *names]))
+    partial = map_batches(rows, add_up, ", ".join(f"{name} long" for name in ["line", *names]))
     lines, *sums = partial.groupBy("line").sum(*names).toArrow().columns
     total = np.zeros(shape, np.int64)
     total[lines.to_numpy()] = np.column_stack([values.to_numpy() for values in sums])
+    _release_memory()
     return total
 
 
@@ -99,8 +99,13 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a step that uses this package."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        _release_memory()
+
     _supply_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -145,7 +150,7 @@ def broadcast_if_few(rows: DataFrame, row_bytes: int = 32) -> DataFrame:
     return F.broadcast(rows) if rows.count() * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
-def unused_name(rows: DataFrame, name: str = "working") -> str:
+def _unused_name(rows: DataFrame, name: str = "working") -> str:
     """A column name that ``rows`` does not have, in any case."""
     taken = {other.lower() for other in rows.columns}
     while name in taken:
@@ -153,6 +158,11 @@ def unused_name(rows: DataFrame, name: str = "working") -> str:
     return name
 
 
+def _release_memory() -> None:
+    """Arrow would hold on to its peak, and a Python worker lives on through the stages that follow."""
+    pa.default_memory_pool().release_unused()
+
+
 def _row_bytes(array: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(array.type):
         return np.full(len(array), 8)

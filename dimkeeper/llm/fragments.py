@@ -20,9 +20,8 @@ from dimkeeper.llm.arrays import from_binaries, to_binaries, to_lists
 from dimkeeper.llm.texts import is_blank
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Looking fragments up costs one pass over the remembered ones, which larger slices repay better.
-ENCODING_SLICE_BYTES = 4 << 20
-MEMORY_BYTES = 24 << 20
+# Each slice costs a pass over the remembered fragments, so these may take only a few times its size.
+MEMORY_PER_SLICE = 6
 
 # The last but one byte of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = sorted({chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace()})
@@ -61,10 +60,10 @@ class Vocabulary:
 
 
 class FragmentEncoder:
-    """Encodes texts through ``encode_new``, remembering up to ``MEMORY_BYTES`` of its answers."""
+    """Encodes texts through ``encode_new``, remembering as many answers as suits ``slice_bytes``."""
 
-    def __init__(self, encode_new: Callable[[list[str]], pa.ListArray]) -> None:
-        self._encode_new = encode_new
+    def __init__(self, encode_new: Callable[[list[str]], pa.ListArray], slice_bytes: int) -> None:
+        self._encode_new, self._slice_bytes = encode_new, slice_bytes
         self._known = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -79,7 +78,7 @@ class FragmentEncoder:
         by_fragment = ids.take(coded.indices[len(self._known) :])
 
         self._known, self._ids = coded.dictionary, ids
-        while self._known.nbytes + self._ids.nbytes > MEMORY_BYTES:
+        while self._known.nbytes + self._ids.nbytes > MEMORY_PER_SLICE * self._slice_bytes:
             # Common fragments turn up early, so the older half is the one worth keeping.
             half = len(self._known) // 2
             self._known, self._ids = self._known[:half], self._ids[:half]

@@ -23,7 +23,7 @@ from dimkeeper.functions.columns import column
 from dimkeeper.llm import pfor
 from dimkeeper.llm.arrays import from_binaries, from_lists, offsets_of, to_binaries, to_lists
 from dimkeeper.llm.execution import broadcast_if_few, map_batches, slices, text_of
-from dimkeeper.llm.fragments import ENCODING_SLICE_BYTES, FragmentEncoder, Vocabulary
+from dimkeeper.llm.fragments import FragmentEncoder, Vocabulary
 
 SEGMENT_BYTES = 1 << 20
 
@@ -36,6 +36,7 @@ _WRITER_OPTIONS = {
     "parquet.column.statistics.enabled#packed": False,
 }
 _FRAGMENTS_PER_CALL = 1024
+_SLICE_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -97,7 +98,7 @@ def _segments(
     batches: Iterator[pa.RecordBatch], encode: FragmentEncoder, end_id: int, percentile: float
 ) -> Iterator[pa.RecordBatch]:
     written = 0
-    parts = (part for batch in batches for part in slices(batch.columns, ENCODING_SLICE_BYTES))
+    parts = (part for batch in batches for part in slices(batch.columns, _SLICE_BYTES))
     for all_ids, texts in parts:
         for ids, encoded in slices([all_ids, encode(texts)], SEGMENT_BYTES):
             tokens, offsets = from_lists(encoded)
@@ -136,7 +137,7 @@ def _encoder(vocabulary: Vocabulary) -> FragmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     token_lengths = np.diff(from_binaries(vocabulary.token_bytes())[1])
-    return FragmentEncoder(partial(_encode_fragments, tokenizer, token_lengths))
+    return FragmentEncoder(partial(_encode_fragments, tokenizer, token_lengths), _SLICE_BYTES)
 
 
 def _encode_fragments(tokenizer: Tokenizer, token_lengths: np.ndarray, fragments: list[str]) -> pa.ListArray:

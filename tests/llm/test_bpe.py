@@ -69,7 +69,7 @@ def test_very_long_words_are_merged_whole(codec, library):
 
 
 def test_forgetting_fragments_changes_no_id(codec, library, monkeypatch):
-    monkeypatch.setattr(fragments, "MEMORY_BYTES", 500)
+    monkeypatch.setattr(fragments, "MEMORY_PER_SLICE", 0.0002)
     for first in range(0, 200, 20):
         texts = [" ".join(f"word{n}" for n in range(first, first + 50))]
         assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
