@@ -93,8 +93,8 @@ def load_type2(
 
     With ``close_absent``, each batch that has rows is a full extract, and the keys it lacks are
     closed. With ``refuse_backdated``, a load dated before the start of a version that it would close
-    is refused. ``log_as`` goes into the table's load log, and
-    ``source_names`` into the ``Settings`` of a new table.
+    is refused. ``log_as`` goes into the table's load log, and ``source_names`` into the ``Settings``
+    of a new table.
     """
     created, feed, dimension = _prepare(table, feed, Settings(2, dimension))
     with Scratch(table.spark) as scratch:
