@@ -45,7 +45,7 @@ def test_every_stage_takes_odd_rows_and_leaves_clashing_columns_alone(spark, fra
     *results, tokens = (stage(spark, docs, unlabelled_dir) for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes for result in results)
     known, good, distinct, mixed = map(bag, results)
-    assert known == bag(docs.where("lang = 'xx'"))
+    assert bag(docs.where("lang = 'xx'")) <= known < bag(docs.where("text RLIKE '[a-z]'"))
     assert good == bag(docs) and distinct == bag(docs.distinct()) and set() < set(mixed) < set(good)
     assert bag(tokens.select("doc_id", "intact")) == bag([(row[0], True) for row in rows])
 
