@@ -121,7 +121,8 @@ class _Search:
 
         placed = with_root(followers, roots).withColumns({"reach": F.col("size"), "regrouped": F.lit(False)})
         contested = self._without_crowds(self._contested(placed))
-        bridges = self.scratch.keep(self._links(self._pairs_across_components(contested)))
+        # The shuffle of ``distinct`` keeps verification from being merged into the few tasks that write.
+        bridges = self.scratch.keep(self._links(self._pairs_across_components(contested)).distinct())
         return roots if bridges.isEmpty() else connected_components(bridges.union(roots), self.scratch)
 
     def _members(self, nodes: DataFrame) -> DataFrame:
