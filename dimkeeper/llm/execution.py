@@ -25,6 +25,10 @@ from dimkeeper.sources.scratch import Scratch
 # Working arrays are some tens of times the size of their text, and this much keeps them in cache.
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 64 << 20
+# Each task holds several copies of an Arrow batch outside the heap, which Spark lets grow to 64 MB.
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -49,7 +53,7 @@ def with_computed(
     size. The other columns never leave the JVM.
     """
     spark = rows.sparkSession
-    _supply_package(spark)
+    _prepare(spark)
     shared = spark.sparkContext.broadcast(step)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
@@ -104,7 +108,7 @@ def map_batches(
         yield from step(batches)
         _release_memory()
 
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -138,9 +142,10 @@ def map_groups(
 
 
 def slices(arrays: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
-    """Equally long arrays, cut between rows into parts of about ``slice_bytes``."""
-    bytes_before = offsets_of(sum(map(_row_bytes, arrays)))[:-1]
-    cuts = run_offsets(bytes_before // slice_bytes).tolist()
+    """Equally long arrays, cut between rows into even parts of about ``slice_bytes``."""
+    offsets = offsets_of(sum(map(_row_bytes, arrays)))
+    even_share = offsets[-1] / max(round(offsets[-1] / slice_bytes), 1)
+    cuts = run_offsets(offsets[:-1] // even_share).tolist()
     for start, end in zip(cuts, cuts[1:]):
         yield [array.slice(start, end - start) for array in arrays]
 
@@ -176,6 +181,13 @@ def _typed(values: np.ndarray | pa.Array | list, data_type: pa.DataType) -> pa.A
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own, and supply this package."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Hand the executors this library through the shared folder, once, in case they lack it."""
     if spark.sparkContext in _supplied:
