@@ -26,6 +26,7 @@ from dimkeeper.operators.keyed import join_on, lookup
 from dimkeeper.sources.scratch import Scratch
 
 _COSINES_AT_ONCE = 1 << 20
+_HASHED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,12 @@ class Hyperplanes:
     @classmethod
     def for_search(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> Hyperplanes:
         """Enough bits that unrelated vectors seldom meet, and enough tables to keep ``miss_rate``."""
-        bits = max(vectors.bit_length() + 2, 16)
+        # The sides of random hyperplanes are not independent, so this takes a quarter more than a count.
+        bits = max(math.ceil(1.25 * vectors.bit_length()), 16)
         same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), bits, seed)
 
-    def buckets(self, vectors: pa.ListArray, groups: pa.Array) -> Columns:
+    def buckets(self, vectors: pa.ListArray, groups: pa.Array) -> np.ndarray:
         """Per vector and table, a number for its group, its length, the table and its signs there."""
         values, offsets = from_lists(vectors)
         lengths = np.diff(offsets)
@@ -52,8 +54,11 @@ class Hyperplanes:
             signs = _matrix(values, offsets[rows], length) @ planes > 0
             codes[rows] = signs.reshape(len(rows), self.tables, self.bits) @ (1 << np.arange(self.bits))
         spaces = mix(mix(groups.to_numpy()) + lengths.view(np.uint64))[:, None]
-        buckets = mix(mix(spaces + np.arange(self.tables, dtype=np.uint64)) + codes.view(np.uint64))
-        return {"buckets": to_lists(buckets.view(np.int64).ravel(), np.arange(len(offsets)) * self.tables)}
+        return mix(mix(spaces + np.arange(self.tables, dtype=np.uint64)) + codes.view(np.uint64))
+
+    def list_buckets(self, vectors: pa.ListArray, groups: pa.Array) -> Columns:
+        buckets = self.buckets(vectors, groups).view(np.int64)
+        return {"buckets": to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * self.tables)}
 
 
 def find_similar_vectors(
@@ -96,9 +101,8 @@ def find_similar_vectors(
             .withColumn("node", F.monotonically_increasing_id())
         )
         planes = Hyperplanes.for_search(nodes.count(), threshold, miss_rate, seed)
-        hashed = with_computed(nodes, planes.buckets, ["vector", "group"], "buckets array<long>")
-        tiles = _tiles(scratch.keep(hashed.select("node", "copies", "vector", "buckets")), block, scratch)
-        compare = partial(_compare_tiles, threshold)
+        tiles = _tiles(nodes, planes, block, scratch)
+        compare = partial(_compare_tiles, planes, threshold)
         schema = "node long, other long, links long"
         found = scratch.keep(map_groups(tiles, ["bucket", "low", "high"], ["is_high"], compare, schema))
 
@@ -121,15 +125,17 @@ def _has_direction(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & (F.size(F.array_compact(vector)) == F.size(vector))
 
 
-def _tiles(nodes: DataFrame, block: int, scratch: Scratch) -> DataFrame:
+def _tiles(nodes: DataFrame, planes: Hyperplanes, block: int, scratch: Scratch) -> DataFrame:
     """Each member of a shared bucket, once for every tile ``(bucket, low, high)`` that its block is in."""
-    members = nodes.select("node", F.posexplode("buckets").alias("table", "bucket"))
+    hashed = with_computed(nodes, planes.list_buckets, ["vector", "group"], "buckets array<long>")
+    hashed = scratch.keep(hashed.select("node", "buckets"))
+    members = hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
     shared = scratch.keep(members.groupBy("bucket").count().where("count > 1"))
     blocks = F.ceil(F.col("count") / block)
     own = F.pmod(F.xxhash64("node"), blocks)
     return (
         join_on(members, broadcast_if_few(shared), ["bucket"], "inner")
-        .join(nodes, "node")
+        .join(nodes.select("node", "group", "vector", "copies"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
         .withColumn("is_high", own > F.col("partner"))
@@ -137,12 +143,19 @@ def _tiles(nodes: DataFrame, block: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _compare_tiles(threshold: float, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    planes: Hyperplanes, threshold: float, batch: pa.RecordBatch, tiles: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     nodes, copies, tables = (batch[name].to_numpy() for name in ("node", "copies", "table"))
-    buckets = from_lists(batch["buckets"])[0].reshape(len(batch), -1).T.copy()
+    buckets = np.empty((planes.tables, len(batch)), np.uint64)
     links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for pairs in _close_pairs(batch, tiles, threshold):
-        # A pair counts only in the first table in which it meets.
+        # A pair counts only in the first table in which it meets. Hashing its vectors again here is
+        # cheaper than sending every vector's buckets to each of its tiles.
+        paired = np.flatnonzero(np.bincount(pairs.ravel()))
+        for first in range(0, len(paired), _HASHED_AT_ONCE):
+            rows = paired[first : first + _HASHED_AT_ONCE]
+            buckets[:, rows] = planes.buckets(batch["vector"].take(rows), batch["group"].take(rows)).T
         for table, earlier in enumerate(buckets[: tables[pairs[0]].max(initial=0)]):
             pairs = pairs[:, (earlier[pairs[0]] != earlier[pairs[1]]) | (tables[pairs[0]] <= table)]
         np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
