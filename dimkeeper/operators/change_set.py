@@ -27,77 +27,84 @@ INSERT = "INSERT"
 UPSERT = "UPSERT"
 NOACTION = "NOACTION"
 
+_MET = "__met"
+_CHANGED = "__changed"
+
 
 class ChangeSet:
     """Every stored row with the batch row that meets it, plus the batch rows that meet none.
 
     ``batch`` has one row per key and meets only open rows. Its columns appear with the source
-    prefix. The four selections together are the history after the load.
+    prefix. The four selections together are the history after the load, and each takes one join.
+
+    The whole is a full outer join, written as a left and an anti join since only those split a hot key.
     """
 
     def __init__(self, stored: DataFrame, batch: DataFrame, dimension: Dimension) -> None:
         self._stored = stored
         self._dimension = dimension
         self._columns = columns([*stored.columns, *prefix_columns(batch).columns])
-        self._rows = _side_by_side(stored, batch, dimension)
+        open_rows = stored.where(is_open())
+        self._closed = stored.where(~is_open().eqNullSafe(True))
+        self._paired = _beside_open_rows(open_rows, batch, dimension)
+        self._unpaired = without_keys_in(batch, open_rows, dimension.keys)
 
     def matched(self) -> DataFrame:
         """Both sides, with all columns of a missing side null."""
-        return self._rows.select(*self._columns)
+        return self._all_rows().select(*self._columns)
 
     def classified(self) -> DataFrame:
         """Both sides and their ``action``."""
-        return self._rows.select(*self._columns, F.col("__action").alias(ACTION))
+        return self._all_rows().select(*self._columns, F.col("__action").alias(ACTION))
 
     def carried_rows(self) -> DataFrame:
         """Stored rows that stay as they are: repeated, left out of the batch, or closed."""
-        return self._stored_side(NOACTION)
+        return self._stored_side(~F.col(_CHANGED)).union(self._closed)
 
     def inserted_rows(self, load_date: date | Column) -> DataFrame:
         """The versions that open for keys without an open row."""
-        return self._source_side(INSERT, load_date)
+        return self._opened(self._unpaired, load_date)
 
     def new_versions(self, load_date: date | Column) -> DataFrame:
         """The versions that replace an open row: one per key, unless another open row equals it."""
-        replacing = self._source_side(UPSERT, load_date).dropDuplicates(list(self._dimension.keys))
-        return without_keys_in(replacing, self._rows.where("__same"), self._dimension.keys)
+        source = F.struct(*columns(SOURCE_PREFIX + name for name in self._dimension.columns))
+        per_key = (
+            self._paired.where(_MET)
+            .groupBy(*columns(self._dimension.keys))
+            .agg(
+                F.bool_and(_CHANGED).alias(_CHANGED),
+                F.first(F.when(F.col(_CHANGED), source), ignorenulls=True).alias("__source"),
+            )
+        )
+        return self._opened(strip_column_prefix(per_key.where(_CHANGED).select("__source.*")), load_date)
 
     def expired_versions(self, load_date: date | Column) -> DataFrame:
         """The replaced rows, closed on the day before ``load_date``."""
         flag = self._dimension.flag
         closing = {END: F.date_sub(F.lit(load_date), 1), flag.name: F.lit(flag.closed)}
-        return cast_like(self._stored_side(UPSERT).withColumns(closing), self._stored.schema)
+        return cast_like(self._stored_side(F.col(_CHANGED)).withColumns(closing), self._stored.schema)
 
-    def _stored_side(self, action: str) -> DataFrame:
-        return self._rows.where(F.col("__action") == action).select(*columns(self._stored.columns))
+    def _all_rows(self) -> DataFrame:
+        paired = self._paired.withColumn("__action", F.when(F.col(_CHANGED), UPSERT).otherwise(NOACTION))
+        closed = self._closed.withColumn("__action", F.lit(NOACTION))
+        unpaired = prefix_columns(self._unpaired).withColumn("__action", F.lit(INSERT))
+        stored = paired.unionByName(closed, allowMissingColumns=True)
+        return stored.unionByName(unpaired, allowMissingColumns=True)
 
-    def _source_side(self, action: str, load_date: date | Column) -> DataFrame:
-        source = columns(SOURCE_PREFIX + name for name in self._dimension.columns)
-        rows = strip_column_prefix(self._rows.where(F.col("__action") == action).select(*source))
-        opened = add_validity_columns(
-            add_digests(rows, self._dimension), load_date, self._dimension.flag
-        )
+    def _stored_side(self, condition: Column) -> DataFrame:
+        return self._paired.where(condition).select(*columns(self._stored.columns))
+
+    def _opened(self, batch_rows: DataFrame, load_date: date | Column) -> DataFrame:
+        hashed = add_digests(batch_rows.select(*columns(self._dimension.columns)), self._dimension)
+        opened = add_validity_columns(hashed, load_date, self._dimension.flag)
         return align_to_target(opened, self._stored.schema)
 
 
-def _side_by_side(stored: DataFrame, batch: DataFrame, dimension: Dimension) -> DataFrame:
-    """A full outer join, written as a left and an anti join since only those split a hot key."""
-    open_rows = stored.where(is_open())
+def _beside_open_rows(open_rows: DataFrame, batch: DataFrame, dimension: Dimension) -> DataFrame:
+    """Payloads are compared after the join, so that each is shuffled once."""
     source = prefix_columns(batch)
     source_keys = columns(SOURCE_PREFIX + name for name in dimension.keys)
-    keyed_source = source.select(
-        *source_keys,
-        values_of(source, [SOURCE_PREFIX + name for name in dimension.payload]),
-        "*",
-    ).toDF(*dimension.keys, "__values", *source.columns)
-
-    paired = (
-        lookup(open_rows, keyed_source, dimension.keys)
-        .withColumn("__same", values_of(stored, dimension.payload) == F.col("__values"))
-        .withColumn("__action", F.when(~F.col("__same"), UPSERT).otherwise(NOACTION))
-    )
-    closed = stored.where(~is_open().eqNullSafe(True)).withColumn("__action", F.lit(NOACTION))
-    unpaired = prefix_columns(without_keys_in(batch, open_rows, dimension.keys))
-    return paired.unionByName(closed, allowMissingColumns=True).unionByName(
-        unpaired.withColumn("__action", F.lit(INSERT)), allowMissingColumns=True
-    )
+    keyed_source = source.select(*source_keys, F.lit(True), "*").toDF(*dimension.keys, _MET, *source.columns)
+    offered = values_of(source, [SOURCE_PREFIX + name for name in dimension.payload])
+    changed = F.col(_MET).isNotNull() & (values_of(open_rows, dimension.payload) != offered)
+    return lookup(open_rows, keyed_source, dimension.keys).withColumn(_CHANGED, changed)

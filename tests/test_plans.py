@@ -68,6 +68,13 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(hot_rows, scratch, n
     assert "skew=true" in plan_of(result)
 
 
+def test_a_key_with_a_third_of_the_open_rows_is_split_and_gets_one_new_version(hot_rows, scratch):
+    stored = scratch.keep(hot_rows.withColumn("a", F.col("primarykey")))
+    result = ChangeSet(stored, one_per_key(stored), KEYED).new_versions(DAY)
+    assert [row.k for row in result.collect()].count("hot") == 1
+    assert "skew=true" in plan_of(result)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_evens_out_the_tasks_without_adaptive_execution(hot_rows, settings, how):
     settings({"spark.sql.adaptive.enabled": False})
@@ -117,6 +124,27 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, sample_dir, job):
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
 
 
+@pytest.mark.parametrize(
+    ("job", "joins", "shuffles"),
+    [
+        (type2_jobs.scd2_merge, 2, 6),
+        (type2_jobs.scd2_change_set, 2, 6),
+        (type2_jobs.scd2_carried_rows, 1, 3),
+        (type2_jobs.scd2_inserted_rows, 1, 4),
+        (type2_jobs.scd2_new_versions, 1, 4),
+        (type2_jobs.scd2_expired_versions, 1, 3),
+    ],
+)
+def test_a_batch_is_read_once_when_it_meets_the_history(spark, sample_dir, settings, job, joins, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1_000})
+    result = job(spark, sample_dir)
+    result.collect()
+    plan = plan_of(result)
+    assert plan.count("person_feed.parquet") == 1
+    assert plan.count("Join") == joins
+    assert plan.count("- Exchange") <= shuffles
+
+
 def test_notes_are_tagged_in_the_stage_that_reads_them(spark, sample_dir, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     notes, tagger = spark.read.parquet(f"{sample_dir}/case_notes.parquet"), texts.listed_phrase_tagger(
