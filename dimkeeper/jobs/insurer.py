@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeeper.dimension import IS_CURRENT, Dimension
 from dimkeeper.feed import Feed
-from dimkeeper.operators.projections import blank_to_null
+from dimkeeper.operators.projections import blank_to_null, fold_digests, unfold_digests
 from dimkeeper.sources.tables import Table
 from dimkeeper.sources.warehouse import Workspace
 
@@ -67,4 +69,5 @@ def policy_table(spark: SparkSession, data_dir: str) -> Table:
 
 def person_table(spark: SparkSession, data_dir: str) -> Table:
     """A working copy of the person history, partitioned by flag and gender."""
-    return new_table(spark, "person").store(persons(spark, data_dir), PERSON.partition_by)
+    rows, unfold = fold_digests(persons(spark, data_dir), PERSON), partial(unfold_digests, dimension=PERSON)
+    return new_table(spark, "person").store(rows, PERSON.partition_by, unfold)

@@ -14,6 +14,9 @@ from dimkeeper.sources.scratch import Scratch
 NUMBER = "__number"
 PREVIOUS = "__previous"
 
+# How far apart ``monotonically_increasing_id`` starts counting in neighbouring partitions.
+_IDS_PER_PARTITION = 2**33
+
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch
@@ -21,9 +24,13 @@ def number_rows(
     """Add ``NUMBER``, from 1 within each key, and the ``order`` values of the row before.
 
     The rows are cut into evenly sized ranges of (key, order), so a hot key spans many ranges.
-    Each range is numbered on its own and then told what the ranges before it held.
+    Each range is numbered on its own and then told what the ranges before it held. Without keys,
+    a row's place in its range is noted as it is written, so ``NUMBER`` alone takes no second shuffle.
     """
     ranged = rows.repartitionByRange(*columns([*keys, *order]))
+    if not keys:
+        place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+        ranged = ranged.sortWithinPartitions(*columns(order)).withColumn("__place", place)
     sliced = scratch.keep(ranged.withColumn("__slice", F.spark_partition_id()))
     position = F.struct(*columns(order))
 
@@ -43,8 +50,9 @@ def number_rows(
     # Only one key can run across each border, so there are fewer carried rows than ranges.
     joined = lookup(sliced, F.broadcast(carried), [*keys, "__slice"])
     within = Window.partitionBy(*columns(keys), "__slice").orderBy(*columns(order))
+    in_range = F.row_number().over(within) if keys else F.col("__place")
     return joined.select(
         *columns(rows.columns),
-        (F.row_number().over(within) + F.coalesce("__offset", F.lit(0))).alias(NUMBER),
+        (in_range + F.coalesce("__offset", F.lit(0))).alias(NUMBER),
         F.coalesce(F.lag(position).over(within), "__carried").alias(PREVIOUS),
     )

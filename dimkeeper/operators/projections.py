@@ -42,6 +42,30 @@ def add_digests(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return add_record_digest(add_key_digest(rows, dimension.keys), dimension.payload)
 
 
+def fold_digests(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Blank the digests that the row's own values give, until :func:`unfold_digests` restores them.
+
+    Digests do not compress, and would be most of the bytes in a shuffle of stored rows. One that does
+    not fit its row is carried along behind a mark, and a null stays null.
+    """
+    return rows.withColumns(
+        {
+            name: F.when(F.col(name).eqNullSafe(due), "").otherwise(F.concat(F.lit("!"), name))
+            for name, due in _due_digests(rows, dimension).items()
+        }
+    )
+
+
+def unfold_digests(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Undo :func:`fold_digests`. The key and payload must not have changed in between."""
+    return rows.withColumns(
+        {
+            name: F.when(F.col(name) == "", due).otherwise(F.substr(name, F.lit(2)))
+            for name, due in _due_digests(rows, dimension).items()
+        }
+    )
+
+
 def add_validity_columns(
     rows: DataFrame, load_date: date | Column, flag: Flag = ACTIVE_FLAG
 ) -> DataFrame:
@@ -109,6 +133,14 @@ def blank_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns(nulled) if nulled else rows
 
 
+def _due_digests(rows: DataFrame, dimension: Dimension) -> dict[str, Column]:
+    return {
+        name: digest(rows, source)
+        for name, source in ((KEY_DIGEST, dimension.keys), (RECORD_DIGEST, dimension.payload))
+        if name not in dimension.partition_by and rows.schema[name].dataType == StringType()
+    }
+
+
 def _add_columns(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in added if name.lower() in taken]:

@@ -21,7 +21,7 @@ from dimkeeper.feed import Feed
 from dimkeeper.functions.columns import column, columns, values_of
 from dimkeeper.functions.validity import flag_value, is_open
 from dimkeeper.operators.keyed import join_on, lookup, without_keys_in
-from dimkeeper.operators.projections import align_to_target
+from dimkeeper.operators.projections import align_to_target, fold_digests
 from dimkeeper.operators.versions import IS_FIRST, as_stored, versions_of
 
 CONFIRMED = "__confirmed"
@@ -95,24 +95,28 @@ def compare(
 
 
 def apply_verdicts(
-    stored: DataFrame, versions: DataFrame, verdicts: DataFrame, dimension: Dimension
+    stored: DataFrame, versions: DataFrame, verdicts: DataFrame, dimension: Dimension, *, folded: bool = False
 ) -> DataFrame:
     """``stored`` with its replaced rows closed, plus the new versions.
 
-    ``stored`` may be any part of the history that includes the rows to close.
+    ``stored`` may be any part of the history that includes the rows to close. With ``folded``, digests
+    are folded ahead of the join (see ``fold_digests``) and the caller has to unfold them.
     """
     successors = verdicts.where(F.col(SUCCESSOR).isNotNull()).select(*columns(dimension.keys), SUCCESSOR)
-    return _next_state(stored, successors, _unconfirmed(versions, verdicts, dimension), dimension)
+    return _next_state(stored, successors, _unconfirmed(versions, verdicts, dimension), dimension, folded)
 
 
 def _next_state(
-    stored: DataFrame, successors: DataFrame, added: DataFrame, dimension: Dimension
+    stored: DataFrame, successors: DataFrame, added: DataFrame, dimension: Dimension, folded: bool = False
 ) -> DataFrame:
     """Rows that are closed already pass by the join."""
+    added = align_to_target(as_stored(added, dimension), stored.schema)
+    if folded:
+        stored, added = fold_digests(stored, dimension), fold_digests(added, dimension)
     return (
         stored.where(~is_open().eqNullSafe(True))
         .union(_judge_open_rows(stored, successors, dimension).select(*columns(stored.columns)))
-        .union(align_to_target(as_stored(added, dimension), stored.schema))
+        .union(added)
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimkeeper.dimension import END, OPEN_END, START, Dimension
 from dimkeeper.feed import BATCH, LOAD_DATE, SEQUENCE, Feed
-from dimkeeper.functions.columns import columns, quoted, values_of
+from dimkeeper.functions.columns import column, columns, quoted, values_of
 from dimkeeper.functions.validity import end_before, flag_value
 from dimkeeper.operators.keyed import lookup
 from dimkeeper.operators.projections import add_digests, blank_to_null
@@ -30,15 +30,11 @@ def versions_of(counted: Feed, dimension: Dimension) -> DataFrame:
     if counted.is_single:
         return counted.rows.select(*source, F.lit(OPEN_END).alias(END), F.lit(True).alias(IS_FIRST))
     timeline = _timeline(dimension)
-    values = values_of(counted.rows, dimension.payload)
-    changes = counted.rows.withColumn("__before", F.lag(values).over(timeline)).where(
-        ~values.eqNullSafe(F.col("__before"))
-    )
-    return changes.select(
-        *source,
-        end_before(F.lead(LOAD_DATE).over(timeline)).alias(END),
-        F.col("__before").isNull().alias(IS_FIRST),
-    )
+    # Column by column: a struct to look back on would be built first, and shuffled beside its columns.
+    before = {f"__before_{n}": F.lag(column(name)).over(timeline) for n, name in enumerate(dimension.payload)}
+    rows = counted.rows.withColumns({**before, IS_FIRST: F.row_number().over(timeline) == 1})
+    changes = rows.where(F.col(IS_FIRST) | (values_of(rows, dimension.payload) != values_of(rows, before)))
+    return changes.select(*source, end_before(F.lead(LOAD_DATE).over(timeline)).alias(END), IS_FIRST)
 
 
 def as_stored(versions: DataFrame, dimension: Dimension) -> DataFrame:

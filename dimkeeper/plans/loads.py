@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from dimkeeper.errors import BackdatedLoad, LoadRefused
 from dimkeeper.feed import BATCH, BatchId, Feed
 from dimkeeper.operators import type1, type2
 from dimkeeper.operators.keyed import join_on
-from dimkeeper.operators.projections import cast_like
+from dimkeeper.operators.projections import cast_like, unfold_digests
 from dimkeeper.operators.type1 import Absent
 from dimkeeper.operators.versions import IS_FIRST, as_stored, full_extract_versions_of, versions_of
 from dimkeeper.plans.gate import admit
@@ -200,4 +201,5 @@ def _type2_verdicts(table: Table, versions: DataFrame, dimension: Dimension, clo
 def _type2_change(table: Table, versions: DataFrame, verdicts: DataFrame, dimension: Dimension) -> Change:
     """Only partitions in which a row closes are rewritten; the others are at most added to."""
     closing = {row[0] for row in verdicts.select(F.explode("__homes")).distinct().collect()}
-    return Change(table, type2.apply_verdicts(table.read(closing), versions, verdicts, dimension), closing)
+    rows = type2.apply_verdicts(table.read(closing), versions, verdicts, dimension, folded=True)
+    return Change(table, rows, closing, partial(unfold_digests, dimension=dimension))

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.dimension import START, Dimension
-from dimkeeper.functions.columns import column, columns, quoted
+from dimkeeper.dimension import END, START, Dimension
+from dimkeeper.functions.columns import column, columns
+from dimkeeper.functions.validity import covers_any_day, precedence
 from dimkeeper.operators.keyed import join_on, lookup
 from dimkeeper.operators.numbering import NUMBER, number_rows
 from dimkeeper.operators.temporal_joins import versions_in_force
@@ -50,25 +51,40 @@ class VersionKeys:
         finish_pending(self.table.create(versions.withColumn(VERSION_KEY, F.lit(0).cast("long")).schema))
         numbered = self.table.read()
         last = numbered.agg(F.max(VERSION_KEY)).collect()[0][0] or NO_VERSION
+        # One aggregate both merges a version's copies and finds whether it has a number.
+        new = (
+            versions.unionByName(numbered, allowMissingColumns=True)
+            .groupBy(*columns(self._identity))
+            .agg(F.min(VERSION_KEY).alias(VERSION_KEY))
+            .where(F.col(VERSION_KEY).isNull())
+        )
         with Scratch(self.history.spark) as scratch:
-            new = scratch.keep(join_on(versions.distinct(), numbered, self._identity, "left_anti"))
             new = number_rows(new, [], self._identity, scratch).withColumn(VERSION_KEY, F.col(NUMBER) + last)
             publish(Change(self.table, new.select(*columns(numbered.columns))))
 
     def in_force(self, facts: DataFrame, on: Sequence[str], day: str) -> DataFrame:
         """For each distinct key and day of the facts, the ``VERSION_KEY`` then; ``NO_VERSION`` if none."""
-        found = versions_in_force(facts, self.history.read(), self.dimension, on, day).select(
-            F.struct(*columns([*on, day])).alias("__asked"),
-            *[column(name).alias(key) for name, key in zip(on, self.dimension.keys, strict=True)],
-            *[f"version.{quoted(name)}" for name in (START, *self.dimension.payload)],
+        numbers = Dimension(self.dimension.keys, [VERSION_KEY])
+        found = versions_in_force(facts, self._numbered_periods(), numbers, on, day)
+        number = F.coalesce(f"version.{VERSION_KEY}", F.lit(NO_VERSION))
+        return found.select(*columns([*on, day]), number.alias(VERSION_KEY))
+
+    def _numbered_periods(self) -> DataFrame:
+        """Per key and start day, the end and the number of the version that wins there.
+
+        Both aggregates and the join share one partitioning, and the payload goes no further.
+        """
+        start, end = [*self.dimension.keys, START], F.col(f"__winner.{END}")
+        winners = (
+            self.history.read()
+            .where(covers_any_day())
+            .groupBy(*columns(start))
+            .agg(F.max(precedence(self.dimension)).alias("__winner"))
         )
         # An erasure can leave two versions alike.
-        numbers = self.table.read().groupBy(*columns(self._identity)).agg(
-            F.min(VERSION_KEY).alias(VERSION_KEY)
-        )
-        return lookup(found, numbers, self._identity).select("__asked.*", VERSION_KEY).fillna(
-            {VERSION_KEY: NO_VERSION}
-        )
+        number = F.min(F.when(precedence(self.dimension) == F.col("__winner"), F.col(VERSION_KEY)))
+        rivals = winners.join(self.table.read(), start, "left").withColumn(END, end)
+        return rivals.groupBy(*columns(start), END).agg(number.alias(VERSION_KEY))
 
 
 @dataclass(frozen=True)
@@ -105,7 +121,7 @@ class FactTable:
         finish_pending(self.table)
         stored, place = self.table.read(), [*self.on, self.day]
         now = self.versions.in_force(stored, self.on, self.day).withColumnRenamed(VERSION_KEY, "__now")
-        pointers = stored.select(*columns(place), VERSION_KEY, _YEAR).distinct()
+        pointers = stored.select(*columns(place), VERSION_KEY, _YEAR)
         with Scratch(self.table.spark) as scratch:
             stale = join_on(pointers, now, place, "inner").where(F.col(VERSION_KEY) != F.col("__now"))
             moved = scratch.keep(stale.drop(VERSION_KEY).distinct())

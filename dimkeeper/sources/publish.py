@@ -28,7 +28,7 @@ from dimkeeper.feed import BatchId
 from dimkeeper.sources import files
 from dimkeeper.sources.literals import literal_frame
 from dimkeeper.sources.scratch import Scratch
-from dimkeeper.sources.tables import Table
+from dimkeeper.sources.tables import Finish, Table
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ class Change:
     table: Table
     rows: DataFrame
     replaced: Collection[str] = ()
+    finish: Finish | None = None
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def publish(*changes: Change, batches: Batches = ()) -> None:
         for change in (*changes, *([_log_entries(owner, batches)] if batches else [])):
             folders.append(on_failure.enter_context(Scratch(owner.spark, beside=change.table.location)))
             staged.append(_StagedChange(change.table.name, folders[-1].new_path(), sorted(change.replaced)))
-            change.table.write_beside(change.rows, staged[-1].folder)
+            change.table.write_beside(change.rows, staged[-1].folder, change.finish)
         manifest = folders[len(changes) - 1].new_path()
         files.write_text(owner.spark, manifest, json.dumps([asdict(change) for change in staged]))
         on_success = on_failure.pop_all()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext, suppress
 from functools import cached_property
@@ -29,6 +29,9 @@ from dimkeeper.sources.partitions import (
     sql_spec,
 )
 
+# A row-by-row step that widens rows, and so is put off until they have been shuffled for writing.
+Finish = Callable[[DataFrame], DataFrame]
+
 _PARALLEL_MOVES = 8
 _OVERWRITE_OPTION = "partitionOverwriteMode"
 _OVERWRITE_SETTING = f"spark.sql.sources.{_OVERWRITE_OPTION}"
@@ -170,30 +173,33 @@ class Table:
         homes = rows.select(*columns(self.partition_by)).distinct()
         return {row[0] for row in homes.select(self.partition_id()).collect()}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, finish: Finish | None = None) -> DataFrame:
         """``rows`` in the table's column order, clustered so that they make few, even files.
 
         Rebalancing, unlike repartitioning, spreads a very large partition over many tasks. A
         partition value that no folder can stand for is refused before any file is written.
+        ``finish`` is applied last, and must leave the partition columns as they are.
         """
         aligned = align_to_target(rows, self.schema)
         if not self.partition_by:
-            return aligned
+            return finish(aligned) if finish else aligned
         texts = [name for name in self.partition_by if isinstance(aligned.schema[name].dataType, StringType)]
         checked = aligned.withColumns({name: fit_for_folder(name) for name in texts})
-        return checked.hint("rebalance", *[column(name) for name in self.partition_by])
+        homes = [column(name) for name in self.partition_by]
+        clustered = checked.hint("rebalance", *homes)
+        return finish(clustered.sortWithinPartitions(*homes)) if finish else clustered
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating partitions as needed and touching no stored file."""
         self.insert(self.arrange(rows), overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, finish: Finish | None = None) -> None:
         """Replace the partitions that receive rows, or all of an unpartitioned table."""
-        self.insert(self.arrange(rows), overwrite=True)
+        self.insert(self.arrange(rows, finish), overwrite=True)
 
-    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = (), finish: Finish | None = None) -> Table:
         """Create the table from ``rows`` if need be and write them; a rerun doubles nothing."""
-        self.create(rows.schema, partition_by).overwrite_partitions(rows)
+        self.create(rows.schema, partition_by).overwrite_partitions(rows, finish)
         return self
 
     def insert(self, arranged: DataFrame, *, overwrite: bool) -> None:
@@ -202,13 +208,13 @@ class Table:
             arranged.write.insertInto(self._identifier, overwrite=overwrite)
         self.spark.catalog.refreshTable(self._identifier)
 
-    def write_beside(self, rows: DataFrame, folder: str) -> None:
+    def write_beside(self, rows: DataFrame, folder: str, finish: Finish | None = None) -> None:
         """Write ``rows`` to a new folder as this table would hold them, for :meth:`adopt`."""
         storage = f"{self._layout.get('provider')} {self._layout.get('serde_library')}"
         if "parquet" not in storage.lower() or self._layout.get("num_buckets"):
             raise LoadRefused(f"{self.name} is not a plain Parquet table")
         with refusing_unfit_values():
-            self.arrange(rows).write.partitionBy(*self.partition_by).parquet(folder)
+            self.arrange(rows, finish).write.partitionBy(*self.partition_by).parquet(folder)
 
     def adopt(self, folder: str) -> None:
         """Move in the files that :meth:`write_beside` has left in ``folder``. No stored file is listed."""
