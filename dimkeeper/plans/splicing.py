@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkeeper.dimension import END, START, Dimension
@@ -10,10 +12,11 @@ from dimkeeper.errors import LoadRefused
 from dimkeeper.feed import LOAD_DATE, Feed
 from dimkeeper.functions.columns import columns
 from dimkeeper.operators.keyed import join_on
+from dimkeeper.operators.projections import cast_like, fold_digests, unfold_digests
 from dimkeeper.operators.versions import as_stored, history_of, restatements, versions_of
 from dimkeeper.plans.settings import Settings, agree_with_table, create_dimension_table
 from dimkeeper.sources.buckets import KeyBuckets
-from dimkeeper.sources.publish import Change, finish_pending, publish, rewrite
+from dimkeeper.sources.publish import Change, finish_pending, publish
 from dimkeeper.sources.scratch import Scratch
 from dimkeeper.sources.tables import Table
 
@@ -65,37 +68,48 @@ class SplicedHistory:
         finish_pending(self._sightings)
         finish_pending(self.table)
         dimension, buckets = self._dimension, self._buckets
+        unfold = partial(unfold_digests, dimension=dimension)
         if self.table.read().isEmpty():
             self._sightings.append(buckets.assign(feed.counted(dimension).rows))
-            history = history_of(Feed(self._sightings.read()).counted(dimension), dimension)
-            publish(Change(self.table, buckets.assign(history)))
+            by_key = self._sightings.read().repartition(*columns(dimension.keys))
+            history = history_of(Feed(by_key).counted(dimension), dimension)
+            publish(Change(self.table, self._folded(history), finish=unfold))
             return restatements(history.limit(0), self.table.read(), dimension)
 
         arrived = scratch.keep(feed.counted(dimension).rows)
         self._sightings.append(buckets.assign(arrived))
         stored = buckets.read(self.table, arrived)
-        restated = scratch.keep(self._restated_by(arrived, stored))
+        restated = scratch.keep(self._restated_by(arrived, stored, scratch))
         removed = restated.where(F.col("change") == "removed")
-        added = buckets.assign(as_stored(restated.where(F.col("change") == "added"), dimension))
+        added = self._folded(as_stored(restated.where(F.col("change") == "added"), dimension))
         version = [*dimension.keys, START]
-        rewrite(
-            self.table,
-            join_on(stored, removed, version, "left_semi"),
-            lambda rows: join_on(rows, removed, version, "left_anti").unionByName(added),
-        )
+        losing = self.table.partitions_of(join_on(stored, removed, version, "left_semi"))
+        staying = join_on(fold_digests(self.table.read(losing), dimension), removed, version, "left_anti")
+        publish(Change(self.table, staying.unionByName(added), losing, unfold))
         return restated
 
-    def _restated_by(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The version in force just before a key's oldest arrival stands in for its earlier sightings."""
-        dimension, since = self._dimension, F.col("__since")
-        oldest = F.lit(arrived.agg(F.min(LOAD_DATE)).collect()[0][0])
-        starts = arrived.groupBy(*columns(dimension.keys)).agg(F.min(LOAD_DATE).alias("__since"))
+    def _folded(self, versions: DataFrame) -> DataFrame:
+        """New versions with their bucket, the table's types, and folded digests."""
+        return fold_digests(cast_like(self._buckets.assign(versions), self.table.schema), self._dimension)
+
+    def _restated_by(self, arrived: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+        """The version in force just before a key's oldest arrival stands in for its earlier sightings.
+
+        Rows learn that day from a window, not a null-safe join, whose partitioning no later step could
+        use: versions and sightings are each shuffled once. The windows stay small however hot a key
+        is, because a delivery stores at most one sighting per key and batch.
+        """
+        dimension, keys, since = self._dimension, columns(self._dimension.keys), F.col("__since")
+        starts = scratch.keep(arrived.groupBy(*keys).agg(F.min(LOAD_DATE).alias("__since")))
+        oldest = F.lit(starts.agg(F.min(since)).collect()[0][0])
 
         def from_start_on(rows: DataFrame, day: str, days_before: int) -> DataFrame:
             """The first filter reaches the scan; the second is each key's own."""
             recent = rows.where(F.col(day) >= F.date_sub(oldest, days_before))
-            return join_on(recent, starts, dimension.keys, "inner").where(
-                F.col(day) >= F.date_sub(since, days_before)
+            return (
+                recent.unionByName(starts, allowMissingColumns=True)
+                .withColumn("__since", F.min(since).over(Window.partitionBy(*keys)))
+                .where(F.col(day) >= F.date_sub(since, days_before))
             )
 
         before = from_start_on(stored, END, 1)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from dimkeeper import OPEN_END, Dimension, Feed, load_type2
 from dimkeeper.operators.numbering import NUMBER, number_rows
 from dimkeeper.operators.versions import versions_of
+from dimkeeper.plans.splicing import SplicedHistory
 from dimkeeper.plans.surrogates import VERSION_KEY, FactTable, VersionKeys
 from tests.helpers import bag, sha
 
@@ -109,3 +110,16 @@ def test_a_load_keeps_digests_that_do_not_fit_their_rows(frame, table):
     load_type2(table, Feed.single(frame("k string, a string", ("1", "y")), D2), FLAGGED)
     closed = [("1", "x", d, d, D1, D1, 0) for d in digests]
     assert bag(table.read()) == bag([*closed, ("1", "y", sha("1"), sha("y"), D2, OPEN_END, 1)])
+
+
+def test_a_splice_rebuilds_timelines_from_one_shuffle_of_each_input(batch, table, scratch, shuffled_by):
+    history = SplicedHistory(table, FLAGGED)
+    first = shuffled_by(lambda: history.splice(batch(D1, "x"), scratch))
+    second = shuffled_by(lambda: history.splice(batch(D3, "y"), scratch))
+    assert first < 4.5 * ALL_VALUES and second < 7.5 * ALL_VALUES
+    expected = [
+        (k, a, sha(k), sha(a), *period)
+        for k in map(str, range(KEYS))
+        for a, period in [(k.ljust(WIDTH, "x"), (D1, D2, 0)), (k.ljust(WIDTH, "y"), (D3, OPEN_END, 1))]
+    ]
+    assert bag(table.read()) == bag(expected)
